@@ -1 +1,5 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Expressions shared by the operators. All of them run inside the JVM.
+
+Most are SQL text for `selectExpr`, `where` and `expr`. Jobs build their plans anew for every delivery and
+micro-batch, and one parsed expression costs a single call into the JVM where a tree of `Column`s costs dozens.
+"""

@@ -1,9 +1,4 @@
-"""The keys that are derived from a die's raw columns."""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""The keys that are derived from a die's raw columns, as SQL text."""
 
 GOOD_BIN = 0
 PRODUCT_LENGTH = 11
@@ -12,42 +7,37 @@ INSERTION_LENGTH = 2
 # Measurement categories and the letters that stand for them in a test mode.
 CATEGORY_LETTERS = {"PRODUCTIVE": "P", "ENGINEERING": "E", "ANALYSIS": "X"}
 
+_CATEGORY = "CASE meascategory {} ELSE meascategory END".format(
+    " ".join(f"WHEN '{name}' THEN '{letter}'" for name, letter in CATEGORY_LETTERS.items())
+)
 
-def product_type(producttype: Column | str = "producttype") -> Column:
-    """The product without its variant suffix."""
-    return F.substring(producttype, 1, PRODUCT_LENGTH)
+# Step, sub-step and category letter joined, such as `S11P`. Nulls are skipped.
+TEST_MODE = f"concat_ws('', measstep, submeasstep, {_CATEGORY})"
 
+# A test program's revision as model names spell it: without dots.
+TP_VERSION = "replace(testprgrev, '.', '')"
 
-def tp_version(revision: Column | str = "testprgrev") -> Column:
-    """A test program's revision as model names spell it: without dots."""
-    return F.replace(revision, F.lit("."), F.lit(""))
+# `lot`, `lot_wafer` or `lot_wafer_site`: a label for people, which is never parsed back.
+SCOPE_KEY = "concat_ws('_', lot, string(wafer), string(site))"
 
+# A die without a bin is neither good nor failed.
+IS_GOOD = f"sbin = {GOOD_BIN}"
+IS_FAILED = f"sbin != {GOOD_BIN}"
 
-def test_mode() -> Column:
-    """Step, sub-step and category letter joined, such as `S11P`. Nulls are skipped."""
-    category = F.col("meascategory")
-    letters = [F.when(category == name, letter) for name, letter in CATEGORY_LETTERS.items()]
-    return F.concat_ws("", "measstep", "submeasstep", F.coalesce(*letters, category))
 
-
-def insertion_of_mode(mode: Column | str = "test_mode", length: int = INSERTION_LENGTH) -> Column:
-    """The test step that a test mode starts with."""
-    return F.substring(mode, 1, length)
-
-
-def scope_key() -> Column:
-    """`lot`, `lot_wafer` or `lot_wafer_site`: a label for people, never parsed back."""
-    return F.concat_ws("_", "lot", F.col("wafer").cast("string"), F.col("site").cast("string"))
+def product_of(producttype: str = "producttype") -> str:
+    """The product without its variant suffix."""
+    return f"left({producttype}, {PRODUCT_LENGTH})"
 
 
-def is_failed(sbin: str = "sbin") -> Column:
-    """True for a die in a fail bin. As a filter it also drops dies without a bin."""
-    return F.col(sbin) != GOOD_BIN
+def insertion_of(mode: str = "test_mode", length: int = INSERTION_LENGTH) -> str:
+    """The test step that a test mode starts with."""
+    return f"left({mode}, {length})"
 
 
-def all_present(*columns: str) -> Column:
+def all_present(*columns: str) -> str:
     """True where none of the columns is null."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
 def quoted(name: str) -> str:

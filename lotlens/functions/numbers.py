@@ -1,23 +1,21 @@
-"""Arithmetic whose last digit decides whether a wafer passes."""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Arithmetic whose last digit decides whether a wafer passes, as SQL text."""
 
 METRIC_PLACES = 5
 
 
-def round_metric(value: Column | str, places: int = METRIC_PLACES) -> Column:
+def rounded(value: str, places: int = METRIC_PLACES) -> str:
     """Round in doubles, halves to even, without a negative zero.
 
     Spark's `round` and `bround` work on the decimal text of a double and so settle many ties differently.
     """
-    scale = 10.0**places
-    column = F.col(value) if isinstance(value, str) else value
-    return F.rint(column * scale) / scale + 0.0
+    return f"(rint(({value}) * 1e{places}) / 1e{places} + 0D)"
 
 
-def share(part: Column, whole: Column) -> Column:
+def share(part: str, whole: str) -> str:
     """`part / whole`, or 0 where the whole is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
+
+
+def double(value: float) -> str:
+    """A literal that Spark reads as exactly this double, not as a decimal."""
+    return f"{float(value)!r}D"

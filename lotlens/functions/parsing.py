@@ -1,8 +1,6 @@
-"""Strict text-to-value conversions. Junk becomes null and never stops a job.
+"""Strict text-to-value conversions, as SQL text. Junk becomes null and never stops a job.
 
 Spark's own casts are more lenient than tester data allows: they read `1d` as 1 and `nan` as a number.
-These functions take and return SQL text, because they are applied to hundreds of columns at a time and one
-parsed expression is far cheaper to build than a tree of `Column` objects.
 """
 
 NUMBER_PATTERN = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,5 +11,5 @@ from pyspark.sql import functions as F
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())

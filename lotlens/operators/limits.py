@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions import keys
-from lotlens.functions.numbers import round_metric
+from lotlens.functions.keys import INSERTION_LENGTH, IS_FAILED, IS_GOOD, all_present, insertion_of
+from lotlens.functions.numbers import double, rounded
 from lotlens.operators.runs import summarize_runs
 from lotlens.operators.yields import bin_yields
 from lotlens.schemas import LIMIT_KEYS, LOT_STATS, column_names
 
 LIMIT_COLUMNS = column_names(LOT_STATS)
 
+VERDICT = "if(offset < 0, 'fail', 'pass')"
+
 
 @dataclass(frozen=True)
 class LimitPolicy:
@@ -38,24 +40,25 @@ class LimitPolicy:
     min_good_yield: float = 0.6
     max_fail_yield: float = 0.2
     strict: bool = False
-    insertion_length: int = keys.INSERTION_LENGTH
-
-    def floor_column(self) -> Column:
-        return _by_scope(float(self.floor), float(self.site_floor))
+    insertion_length: int = INSERTION_LENGTH
 
-    def sigma_column(self) -> Column:
-        return _by_scope(float(self.sigma), float(self.site_sigma))
+    def floor_sql(self) -> str:
+        return f"if(scope = 'site', {double(self.site_floor)}, {double(self.floor)})"
 
-    def formula_column(self) -> Column:
-        formula = "mean + (mean * {:g} + std * {:g})".format
-        return _by_scope(formula(self.margin, self.sigma), formula(self.margin, self.site_sigma))
+    def bound_sql(self) -> str:
+        sigma = f"if(scope = 'site', {double(self.site_sigma)}, {double(self.sigma)})"
+        return f"mean + (mean * {double(self.margin)} + std * {sigma})"
 
+    def formula_sql(self) -> str:
+        formula = "'mean + (mean * {:g} + std * {:g})'".format
+        return f"if(scope = 'site', {formula(self.margin, self.site_sigma)}, {formula(self.margin, self.sigma)})"
 
-DEFAULT_POLICY = LimitPolicy()
+    def in_baseline_sql(self) -> str:
+        high, low = f"yield >= {double(self.min_good_yield)}", f"yield <= {double(self.max_fail_yield)}"
+        return f"({IS_GOOD} AND {high}) OR ({IS_FAILED} {'AND' if self.strict else 'OR'} {low})"
 
 
-def _by_scope(usual: float | str, for_sites: float | str) -> Column:
-    return F.when(F.col("scope") == "site", for_sites).otherwise(usual)
+DEFAULT_POLICY = LimitPolicy()
 
 
 def baseline_rows(yields: DataFrame, runs: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -63,55 +66,46 @@ def baseline_rows(yields: DataFrame, runs: DataFrame, policy: LimitPolicy = DEFA
 
     `unit` is the lot, or the wafer or site number alone: equal numbers are pooled across lots.
     """
-    scope, value = F.col("scope"), F.col("yield")
-    high_good = ~keys.is_failed() & (value >= policy.min_good_yield)
-    low = value <= policy.max_fail_yield
-    typical = high_good | ((keys.is_failed() & low) if policy.strict else (keys.is_failed() | low))
-    unit = (
-        F.when(scope == "lot", F.col("lot"))
-        .when(scope == "wafer", F.col("wafer").cast("string"))
-        .when(F.col("wafer").isNotNull(), F.col("site").cast("string"))
-    )
+    unit = "CASE WHEN scope = 'lot' THEN lot WHEN scope = 'wafer' THEN string(wafer) WHEN wafer IS NOT NULL THEN string(site) END"
     products = (
-        runs.where(keys.all_present("lot", "product_type"))
-        .select("lot", keys.insertion_of_mode(length=policy.insertion_length).alias("insertion"), "product_type")
+        runs.where(all_present("lot", "product_type"))
+        .selectExpr("lot", f"{insertion_of(length=policy.insertion_length)} AS insertion", "product_type")
         .distinct()
     )
     return (
-        yields.select("scope", "lot", "insertion", "sbin", "yield", unit.alias("unit"))
-        .where(keys.all_present("sbin", "unit") & typical)
+        yields.selectExpr("scope", "lot", "insertion", "sbin", "yield", f"{unit} AS unit")
+        .where(f"{all_present('sbin', 'unit')} AND ({policy.in_baseline_sql()})")
         .join(products, ["lot", "insertion"])
     )
 
 
 def baseline_statistics(baseline: DataFrame) -> DataFrame:
     """Per limit key: the number of units, and the mean and sample std of the units' average yields."""
+    statistics = ("count(*) AS units", "avg(unit_yield) AS mean", "coalesce(stddev_samp(unit_yield), 0D) AS std")
     return (
         baseline.groupBy(*LIMIT_KEYS, "unit")
-        .agg(F.avg("yield").alias("unit_yield"))
+        .agg(F.expr("avg(yield) AS unit_yield"))
         .groupBy(*LIMIT_KEYS)
-        .agg(
-            F.count("*").alias("units"),
-            F.avg("unit_yield").alias("mean"),
-            F.coalesce(F.stddev_samp("unit_yield"), F.lit(0.0)).alias("std"),
-        )
+        .agg(*map(F.expr, statistics))
     )
 
 
 def control_limits(yields: DataFrame, runs: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
     """Limits from unrounded `yields` and the `runs` behind them: the columns of `lot_stats`, then `units`."""
-    mean, std = F.col("mean"), F.col("std")
-    bound = mean + (mean * policy.margin + std * policy.sigma_column())
-    return baseline_statistics(baseline_rows(yields, runs, policy)).select(
-        F.lit(policy.family).alias("family"),
-        *LIMIT_KEYS,
-        round_metric(mean).alias("mean"),
-        round_metric(std).alias("std"),
-        policy.formula_column().alias("default_ub_formula"),
-        round_metric(bound).alias("default_ub"),
-        round_metric(F.greatest(bound, policy.floor_column())).alias("min_ub"),
-        F.lit(None).cast("double").alias("custom_ub"),
-        "units",
+    return (
+        baseline_statistics(baseline_rows(yields, runs, policy))
+        .withColumns({"family": F.lit(policy.family), "bound": F.expr(policy.bound_sql())})
+        .selectExpr(
+            "family",
+            *LIMIT_KEYS,
+            f"{rounded('mean')} AS mean",
+            f"{rounded('std')} AS std",
+            f"{policy.formula_sql()} AS default_ub_formula",
+            f"{rounded('bound')} AS default_ub",
+            f"{rounded(f'greatest(bound, {policy.floor_sql()})')} AS min_ub",
+            "double(NULL) AS custom_ub",
+            "units",
+        )
     )
 
 
@@ -129,42 +123,33 @@ def apply_limits(
     is decided on the rounded offset.
     """
     on = [key for key in LIMIT_KEYS if match_product or key != "product_type"]
-    bounds = limits.groupBy(*on).agg(F.min_by(F.struct("custom_ub", "min_ub"), "product_type").alias("_limit"))
-    custom, computed = F.col("_limit.custom_ub"), F.col("_limit.min_ub")
-    bound = F.coalesce(custom, computed, policy.floor_column())
-    source = F.when(custom.isNotNull(), "custom").when(computed.isNotNull(), "computed").otherwise("default")
+    bounds = limits.groupBy(*on).agg(F.expr("min_by(struct(custom_ub, min_ub), product_type) AS _limit"))
+    bound = f"coalesce(_limit.custom_ub, _limit.min_ub, {policy.floor_sql()})"
     return (
         yields.join(bounds, on, "left")
-        .withColumns(
-            {
-                "bound": bound,
-                "bound_source": source,
-                "offset": round_metric(bound - F.col("yield")),
-                "yield": round_metric("yield"),
-            }
+        .selectExpr(
+            *(f"{rounded(name)} AS yield" if name == "yield" else name for name in yields.columns),
+            f"{bound} AS bound",
+            "nvl2(_limit.custom_ub, 'custom', nvl2(_limit.min_ub, 'computed', 'default')) AS bound_source",
+            f"{rounded(f'{bound} - yield')} AS offset",
         )
-        .select(*yields.columns, "bound", "bound_source", "offset", pass_or_fail().alias("pf"))
+        .selectExpr("*", f"{VERDICT} AS pf")
     )
 
 
-def pass_or_fail() -> Column:
-    return F.when(F.col("offset") < 0, "fail").otherwise("pass")
-
-
 def merge_limits(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Lay fresh limits over stored ones, keeping custom bounds and the limits of absent products.
 
     Adds `previous_min_ub` and `action`: updated, inserted or kept.
     """
     values = [name for name in LIMIT_COLUMNS if name not in LIMIT_KEYS]
-    old = stored.select(*LIMIT_KEYS, F.struct(*values).alias("old"))
-    new = fresh.select(*LIMIT_KEYS, F.struct(*values).alias("new"))
-    winner = F.coalesce("new", "old")
-    action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("updated")
-    return (
-        old.join(new, list(LIMIT_KEYS), "full")
-        .withColumns({name: winner[name] for name in values} | {"custom_ub": F.col("old.custom_ub")})
-        .select(*LIMIT_COLUMNS, F.col("old.min_ub").alias("previous_min_ub"), action.alias("action"))
+    old = stored.selectExpr(*LIMIT_KEYS, f"struct({', '.join(values)}) AS old")
+    new = fresh.selectExpr(*LIMIT_KEYS, f"struct({', '.join(values)}) AS new")
+    merged = {name: f"coalesce(new, old).{name}" for name in values} | {"custom_ub": "old.custom_ub"}
+    return old.join(new, list(LIMIT_KEYS), "full").selectExpr(
+        *(f"{merged.get(name, name)} AS {name}" for name in LIMIT_COLUMNS),
+        "old.min_ub AS previous_min_ub",
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' ELSE 'updated' END AS action",
     )
 
 
@@ -173,23 +158,19 @@ def apply_edits(stored: DataFrame, edits: DataFrame, policy: LimitPolicy = DEFAU
 
     Adds the winning `edit_id` and `action`: kept, set, cleared or inserted.
     """
-    latest = edits.groupBy(*LIMIT_KEYS).agg(
-        F.max_by(F.struct("edit_id", "custom_ub"), F.struct("edited_at", "edit_id")).alias("edit")
-    )
-    is_new, unedited, edited_bound = F.col("is_stored").isNull(), F.col("edit").isNull(), F.col("edit.custom_ub")
-    action = (
-        F.when(unedited, "kept").when(is_new, "inserted").when(edited_bound.isNull(), "cleared").otherwise("set")
-    )
+    latest = edits.groupBy(*LIMIT_KEYS).agg(F.expr("max(struct(edited_at, edit_id, custom_ub)) AS edit"))
+    action = """CASE WHEN edit IS NULL THEN 'kept' WHEN is_stored IS NULL THEN 'inserted'
+                     WHEN edit.custom_ub IS NULL THEN 'cleared' ELSE 'set' END"""
     return (
-        stored.withColumn("is_stored", F.lit(True))
+        stored.selectExpr("*", "true AS is_stored")
         .join(latest, list(LIMIT_KEYS), "full")
-        .where(~is_new | edited_bound.isNotNull())
+        .where("is_stored OR edit.custom_ub IS NOT NULL")
         .withColumns(
             {
-                "family": F.when(is_new, policy.family).otherwise(F.col("family")),
-                "min_ub": F.when(is_new, policy.floor_column()).otherwise(F.col("min_ub")),
-                "custom_ub": F.when(unedited, F.col("custom_ub")).otherwise(edited_bound),
+                "family": F.nvl2("is_stored", "family", F.lit(policy.family)),
+                "min_ub": F.expr(f"nvl2(is_stored, min_ub, {policy.floor_sql()})"),
+                "custom_ub": F.expr("nvl2(edit, edit.custom_ub, custom_ub)"),
             }
         )
-        .select(*LIMIT_COLUMNS, F.col("edit.edit_id").alias("edit_id"), action.alias("action"))
+        .selectExpr(*LIMIT_COLUMNS, "edit.edit_id AS edit_id", f"{action} AS action")
     )

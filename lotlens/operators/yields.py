@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions import keys
+from lotlens.functions.keys import IS_FAILED, all_present, product_of
 
 SCOPES = ("lot", "wafer", "site")
 GROUP_KEYS = ("scope", "lot", "wafer", "site", "insertion")
@@ -18,7 +18,7 @@ PARETO_BINS = 30
 
 def on_known_wafers(dies: DataFrame) -> DataFrame:
     """The dies whose lot, wafer and test step are known, with the step also named `insertion`."""
-    return dies.where(keys.all_present("lot", "wafer", "measstep")).withColumn("insertion", F.col("measstep"))
+    return dies.where(all_present("lot", "wafer", "measstep")).withColumn("insertion", F.expr("measstep"))
 
 
 def bin_yields(dies: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:
@@ -28,48 +28,42 @@ def bin_yields(dies: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:
     over two hard bins shows its full yield on both rows. The dies are scanned once and counted before the
     first shuffle; every later step sees only counts.
     """
-    counts = dies.groupBy(
-        "lot",
-        "wafer",
-        F.col("site_no").alias("site"),
-        F.col("measstep").alias("insertion"),
-        "sbin",
-        "hbin",
-        keys.product_type().alias("product_type"),
-    ).agg(F.count("*").alias("qty"))
-
-    scope = F.col("scope")
-    scoped = (
-        counts.withColumn("scope", F.explode(F.lit(list(scopes))))
-        .withColumns({"wafer": F.when(scope != "lot", F.col("wafer")), "site": F.when(scope == "site", F.col("site"))})
+    if not set(scopes) <= set(SCOPES):
+        raise ValueError(f"Scopes must be among {SCOPES}")
+    counts = (
+        dies.selectExpr("lot", "wafer", "site_no AS site", "measstep AS insertion", "sbin", "hbin", f"{product_of()} AS product_type")
+        .groupBy(*YIELD_KEYS[1:])
+        .count()
+    )
+    # Both windows share one shuffle and one sort: the first frame is the rows with the same soft bin.
+    by_bin = f"PARTITION BY {', '.join(GROUP_KEYS)} ORDER BY sbin"
+    in_bin = f"sum(qty) OVER ({by_bin} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    in_group = f"sum(qty) OVER ({by_bin} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return (
+        counts.selectExpr("*", f"explode(array({', '.join(map(repr, scopes))})) AS scope")
+        .withColumns({"wafer": F.expr("if(scope = 'lot', NULL, wafer)"), "site": F.expr("if(scope = 'site', site, NULL)")})
         .groupBy(*YIELD_KEYS)
-        .agg(F.sum("qty").alias("qty"))
+        .agg(F.expr("sum(count) AS qty"))
+        .selectExpr("*", f"{in_bin} / {in_group} AS yield")
     )
-    by_bin = Window.partitionBy(*GROUP_KEYS).orderBy("sbin")
-    in_bin = F.sum("qty").over(by_bin.rangeBetween(Window.currentRow, Window.currentRow))
-    in_group = F.sum("qty").over(by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return scoped.withColumn("yield", in_bin / in_group)
 
 
 def bin_pareto(dies: DataFrame, top: int = PARETO_BINS) -> DataFrame:
     """The `top` largest fail bins of each lot and insertion, and one row `others` for the rest."""
-    lot_keys = ["lot", "insertion"]
-    lot = Window.partitionBy(*lot_keys)
-    counts = (
-        dies.where(keys.all_present("lot", "measstep"))
-        .groupBy("lot", F.col("measstep").alias("insertion"), "sbin")
-        .agg(F.count("*").alias("qty"))
-        .withColumn("dies", F.sum("qty").over(lot))
+    lot = "PARTITION BY lot, insertion"
+    measures = (
+        f"if(rank <= {top:d}, string(min(sbin)), 'others') AS bin",
+        "count(*) AS n_bins",
+        "sum(count) AS qty",
+        "sum(count) / max(dies) AS yield",
     )
-    rank = F.least(F.row_number().over(lot.orderBy(F.desc("qty"), "sbin")), F.lit(top + 1))
     return (
-        counts.where(keys.is_failed())
-        .withColumn("rank", rank)
-        .groupBy(*lot_keys, "rank")
-        .agg(
-            F.when(F.col("rank") <= top, F.min("sbin").cast("string")).otherwise("others").alias("bin"),
-            F.count("*").alias("n_bins"),
-            F.sum("qty").alias("qty"),
-            (F.sum("qty") / F.max("dies")).alias("yield"),
-        )
+        dies.where(all_present("lot", "measstep"))
+        .groupBy("lot", F.expr("measstep AS insertion"), "sbin")
+        .count()
+        .selectExpr("*", f"sum(count) OVER ({lot}) AS dies")
+        .where(IS_FAILED)
+        .selectExpr("*", f"least(row_number() OVER ({lot} ORDER BY count DESC, sbin), {top + 1:d}) AS rank")
+        .groupBy("lot", "insertion", "rank")
+        .agg(*map(F.expr, measures))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,8 +30,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    # One call fetches all paths, where iterating over the JVM's array would take three for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith((".", "_")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -50,7 +53,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     filesystem, location = _locate(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f".{uuid.uuid4().hex}.draft")
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(document, indent=indent), "utf-8"))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotlens.functions.keys import quoted
 from lotlens.session import literal_rows
 from lotlens.sources import filesystem
 
@@ -73,7 +72,7 @@ class StoredTable:
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"Cannot append {rows.schema.simpleString()} to {schema.simpleString()}")
         kept = [part for part in state["parts"] if not tags or part["tags"] != tags]
-        self._commit(state, schema, [*kept, self._write_part(rows.select(*map(quoted, schema.names)), tags)])
+        self._commit(state, schema, [*kept, self._write_part(rows, tags)])
 
     def replace(self, rows: DataFrame, **tags: Any) -> None:
         """Swap the whole content. `rows` may be computed from the table itself."""
