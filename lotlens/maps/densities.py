@@ -53,18 +53,17 @@ def _count_defects(maps: DataFrame, keep: Sequence[str], regions: Sequence[Colum
 def disc_defect_rates(maps: DataFrame, keep: Sequence[str] = ("map_id", "label")) -> DataFrame:
     """Per square map: the cells on the round wafer, the defects on and off it, and the defect rate."""
     on_wafer = in_disc(F.col("row"), F.col("col"), F.col("side").cast("bigint"))
-    defects, areas = F.col("defects"), F.col("areas")
-    return _count_defects(maps, keep, [on_wafer, ~on_wafer]).select(
+    return _count_defects(maps, keep, [on_wafer, ~on_wafer]).selectExpr(
         *keep,
-        areas[0].cast("int").alias("disc_cells"),
-        defects[0].cast("int").alias("defects"),
-        defects[1].cast("int").alias("outside_defects"),
-        share(defects[0], areas[0]).alias("defect_rate"),
+        "int(areas[0]) AS disc_cells",
+        "int(defects[0]) AS defects",
+        "int(defects[1]) AS outside_defects",
+        f"{share('defects[0]', 'areas[0]')} AS defect_rate",
     )
 
 
 def polar_densities(maps: DataFrame, keep: Sequence[str] = ("map_id",)) -> DataFrame:
     """Per square map: the defect fraction of each nested disc and sector; 0 for a region without cells."""
     regions = polar_regions(F.col("row"), F.col("col"), F.col("side").cast("bigint"))
-    fractions = [share(F.col("defects")[at], F.col("areas")[at]).alias(name) for at, name in enumerate(DENSITY_NAMES)]
-    return _count_defects(maps, keep, regions).select(*keep, *fractions)
+    fractions = [f"{share(f'defects[{at}]', f'areas[{at}]')} AS {name}" for at, name in enumerate(DENSITY_NAMES)]
+    return _count_defects(maps, keep, regions).selectExpr(*keep, *fractions)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions import keys
+from lotlens.functions.keys import IS_FAILED
 from lotlens.maps.grids import placed_dies
 from lotlens.maps.projections import POLAR_ANGLES, PROFILE_POINTS, angle_profiles, position_profiles
 from lotlens.maps.regions import BANDS, DENSITY_NAMES, grid_regions, polar_regions
@@ -124,7 +124,7 @@ def defect_clusters(dies: DataFrame) -> DataFrame:
 
     maps = (
         placed_dies(dies)
-        .where(keys.is_failed())
+        .where(IS_FAILED)
         .groupBy(*WAFER_BIN_KEYS)
         .agg(F.sort_array(F.collect_set(F.struct("y", "x"))).alias("marked"))
     )

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lotlens.functions import keys
-from lotlens.functions.keys import quoted
+from lotlens.functions.keys import IS_FAILED, TP_VERSION, product_of, quoted
 from lotlens.functions.parsing import number_sql
 from lotlens.operators.joins import join_null_safe
 from lotlens.schemas import PROGRAM_KEYS, READINGS
@@ -40,8 +39,8 @@ def array_columns(array: str, names: Sequence[str]) -> list[Column]:
 
 def failed_dies(dies: DataFrame) -> DataFrame:
     """The dies that a retest could recover, with their product, program version and first-run bin."""
-    return dies.where(keys.is_failed()).withColumns(
-        {"product_type": keys.product_type(), "tp_version": keys.tp_version(), "sbin_run1": F.col("sbin")}
+    return dies.where(IS_FAILED).withColumns(
+        {"product_type": F.expr(product_of()), "tp_version": F.expr(TP_VERSION), "sbin_run1": F.col("sbin")}
     )
 
 
@@ -79,7 +78,7 @@ def parameter_spread(dies: DataFrame, parameters: Sequence[str] = READINGS) -> D
     Each quantile is a reading that occurs, at most 1 / `QUANTILE_ACCURACY` of the readings away from its rank.
     """
     parsed = dies.select(
-        keys.product_type().alias("product_type"),
+        F.expr(product_of()).alias("product_type"),
         *(F.expr(f"{number_sql(quoted(name))} AS value_{at}") for at, name in enumerate(parameters)),
         *(F.expr(f"{quoted(name)} IS NOT NULL AS filled_{at}") for at, name in enumerate(parameters)),
     )

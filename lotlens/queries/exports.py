@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotlens.functions import keys
+from lotlens.functions.keys import product_of
 from lotlens.session import scratch_path, spread
 from lotlens.sources import exports
 from lotlens.sources.archive import restore_deliveries, with_archive_ids
@@ -30,7 +31,7 @@ def export_die_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no",
         "lot",
         *exports.INTEGER_COLUMNS,
-        keys.product_type().alias("product_type"),
+        F.expr(product_of()).alias("product_type"),
         "measstep",
         "submeasstep",
         "meascategory",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions import keys
+from lotlens.functions.keys import TP_VERSION, product_of
 from lotlens.ml import retest_bins
 from lotlens.operators import registry
 from lotlens.schemas import PROGRAM_KEYS
@@ -32,7 +32,7 @@ def resolve_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retest model and manifest for each product and program version among the dies."""
     programs = (
         read_table(spark, data_dir, "die_results")
-        .groupBy(keys.product_type().alias("product_type"), keys.tp_version().alias("tp_version"))
+        .groupBy(F.expr(product_of()).alias("product_type"), F.expr(TP_VERSION).alias("tp_version"))
         .agg(F.count("*").alias("dies"))
     )
     models = registry.usable_models(read_table(spark, data_dir, "model_registry"))

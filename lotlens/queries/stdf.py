@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions import keys
 from lotlens.functions.parsing import time_from_seconds_sql
-from lotlens.operators.excursions import is_reported, screen_wafers
+from lotlens.operators.excursions import IS_REPORTED, screen_wafers
 from lotlens.session import materialize, scratch_path
 from lotlens.sources.archive import restore_deliveries, with_archive_ids
 from lotlens.sources.files import empty_files, quarantine, read_files, without_copies
@@ -82,7 +82,7 @@ def stdf_wafer_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     wafer_keys = ("lot", "wafer_id", "insertion")
     dies = results.die_table(without_copies(_logs(spark, data_dir))).where(keys.all_present(*wafer_keys))
     counts = dies.groupBy(*wafer_keys, "sbin").agg(F.count("*").alias("qty"))
-    return screen_wafers(counts, wafer_keys, read_table(spark, data_dir, "stored_limits")).where(is_reported())
+    return screen_wafers(counts, wafer_keys, read_table(spark, data_dir, "stored_limits")).where(IS_REPORTED)
 
 
 def stdf_export(spark: SparkSession, data_dir: str) -> DataFrame:

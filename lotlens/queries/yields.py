@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions import keys
+from lotlens.functions.keys import SCOPE_KEY, insertion_of
 from lotlens.operators import readings, runs
 from lotlens.operators.limits import apply_limits
 from lotlens.operators.yields import YIELD_KEYS, bin_pareto, bin_yields
@@ -25,20 +25,13 @@ def new_records_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lot_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct test runs among the dies, with their time span and size."""
-    summary = runs.summarize_runs(
-        read_table(spark, data_dir, "die_results"),
-        F.count("*").alias("dies"),
-        F.count_distinct("wafer").alias("wafers"),
-        F.count_distinct("batch_no").alias("deliveries"),
-    )
-    return summary.select(
-        *RUN_KEYS, "begin_timestamp", "end_timestamp", keys.insertion_of_mode().alias("insertion"), "dies", "wafers", "deliveries"
-    )
+    sizes = ("count(*) AS dies", "count(DISTINCT wafer) AS wafers", "count(DISTINCT batch_no) AS deliveries")
+    return runs.summarize_runs(read_table(spark, data_dir, "die_results"), f"{insertion_of()} AS insertion", *sizes)
 
 
 def yield_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Die counts and unrounded bin yields at lot, wafer and site scope."""
-    return bin_yields(read_table(spark, data_dir, "die_results")).withColumn("scope_key", keys.scope_key())
+    return bin_yields(read_table(spark, data_dir, "die_results")).withColumn("scope_key", F.expr(SCOPE_KEY))
 
 
 def yield_offset_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

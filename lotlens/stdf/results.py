@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions import keys
+from lotlens.functions.keys import all_present, product_of
 from lotlens.functions.parsing import time_from_seconds_sql
 from lotlens.stdf.records import read_typed
 
@@ -40,7 +40,7 @@ def die_table(files: DataFrame) -> DataFrame:
             "file_id",
             "rec_idx",
             F.col("MIR.LOT_ID").alias("lot"),
-            keys.product_type("MIR.PART_TYP").alias("product_type"),
+            F.expr(product_of("MIR.PART_TYP")).alias("product_type"),
             F.col("MIR.JOB_NAM").alias("test_program"),
             F.col("MIR.TEST_COD").alias("insertion"),
             F.col("WIR.WAFER_ID").alias("wafer_id"),
@@ -95,7 +95,7 @@ def parametric_results(files: DataFrame) -> DataFrame:
             low.cast("double").alias("lo_limit"),
             high.cast("double").alias("hi_limit"),
         )
-        .withColumn("in_limits", F.when(keys.all_present("result", "lo_limit", "hi_limit"), _within_limits()))
+        .withColumn("in_limits", F.when(F.expr(all_present("result", "lo_limit", "hi_limit")), _within_limits()))
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotlens.functions import keys
+from lotlens.functions.keys import IS_FAILED
 from lotlens.functions.parsing import seconds_from_time_sql
 from lotlens.operators.yields import on_known_wafers
 from lotlens.session import materialize
@@ -159,7 +159,7 @@ def export_dies(dies: DataFrame, folder: str) -> DataFrame:
     prr = _record(
         "PRR",
         **at_site,
-        PART_FLG=F.when(keys.is_failed(), FAILED_PART).otherwise(0),
+        PART_FLG=F.when(F.expr(IS_FAILED), FAILED_PART).otherwise(0),
         NUM_TEST=0,
         HARD_BIN=F.col("hbin"),
         SOFT_BIN=F.col("sbin"),
