@@ -1,5 +1,7 @@
 """The keys that are derived from a die's raw columns, as SQL text."""
 
+from collections.abc import Iterable
+
 GOOD_BIN = 0
 PRODUCT_LENGTH = 11
 INSERTION_LENGTH = 2
@@ -43,3 +45,9 @@ def all_present(*columns: str) -> str:
 def quoted(name: str) -> str:
     """A column name made safe for SQL text and `select`; parameter names may hold dots and spaces."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array literal of any texts, such as the names that a delivered header holds."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") for value in values)
+    return "array(" + ", ".join(f"'{value}'" for value in escaped) + ")"

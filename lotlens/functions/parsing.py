@@ -7,6 +7,9 @@ NUMBER_PATTERN = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 INTEGER_PATTERN = r"^[+-]?\d+\z"
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
+# A comma and one field, quoted (group 1) or bare (group 2). A cut-off line may lack the closing quote.
+_CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"?|([^,]*+))'
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -29,6 +32,12 @@ def time_sql(text: str) -> str:
     return _cast_if(text, TIME_PATTERN, "timestamp_ntz")
 
 
+def fields_sql(line: str) -> str:
+    """A CSV line's fields without their quotes. Fields hold no line break, so one can stand in for the commas."""
+    separated = rf"substr(regexp_replace(concat(',', {line}), r'{_CSV_FIELD}', '\n$1$2'), 2)"
+    return rf"""if(contains({line}, '"'), split(replace({separated}, '""', '"'), '\n'), split({line}, ','))"""
+
+
 def time_from_seconds_sql(seconds: str) -> str:
     """Seconds since 1970 as a time without a zone, whatever the session's zone is."""
     return f"{_EPOCH} + INTERVAL 1 SECOND * {seconds}"

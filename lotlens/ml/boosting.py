@@ -20,7 +20,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.session import shared_folder
+from lotlens.ml.training_set import TrainingSet
 from lotlens.sources import filesystem
 from lotlens.vectors import to_matrix, to_vectors
 
@@ -29,6 +29,7 @@ BINS = 32
 _NO_SPLIT = BINS
 _ROUNDS_PER_CHECKPOINT = 15
 _FLAT_REDUCE_TASKS = 32
+_FEWEST_TASK_VALUES = 120_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,8 @@ def _histograms(finished: Trees, growing: Trees, levels: range, chosen: np.ndarr
     classes = np.arange(n_classes)[:, None]
     for bins, target, margins in blocks:
         chance = _softmax(finished.add_to(margins, bins))
-        weights = [np.tile(values.ravel(), len(levels)) for values in (chance - (classes == target), chance * (1 - chance))]
+        derivatives = (chance - (classes == target), chance * (1 - chance))
+        weights = [np.tile(values.ravel(), len(levels)) for values in derivatives]
         nodes = np.array([growing.descend(number, bins, level) for number, level in enumerate(levels)])
         slots = (classes * n_nodes + nodes) * BINS
         for at, feature in enumerate(chosen):
@@ -106,21 +108,20 @@ class Boosting:
     seed: int = 42
     name: ClassVar[str] = "gb"
 
-    def fit(self, examples: DataFrame, n_classes: int) -> BoostedTrees:
-        counts = dict(examples.groupBy("target").count().collect())
-        prior = np.log([counts.get(target, 0) + 1.0 for target in range(n_classes)])[:, None]
-        edges = _bin_edges(examples)
-        blocks = _training_blocks(examples, edges, prior)
+    def fit(self, training: TrainingSet) -> BoostedTrees:
+        prior, edges = np.log(training.class_sizes)[:, None], _bin_edges(training.rows)
+        blocks = _training_blocks(training.in_tasks_of(_FEWEST_TASK_VALUES), edges, prior)
         reduce_depth = 1 if blocks.getNumPartitions() <= _FLAT_REDUCE_TASKS else 3
 
-        shape = (self.rounds, n_classes, 2**self.depth - 1)
+        shape = (self.rounds, len(prior), 2**self.depth - 1)
         trees = Trees(np.zeros(shape, np.intp), np.full(shape, _NO_SPLIT), np.zeros((*shape[:2], 2**self.depth)))
         gains, random, applied = np.zeros(len(edges)), np.random.default_rng(self.seed), 0
         for scan in range(self.rounds + self.depth - 1):
             oldest, newest = max(scan - self.depth + 1, 0), min(scan, self.rounds - 1)
             previous = None
             if oldest - applied == _ROUNDS_PER_CHECKPOINT:
-                previous, blocks, applied = blocks, _keep(blocks.map(partial(_advance, trees[applied:oldest]))), oldest
+                previous, blocks = blocks, _keep(blocks.map(partial(_advance, trees[applied:oldest])))
+                applied = oldest
             levels = range(scan - oldest, scan - newest - 1, -1)
             chosen = np.sort(random.choice(len(edges), math.ceil(self.feature_share * len(edges)), replace=False))
             task = partial(_histograms, trees[applied:oldest], trees[oldest : newest + 1], levels, chosen)
@@ -150,7 +151,8 @@ class Boosting:
         trees.feature[number, :, nodes] = chosen[best // BINS]
         trees.threshold[number, :, nodes] = np.where(splits, best % BINS, _NO_SPLIT)
         if level == self.depth - 1:
-            children = np.concatenate([np.take_along_axis(side, best[None, ..., None], -1) for side in (left, right)], -1)
+            sides = [np.take_along_axis(side, best[None, ..., None], -1) for side in (left, right)]
+            children = np.concatenate(sides, -1)
             trees.leaf[number] = (-self.rate * children[0] / (children[1] + self.l2)).reshape(len(best), -1)
         return np.bincount(chosen[best // BINS][splits], gain.max(axis=-1)[splits], n_features)
 
@@ -164,7 +166,6 @@ def _bin_edges(examples: DataFrame) -> np.ndarray:
 
 def _training_blocks(examples: DataFrame, edges: np.ndarray, prior: np.ndarray) -> RDD:
     """The binned rows as cached NumPy blocks. An RDD spares each of the many scans planning and conversion."""
-    shared_folder(examples.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

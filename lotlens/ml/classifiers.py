@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.ml.splits import SEED, is_drawn
+from lotlens.ml.training_set import TrainingSet
+from lotlens.ml.voting import mean_probabilities
+from lotlens.session import for_each
+from lotlens.sources import filesystem
 
 _COLUMNS = {
     "featuresCol": "_vector",
@@ -30,46 +34,66 @@ _COLUMNS = {
     "predictionCol": "_prediction",
 }
 
+_GROVE_TREES = 25
+_FEWEST_NETWORK_TASK_VALUES = 60_000
+
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector("features"))
 
 
-@dataclass(frozen=True)
-class MllibMember:
-    model: ProbabilisticClassificationModel
-    model_class: ClassVar[type]
+def _score(model: ProbabilisticClassificationModel, rows: DataFrame, output: str) -> DataFrame:
+    scored = model.transform(_with_vector(rows))
+    return scored.select(*rows.columns, vector_to_array("_probability").alias(output))
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        scored = self.model.transform(_with_vector(rows))
-        return scored.select(*rows.columns, vector_to_array("_probability").alias(output))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().session(spark).save(path)
+@dataclass(frozen=True)
+class Forest:
+    """A random forest, grown as several independent groves side by side.
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> MllibMember:
-        return cls(cls.model_class.read().session(spark).load(path))
+    MLlib shuffles one histogram per tree node and task, and waits for the driver after each level. Groves that
+    each read all rows in fewer tasks shrink that shuffle, and keep the cores busy while another grove waits.
+    """
 
+    trees: int = 100
+    depth: int = 10
+    seed: int = SEED
+    name: ClassVar[str] = "rf"
 
-class FittedForest(MllibMember):
-    model_class = RandomForestClassificationModel
+    def fit(self, training: TrainingSet) -> FittedForest:
+        n_groves = math.ceil(self.trees / _GROVE_TREES)
+        rows = _with_vector(training.rows.coalesce(math.ceil(training.partitions / n_groves)))
 
+        def grow(number: int) -> RandomForestClassificationModel:
+            trees = len(range(number, self.trees, n_groves))
+            # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
+            seed = self.seed + (number << 24)
+            return RandomForestClassifier(numTrees=trees, maxDepth=self.depth, seed=seed, **_COLUMNS).fit(rows)
 
-class FittedNetwork(MllibMember):
-    model_class = MultilayerPerceptronClassificationModel
+        return FittedForest(list(for_each(rows.sparkSession, range(n_groves), grow).values()))
 
 
 @dataclass(frozen=True)
-class Forest:
-    trees: int = 100
-    depth: int = 10
-    seed: int = SEED
-    name: ClassVar[str] = "rf"
+class FittedForest:
+    groves: list[RandomForestClassificationModel]
 
-    def fit(self, examples: DataFrame, n_classes: int) -> FittedForest:
-        forest = RandomForestClassifier(numTrees=self.trees, maxDepth=self.depth, seed=self.seed, **_COLUMNS)
-        return FittedForest(forest.fit(_with_vector(examples)))
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        votes = [f"_grove_{number}" for number in range(len(self.groves))]
+        for grove, vote in zip(self.groves, votes, strict=True):
+            rows = _score(grove, rows, vote)
+        mean = mean_probabilities(votes, [grove.getNumTrees for grove in self.groves])
+        return rows.withColumn(output, mean).drop(*votes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        folders = {f"{path}/grove-{number:03d}": grove for number, grove in enumerate(self.groves)}
+        for_each(spark, folders, lambda folder: folders[folder].write().session(spark).save(folder))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedForest:
+        def load_grove(name: str) -> RandomForestClassificationModel:
+            return RandomForestClassificationModel.read().session(spark).load(f"{path}/{name}")
+
+        return cls(list(for_each(spark, filesystem.child_names(spark, path), load_grove).values()))
 
 
 @dataclass(frozen=True)
@@ -88,26 +112,30 @@ class Network:
     seed: int = SEED
     name: ClassVar[str] = "mlp"
 
-    def fit(self, examples: DataFrame, n_classes: int) -> FittedNetwork:
-        is_checked = is_drawn(self.validation_share, self.seed + 1)
-        checked, others, width = examples.agg(
-            F.count_if(is_checked), F.count_if(~is_checked), F.max(F.size("features"))
-        ).first()
-        training, validation = (examples.where(~is_checked), examples.where(is_checked)) if checked and others else (examples,) * 2
+    def fit(self, training: TrainingSet) -> FittedNetwork:
+        rows = training.in_tasks_of(_FEWEST_NETWORK_TASK_VALUES)
+        layers = [training.n_features, *self.hidden, len(training.labels)]
+
+        def train(examples: DataFrame, weights: DenseVector, done: int = 0) -> FittedNetwork:
+            steps = min(self.stage, self.max_iterations - done)
+            network = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, initialWeights=weights, **_COLUMNS)
+            return FittedNetwork(network.fit(_with_vector(examples)))
 
-        layers = [width, *self.hidden, n_classes]
-        weights, best, best_loss = self._initial_weights(layers), None, math.inf
+        weights, is_checked = self._initial_weights(layers), is_drawn(self.validation_share, self.seed + 1)
+        learned, checked = rows.where(f"NOT ({is_checked})"), rows.where(is_checked)
+        if self.max_iterations <= self.stage or checked.isEmpty() or learned.isEmpty():
+            return train(rows, weights)
+
+        best, best_loss = None, math.inf
         for done in range(0, self.max_iterations, self.stage):
-            iterations = min(self.stage, self.max_iterations - done)
-            network = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, initialWeights=weights, **_COLUMNS)
-            member = FittedNetwork(network.fit(_with_vector(training)))
-            loss = _log_loss(member, validation)
+            network = train(learned, weights, done)
+            loss = network.log_loss(checked)
             has_stalled = loss > best_loss * (1 - self.min_improvement) - 1e-4
             if loss < best_loss:
-                best, best_loss = member, loss
+                best, best_loss = network, loss
             if has_stalled:
                 break
-            weights = member.model.weights
+            weights = network.model.weights
         return best
 
     def _initial_weights(self, layers: list[int]) -> DenseVector:
@@ -123,6 +151,20 @@ class Network:
         return DenseVector(np.concatenate(parts))
 
 
-def _log_loss(member: MllibMember, examples: DataFrame) -> float:
-    right = F.greatest(F.get("probabilities", F.col("target")), F.lit(1e-6))
-    return member.score(examples, "probabilities").agg(F.avg(-F.log(right))).first()[0]
+@dataclass(frozen=True)
+class FittedNetwork:
+    model: MultilayerPerceptronClassificationModel
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        return _score(self.model, rows, output)
+
+    def log_loss(self, rows: DataFrame) -> float:
+        loss = F.expr("avg(-ln(greatest(probabilities[target], 1e-6)))")
+        return self.score(rows, "probabilities").agg(loss).first()[0]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.write().session(spark).save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedNetwork:
+        return cls(MultilayerPerceptronClassificationModel.read().session(spark).load(path))

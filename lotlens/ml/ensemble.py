@@ -5,9 +5,8 @@ A saved model is JSON and Parquet only. Loading one never runs code from it.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +17,11 @@ from lotlens.ml.classifiers import FittedForest, FittedNetwork
 from lotlens.ml.neighbors import NeighborIndex
 from lotlens.ml.scaling import Scaler
 from lotlens.ml.splits import FOLDS
-from lotlens.ml.voting import mean_probabilities, top_class
-from lotlens.session import concurrently, materialize
+from lotlens.ml.training_set import Label, TrainingSet
+from lotlens.ml.voting import mean_probabilities, probability_of, top_class
+from lotlens.session import for_each, materialize
 from lotlens.sources import filesystem
 
-Label = int | str
-
-MAX_CLASSES = 100
-
-# Training takes one task for this many rows until all cores are busy, and never gives a task more than that many.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 750, 1_000_000
-
 _MEMBER_CLASSES = {"knn": NeighborIndex, "rf": FittedForest, "mlp": FittedNetwork, "gb": BoostedTrees}
 
 
@@ -42,8 +35,7 @@ class Member(Protocol):
 class Learner(Protocol):
     name: str
 
-    def fit(self, examples: DataFrame, n_classes: int) -> Member:
-        """Learn from `id`, scaled `features` and `target`, the number of the class."""
+    def fit(self, training: TrainingSet) -> Member: ...
 
 
 @dataclass(frozen=True)
@@ -58,29 +50,13 @@ class Ensemble:
 
     def fit(self, examples: DataFrame) -> EnsembleModel:
         """Fit the scaler and then all members, side by side, on the examples that have a label."""
-        spark = examples.sparkSession
-        labelled = examples.where(F.col("label").isNotNull())
-        count_labels = partial(labelled.groupBy("label").count().take, MAX_CLASSES + 1)
-        counts, scaler = concurrently(spark, [count_labels, partial(Scaler.fit, labelled)])
-        if len(counts) > MAX_CLASSES:
-            raise ValueError(f"The examples have over {MAX_CLASSES} labels")
-        labels, n_rows = sorted(label for label, _ in counts), sum(count for _, count in counts)
-
-        busy = min(math.ceil(n_rows / _FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
-        target = F.array_position(F.lit(labels), F.col("label")).cast("int") - 1
-        prepared = (
-            labelled.select("id", scaler.scaled().alias("features"), target.alias("target"))
-            .repartition(max(busy, math.ceil(n_rows / _MOST_TASK_ROWS), 2), "id")
-            .sortWithinPartitions("id")
-            .persist()
-        )
-        try:
-            fitting = [partial(learner.fit, prepared, len(labels)) for learner in self.learners]
-            members = concurrently(spark, fitting) if len(labels) > 1 else [None] * len(fitting)
-        finally:
-            prepared.unpersist()
-        named = {learner.name: member for learner, member in zip(self.learners, members, strict=True)}
-        return EnsembleModel(named, scaler, labels, list(self.feature_names), self.feature_set, self.pass_label, self.weights)
+        training = TrainingSet.from_examples(examples)
+        learners = {learner.name: learner for learner in self.learners}
+        members = dict.fromkeys(learners)
+        if len(training.labels) > 1:
+            members = for_each(examples.sparkSession, learners, lambda name: learners[name].fit(training))
+        described = (list(self.feature_names), self.feature_set, self.pass_label, self.weights)
+        return EnsembleModel(members, training.scaler, training.labels, *described)
 
     def cross_validate(self, examples: DataFrame, folds: int = FOLDS) -> DataFrame:
         """Predict each `fold` by a scaler and members that were fitted on the other folds alone."""
@@ -90,8 +66,7 @@ class Ensemble:
             held_out = model.transform(examples.where(F.col("fold") == fold))
             return materialize(held_out.select("id", "fold", "label", "predicted"))
 
-        predictions = concurrently(examples.sparkSession, [partial(predict_fold, fold) for fold in range(folds)])
-        return reduce(DataFrame.unionByName, predictions)
+        return reduce(DataFrame.unionByName, for_each(examples.sparkSession, range(folds), predict_fold).values())
 
 
 @dataclass(frozen=True)
@@ -126,14 +101,12 @@ class EnsembleModel:
 
     def pass_probability(self, probabilities: str = "probabilities") -> Column:
         """The entry of a probability array that belongs to `pass_label`."""
-        if self.pass_label not in self.labels:
-            return F.lit(0.0)
-        return F.col(probabilities)[self.labels.index(self.pass_label)]
+        return probability_of(self.pass_label, self.labels, probabilities)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write to a new folder. Its manifest comes last, so a half-written model cannot be loaded."""
         fitted = {name: member for name, member in self.members.items() if member}
-        concurrently(spark, [partial(member.save, spark, f"{path}/{name}") for name, member in fitted.items()])
+        for_each(spark, fitted, lambda name: fitted[name].save(spark, f"{path}/{name}"))
         self.scaler.save(spark, f"{path}/scaler.json")
         manifest = {name: value for name, value in vars(self).items() if name not in ("members", "scaler")}
         filesystem.write_json(spark, f"{path}/manifest.json", {"members": list(self.members), **manifest})
@@ -143,6 +116,5 @@ class EnsembleModel:
         manifest = filesystem.read_json(spark, f"{path}/manifest.json")
         members = dict.fromkeys(manifest.pop("members"))
         if len(manifest["labels"]) > 1:
-            loading = [partial(_MEMBER_CLASSES[name].load, spark, f"{path}/{name}") for name in members]
-            members = dict(zip(members, concurrently(spark, loading), strict=True))
+            members = for_each(spark, members, lambda name: _MEMBER_CLASSES[name].load(spark, f"{path}/{name}"))
         return cls(members, Scaler.load(spark, f"{path}/scaler.json"), **manifest)

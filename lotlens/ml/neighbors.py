@@ -1,4 +1,4 @@
-"""Nearest neighbours for training sets of any size, without broadcasting them or pairing all rows.
+"""Nearest neighbours for training sets of any size, without broadcasting them or emitting pairs of rows.
 
 The training rows are grouped into cells around sampled pivots. A query first searches its own cell, which
 bounds the distance to its k-th neighbour, and then only the cells that the triangle inequality cannot rule out
@@ -15,9 +15,11 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.ml.distances import cells_by_distance, cells_within_reach, closest_rows
+from lotlens.ml.training_set import TrainingSet
 from lotlens.session import materialize
 from lotlens.sources import filesystem
 from lotlens.vectors import to_matrix
@@ -25,64 +27,15 @@ from lotlens.vectors import to_matrix
 MAX_CELLS = 1024
 CALIBRATION_QUERIES = 200
 
+_INDEXED_ROWS = "id bigint, target int, features array<double>, cell int"
 _CANDIDATES = "id bigint, neighbor_id bigint, target int, distance double, cell int"
-_QUERIES_AT_ONCE = 256
 
-# Matrix products only shortlist; this relative slack covers their rounding, and exact distances then decide.
-_SLACK = 1e-10
+_FEWEST_BLOCK_ROWS = 2048
+_MOST_TASKS_PER_CORE = 8
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances, and for each point a bound on their rounding error."""
-    own, theirs = np.square(points).sum(axis=1)[:, None], np.square(others).sum(axis=1)
-    squared = points @ (-2 * others.T)
-    squared += theirs
-    squared += own
-    return squared, _SLACK * (1 + own + theirs.max())
-
-
-def _closest(queries: np.ndarray, block: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query index, block index and distance of each query's k nearest rows; ties go to the smaller id."""
-    squared, slack = _squared_distances(queries, block)
-    last = min(k, len(block)) - 1
-    query, row = np.nonzero(squared <= np.partition(squared, last, axis=1)[:, last, None] + slack)
-    distance = np.sqrt(np.square(queries[query] - block[row]).sum(axis=1))
-    order = np.lexsort((ids[row], distance, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    return query[best], row[best], distance[best]
-
-
-def _cells_by_distance(pivots: np.ndarray, count: int) -> Column:
-    """The `count` cells whose pivots are nearest to a row's features, nearest first."""
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(features: pa.Array) -> pa.Array:
-        squared, _ = _squared_distances(to_matrix(features, pivots.shape[1]), pivots)
-        cells = squared.argmin(axis=1)[:, None] if count == 1 else np.argsort(squared, axis=1)[:, :count]
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel().astype(np.int32))
-
-    return nearest_cells("features") if len(pivots) > 1 else F.array(F.lit(0))
-
-
-def _cells_within_reach(pivots: np.ndarray) -> Column:
-    """The other cells whose border with a row's `home` cell is no farther away than its `reach`."""
-
-    @F.arrow_udf("array<int>")
-    def reachable_cells(features: pa.Array, home: pa.Array, reach: pa.Array) -> pa.Array:
-        squared, slack = _squared_distances(to_matrix(features, pivots.shape[1]), pivots)
-        between, between_slack = _squared_distances(pivots, pivots)
-        own = (np.arange(len(squared)), home.to_numpy())
-        border = (squared - squared[own][:, None] - 4 * slack) / (2 * np.sqrt(between + between_slack))[own[1]]
-        visit = border <= reach.to_numpy()[:, None]
-        visit[own] = False
-        offsets = np.concatenate([[0], np.cumsum(visit.sum(axis=1))])
-        return pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1].astype(np.int32))
-
-    return reachable_cells("features", "home", "reach")
-
-
-def _per_cell(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})[cell]")
+def _per_cell(values: Sequence[int]) -> str:
+    return f"array({', '.join(map(str, values))})[cell]"
 
 
 def _cell_sizes(rows: DataFrame, n_cells: int) -> list[int]:
@@ -92,25 +45,31 @@ def _cell_sizes(rows: DataFrame, n_cells: int) -> list[int]:
 
 @dataclass(frozen=True)
 class Neighbors:
-    """Votes by the `k` nearest training rows, weighted by inverse distance. The sizes only shape the work."""
+    """Votes by the `k` nearest training rows, weighted by inverse distance.
+
+    The sizes only shape the work: a task holds at most about `block_rows` training rows and as many queries, and
+    a set that outgrows one block is divided into cells of about `cell_rows`.
+    """
 
     k: int = 5
-    cell_rows: int = 2048
-    block_rows: int = 8192
+    cell_rows: int = 16_384
+    block_rows: int = 32_768
     name: ClassVar[str] = "knn"
 
-    def fit(self, examples: DataFrame, n_classes: int) -> NeighborIndex:
-        n_cells = min(math.ceil(examples.count() / self.cell_rows), MAX_CELLS)
-        sampled = examples.orderBy(F.xxhash64("id")).select("features").take(n_cells)
-        pivots = np.unique([row.features for row in sampled], axis=0)
+    def fit(self, training: TrainingSet) -> NeighborIndex:
+        pivots = np.zeros((1, training.n_features))
+        if training.n_rows > self.block_rows:
+            n_cells = min(math.ceil(training.n_rows / self.cell_rows), MAX_CELLS)
+            sampled = training.rows.orderBy(F.xxhash64("id")).select("features").take(n_cells)
+            pivots = np.unique([row.features for row in sampled], axis=0)
         # Of equal rows only the k smallest ids can ever be neighbours, however many copies there are.
-        copy_number = F.row_number().over(Window.partitionBy("features").orderBy("id"))
         rows = materialize(
-            examples.withColumn("copy", copy_number)
-            .where(F.col("copy") <= self.k)
-            .select("id", "target", "features", _cells_by_distance(pivots, 1)[0].alias("cell"))
+            training.rows.selectExpr("*", "row_number() OVER (PARTITION BY hash(features), features ORDER BY id) AS copy")
+            .where(f"copy <= {self.k:d}")
+            .select("id", "target", "features", cells_by_distance(pivots, 1)[0].alias("cell"))
         )
-        return NeighborIndex(rows, pivots, _cell_sizes(rows, len(pivots)), n_classes, self.k, self.block_rows)
+        sizes = _cell_sizes(rows, len(pivots))
+        return NeighborIndex(rows, pivots, sizes, len(training.labels), self.k, self.block_rows)
 
 
 @dataclass(frozen=True)
@@ -137,28 +96,26 @@ class NeighborIndex:
         queries = queries.select("id", "features")
         sample = self._route(queries.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES), len(self.pivots))
         found = self._best(self._search(sample)).join(sample, "id")
-        needed = found.agg(F.percentile(F.array_position("_cells", F.col("cell")), recall)).first()[0]
+        needed = found.agg(F.percentile(F.expr("array_position(_cells, cell)"), recall)).first()[0]
         enough_rows = int(np.searchsorted(np.cumsum(sorted(self.cell_sizes)), self.k)) + 1
         return self._best(self._search(self._route(queries, max(math.ceil(needed or 1), enough_rows))))
 
     def vote(self, neighbors: DataFrame) -> DataFrame:
         """Per query: class `probabilities` and its first neighbour. Neighbours at distance 0 take all the weight."""
-        distance = F.col("distance")
 
-        def weight(of: Column) -> Column:
-            by_distance = F.sum(F.when(of, F.try_divide(F.lit(1.0), distance)).otherwise(0.0))
-            return F.when(F.min(distance) == 0, F.count_if(of & (distance == 0))).otherwise(by_distance)
+        def weight(of: str) -> str:
+            return f"if(min(distance) = 0, count_if({of} AND distance = 0), sum(if({of}, try_divide(1, distance), 0)))"
 
-        shares = [weight(F.col("target") == target) / weight(F.lit(True)) for target in range(self.n_classes)]
+        shares = (f"{weight(f'target = {target}')} / {weight('true')}" for target in range(self.n_classes))
         return neighbors.groupBy("id").agg(
-            F.array(*shares).alias("probabilities"),
-            F.min_by("neighbor_id", "rank").alias("nearest_id"),
-            F.min(distance).alias("nearest_distance"),
+            F.expr(f"array({', '.join(shares)}) AS probabilities"),
+            F.expr("min_by(neighbor_id, rank) AS nearest_id"),
+            F.expr("min(distance) AS nearest_distance"),
         )
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         routed = self._route(rows, probes=1)
-        votes = self.vote(self._exact(routed)).select("id", F.col("probabilities").alias(output))
+        votes = self.vote(self._exact(routed)).selectExpr("id", f"probabilities AS {output}")
         return routed.drop("_cells").join(votes, "id")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -169,62 +126,56 @@ class NeighborIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighborIndex:
         settings = filesystem.read_json(spark, f"{path}/index.json")
-        rows = spark.read.schema("id bigint, target int, features array<double>, cell int").parquet(f"{path}/rows")
+        rows = spark.read.schema(_INDEXED_ROWS).parquet(f"{path}/rows")
         return cls(rows, np.array(settings.pop("pivots")), **settings)
 
     def _route(self, queries: DataFrame, probes: int) -> DataFrame:
-        return materialize(queries.withColumn("_cells", _cells_by_distance(self.pivots, probes)))
+        return materialize(queries.withColumn("_cells", cells_by_distance(self.pivots, probes)))
 
     def _exact(self, routed: DataFrame) -> DataFrame:
         if len(self.pivots) == 1:
             return self._best(self._search(routed))
         at_home = materialize(self._best(self._search(routed)).drop("rank"))
-        reach = F.when(F.count("*") == self.k, F.max("distance")).alias("reach")
+        reach = F.expr(f"if(count(*) = {self.k:d}, max(distance), NULL) AS reach")
         onward = (
-            routed.select("id", "features", "_cells")
-            .join(at_home.groupBy("id").agg(reach), "id", "left")
-            .withColumns({"home": F.col("_cells")[0], "reach": F.coalesce("reach", F.lit(math.inf))})
-            .select("id", "features", _cells_within_reach(self.pivots).alias("_cells"))
+            routed.join(at_home.groupBy("id").agg(reach), "id", "left")
+            .selectExpr("id", "features", "_cells[0] AS home", "coalesce(reach, double('inf')) AS reach")
+            .select("id", "features", cells_within_reach(self.pivots).alias("_cells"))
         )
         return self._best(self._search(materialize(onward)).unionByName(at_home))
 
     def _search(self, routed: DataFrame) -> DataFrame:
         """The k best candidates from each block of the cells that a query is routed to."""
         k, width = self.k, self.pivots.shape[1]
-        visits = routed.select("id", "features", F.explode("_cells").alias("cell"))
-        blocks, lanes = (
-            [math.ceil(size / self.block_rows) for size in sizes]
-            for sizes in (self.cell_sizes, _cell_sizes(visits, len(self.pivots)))
-        )
-        spark = routed.sparkSession
-        tasks = min(max(int(np.dot(blocks, lanes)), 1), 16 * spark.sparkContext.defaultParallelism)
+        visits = routed.selectExpr("id", "features", "explode(_cells) AS cell")
+        visit_counts = _cell_sizes(visits, len(self.pivots))
+
+        # Large blocks copy each row less often, as long as there still is a block and a lane for every core.
+        cores = routed.sparkSession.sparkContext.defaultParallelism
+        comparisons = sum(rows * asked for rows, asked in zip(self.cell_sizes, visit_counts, strict=True))
+        side = min(max(math.isqrt(comparisons // cores), _FEWEST_BLOCK_ROWS), self.block_rows)
+        blocks, lanes = ([math.ceil(size / side) for size in sizes] for sizes in (self.cell_sizes, visit_counts))
+        tasks = min(max(int(np.dot(blocks, lanes)), 1), _MOST_TASKS_PER_CORE * cores)
 
-        def grouped(rows: DataFrame, one_of: tuple[str, list[int]], all_of: tuple[str, list[int]]):
+        def grouped(rows: DataFrame, one_of: tuple[str, list[int]], all_of: tuple[str, list[int]]) -> GroupedData:
             (dealt, parts), (copied, copies) = one_of, all_of
-            group = ["cell", "block", "lane"]
-            return (
-                rows.where(_per_cell(copies) > 0)
-                .withColumn(dealt, F.pmod(F.hash("id"), _per_cell(parts)))
-                .withColumn(copied, F.explode(F.sequence(F.lit(0), _per_cell(copies) - 1)))
-                .repartition(tasks, *group)
-                .groupBy(*group)
+            placed = rows.where(f"{_per_cell(copies)} > 0").selectExpr(
+                "*",
+                f"pmod(hash(id), {_per_cell(parts)}) AS {dealt}",
+                f"explode(sequence(0, {_per_cell(copies)} - 1)) AS {copied}",
             )
+            return placed.repartition(tasks, "cell", "block", "lane").groupBy("cell", "block", "lane")
 
-        def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
-            found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-            if len(block):
-                asked, known = to_matrix(queries["features"], width), to_matrix(block["features"], width)
-                for start in range(0, len(asked), _QUERIES_AT_ONCE):
-                    query, *rest = _closest(asked[start : start + _QUERIES_AT_ONCE], known, block["id"].to_numpy(), k)
-                    found.append((start + query, *rest))
-            query, row, distance = map(np.concatenate, zip(*found))
+        def compare(lane: pa.Table, block: pa.Table) -> pa.Table:
+            asked, known = to_matrix(lane["features"], width), to_matrix(block["features"], width)
+            query, row, distance = closest_rows(asked, known, block["id"].to_numpy(), k)
             neighbors = block.select(["id", "target", "cell"]).take(row).rename_columns({"id": "neighbor_id"})
-            return neighbors.add_column(0, "id", queries["id"].take(query)).append_column("distance", pa.array(distance))
+            return neighbors.add_column(0, "id", lane["id"].take(query)).append_column("distance", pa.array(distance))
 
         by_lane, by_block = ("lane", lanes), ("block", blocks)
         pairs = grouped(visits, by_lane, by_block).cogroup(grouped(self.rows, by_block, by_lane))
         return pairs.applyInArrow(compare, _CANDIDATES)
 
     def _best(self, candidates: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
-        return candidates.withColumn("rank", rank).where(F.col("rank") <= self.k)
+        rank = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id)"
+        return candidates.selectExpr("*", f"{rank} AS rank").where(f"rank <= {self.k:d}")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.numbers import double
 from lotlens.operators.joins import join_null_safe
+from lotlens.session import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -18,77 +20,68 @@ _RANK_BUCKETS = 4096
 _THRESHOLD_BUCKETS = 65536
 
 
-def _draw(seed: int) -> Column:
+def _draw(seed: int) -> str:
     """A pseudo-random number for each id. Hashing twice keeps neighbouring ids unrelated in the low bits."""
-    return F.xxhash64(F.xxhash64(F.lit(seed), "id"))
+    return f"xxhash64(xxhash64({seed:d}, id))"
 
 
-def _bucket_offsets(rows: DataFrame) -> DataFrame:
+def _dealt(rows: DataFrame, buckets: int, seed: int) -> DataFrame:
+    return rows.selectExpr("*", f"pmod({_draw(seed)}, {buckets}) AS _bucket")
+
+
+def _bucket_offsets(dealt: DataFrame) -> DataFrame:
     """Per label and bucket: its `_size`, the label's rows in earlier buckets, and `label_count`."""
-    label = Window.partitionBy("label")
     return (
-        rows.groupBy("label", "_bucket")
-        .agg(F.count("*").alias("_size"))
-        .withColumns(
-            {
-                "_before": F.sum("_size").over(label.orderBy("_bucket")) - F.col("_size"),
-                "label_count": F.sum("_size").over(label),
-            }
+        dealt.groupBy("label", "_bucket")
+        .agg(F.expr("count(*) AS _size"))
+        .selectExpr(
+            "*",
+            "sum(_size) OVER (PARTITION BY label ORDER BY _bucket) - _size AS _before",
+            "sum(_size) OVER (PARTITION BY label) AS label_count",
         )
     )
 
 
-def _with_shuffled_rank(rows: DataFrame, seed: int) -> DataFrame:
-    """Add `label_count` and `_rank`, which numbers each label's rows from 0 in a pseudo-random order."""
-    dealt = rows.withColumn("_bucket", F.pmod(_draw(seed), F.lit(_RANK_BUCKETS)))
-    in_bucket = F.row_number().over(Window.partitionBy("label", "_bucket").orderBy(_draw(seed), "id"))
-    return (
-        join_null_safe(dealt.withColumn("_rank", in_bucket), _bucket_offsets(dealt), ["label", "_bucket"])
-        .withColumn("_rank", F.col("_before") + F.col("_rank") - 1)
-        .drop("_bucket", "_size", "_before")
-    )
+def _split_sql(is_test: str) -> str:
+    return f"CASE WHEN label IS NULL THEN '{UNLABELLED}' WHEN {is_test} THEN '{TEST}' ELSE '{TRAIN}' END"
 
 
 def holdout_split(rows: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add `split`, `fold`, `label_count` and `test_count`.
+    """Add `label_count`, `test_count`, `split` and `fold`.
 
     Exactly the nearest whole number to `test_share` of each label's rows is `test`. The others are `train` and
     are dealt evenly into `folds`. Rows without a label are `unlabelled`.
     """
-    after_test = F.col("_rank") - F.col("test_count")
-    split = F.when(F.col("label").isNull(), UNLABELLED).when(after_test < 0, TEST).otherwise(TRAIN)
-    return (
-        _with_shuffled_rank(rows, seed)
-        .withColumn("test_count", F.floor(F.col("label_count") * test_share + 0.5))
-        .withColumn("split", split)
-        .withColumn("fold", F.when(F.col("split") == TRAIN, after_test % folds).cast("int"))
-        .drop("_rank")
+    dealt = _dealt(rows, _RANK_BUCKETS, seed)
+    in_bucket = f"row_number() OVER (PARTITION BY label, _bucket ORDER BY {_draw(seed)}, id) - 1 AS _in_bucket"
+    rank = "(_before + _in_bucket)"
+    return join_null_safe(dealt.selectExpr("*", in_bucket), _bucket_offsets(dealt), ["label", "_bucket"]).selectExpr(
+        *rows.columns,
+        "label_count",
+        f"floor(label_count * {double(test_share)} + 0.5D) AS test_count",
+        f"{_split_sql(f'{rank} < test_count')} AS split",
+        f"if(split = '{TRAIN}', int(({rank} - test_count) % {folds:d}), NULL) AS fold",
     )
 
 
 def approximate_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add `split` and `label_count` to labelled rows without sorting them.
+    """Add `label_count` and `split` to the labelled rows without sorting or shuffling them.
 
     Each label gets one hash threshold, read off an exact histogram. Its test share is off by at most half a
     bucket, which is about 1 row in 130,000.
     """
-    dealt = rows.where(F.col("label").isNotNull()).withColumn("_bucket", F.pmod(_draw(seed), F.lit(_THRESHOLD_BUCKETS)))
-    is_test = F.col("_before") + F.col("_size") / 2 < F.col("label_count") * test_share
-    thresholds = (
-        _bucket_offsets(dealt).groupBy("label", "label_count").agg(F.max(F.when(is_test, F.col("_bucket"))).alias("_last"))
-    )
-    return (
-        dealt.join(thresholds, "label")
-        .withColumn("split", F.when(F.col("_bucket") <= F.col("_last"), TEST).otherwise(TRAIN))
-        .drop("_bucket", "_last")
-    )
+    dealt = _dealt(rows.where("label IS NOT NULL"), _THRESHOLD_BUCKETS, seed)
+    last_test_bucket = f"max(_bucket) FILTER (WHERE _before + _size / 2 < label_count * {double(test_share)})"
+    thresholds = _bucket_offsets(dealt).groupBy("label", "label_count").agg(F.expr(f"{last_test_bucket} AS _last"))
+    split = _split_sql("_bucket <= _last")
+    return dealt.join(materialize(thresholds), "label").selectExpr(*rows.columns, "label_count", f"{split} AS split")
 
 
-def is_drawn(share: float, seed: int = SEED) -> Column:
-    """True for a pseudo-random `share` of the ids."""
-    return F.pmod(_draw(seed), F.lit(_THRESHOLD_BUCKETS)) < share * _THRESHOLD_BUCKETS
+def is_drawn(share: float, seed: int = SEED) -> str:
+    """SQL that is true for a pseudo-random `share` of the ids."""
+    return f"pmod({_draw(seed)}, {_THRESHOLD_BUCKETS}) < {double(share * _THRESHOLD_BUCKETS)}"
 
 
-def random_split(test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
-    """A `split` that holds out each labelled row with probability `test_share`, at no cost."""
-    return F.when(F.col("label").isNull(), UNLABELLED).when(is_drawn(test_share, seed), TEST).otherwise(TRAIN)
+def random_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add a `split` that holds out each labelled row with probability `test_share`, at no cost."""
+    return rows.selectExpr("*", f"{_split_sql(is_drawn(test_share, seed))} AS split")

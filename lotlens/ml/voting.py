@@ -39,6 +39,11 @@ def top_class(probabilities: Column | str) -> Column:
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")
 
 
+def probability_of(label: object, labels: Sequence, probabilities: str = "probabilities") -> Column:
+    """The entry for `label` in an array with one probability for each of `labels`; 0 if it is not among them."""
+    return F.expr(f"{probabilities}[{labels.index(label)}]" if label in labels else "0D")
+
+
 def passes(probability: Column | str) -> Column:
     """1 if a pass is more likely than not, else 0."""
     column = F.col(probability) if isinstance(probability, str) else probability

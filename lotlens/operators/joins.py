@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null matches null. The keys appear once."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: str = "true"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which null matches null, with an optional further `condition`.
+
+    The keys appear once.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+    matches = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({condition})"]))
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -12,7 +12,7 @@ from lotlens.functions.keys import IS_FAILED, TP_VERSION, product_of, quoted
 from lotlens.functions.parsing import number_sql
 from lotlens.operators.joins import join_null_safe
 from lotlens.schemas import PROGRAM_KEYS, READINGS
-from lotlens.session import materialize
+from lotlens.session import materialize, spread
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
@@ -77,7 +77,7 @@ def parameter_spread(dies: DataFrame, parameters: Sequence[str] = READINGS) -> D
 
     Each quantile is a reading that occurs, at most 1 / `QUANTILE_ACCURACY` of the readings away from its rank.
     """
-    parsed = dies.select(
+    parsed = spread(dies.selectExpr("producttype", *map(quoted, parameters))).select(
         F.expr(product_of()).alias("product_type"),
         *(F.expr(f"{number_sql(quoted(name))} AS value_{at}") for at, name in enumerate(parameters)),
         *(F.expr(f"{quoted(name)} IS NOT NULL AS filled_{at}") for at, name in enumerate(parameters)),

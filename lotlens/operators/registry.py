@@ -5,9 +5,10 @@ An entry's name, `typ`, is `<product>_<version>_<file>`. Payloads of models are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.keys import all_present
 from lotlens.schemas import PROGRAM_KEYS
 
 # The two files that make up a usable retest model.
@@ -16,76 +17,82 @@ MANIFEST_SUFFIX = "_training_header.csv"
 
 RETEST_KIND = "retest"
 
+# `<product>_<version>`; null if either is unknown.
+MODEL_PREFIX = "concat(product_type, '_', tp_version)"
 
-def model_prefix() -> Column:
-    """`<product>_<version>`; null if either is unknown."""
-    return F.concat("product_type", F.lit("_"), "tp_version")
+_IS_MODEL = f"endswith(typ, '{MODEL_SUFFIX}')"
+_IS_MANIFEST = f"endswith(typ, '{MANIFEST_SUFFIX}')"
 
 
 def newest_uploads(registry: DataFrame, kind: str = RETEST_KIND) -> DataFrame:
     """Per name: the latest entry of that kind (the greatest id on equal times) and its number of uploads."""
-    newest = F.max(F.struct("trained_at", "entry_id", "accuracy"))
     return (
         registry.where(F.col("kind") == kind)
         .groupBy("typ")
-        .agg(*(newest[name].alias(name) for name in ("entry_id", "trained_at", "accuracy")), F.count("*").alias("uploads"))
+        .agg(F.expr("max(struct(trained_at, entry_id, accuracy)) AS newest"), F.expr("count(*) AS uploads"))
+        .selectExpr("typ", "newest.entry_id", "newest.trained_at", "newest.accuracy", "uploads")
     )
 
 
 def with_name_parts(entries: DataFrame) -> DataFrame:
     """Split `typ` into `product_type`, `tp_version` and `file_name`."""
-    parts = F.split("typ", "_", 3)
-    return entries.withColumns({name: F.get(parts, at) for at, name in enumerate((*PROGRAM_KEYS, "file_name"))})
+    parts = enumerate((*PROGRAM_KEYS, "file_name"))
+    return entries.withColumns({name: F.expr(f"get(split(typ, '_', 3), {at})") for at, name in parts})
 
 
 def upload_history(registry: DataFrame) -> DataFrame:
     """Every model of each product and version, numbered from the newest."""
-    newest_first = Window.partitionBy(*PROGRAM_KEYS).orderBy(F.desc("trained_at"), F.desc("entry_id"))
-    return registry.dropna(subset=[*PROGRAM_KEYS, "model_type"]).select(
-        "entry_id", *PROGRAM_KEYS, F.row_number().over(newest_first).alias("recency"), "model_type", "accuracy", "trained_at"
+    recency = f"row_number() OVER (PARTITION BY {', '.join(PROGRAM_KEYS)} ORDER BY trained_at DESC, entry_id DESC)"
+    return registry.where(all_present(*PROGRAM_KEYS, "model_type")).selectExpr(
+        "entry_id", *PROGRAM_KEYS, f"{recency} AS recency", "model_type", "accuracy", "trained_at"
     )
 
 
-def manifest_features(registry: DataFrame) -> DataFrame:
-    """One row per manifest and feature, in order. A manifest is `;`-separated Latin-1 text with a header."""
-    lines = F.split(F.decode("payload", "ISO-8859-1"), r"\r?\n")
-    manifests = registry.where(F.col("typ").endswith(MANIFEST_SUFFIX)).select(
-        "entry_id",
-        "typ",
-        F.split(lines[0], ";").alias("header"),
-        F.posexplode(F.array_remove(F.slice(lines, 2, F.size(lines)), "")).alias("position", "line"),
-    )
-
-    def field(name: str) -> Column:
-        return F.nullif(F.get(F.split("line", ";"), F.array_position("header", name).cast("int") - 1), F.lit(""))
-
-    return manifests.select("entry_id", "position", "typ", field("column").alias("feature"), field("unit").alias("unit"))
+def _with_listed_features(entries: DataFrame) -> DataFrame:
+    """Add `listed`: each manifest's features and units in order. It is `;`-separated Latin-1 text with a header."""
 
+    def field(name: str) -> str:
+        return f"nullif(get(split(line, ';'), int(array_position(header, '{name}')) - 1), '')"
 
-def usable_models(registry: DataFrame) -> DataFrame:
-    """One row per `prefix` that has both a model and a manifest, with the newest upload of each."""
-    newest = newest_uploads(registry)
+    described = f"struct({field('column')} AS feature, {field('unit')} AS unit)"
+    return entries.selectExpr(
+        "*",
+        rf"if({_IS_MANIFEST}, split(decode(payload, 'ISO-8859-1'), '\r?\n'), NULL) AS lines",
+        "split(lines[0], ';') AS header",
+        f"transform(array_remove(slice(lines, 2, array_size(lines)), ''), line -> {described}) AS listed",
+    )
 
-    def files(suffix: str) -> DataFrame:
-        prefix = F.substring("typ", 1, F.length("typ") - len(suffix))
-        return newest.where(F.col("typ").endswith(suffix)).withColumn("prefix", prefix)
 
-    models = files(MODEL_SUFFIX).select(
-        "prefix", F.col("typ").alias("model_typ"), F.col("entry_id").alias("model_entry_id"), "trained_at"
+def manifest_features(registry: DataFrame) -> DataFrame:
+    """One row per manifest and feature, with its `position`."""
+    return (
+        _with_listed_features(registry.where(_IS_MANIFEST))
+        .selectExpr("entry_id", "typ", "posexplode(listed) AS (position, entry)")
+        .selectExpr("entry_id", "position", "typ", "entry.*")
     )
-    return models.join(files(MANIFEST_SUFFIX).select("prefix", F.col("entry_id").alias("manifest_entry_id")), "prefix")
 
 
-def with_feature_lists(models: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add each model's ordered `features`, from its manifest."""
-    ordered = F.sort_array(F.collect_list(F.struct("position", "feature"))).feature
-    lists = (
-        manifest_features(registry)
-        .groupBy(F.col("entry_id").alias("manifest_entry_id"))
-        .agg(ordered.alias("features"))
+def usable_models(registry: DataFrame) -> DataFrame:
+    """One row per `prefix` that has both a model and a manifest: the newest upload of each, and the `features`."""
+    suffix_length = f"if({_IS_MODEL}, {len(MODEL_SUFFIX)}, {len(MANIFEST_SUFFIX)})"
+    newest = (
+        f"max(struct(trained_at, entry_id, typ)) FILTER (WHERE {_IS_MODEL}) AS model",
+        f"max(struct(trained_at, entry_id, listed.feature AS features)) FILTER (WHERE {_IS_MANIFEST}) AS manifest",
+    )
+    return (
+        _with_listed_features(registry.where(f"kind = '{RETEST_KIND}' AND ({_IS_MODEL} OR {_IS_MANIFEST})"))
+        .groupBy(F.expr(f"left(typ, length(typ) - {suffix_length}) AS prefix"))
+        .agg(*map(F.expr, newest))
+        .where(all_present("model", "manifest"))
+        .selectExpr(
+            "prefix",
+            "model.typ AS model_typ",
+            "model.entry_id AS model_entry_id",
+            "manifest.entry_id AS manifest_entry_id",
+            "model.trained_at",
+            "manifest.features",
+        )
     )
-    no_features = F.array().cast("array<string>")
-    return models.join(lists, "manifest_entry_id", "left").withColumn("features", F.coalesce("features", no_features))
 
 
 def assign_models(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -94,12 +101,10 @@ def assign_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     `models` has the columns of `usable_models` and perhaps more; they are null if it is empty.
     """
     newest = models.orderBy(F.desc("trained_at"), "model_typ").select("prefix").first()
-    own = models.select(F.col("prefix").alias("_own"))
+    chosen = F.coalesce("_own", F.lit(newest.prefix if newest else None))
     return (
-        rows.join(own, model_prefix() == F.col("_own"), "left")
-        .withColumns(
-            {"is_fallback": F.col("_own").isNull(), "prefix": F.coalesce("_own", F.lit(newest[0] if newest else None))}
-        )
+        rows.join(models.selectExpr("prefix AS _own"), F.expr(f"_own = {MODEL_PREFIX}"), "left")
+        .withColumns({"is_fallback": F.expr("_own IS NULL"), "prefix": chosen})
         .join(models, "prefix", "left")
         .drop("_own", "prefix")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import IS_FAILED, all_present, product_of
+from lotlens.schemas import WAFER_KEYS
 
 SCOPES = ("lot", "wafer", "site")
 GROUP_KEYS = ("scope", "lot", "wafer", "site", "insertion")
@@ -30,18 +31,21 @@ def bin_yields(dies: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:
     """
     if not set(scopes) <= set(SCOPES):
         raise ValueError(f"Scopes must be among {SCOPES}")
-    counts = (
-        dies.selectExpr("lot", "wafer", "site_no AS site", "measstep AS insertion", "sbin", "hbin", f"{product_of()} AS product_type")
-        .groupBy(*YIELD_KEYS[1:])
-        .count()
-    )
+    renamed = ("site_no AS site", "measstep AS insertion", f"{product_of()} AS product_type")
+    counts = dies.selectExpr("lot", "wafer", "sbin", "hbin", *renamed).groupBy(*YIELD_KEYS[1:]).count()
+    unused_keys = {"site": F.expr("if(scope = 'site', site, NULL)")}
+    if "lot" in scopes:
+        unused_keys["wafer"] = F.expr("if(scope = 'lot', NULL, wafer)")
+    else:
+        # No group spans two wafers, so this one shuffle also serves the excursion operators.
+        counts = counts.repartition(*WAFER_KEYS)
     # Both windows share one shuffle and one sort: the first frame is the rows with the same soft bin.
     by_bin = f"PARTITION BY {', '.join(GROUP_KEYS)} ORDER BY sbin"
     in_bin = f"sum(qty) OVER ({by_bin} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     in_group = f"sum(qty) OVER ({by_bin} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (
         counts.selectExpr("*", f"explode(array({', '.join(map(repr, scopes))})) AS scope")
-        .withColumns({"wafer": F.expr("if(scope = 'lot', NULL, wafer)"), "site": F.expr("if(scope = 'site', site, NULL)")})
+        .withColumns(unused_keys)
         .groupBy(*YIELD_KEYS)
         .agg(F.expr("sum(count) AS qty"))
         .selectExpr("*", f"{in_bin} / {in_group} AS yield")

@@ -19,7 +19,7 @@ from lotlens.ml.neighbors import Neighbors
 from lotlens.ml.splits import TEST, TEST_SHARE, TRAIN, holdout_split
 from lotlens.operators.readings import numeric_array
 from lotlens.schemas import READINGS, column_names
-from lotlens.session import concurrently, literal_rows, materialize, spread
+from lotlens.session import concurrently, for_each, literal_rows, materialize, spread
 from lotlens.sources import filesystem
 
 PASSED = 1
@@ -31,9 +31,10 @@ PATTERN_NETWORK = Network(hidden=(128, 64, 32), max_iterations=500)
 RETEST_ENSEMBLE = Ensemble((Neighbors(), Forest(), RETEST_NETWORK), READINGS, pass_label=PASSED)
 PATTERN_ENSEMBLE = Ensemble((Boosting(), PATTERN_NETWORK), FEATURE_NAMES, feature_set="polar")
 
-# The same kinds of members in smaller sizes, for jobs that train a model only in order to score with it.
-COMPACT_RETEST_ENSEMBLE = replace(RETEST_ENSEMBLE, learners=(Neighbors(), Forest(20, 6), Network((16,), 40)))
-COMPACT_PATTERN_ENSEMBLE = replace(PATTERN_ENSEMBLE, learners=(Boosting(15, 4, 0.4), Network((32,), 60)))
+# Small models that train in a few dozen scans and score without a shuffle.
+COMPACT_NETWORK = Network(hidden=(32,), max_iterations=30, stage=30)
+COMPACT_RETEST_ENSEMBLE = replace(RETEST_ENSEMBLE, learners=(Forest(trees=20, depth=6), COMPACT_NETWORK))
+COMPACT_PATTERN_ENSEMBLE = replace(PATTERN_ENSEMBLE, learners=(Boosting(rounds=12, depth=4, rate=0.4), COMPACT_NETWORK))
 
 SUMMARY_SCHEMA = (
     "task string, n_train bigint, n_test bigint, n_features int, n_classes int, majority_rate double, "
@@ -163,7 +164,7 @@ def train_and_evaluate(
         _write_reports(run, f"{folder}/reports/{task}")
         return run.evaluation
 
-    results = dict(zip(tasks, concurrently(spark, [partial(run_task, task) for task in tasks]), strict=True))
+    results = for_each(spark, tasks, run_task)
     filesystem.write_json(spark, f"{folder}/evaluation_results.json", results)
     measures = column_names(SUMMARY_SCHEMA)[1:]
     return literal_rows(spark, [(task, *map(result.get, measures)) for task, result in results.items()], SUMMARY_SCHEMA)

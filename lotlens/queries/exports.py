@@ -6,32 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import product_of
-from lotlens.session import scratch_path, spread
+from lotlens.session import materialize, scratch_path
 from lotlens.sources import exports
-from lotlens.sources.archive import restore_deliveries, with_archive_ids
+from lotlens.sources.archive import archived_files, restore_deliveries, with_archive_ids
 from lotlens.sources.files import quarantine, read_files
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
 
 
-def _archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "export_files").select("file_id", "content"))
-
-
 def landed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived exports, replayed into a landing folder and read from there."""
-    return read_files(spark, restore_deliveries(read_table(spark, data_dir, "export_files")), text=True)
+    return read_files(spark, restore_deliveries(read_table(spark, data_dir, "export_files")))
 
 
 def export_die_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed die rows from a folder of exports whose headers differ."""
-    dies = exports.read_dies(with_archive_ids(landed_exports(spark, data_dir)))
-    return dies.select(
+    return with_archive_ids(exports.read_dies(landed_exports(spark, data_dir))).selectExpr(
         "file_id",
         "line_no",
         "lot",
         *exports.INTEGER_COLUMNS,
-        F.expr(product_of()).alias("product_type"),
+        f"{product_of()} AS product_type",
         "measstep",
         "submeasstep",
         "meascategory",
@@ -43,16 +38,18 @@ def export_die_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each export's header is cleaned, which empty columns are dropped, and the order of the rest."""
-    return exports.column_catalog(_archived_files(spark, data_dir))
+    return exports.column_catalog(archived_files(read_table(spark, data_dir, "export_files")))
 
 
 def export_parameter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all exports in one long table, matched by parameter name."""
-    return exports.read_parameters(_archived_files(spark, data_dir))
+    return exports.read_parameters(archived_files(read_table(spark, data_dir, "export_files")))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export can be loaded, and why not. Those that cannot are quarantined."""
-    files = _archived_files(spark, data_dir)
-    quarantine(StoredTable(spark, scratch_path(spark, "quarantine")), exports.unusable_files(files))
-    return exports.audit_files(files)
+    archive = read_table(spark, data_dir, "export_files")
+    audit = materialize(exports.audit_files(archived_files(archive)))
+    unusable = audit.where(F.col("status").isin(exports.NAME_COLLISION, exports.MISSING_COLUMN))
+    quarantine(StoredTable(spark, scratch_path(spark, "quarantine")), archive.join(unusable, "file_id"))
+    return audit

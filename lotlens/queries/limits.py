@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.operators.limits import LimitPolicy, apply_edits, limits_from_dies, merge_limits
-from lotlens.plans.disposition import YieldStore, revise_limits
+from lotlens.plans.stages import YieldStore, revise_limits
 from lotlens.schemas import LIMIT_KEYS
 from lotlens.session import scratch_path
 from lotlens.sources.tables import read_table

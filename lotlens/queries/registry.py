@@ -9,7 +9,7 @@ from lotlens.functions.keys import TP_VERSION, product_of
 from lotlens.ml import retest_bins
 from lotlens.operators import registry
 from lotlens.schemas import PROGRAM_KEYS
-from lotlens.session import materialize, scratch_path
+from lotlens.session import concurrently, materialize, scratch_path
 from lotlens.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def resolve_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.expr(product_of()).alias("product_type"), F.expr(TP_VERSION).alias("tp_version"))
         .agg(F.count("*").alias("dies"))
     )
-    models = registry.usable_models(read_table(spark, data_dir, "model_registry"))
+    models = materialize(registry.usable_models(read_table(spark, data_dir, "model_registry")))
     return registry.assign_models(programs, models).select(
         *PROGRAM_KEYS, "dies", "is_fallback", "model_typ", "model_entry_id", "manifest_entry_id"
     )
@@ -50,8 +50,14 @@ def retest_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_retest_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed die's predicted bin on a second run, by models that are trained, saved and loaded again."""
     dies, results = read_table(spark, data_dir, "die_results"), read_table(spark, data_dir, "retest_results")
-    catalog = retest_bins.model_catalog(read_table(spark, data_dir, "model_registry"))
-    labelled, path = materialize(retest_bins.labelled_zscores(dies, results)), scratch_path(spark, "models")
+    labelled, catalog = concurrently(
+        spark,
+        [
+            lambda: materialize(retest_bins.labelled_zscores(dies, results)),
+            lambda: retest_bins.model_catalog(read_table(spark, data_dir, "model_registry")),
+        ],
+    )
+    path = scratch_path(spark, "models")
     retest_bins.RetestModels.fit(labelled, catalog).save(path)
     return retest_bins.RetestModels.load(spark, path).score(labelled).select(
         F.col("id").alias("record_id"), "sbin_run1", "model_typ", "label", "split", "predicted_sbin_run2"

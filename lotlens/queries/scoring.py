@@ -12,7 +12,7 @@ from lotlens.ml.ensemble import EnsembleModel
 from lotlens.ml.splits import TRAIN
 from lotlens.ml.voting import VOTERS, logged_votes, voter_answers
 from lotlens.plans import scoring, training
-from lotlens.plans.disposition import train_signature_model
+from lotlens.plans.report_models import train_signature_model
 from lotlens.schemas import WAFER_BIN_KEYS
 from lotlens.session import literal_rows, scratch_path
 from lotlens.sources import filesystem

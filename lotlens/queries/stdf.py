@@ -5,44 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions import keys
+from lotlens.functions.keys import all_present
 from lotlens.functions.parsing import time_from_seconds_sql
 from lotlens.operators.excursions import IS_REPORTED, screen_wafers
 from lotlens.session import materialize, scratch_path
-from lotlens.sources.archive import restore_deliveries, with_archive_ids
+from lotlens.sources.archive import archived_files, restore_deliveries, with_archive_ids
 from lotlens.sources.files import empty_files, quarantine, read_files, without_copies
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
-from lotlens.stdf import records, results, tables, writing
-from lotlens.stdf.layouts import packaged_layouts
+from lotlens.stdf import audit, export, records, results, tables, writing
+from lotlens.stdf.layouts import load_layouts, packaged_layouts
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stdf_files")
+    return archived_files(read_table(spark, data_dir, "stdf_files"))
 
 
-def stdf_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record of a folder of logs. Unreadable and cut-off files are listed in a table beside it."""
-    landing = restore_deliveries(_logs(spark, data_dir))
-    files = read_files(spark, landing)
-    damaged = records.damaged_logs(files.unionByName(empty_files(spark, landing)))
-    StoredTable(spark, scratch_path(spark, "damaged")).create(damaged)
-    return records.scan_records(with_archive_ids(files)).withColumn("body_hex", F.hex("body")).drop("body")
+def stdf_record_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """One row per record of a folder of logs. Unreadable and cut-off files are listed, or fail a `strict` scan."""
+    landing = restore_deliveries(read_table(spark, data_dir, "stdf_files"))
+    files = with_archive_ids(read_files(spark, landing).unionByName(empty_files(spark, landing)))
+    StoredTable(spark, scratch_path(spark, "damaged")).create(audit.damaged_logs(files))
+    return records.scan_records(files, strict=strict).selectExpr("* EXCEPT (body)", "hex(body) AS body_hex")
 
 
 def stdf_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every field, after decoding a folder of logs into one stored table per record type."""
-    files = with_archive_ids(read_files(spark, restore_deliveries(_logs(spark, data_dir))))
+    files = with_archive_ids(read_files(spark, restore_deliveries(read_table(spark, data_dir, "stdf_files"))))
     return tables.profile_fields(spark, tables.write_record_tables(files, scratch_path(spark, "tables")))
 
 
 def stdf_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logs are unreadable, cut off or unfinished. Those are also quarantined."""
-    logs = _logs(spark, data_dir)
-    audit = materialize(records.audit_logs(logs))
-    rejected = logs.join(audit.where(F.col("status") != "ok"), "file_id")
+    archive = read_table(spark, data_dir, "stdf_files")
+    findings = materialize(audit.audit_logs(archived_files(archive)))
+    rejected = archive.join(findings.where(f"status != '{audit.OK}'"), "file_id")
     quarantine(StoredTable(spark, scratch_path(spark, "quarantine")), rejected)
-    return audit
+    return findings
 
 
 def stdf_die_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,29 +64,32 @@ def stdf_bin_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.reconcile_bins(_logs(spark, data_dir))
 
 
-def stdf_custom_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vendor's chuck records, decoded by the layout in their own specification file."""
-    typed = records.read_typed(_logs(spark, data_dir), {"CHK": None}, packaged_layouts("chuck_log.toml"))
-    return records.record_table(typed, "CHK").withColumns(
-        {
-            "logged_at": F.expr(time_from_seconds_sql("logged_at")),
-            "chuck_temp": F.col("chuck_temp").cast("double"),
-            "shifts": F.array_join(F.col("shifts").cast("array<string>"), ","),
-        }
+def stdf_custom_record(spark: SparkSession, data_dir: str, specification: str | None = None) -> DataFrame:
+    """A vendor's chuck records, decoded by the layout `CHK` in the caller's file, or else in the packaged one."""
+    layouts = load_layouts(spark, specification) if specification else packaged_layouts("chuck_log.toml")
+    return records.read_typed(_logs(spark, data_dir), {"CHK": None}, layouts).selectExpr(
+        "file_id",
+        "rec_idx",
+        "CHK.head",
+        f"{time_from_seconds_sql('CHK.logged_at')} AS logged_at",
+        "double(CHK.chuck_temp) AS chuck_temp",
+        "CHK.shift_count",
+        "array_join(CAST(CHK.shifts AS array<string>), ',') AS shifts",
+        "CHK.note",
     )
 
 
 def stdf_wafer_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wafers in the logs screened against the stored limits. A log that was sent twice counts once."""
     wafer_keys = ("lot", "wafer_id", "insertion")
-    dies = results.die_table(without_copies(_logs(spark, data_dir))).where(keys.all_present(*wafer_keys))
-    counts = dies.groupBy(*wafer_keys, "sbin").agg(F.count("*").alias("qty"))
+    dies = results.die_table(without_copies(_logs(spark, data_dir))).where(all_present(*wafer_keys))
+    counts = dies.groupBy(*wafer_keys, "sbin").agg(F.expr("count(*) AS qty"))
     return screen_wafers(counts, wafer_keys, read_table(spark, data_dir, "stored_limits")).where(IS_REPORTED)
 
 
 def stdf_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dies written as one log per lot and insertion; one row for each file."""
-    listing = writing.export_dies(read_table(spark, data_dir, "die_results"), scratch_path(spark, "logs"))
+    listing = export.export_dies(read_table(spark, data_dir, "die_results"), scratch_path(spark, "logs"))
     return listing.select("lot", "insertion", "dies", "records", "bytes", "md5")
 
 

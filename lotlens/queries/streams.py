@@ -8,12 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.ml.classifiers import Network
 from lotlens.operators.excursions import REPORT_COLUMNS
 from lotlens.plans import training
 from lotlens.plans.disposition import Disposition
 from lotlens.queries.disposition import seeded_store, with_batch_numbers
-from lotlens.schemas import LOT_ANALYSIS
 from lotlens.session import concurrently, scratch_path
 from lotlens.sources.archive import restore_deliveries
 from lotlens.sources.tables import read_table, stream_table
@@ -22,7 +20,7 @@ from lotlens.streaming.logs import LogStore, watch_logs
 from lotlens.streaming.predictions import score_arriving_maps, track_pattern_summary
 from lotlens.streaming.yields import track_wafer_yields
 
-STREAM_ENSEMBLE = replace(training.PATTERN_ENSEMBLE, learners=(Network((32,), 60),))
+STREAM_ENSEMBLE = replace(training.PATTERN_ENSEMBLE, learners=(training.COMPACT_NETWORK,))
 
 
 def stream_bin_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +34,7 @@ def stream_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "export_files")
     store, landing = concurrently(spark, [partial(seeded_store, spark, data_dir), partial(restore_deliveries, archive)])
     watch_exports(Disposition(store), landing)
-    reports = with_batch_numbers(store.lot_analysis.read_or_empty(LOT_ANALYSIS), store, delivery_number)
+    reports = with_batch_numbers(store.report(), store, delivery_number)
     return reports.select("task_id", "batch_no", *REPORT_COLUMNS)
 
 

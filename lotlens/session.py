@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A file stream would otherwise start one task per file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -54,15 +58,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write `rows` to a new folder and return a scan of it."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, and return a scan of that table.
 
     Besides cutting the lineage, this tells the planner the true size of the rows: a join broadcasts them
     while they fit under `spark.sql.autoBroadcastJoinThreshold`, and shuffles them otherwise.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, scratch_path(rows.sparkSession, "rows"), *partition_by)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -78,6 +86,12 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
         return [future.result() for future in running]
 
 
+def for_each(spark: SparkSession, items: Iterable[K], action: Callable[[K], T]) -> dict[K, T]:
+    """`concurrently` for the same action on several items; the results by item."""
+    items = list(items)
+    return dict(zip(items, concurrently(spark, [partial(action, item) for item in items]), strict=True))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few constant rows as a local relation, which needs no Python worker to scan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

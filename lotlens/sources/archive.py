@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.session import scratch_path
-from lotlens.sources.files import safe_name, write_files
+from lotlens.session import scratch_path, spread
+from lotlens.sources import filesystem
+from lotlens.sources.files import safe_name, whole_files, write_files
+
+
+def archived_files(archive: DataFrame) -> DataFrame:
+    """An archive as a frame of files, read in place."""
+    return whole_files(spread(archive.select("file_id", "content")))
 
 
 def restore_deliveries(archive: DataFrame, folder: str | None = None) -> str:
     """Unpack an archive to `<folder>/<batch_no>/<file_id>_<file_name>` and return the folder."""
     spark = archive.sparkSession
     folder = folder or scratch_path(spark, "landing")
+    filesystem.make_folder(spark, folder)
     name = F.format_string("%d/%d_%s", "batch_no", "file_id", safe_name(F.col("file_name")))
     write_files(archive.select(name.alias("file_name"), "content"), folder)
     return folder
 
 
-def with_archive_ids(files: DataFrame) -> DataFrame:
-    """Give restored files their archive's `file_id` back, in place of their path."""
-    return files.withColumn("file_id", F.regexp_extract("file_id", r"/(-?\d+)_[^/]*$", 1).cast("bigint"))
+def with_archive_ids(rows: DataFrame) -> DataFrame:
+    """Give rows that were read from restored files their archive's `file_id` back, in place of the path."""
+    return rows.withColumn("file_id", F.expr("bigint(substring_index(substring_index(file_id, '/', -1), '_', 1))"))

@@ -6,11 +6,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlens.functions.keys import quoted
-from lotlens.sources import exports
+from lotlens.functions.parsing import fields_sql
 
 _DIALECT = {
     "header": "true",
@@ -39,7 +38,7 @@ def read_numeric_csv(spark: SparkSession, path: str, key: str, columns: Sequence
 
     Raises `ValueError` if the header lacks one of them. All files of a folder must have the same header.
     """
-    first_line = spark.read.text(path).select(exports.split_fields(F.col("value"))).first()
+    first_line = spark.read.text(path).selectExpr(fields_sql("value")).first()
     header = first_line[0] if first_line else []
     missing = [name for name in (key, *columns) if name not in header]
     if missing:

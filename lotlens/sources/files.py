@@ -1,6 +1,8 @@
-"""Whole files: reading a folder of them, writing them from the executors, and setting bad ones aside.
+"""Delivered files: reading a folder of them, writing them from the executors, and setting bad ones aside.
 
-A frame of files has the columns `file_id` and `content`. Read from a folder, `file_id` is the file's path.
+A *frame of files* has the columns `file_id`, `is_oversized`, `length`, `digest` and `content`. Read from a
+folder, `file_id` is the file's path. An oversized file is never held in memory: its `content` is null, and the
+readers of its format cut it into pieces that are parsed all over the cluster.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -22,80 +24,109 @@ from lotlens.sources import filesystem
 from lotlens.sources.store import StoredTable
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING = "file_name string, bytes bigint, md5 string"
+
+PIECE_SETTING = "spark.lotlens.pieceBytes"
+DEFAULT_PIECE_BYTES = 1 << 25
 
 _NAME_LENGTH = 80
 _READ_BYTES = 1 << 22
 
 
-def _as_files(listing: DataFrame, text: bool) -> DataFrame:
-    content = F.col("content").cast("string") if text else F.col("content")
-    return listing.select(F.col("path").alias("file_id"), content.alias("content"))
+def piece_bytes(spark: SparkSession) -> int:
+    """The size of a piece, and so the size above which a file is oversized."""
+    return int(spark.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
+
+
+def whole_files(rows: DataFrame) -> DataFrame:
+    """A frame of files from rows that hold a `file_id` and the file's text or binary `content`."""
+    described = ("false AS is_oversized", "bigint(octet_length(content)) AS length", "sha2(content, 256) AS digest")
+    return rows.selectExpr("file_id", *described, "content")
+
 
+def _as_files(listing: DataFrame) -> DataFrame:
+    @F.arrow_udf("string")
+    def stored_digests(paths: pa.Array) -> pa.Array:
+        return pa.array([_stored_digest(path, "sha256") for path in paths.to_pylist()], pa.string())
 
-def read_files(spark: SparkSession, folder: str, text: bool = False) -> DataFrame:
-    """Every file under `folder`, with UTF-8 `text` or binary content. Spark reads files of up to 2 GB this way."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_files(listing, text)
+    # Spark applies a filter on `_metadata` to its listing, so each file is opened by one of the two scans only.
+    is_oversized = F.col("_metadata.file_size") > piece_bytes(listing.sparkSession)
+    whole = whole_files(listing.where(~is_oversized).selectExpr("path AS file_id", "content"))
+    oversized = listing.where(is_oversized).selectExpr("path AS file_id", "true AS is_oversized", "length")
+    return whole.unionByName(oversized.withColumn("digest", stored_digests("file_id")), allowMissingColumns=True)
 
 
-def stream_files(spark: SparkSession, folder: str, text: bool = False) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under `folder`."""
+    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+
+
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_files`, for files as they arrive. Senders must move finished files into the folder."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_files(reader.load(folder), text)
+    return _as_files(reader.load(folder))
 
 
-def empty_files(spark: SparkSession, folder: str, text: bool = False) -> DataFrame:
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes under `folder`. Spark's file sources skip them, but an audit must name them."""
     location = filesystem.qualified(spark, folder)
-    storage, root = _open_folder(location)
-    below = (
-        entry.path[len(root) :]
-        for entry in storage.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        if entry.is_file and entry.size == 0
-    )
+    storage, root = _storage_of(location)
+    entries = storage.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+    below = (entry.path[len(root) :] for entry in entries if entry.is_file and entry.size == 0)
     rows = [(location + name, b"") for name in below if "/." not in name and "/_" not in name]
-    return _as_files(literal_rows(spark, rows, "path string, content binary"), text)
+    return whole_files(literal_rows(spark, rows, "file_id string, content binary").coalesce(1))
 
 
-def content_digest() -> Column:
-    """Identifies a file by its bytes, so that a copy is recognised under any name."""
-    return F.sha2(F.col("content").cast("binary"), 256)
+def split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The files that are held whole, and the oversized ones; None in the usual case that there are none."""
+    oversized = files.where("is_oversized")
+    return (files, None) if oversized.isEmpty() else (files.where("NOT is_oversized"), oversized)
 
 
 def without_copies(files: DataFrame) -> DataFrame:
-    """One file for each distinct content. Only digests are shuffled to choose it."""
-    firsts = files.groupBy(content_digest()).agg(F.min("file_id").alias("file_id")).select("file_id")
+    """One file for each distinct content, under whatever names it came. Only digests are shuffled to choose it."""
+    firsts = files.groupBy("digest").agg(F.expr("min(file_id) AS file_id")).select("file_id")
     return files.join(materialize(firsts), "file_id", "left_semi")
 
 
+def quarantine(table: StoredTable, rejected: DataFrame, **tags: object) -> None:
+    """Keep a copy of each rejected file with its `status`; an oversized one is only named.
+
+    The delivered file itself is not touched.
+    """
+    table.append(rejected.select("file_id", "status", "content"), **tags)
+
+
 def safe_name(text: Column) -> Column:
     """`text` reduced to characters that every file system accepts. Different texts may give the same name."""
     return F.substring(F.regexp_replace(text, r"[^A-Za-z0-9._-]", "-"), 1, _NAME_LENGTH)
 
 
-def quarantine(table: StoredTable, rejected: DataFrame, **tags: object) -> None:
-    """Keep a copy of each rejected file with its `status`. The delivered file itself is not touched."""
-    table.append(rejected.select("file_id", "status", "content"), **tags)
+def _storage_of(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system behind a qualified Hadoop path, for tasks, which cannot reach the JVM's."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def _open_folder(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    parts = urlsplit(location)
-    if parts.scheme == "file":
-        return arrow_fs.LocalFileSystem(), location.removeprefix("file:")
-    scheme = "s3" if parts.scheme == "s3a" else parts.scheme
-    return arrow_fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{quote(unquote(parts.path))}")
+def open_file(location: str) -> pa.NativeFile:
+    """Open a file for reading inside a task."""
+    storage, path = _storage_of(location)
+    return storage.open_input_file(path)
 
 
-def _stored_md5(storage: arrow_fs.FileSystem, path: str) -> str:
-    digest = hashlib.md5(usedforsecurity=False)
-    with storage.open_input_stream(path, compression=None) as stream:
+def _stored_digest(location: str, algorithm: str) -> str:
+    digest = hashlib.new(algorithm, usedforsecurity=False)
+    with open_file(location) as stream:
         while block := stream.read(_READ_BYTES):
             digest.update(block)
     return digest.hexdigest()
 
 
-def _write_file(storage: arrow_fs.FileSystem, path: str, pieces: Iterable[pa.Buffer]) -> tuple[int, str]:
+def _write_file(location: str, pieces: Iterable[pa.Buffer]) -> tuple[int, str]:
     """Write under a hidden name, then rename. A retried task finds its own earlier result and accepts it."""
+    storage, path = _storage_of(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     digest, size = hashlib.md5(usedforsecurity=False), 0
@@ -109,7 +140,7 @@ def _write_file(storage: arrow_fs.FileSystem, path: str, pieces: Iterable[pa.Buf
         storage.move(draft, path)
     else:
         storage.delete_file(draft)
-        if _stored_md5(storage, path) != digest.hexdigest():
+        if _stored_digest(location, "md5") != digest.hexdigest():
             raise FileExistsError(f"{path} already holds other content")
     return size, digest.hexdigest()
 
@@ -120,20 +151,18 @@ def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> Da
     Without `order` a row is a whole file. With it a file is made of many rows, which pass through the writing
     task one by one, so a file may be far larger than memory. A file appears whole or not at all.
     """
-    spark = pieces.sparkSession
-    location = filesystem.qualified(spark, folder)
+    location = filesystem.qualified(pieces.sparkSession, folder)
     if order:
         pieces = pieces.repartition("file_name").sortWithinPartitions("file_name", *order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _open_folder(location)
         rows = ((name.as_py(), content.as_buffer()) for batch in batches for name, content in zip(*batch.columns))
         written = [
-            (name, *_write_file(storage, f"{root}/{name}", map(itemgetter(1), parts)))
+            (name, *_write_file(f"{location}/{name}", map(itemgetter(1), parts)))
             for name, parts in groupby(rows, itemgetter(0))
         ]
         if written:
             yield pa.record_batch(list(map(list, zip(*written))), names=["file_name", "bytes", "md5"])
 
-    contents = pieces.select("file_name", F.col("content").cast("binary"))
-    return materialize(contents.mapInArrow(write, "file_name string, bytes bigint, md5 string"))
+    contents = pieces.selectExpr("file_name", "binary(content) AS content")
+    return materialize(contents.mapInArrow(write, LISTING))

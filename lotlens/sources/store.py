@@ -1,21 +1,23 @@
 """Parquet tables that can be appended to and replaced safely on plain file storage.
 
-Every write goes to a new folder and then becomes visible through one small commit file that lists the
-table's current folders. A job that stops half-way therefore leaves the table as it was, and nothing is ever
-overwritten or deleted. A table has one writer at a time.
+Spark's own overwrite deletes the old rows before the new ones exist. Here every write goes to a new folder and
+then becomes visible through one small commit file that lists the table's current folders. A job that stops
+half-way therefore leaves the table as it was, and nothing is ever overwritten or deleted. A table is written
+through one `StoredTable` at a time, which threads may share.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotlens.session import literal_rows
+from lotlens.session import literal_rows, write_parquet
 from lotlens.sources import filesystem
 
 
@@ -23,6 +25,18 @@ class TableExistsError(Exception):
     """Raised by a write that was only allowed to create the table."""
 
 
+@dataclass(frozen=True)
+class StagedPart:
+    """Rows that are written and can be read, but belong to their table only once they are committed."""
+
+    folder: str
+    tags: dict[str, Any]
+    rows: DataFrame
+
+    def entry(self) -> dict[str, Any]:
+        return {"folder": self.folder, "tags": self.tags}
+
+
 class StoredTable:
     """A table made of parts, each tagged with where it came from, such as `task_id=7`.
 
@@ -33,14 +47,15 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._lock = threading.RLock()
+        self._last_seen: dict[str, Any] = {"version": 0, "parts": []}
 
     def exists(self) -> bool:
-        return self._state() is not None
+        return self._state()["version"] > 0
 
     def tags(self) -> list[dict[str, Any]]:
         """The tags of every part, oldest first."""
-        state = self._state()
-        return [part["tags"] for part in state["parts"]] if state else []
+        return [part["tags"] for part in self._state()["parts"]]
 
     def has(self, **tags: Any) -> bool:
         return any(tags.items() <= found.items() for found in self.tags())
@@ -48,7 +63,7 @@ class StoredTable:
     def read(self, **tags: Any) -> DataFrame:
         """The rows of all parts, or of those that carry `tags`."""
         state = self._state()
-        if state is None:
+        if not state["version"]:
             raise FileNotFoundError(f"No table at {self.path}")
         schema = StructType.fromJson(state["schema"])
         folders = [f"{self.path}/{part['folder']}" for part in state["parts"] if tags.items() <= part["tags"].items()]
@@ -64,44 +79,53 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **tags: Any) -> None:
         """Add rows, creating the table if need be. Their columns must be the table's, in any order."""
-        state = self._state()
-        if state is None:
-            self.replace(rows, **tags)
-            return
-        schema = StructType.fromJson(state["schema"])
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            raise ValueError(f"Cannot append {rows.schema.simpleString()} to {schema.simpleString()}")
-        kept = [part for part in state["parts"] if not tags or part["tags"] != tags]
-        self._commit(state, schema, [*kept, self._write_part(rows, tags)])
+        self.commit(self.stage(rows, **tags))
+
+    def stage(self, rows: DataFrame, **tags: Any) -> StagedPart:
+        """The first half of `append`, for a job that must finish other writes before the rows may count."""
+        folder = f"parts/{uuid.uuid4().hex}"
+        return StagedPart(folder, tags, write_parquet(rows, f"{self.path}/{folder}"))
+
+    def commit(self, part: StagedPart) -> None:
+        """The second half of `append`."""
+        with self._lock:
+            state = self._state()
+            schema = StructType.fromJson(state["schema"]) if state["version"] else part.rows.schema
+            if dict(part.rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+                raise ValueError(f"Cannot append {part.rows.schema.simpleString()} to {schema.simpleString()}")
+            kept = [entry for entry in state["parts"] if not part.tags or entry["tags"] != part.tags]
+            self._record(schema, [*kept, part.entry()])
 
     def replace(self, rows: DataFrame, **tags: Any) -> None:
         """Swap the whole content. `rows` may be computed from the table itself."""
-        self._commit(self._state(), rows.schema, [self._write_part(rows, tags)])
+        self._record(rows.schema, [self.stage(rows, **tags).entry()])
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns."""
-        self._commit(self._state(), self.read().schema, [])
+        self._record(self.read().schema, [])
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or unfinished writes, for housekeeping to clear when no job is running."""
-        state = self._state()
-        used = {part["folder"] for part in state["parts"]} if state else set()
+        used = {part["folder"] for part in self._state()["parts"]}
         found = (f"parts/{name}" for name in filesystem.child_names(self.spark, f"{self.path}/parts"))
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
-    def _state(self) -> dict[str, Any] | None:
-        commits = filesystem.child_names(self.spark, f"{self.path}/commits")
-        return filesystem.read_json(self.spark, f"{self.path}/commits/{commits[-1]}") if commits else None
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
 
-    def _write_part(self, rows: DataFrame, tags: dict[str, Any]) -> dict[str, Any]:
-        folder = f"parts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {"folder": folder, "tags": tags}
+    def _state(self) -> dict[str, Any]:
+        with self._lock:
+            version = self._last_seen["version"]
+            if not version or filesystem.exists(self.spark, self._commit_path(version + 1)):
+                if commits := filesystem.child_names(self.spark, f"{self.path}/commits"):
+                    self._last_seen = filesystem.read_json(self.spark, f"{self.path}/commits/{commits[-1]}")
+            return self._last_seen
 
-    def _commit(self, previous: dict[str, Any] | None, schema: StructType, parts: list[dict[str, Any]]) -> None:
-        version = previous["version"] + 1 if previous else 1
-        state = {"version": version, "schema": schema.toNullable().jsonValue(), "parts": parts}
-        filesystem.write_json(self.spark, f"{self.path}/commits/{version:012d}.json", state)
+    def _record(self, schema: StructType, parts: list[dict[str, Any]]) -> None:
+        with self._lock:
+            state = {"version": self._state()["version"] + 1, "schema": schema.toNullable().jsonValue(), "parts": parts}
+            filesystem.write_json(self.spark, self._commit_path(state["version"]), state)
+            self._last_seen = state
 
 
 class KeyedTable:
@@ -123,15 +147,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         rows = self.table.read_or_empty(self.schema)
         if len(self.table.tags()) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return rows.drop("_revision")
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _revision DESC)"
+            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        return rows.drop("_revision", "_age")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows`, which hold each key once."""
         parts = self.table.tags()
         revision = parts[-1]["revision"] + 1 if parts else 1
-        stamp = F.lit(revision).cast("bigint")
-        self.table.append(rows.withColumn("_revision", stamp), revision=revision)
+        stamp = f"{revision}L AS _revision"
+        self.table.append(rows.selectExpr("*", stamp), revision=revision)
         if len(parts) >= self.max_parts:
-            self.table.replace(self.read().withColumn("_revision", stamp), revision=revision)
+            self.table.replace(self.read().selectExpr("*", stamp), revision=revision)

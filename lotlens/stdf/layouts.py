@@ -6,8 +6,10 @@ import re
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from importlib import resources
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 from lotlens.sources import filesystem
@@ -102,5 +104,14 @@ def packaged_layouts(file_name: str) -> Layouts:
     return parse_layouts((resources.files("lotlens.stdf") / "specs" / file_name).read_text("utf-8"))
 
 
+@cache
 def standard_layouts() -> Layouts:
     return packaged_layouts("v4.toml")
+
+
+def name_table(layouts: Layouts) -> tuple[list[str], np.ndarray]:
+    """The record names, `UNK` first, and for every `256 * type + subtype` the index of its name."""
+    table = np.zeros(1 << 16, np.int32)
+    for index, layout in enumerate(layouts.values(), 1):
+        table[layout.rec_typ * 256 + layout.rec_sub] = index
+    return [UNKNOWN_RECORD, *layouts], table

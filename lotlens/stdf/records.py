@@ -1,230 +1,132 @@
-"""From a frame of log files to raw records, and from raw records to typed ones.
-
-A log has no markers to resynchronise on, so one task finds the record boundaries of one file. Everything
-after that works on records, in bounded batches, and can be partitioned freely.
-"""
+"""From a frame of log files to raw records, and from raw records to typed ones, in bounded Arrow batches."""
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotlens.functions.keys import quoted
 from lotlens.stdf.decoding import binary_array, decode_bodies, gather, offsets_of, scatter
-from lotlens.stdf.layouts import UNKNOWN_RECORD, Layouts, standard_layouts
-
-HEADER_BYTES = 4
-
-# A log opens with a FAR record, whose first body byte is 1 in a big-endian log and 2 in a little-endian one.
-BIG_ENDIAN_CPU, LITTLE_ENDIAN_CPU = 1, 2
-_OPENINGS = {bytes([0, 10, BIG_ENDIAN_CPU]): True, bytes([0, 10, LITTLE_ENDIAN_CPU]): False}
-_SHORTEST_LOG = 6
-
-# Records are handed on once this many bytes of log have been walked.
-_BATCH_BYTES = 1 << 21
+from lotlens.stdf.framing import HEADER_BYTES, RUN_BYTES, log_pieces, pieces_in, record_runs, type_codes
+from lotlens.stdf.layouts import Field, Layout, Layouts, name_table, standard_layouts
 
 RAW_RECORD = "rec_idx bigint, rec_name string, rec_typ int, rec_sub int, rec_len int, big_endian boolean, body binary"
 
 
-def _is_big_endian(log: memoryview) -> bool | None:
-    """None for a file that is not a readable log."""
-    return _OPENINGS.get(bytes(log[2:5])) if len(log) >= _SHORTEST_LOG else None
-
-
-def is_readable() -> Column:
-    """Whether a file's `content` opens like a log."""
-    return (F.length("content") >= _SHORTEST_LOG) & F.substring("content", 3, 3).isin(*map(F.lit, _OPENINGS))
-
-
-def _boundaries(log: memoryview, big_endian: bool) -> Iterator[np.ndarray]:
-    """Runs of complete records, each as the offsets at which they start followed by the offset of their end."""
-    length_at = struct.Struct(">H" if big_endian else "<H").unpack_from
-    position, size = 0, len(log)
-    while True:
-        offsets, stop = [position], min(position + _BATCH_BYTES, size - HEADER_BYTES)
-        while position <= stop:
-            position += HEADER_BYTES + length_at(log, position)[0]
-            offsets.append(position)
-        if position > size:
-            offsets.pop()
-        if len(offsets) < 2:
-            return
-        yield np.array(offsets)
-
-
-def _logs(batch: pa.RecordBatch) -> Iterator[tuple[int, memoryview]]:
-    return ((row, memoryview(content.as_buffer()).cast("B")) for row, content in enumerate(batch["content"]))
-
-
-def _type_codes(log: memoryview, starts: np.ndarray) -> np.ndarray:
-    data = np.frombuffer(log, np.uint8)
-    return data[starts + 2].astype(np.int32) * 256 + data[starts + 3]
+def _raw_batches(
+    batches: Iterator[pa.RecordBatch], layouts: Layouts, only: Collection[str] | None = None, strict: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """The raw records, with their `piece`, of batches of `log_pieces`. Small logs share a batch."""
+    names, name_of = name_table(layouts)
+    wanted = np.array([only is None or name in only for name in names])[name_of]
+
+    def assemble(pieces: pa.RecordBatch, runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        rows, indexes, codes, sizes, big_endian, bodies = map(np.concatenate, zip(*runs))
+        return pa.record_batch(
+            {
+                "file_id": pieces["file_id"].take(rows),
+                "piece": pieces["piece"].take(rows),
+                "rec_idx": indexes,
+                "rec_name": pa.array(names).take(name_of[codes]),
+                "rec_typ": codes >> 8,
+                "rec_sub": codes & 0xFF,
+                "rec_len": sizes,
+                "big_endian": big_endian,
+                "body": binary_array(bodies, offsets_of(sizes)),
+            }
+        )
 
+    for batch in batches:
+        runs, walked = [], 0
+        for row, (big_endian, log) in enumerate(pieces_in(batch)):
+            seen, end = batch["first_idx"][row].as_py(), 0
+            for offsets in record_runs(log, big_endian):
+                codes = type_codes(log, offsets[:-1])
+                kept = np.flatnonzero(wanted[codes])
+                sizes = np.diff(offsets)[kept] - HEADER_BYTES
+                bodies = gather(np.frombuffer(log, np.uint8), offsets[kept] + HEADER_BYTES, sizes)
+                flags = np.full(len(kept), big_endian)
+                runs.append((np.full(len(kept), row), seen + kept, codes[kept], sizes, flags, bodies))
+                seen, walked, end = seen + len(codes), walked + offsets[-1] - end, offsets[-1]
+                if walked >= RUN_BYTES:
+                    yield assemble(batch, runs)
+                    runs, walked = [], 0
+            if strict and (big_endian is None or end < len(log)):
+                problem = "unreadable" if big_endian is None else "truncated"
+                raise ValueError(f"STDF file {batch['file_id'][row]} is {problem}")
+        if runs:
+            yield assemble(batch, runs)
+
+
+def keyed_by_file(rows: DataFrame, *columns: str) -> StructType:
+    """A schema of the `file_id` of `rows`, which is a path or a number, and further columns."""
+    return StructType([rows.schema["file_id"], *StructType.fromDDL(", ".join(columns))])
+
+
+def _declared(fields: Sequence[Field]) -> list[str]:
+    return [f"{quoted(field.name)} {field.spark_type}" for field in fields]
+
+
+def scan_records(files: DataFrame, layouts: Layouts | None = None, strict: bool = False) -> DataFrame:
+    """One row per complete record: `file_id`, its index in the file, its name and header, and its raw `body`.
 
-def _name_table(layouts: Layouts) -> tuple[list[str], np.ndarray]:
-    """The record names, `UNK` first, and for every type code the index of its name."""
-    table = np.zeros(1 << 16, np.int32)
-    for index, layout in enumerate(layouts.values(), 1):
-        table[layout.rec_typ * 256 + layout.rec_sub] = index
-    return [UNKNOWN_RECORD, *layouts], table
+    An unreadable file gives no rows and a cut-off one gives the records before the cut; with `strict`, either
+    fails the job.
+    """
+    scan = partial(_raw_batches, layouts=layouts or standard_layouts(), strict=strict)
+    schema = keyed_by_file(files, RAW_RECORD)
+    arrow_schema = to_arrow_schema(schema)
 
+    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (records.select(arrow_schema.names).cast(arrow_schema) for records in scan(batches))
 
-def _keyed_by_file(files: DataFrame, columns: str) -> StructType:
-    return StructType([files.schema["file_id"], *StructType.fromDDL(columns)])
+    return log_pieces(files).mapInArrow(scan_batches, schema)
 
 
-def scan_records(
-    files: DataFrame, layouts: Layouts | None = None, only: Iterable[str] | None = None, strict: bool = False
+def read_typed(
+    files: DataFrame, fields: Mapping[str, Sequence[str] | None], layouts: Layouts | None = None
 ) -> DataFrame:
-    """One row per complete record: `file_id`, its index in the file, its name and header, and its raw `body`.
+    """Records of a few types: `file_id`, `piece`, `rec_idx`, `rec_name`, and a struct per type, null on the others.
 
-    `only` names the record types to keep, which spares the others the trip into the JVM. An unreadable file
-    gives no rows and a cut-off one gives the records before the cut; with `strict`, either fails the job.
+    `fields` maps each wanted type to the fields to decode, or to None for all. Fields that a body omits are null.
+    Other records and fields never leave the task that reads the log.
     """
     layouts = layouts or standard_layouts()
-    only = None if only is None else set(only)
-    schema = _keyed_by_file(files, RAW_RECORD)
+    chosen = {name: layouts[name].select(names) for name, names in fields.items()}
+    structs = (f"{quoted(name)} struct<{', '.join(_declared(wanted))}>" for name, wanted in chosen.items())
+    schema = keyed_by_file(files, "piece bigint, rec_idx bigint, rec_name string", *structs)
     arrow_schema = to_arrow_schema(schema)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, name_of = _name_table(layouts)
-        wanted = np.array([only is None or name in only for name in names])[name_of]
+    def decode(records: pa.RecordBatch, name: str) -> pa.Array:
+        rows = np.flatnonzero(pc.equal(records["rec_name"], name))
+        big_endian = np.asarray(records["big_endian"])[rows]
+        columns = decode_bodies(layouts[name], chosen[name], records["body"].take(rows), big_endian)
+        return scatter(pa.StructArray.from_arrays(list(columns.values()), list(columns)), rows, len(records))
 
-        def emit(file_ids: pa.Array, runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-            rows, indexes, codes, sizes, big_endian, bodies = map(np.concatenate, zip(*runs))
-            columns = [file_ids.take(rows), indexes, pa.array(names).take(name_of[codes]), codes >> 8, codes & 0xFF]
-            columns += [sizes, big_endian, binary_array(bodies, offsets_of(sizes))]
-            return pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
-
-        for batch in batches:
-            runs, walked = [], 0
-            for row, log in _logs(batch):
-                big_endian, seen, end = _is_big_endian(log), 0, 0
-                for offsets in _boundaries(log, big_endian) if big_endian is not None else ():
-                    codes = _type_codes(log, offsets[:-1])
-                    kept = np.flatnonzero(wanted[codes])
-                    sizes = np.diff(offsets)[kept] - HEADER_BYTES
-                    bodies = gather(np.frombuffer(log, np.uint8), offsets[kept] + HEADER_BYTES, sizes)
-                    flags = np.full(len(kept), big_endian)
-                    runs.append((np.full(len(kept), row), seen + kept, codes[kept], sizes, flags, bodies))
-                    seen, walked, end = seen + len(codes), walked + offsets[-1] - end, offsets[-1]
-                    if walked >= _BATCH_BYTES:
-                        yield emit(batch["file_id"], runs)
-                        runs, walked = [], 0
-                if strict and (big_endian is None or end < len(log)):
-                    problem = "unreadable" if big_endian is None else "truncated"
-                    raise ValueError(f"STDF file {batch['file_id'][row]} is {problem}")
-            if runs:
-                yield emit(batch["file_id"], runs)
-
-    return files.select("file_id", "content").mapInArrow(scan, schema)
-
-
-def audit_logs(files: DataFrame, layouts: Layouts | None = None) -> DataFrame:
-    """One row per file: what it holds, and its `status`: unreadable, truncated, unfinished (no closing MRR) or ok."""
-    layouts = layouts or standard_layouts()
-    schema = _keyed_by_file(
-        files, "big_endian boolean, bytes bigint, read_bytes bigint, last_record string, counts map<string, bigint>"
-    )
-    arrow_schema = to_arrow_schema(schema)
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _raw_batches(batches, layouts, only=chosen):
+            columns = [decode(records, name) if name in chosen else records[name] for name in arrow_schema.names]
+            yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
 
-    def summarize(log: memoryview, names: list[str], name_of: np.ndarray) -> dict:
-        big_endian, counts = _is_big_endian(log), np.zeros(len(names), np.int64)
-        summary = {"big_endian": big_endian, "bytes": len(log), "read_bytes": 0}
-        for offsets in _boundaries(log, big_endian) if big_endian is not None else ():
-            found = name_of[_type_codes(log, offsets[:-1])]
-            counts += np.bincount(found, minlength=len(names))
-            summary |= {"read_bytes": int(offsets[-1]), "last_record": names[found[-1]]}
-        return summary | {"counts": list(zip(names, counts.tolist()))}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _name_table(layouts)
-        for batch in batches:
-            rows = [{"file_id": batch["file_id"][row].as_py(), **summarize(log, *table)} for row, log in _logs(batch)]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    unread = F.col("bytes") - F.col("read_bytes")
-    status = (
-        F.when(F.col("big_endian").isNull(), "unreadable")
-        .when(unread > 0, "truncated")
-        .when(F.col("last_record") != "MRR", "unfinished")
-        .otherwise("ok")
-    )
-    return (
-        files.select("file_id", "content")
-        .mapInArrow(count, schema)
-        .select(
-            "file_id",
-            status.alias("status"),
-            "big_endian",
-            "bytes",
-            F.aggregate(F.map_values("counts"), F.lit(0).cast("bigint"), lambda total, n: total + n).alias("records"),
-            F.col("counts")[UNKNOWN_RECORD].alias("unknown_records"),
-            F.col("counts")["WIR"].alias("wafers"),
-            F.col("counts")["PRR"].alias("dies"),
-            unread.alias("unread_bytes"),
-        )
-    )
+    return log_pieces(files).mapInArrow(read_batches, schema)
 
 
-def damaged_logs(files: DataFrame) -> DataFrame:
-    """The files of which `scan_records` leaves bytes unread or reads nothing, with the reason as `status`."""
-    return audit_logs(files).where(F.col("status").isin("unreadable", "truncated")).select("file_id", "status", "unread_bytes")
-
-
-def decode_records(
-    records: DataFrame,
-    fields: Mapping[str, Sequence[str] | None] | None = None,
-    layouts: Layouts | None = None,
-    keep: Sequence[str] = ("file_id", "rec_idx"),
-) -> DataFrame:
-    """Typed records: the `keep` columns, `rec_name`, and one struct column per record type, null on other types.
-
-    `fields` maps the wanted record types to the fields to decode, or to None for all of them; by default every
-    type is decoded in full. Fields that a body omits are null. A type without fields gets no column.
-    """
-    layouts = layouts or standard_layouts()
-    chosen = {name: layouts[name].select(names) for name, names in (fields or dict.fromkeys(layouts)).items()}
-    structs = {name: wanted for name, wanted in chosen.items() if wanted}
-    carried = [*keep, "rec_name"]
-    schema = StructType([records.schema[name] for name in carried])
-    for name, wanted in structs.items():
-        schema.add(name, StructType.fromDDL(", ".join(f"{quoted(field.name)} {field.spark_type}" for field in wanted)))
+def decode_table(records: DataFrame, layout: Layout) -> DataFrame:
+    """The rows of `scan_records` that have one layout as a flat table, keyed by file and record index."""
+    schema = keyed_by_file(records, "rec_idx bigint", *_declared(layout.fields))
     arrow_schema = to_arrow_schema(schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch[name] for name in carried]
-            names, big_endian = batch["rec_name"].dictionary_encode(), np.asarray(batch["big_endian"])
-            index_of = {name: index for index, name in enumerate(names.dictionary.to_pylist())}
-            for name, wanted in structs.items():
-                struct_type = arrow_schema.field(name).type
-                if name not in index_of:
-                    columns.append(pa.nulls(len(batch), struct_type))
-                    continue
-                rows = np.flatnonzero(names.indices.to_numpy() == index_of[name])
-                decoded = decode_bodies(layouts[name], wanted, batch["body"].take(rows), big_endian[rows])
-                typed = pa.StructArray.from_arrays(list(decoded.values()), list(decoded)).cast(struct_type)
-                columns.append(scatter(typed, rows, len(batch)))
-            yield pa.record_batch(columns, names=arrow_schema.names)
-
-    needed = dict.fromkeys([*carried, "big_endian", "body"])
-    return records.where(F.col("rec_name").isin(*chosen)).select(*needed).mapInArrow(decode, schema)
-
-
-def read_typed(files: DataFrame, fields: Mapping[str, Sequence[str] | None], layouts: Layouts | None = None) -> DataFrame:
-    """Scan and decode just the given record types."""
-    return decode_records(scan_records(files, layouts, only=fields), fields, layouts)
-
-
-def record_table(typed: DataFrame, name: str) -> DataFrame:
-    """One record type of `decode_records` as a flat table, keyed by file and record index."""
-    fields = [f"{quoted(name)}.*"] if name in typed.columns else []
-    return typed.where(F.col("rec_name") == name).select("file_id", "rec_idx", *fields)
+            fields = decode_bodies(layout, layout.fields, batch["body"], np.asarray(batch["big_endian"]))
+            columns = [batch["file_id"], batch["rec_idx"], *fields.values()]
+            yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
+
+    return records.selectExpr("file_id", "rec_idx", "big_endian", "body").mapInArrow(decode_batches, schema)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import all_present, product_of
 from lotlens.functions.parsing import time_from_seconds_sql
+from lotlens.stdf.context import FIRST, LATEST, NEXT, Related, read_related
 from lotlens.stdf.records import read_typed
 
 # The TEST_FLG bit that marks RESULT as not valid, and the HEAD_NUM of a summary over all sites.
@@ -14,45 +15,34 @@ INVALID_RESULT_FLAG = 2
 ALL_SITES = 255
 
 
-def _latest(value: Column | str, partition: list[Column | str], order: Column) -> Column:
-    """The last non-null value so far within a file. A running frame keeps this linear in the file's length."""
-    so_far = Window.partitionBy("file_id", *partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(value, ignorenulls=True).over(so_far)
-
-
 def die_table(files: DataFrame) -> DataFrame:
     """One row per tested die (PRR), with the lot of the latest MIR and the wafer of its head's latest WIR."""
-    records = read_typed(
+    records = read_related(
         files,
         {
             "MIR": ["LOT_ID", "PART_TYP", "JOB_NAM", "TEST_COD"],
             "WIR": ["HEAD_NUM", "START_T", "WAFER_ID"],
             "PRR": ["HEAD_NUM", "SITE_NUM", "HARD_BIN", "SOFT_BIN", "X_COORD", "Y_COORD", "PART_ID"],
         },
+        run=Related(LATEST, "MIR"),
+        wafer=Related(LATEST, "WIR", {"head": "coalesce(PRR.HEAD_NUM, WIR.HEAD_NUM)"}),
     )
-    forward = F.asc("rec_idx")
-    return (
-        records.withColumn("head", F.coalesce("PRR.HEAD_NUM", "WIR.HEAD_NUM"))
-        .withColumn("MIR", _latest("MIR", [], forward))
-        .withColumn("WIR", _latest("WIR", ["head"], forward))
-        .where(F.col("rec_name") == "PRR")
-        .select(
-            "file_id",
-            "rec_idx",
-            F.col("MIR.LOT_ID").alias("lot"),
-            F.expr(product_of("MIR.PART_TYP")).alias("product_type"),
-            F.col("MIR.JOB_NAM").alias("test_program"),
-            F.col("MIR.TEST_COD").alias("insertion"),
-            F.col("WIR.WAFER_ID").alias("wafer_id"),
-            F.expr(time_from_seconds_sql("WIR.START_T")).alias("wafer_start"),
-            "head",
-            F.col("PRR.SITE_NUM").alias("site_no"),
-            F.col("PRR.X_COORD").alias("x"),
-            F.col("PRR.Y_COORD").alias("y"),
-            F.col("PRR.HARD_BIN").alias("hbin"),
-            F.col("PRR.SOFT_BIN").alias("sbin"),
-            F.col("PRR.PART_ID").alias("part_id"),
-        )
+    return records.where("rec_name = 'PRR'").selectExpr(
+        "file_id",
+        "rec_idx",
+        "run.LOT_ID AS lot",
+        f"{product_of('run.PART_TYP')} AS product_type",
+        "run.JOB_NAM AS test_program",
+        "run.TEST_COD AS insertion",
+        "wafer.WAFER_ID AS wafer_id",
+        f"{time_from_seconds_sql('wafer.START_T')} AS wafer_start",
+        "head",
+        "PRR.SITE_NUM AS site_no",
+        "PRR.X_COORD AS x",
+        "PRR.Y_COORD AS y",
+        "PRR.HARD_BIN AS hbin",
+        "PRR.SOFT_BIN AS sbin",
+        "PRR.PART_ID AS part_id",
     )
 
 
@@ -62,77 +52,69 @@ def parametric_results(files: DataFrame) -> DataFrame:
     Testers write a test's name, unit and limits once, so a record inherits what it omits from the file's first
     record of that test.
     """
+    same_site = {"head": "coalesce(PTR.HEAD_NUM, PRR.HEAD_NUM)", "site_no": "coalesce(PTR.SITE_NUM, PRR.SITE_NUM)"}
     described = ["TEST_TXT", "UNITS", "LO_LIMIT", "HI_LIMIT"]
-    records = read_typed(
+    records = read_related(
         files,
         {
             "PTR": ["TEST_NUM", "HEAD_NUM", "SITE_NUM", "TEST_FLG", "RESULT", *described],
             "PRR": ["HEAD_NUM", "SITE_NUM", "SOFT_BIN", "X_COORD", "Y_COORD"],
         },
+        die=Related(NEXT, "PRR", same_site),
+        defaults=Related(FIRST, "PTR", {"test_num": "PTR.TEST_NUM"}),
     )
-    die = F.when(F.col("PRR.SITE_NUM").isNotNull(), F.struct("rec_idx", "PRR.X_COORD", "PRR.Y_COORD", "PRR.SOFT_BIN"))
-    in_test = Window.partitionBy("file_id", "PTR.TEST_NUM").orderBy("rec_idx").rowsBetween(Window.unboundedPreceding, 0)
-    name, units, low, high = (F.coalesce(f"PTR.{field}", f"first.{field}") for field in described)
-    result = F.when(F.col("PTR.TEST_FLG").bitwiseAND(INVALID_RESULT_FLAG) == 0, F.col("PTR.RESULT").cast("double"))
+    name, units, low, high = (f"coalesce(PTR.{field}, defaults.{field})" for field in described)
+    # Spark orders NaN above every number; here NaN lies within no limits and bounds nothing.
+    is_within = "result BETWEEN lo_limit AND hi_limit AND NOT isnan(hi_limit)"
     return (
-        records.withColumns({field: F.coalesce(f"PTR.{field}", f"PRR.{field}") for field in ("HEAD_NUM", "SITE_NUM")})
-        .repartition("file_id")
-        .withColumn("die", _latest(die, ["HEAD_NUM", "SITE_NUM"], F.desc("rec_idx")))
-        .where(F.col("rec_name") == "PTR")
-        .withColumn("first", F.first(F.struct(*(f"PTR.{field}" for field in described))).over(in_test))
-        .select(
+        records.where("rec_name = 'PTR'")
+        .selectExpr(
             "file_id",
             "rec_idx",
-            F.col("PTR.TEST_NUM").alias("test_num"),
-            F.col("SITE_NUM").alias("site_no"),
-            F.col("die.rec_idx").alias("die_rec_idx"),
-            F.col("die.X_COORD").alias("x"),
-            F.col("die.Y_COORD").alias("y"),
-            F.col("die.SOFT_BIN").alias("sbin"),
-            result.alias("result"),
-            name.alias("test_name"),
-            units.alias("units"),
-            low.cast("double").alias("lo_limit"),
-            high.cast("double").alias("hi_limit"),
+            "test_num",
+            "site_no",
+            "die.rec_idx AS die_rec_idx",
+            "die.X_COORD AS x",
+            "die.Y_COORD AS y",
+            "die.SOFT_BIN AS sbin",
+            f"if(PTR.TEST_FLG & {INVALID_RESULT_FLAG} = 0, double(PTR.RESULT), NULL) AS result",
+            f"{name} AS test_name",
+            f"{units} AS units",
+            f"double({low}) AS lo_limit",
+            f"double({high}) AS hi_limit",
         )
-        .withColumn("in_limits", F.when(F.expr(all_present("result", "lo_limit", "hi_limit")), _within_limits()))
+        .selectExpr("*", f"if({all_present('result', 'lo_limit', 'hi_limit')}, {is_within}, NULL) AS in_limits")
     )
 
 
-def _within_limits() -> Column:
-    """Spark orders NaN above every number; here NaN lies within no limits and bounds nothing."""
-    return F.col("result").between(F.col("lo_limit"), F.col("hi_limit")) & ~F.isnan("hi_limit")
-
-
 def pin_results(files: DataFrame) -> DataFrame:
     """One row per entry of the pin arrays of multi-pin (MPR) and functional (FTR) test records."""
     shared = ["TEST_NUM", "SITE_NUM", "RTN_INDX", "RTN_STAT"]
-    records = read_typed(files, {"MPR": [*shared, "RTN_RSLT"], "FTR": shared})
-    test_num, site, pins, states = (F.coalesce(f"MPR.{field}", f"FTR.{field}") for field in shared)
-    arrays = {"pin": pins, "state": states, "result": F.col("MPR.RTN_RSLT").cast("array<double>")}
-    entries = F.arrays_zip(*(F.coalesce(array, F.array()).alias(name) for name, array in arrays.items()))
-    return records.select(
-        "file_id",
-        "rec_idx",
-        "rec_name",
-        test_num.alias("test_num"),
-        site.alias("site_no"),
-        F.posexplode(entries).alias("position", "entry"),
-    ).select("file_id", "rec_idx", "position", "rec_name", "test_num", "site_no", "entry.*")
+    return (
+        read_typed(files, {"MPR": [*shared, "RTN_RSLT"], "FTR": shared})
+        .selectExpr(
+            "file_id",
+            "rec_idx",
+            "rec_name",
+            "coalesce(MPR.TEST_NUM, FTR.TEST_NUM) AS test_num",
+            "coalesce(MPR.SITE_NUM, FTR.SITE_NUM) AS site_no",
+            "coalesce(MPR.RTN_INDX, FTR.RTN_INDX, array()) AS pin",
+            "coalesce(MPR.RTN_STAT, FTR.RTN_STAT, array()) AS state",
+            "coalesce(CAST(MPR.RTN_RSLT AS array<double>), array()) AS result",
+        )
+        .selectExpr("*", "posexplode(arrays_zip(pin, state, result)) AS (position, entry)")
+        .selectExpr("file_id", "rec_idx", "position", "rec_name", "test_num", "site_no", "entry.*")
+    )
 
 
 def reconcile_bins(files: DataFrame) -> DataFrame:
     """Per file and soft bin: the dies it holds against what its all-sites summaries (SBR) report."""
-    records = read_typed(files, {"PRR": ["SOFT_BIN"], "SBR": ["HEAD_NUM", "SBIN_NUM", "SBIN_CNT"]})
-    sbin = F.coalesce("PRR.SOFT_BIN", F.when(F.col("SBR.HEAD_NUM") == ALL_SITES, F.col("SBR.SBIN_NUM")))
-    status = (
-        F.when(F.col("reported").isNull(), "no_summary")
-        .when(F.col("reported") == F.col("counted"), "match")
-        .otherwise("mismatch")
-    )
+    status = "CASE WHEN reported IS NULL THEN 'no_summary' WHEN reported = counted THEN 'match' ELSE 'mismatch' END"
     return (
-        records.where(sbin.isNotNull())
-        .groupBy("file_id", sbin.alias("sbin"))
-        .agg(F.count("PRR").alias("counted"), F.sum("SBR.SBIN_CNT").alias("reported"))
-        .withColumn("status", status)
+        read_typed(files, {"PRR": ["SOFT_BIN"], "SBR": ["HEAD_NUM", "SBIN_NUM", "SBIN_CNT"]})
+        .selectExpr("*", f"if(SBR.HEAD_NUM = {ALL_SITES}, SBR.SBIN_NUM, PRR.SOFT_BIN) AS sbin")
+        .where("sbin IS NOT NULL")
+        .groupBy("file_id", "sbin")
+        .agg(F.expr("count(PRR) AS counted"), F.expr("sum(SBR.SBIN_CNT) AS reported"))
+        .selectExpr("*", f"{status} AS status")
     )

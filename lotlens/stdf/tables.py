@@ -1,103 +1,83 @@
-"""A stored table for each record type of a set of logs, and a profile of every field in them."""
+"""A table for each record type of a set of logs, and a profile of every field in them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import quoted
-from lotlens.session import concurrently, literal_rows, scratch_path
-from lotlens.stdf.layouts import NUMBER_TYPES, TEXT_TYPES, UNKNOWN_RECORD, Field, Layouts, standard_layouts
-from lotlens.stdf.records import decode_records, record_table, scan_records
+from lotlens.session import for_each, literal_rows, materialize, write_parquet
+from lotlens.stdf.layouts import NUMBER_TYPES, UNKNOWN_RECORD, Field, Layouts, standard_layouts
+from lotlens.stdf.records import decode_table, scan_records
 
 FIELD_PROFILE = (
     "rec_name string, field string, records bigint, filled bigint, n_values bigint, min_value double, "
     "max_value double, text_bytes bigint"
 )
 
+# Most types occur once or twice per log. Their rows are gathered up to this many, to avoid tiny tasks and files.
+_FEWEST_TASK_RECORDS = 25_000
 
-def write_record_tables(files: DataFrame, folder: str, layouts: Layouts | None = None) -> dict[str, DataFrame]:
-    """Write `<folder>/<record name>` for each type that occurs, and return the tables by name.
 
-    The logs are walked once. Records of unknown types are kept with their raw bodies in the table `UNK`.
+def record_tables(files: DataFrame, layouts: Layouts | None = None) -> dict[str, DataFrame]:
+    """A typed table for each record type that occurs, by name. `UNK` keeps unknown records with their raw bodies.
+
+    The logs are walked once, and their records stored by type.
     """
-    spark, layouts = files.sparkSession, layouts or standard_layouts()
-    records, by_type = scan_records(files, layouts), scratch_path(spark, "records")
-    records.write.partitionBy("rec_name").parquet(by_type)
-    stored = spark.read.schema(records.schema).parquet(by_type)
+    layouts = layouts or standard_layouts()
+    stored = materialize(scan_records(files, layouts), "rec_name")
+    sizes = dict(stored.groupBy("rec_name").count().collect())
 
-    def write(name: str) -> DataFrame:
-        if name == UNKNOWN_RECORD:
-            table = stored.where(F.col("rec_name") == name).drop("rec_name")
-        else:
-            table = record_table(decode_records(stored, {name: None}, layouts), name)
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    def table(name: str) -> DataFrame:
+        records = stored.where(F.col("rec_name") == name).coalesce(math.ceil(sizes[name] / _FEWEST_TASK_RECORDS))
+        return records.drop("rec_name") if name == UNKNOWN_RECORD else decode_table(records, layouts[name])
 
-    names = sorted(row.rec_name for row in stored.select("rec_name").distinct().collect())
-    return dict(zip(names, concurrently(spark, [partial(write, name) for name in names])))
+    return for_each(files.sparkSession, sorted(sizes, key=sizes.get, reverse=True), table)
 
 
-def stack_record_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Record tables as typed records again, with one struct column per type, ready to be written as logs."""
+def write_record_tables(files: DataFrame, folder: str, layouts: Layouts | None = None) -> dict[str, DataFrame]:
+    """Write each of the `record_tables` to `<folder>/<record name>`, and return scans of them by name."""
+    tables = record_tables(files, layouts)
+    return for_each(files.sparkSession, tables, lambda name: write_parquet(tables[name], f"{folder}/{name}"))
 
-    def typed(name: str, table: DataFrame) -> DataFrame:
-        fields = [quoted(column) for column in table.columns if column not in ("file_id", "rec_idx")]
-        struct = [F.struct(*fields).alias(name)] if fields else []
-        return table.select("file_id", "rec_idx", F.lit(name).alias("rec_name"), *struct)
 
-    frames = [typed(name, table) for name, table in tables.items() if name != UNKNOWN_RECORD]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def _number_and_size(kind: str, value: str) -> tuple[str | None, str | None]:
+    """SQL for one value as a number, and for its length in bytes; None for what its kind does not have."""
+    if kind in NUMBER_TYPES:
+        return f"nanvl(double({value}), NULL)", None
+    if kind == "Vn":
+        return f"nanvl({value}.number, NULL)", f"coalesce(length({value}.text), length({value}.data), 0)"
+    return None, f"length({value}.data)" if kind == "Dn" else f"length({value})"
 
 
-def _measures_sql(field: Field) -> str:
-    """What one record adds to a field's profile, as a SQL struct."""
+def _profile_sql(field: Field) -> str:
+    """A struct of the aggregates `filled`, `n_values`, `min_value`, `max_value` and `text_bytes`."""
     column = quoted(field.name)
-    if field.kind == "Vn":
-        entries, number = f"filter({column}, v -> v.code != 0)", "v.number"
-        size = "coalesce(length(v.text), length(v.data), 0)"
-    else:
-        entries, number = column, "v" if field.kind in NUMBER_TYPES else None
-        size = "length(v)" if field.kind in (*TEXT_TYPES, "Bn") else "length(v.data)" if field.kind == "Dn" else None
-
     if field.count or field.kind == "Vn":
-        count = f"size({entries})"
-        numbers = f"transform({entries}, v -> nanvl(double({number}), NULL))"
-        low, high = (f"array_min({numbers})", f"array_max({numbers})") if number else ("NULL", "NULL")
-        total = f"aggregate({entries}, 0, (total, v) -> total + {size})" if size else "0"
+        entries = f"filter({column}, v -> v.code != 0)" if field.kind == "Vn" else column
+        number, size = _number_and_size(field.kind, "v")
+        n_values = f"coalesce(sum(array_size({entries})), 0)"
+        low, high = (number and f"{end}(transform({entries}, v -> {number}))" for end in ("array_min", "array_max"))
+        size = size and f"aggregate({entries}, 0, (total, v) -> total + {size})"
     else:
-        count = "1"
-        low = high = f"nanvl(double({column}), NULL)" if number else "NULL"
-        total = size.replace("(v", f"({column}") if size else "0"
-    return (
-        f"struct('{field.name}' AS field, {column} IS NOT NULL AS is_filled, "
-        f"if({column} IS NULL, 0, {count}) AS n_values, double({low}) AS low, double({high}) AS high, "
-        f"coalesce({total}, 0) AS text_bytes)"
-    )
+        low, size = _number_and_size(field.kind, column)
+        n_values, high = f"count({column})", low
+    extremes = f"min({low}), max({high})" if low else "NULL, NULL"
+    text_bytes = f"coalesce(sum({size}), 0)" if size else "0"
+    return f"struct(count({column}), {n_values}, {extremes}, {text_bytes}) AS {column}"
 
 
 def profile_fields(spark: SparkSession, tables: Mapping[str, DataFrame], layouts: Layouts | None = None) -> DataFrame:
     """Per record type and field: how often it is filled, its number of values, their range and their bytes."""
     layouts = layouts or standard_layouts()
-    measured = [
-        table.selectExpr(f"'{name}' AS rec_name", f"inline(array({', '.join(map(_measures_sql, layouts[name].fields))}))")
-        for name, table in tables.items()
-        if name in layouts and layouts[name].fields
-    ]
-    if not measured:
-        return literal_rows(spark, [], FIELD_PROFILE)
-    return (
-        reduce(DataFrame.union, measured)
-        .groupBy("rec_name", "field")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if("is_filled").alias("filled"),
-            F.sum("n_values").alias("n_values"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-            F.sum("text_bytes").alias("text_bytes"),
-        )
-    )
+
+    def profile(name: str) -> list[tuple]:
+        fields = layouts[name].fields
+        records, *measures = tables[name].selectExpr("count(*)", *map(_profile_sql, fields)).collect()[0]
+        return [(name, field.name, records, *values) for field, values in zip(fields, measures, strict=True)]
+
+    profiles = for_each(spark, (name for name in tables if name in layouts), profile)
+    return literal_rows(spark, (row for rows in profiles.values() for row in rows), FIELD_PROFILE)

@@ -6,63 +6,48 @@ copies a file's pieces to storage in order, is one task per file.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotlens.functions.keys import IS_FAILED
-from lotlens.functions.parsing import seconds_from_time_sql
-from lotlens.operators.yields import on_known_wafers
-from lotlens.session import materialize
-from lotlens.sources.files import safe_name, write_files
+from lotlens.functions.keys import quoted
+from lotlens.session import concurrently, literal_rows, materialize
+from lotlens.sources.files import LISTING, safe_name, write_files
+from lotlens.stdf.audit import audit_logs
 from lotlens.stdf.decoding import scatter
 from lotlens.stdf.encoding import concatenate, encode_records
+from lotlens.stdf.framing import LITTLE_ENDIAN_CPU
 from lotlens.stdf.layouts import Layouts, standard_layouts
-from lotlens.stdf.records import LITTLE_ENDIAN_CPU, audit_logs, decode_records, scan_records
-
-STDF_VERSION = 4
+from lotlens.stdf.tables import record_tables
 
 # A piece holds the rows whose positions differ only in this many low bits.
 PIECE_BITS = 14
 
-# What the standard prescribes for an unknown burn-in time and site group, and the PART_FLG of a failed die.
-NO_BURN_IN, NO_SITE_GROUP, FAILED_PART = 65535, 255, 8
-HEAD = 1
-
-_FIELD_RANGES = {"site_no": (0, 255), "hbin": (0, 65535), "sbin": (0, 65535), "x": (-32768, 32767), "y": (-32768, 32767)}
-_SHORT_LATIN1_TEXT = r"^[\x00-\xFF]{0,255}\z"
-
 
 def encode(typed: DataFrame, keep: Sequence[str], layouts: Layouts | None = None) -> DataFrame:
     """The `keep` columns and `content`: the bytes of the records in each row.
 
     Records are struct columns named after their type, and a row may fill several, which then follow one another
-    in column order. A record type without fields is written where `rec_name` names it.
+    in column order.
     """
     layouts = layouts or standard_layouts()
-    structs = [name for name in typed.columns if name in layouts]
-    named = ["rec_name"] if "rec_name" in typed.columns else []
-    bare = [name for name, layout in layouts.items() if named and not layout.fields]
+    used = [layouts[name] for name in typed.columns if name in layouts]
     schema = StructType([typed.schema[name] for name in keep]).add("content", "binary")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = [pa.nulls(len(batch), pa.large_binary())]
-            for name in (*structs, *bare):
-                present = batch[name].is_valid() if name in structs else pc.equal(batch["rec_name"], name)
-                if len(rows := np.flatnonzero(np.asarray(present))):
-                    records = batch[name].take(rows) if name in structs else pa.array([{}] * len(rows), pa.struct([]))
-                    pieces.append(scatter(encode_records(layouts[name], records), rows, len(batch)))
+            for layout in used:
+                if len(rows := np.flatnonzero(batch[layout.name].is_valid())):
+                    pieces.append(scatter(encode_records(layout, batch[layout.name].take(rows)), rows, len(batch)))
             yield batch.select(list(keep)).append_column("content", concatenate(*pieces).cast(pa.binary()))
 
-    return typed.select(*dict.fromkeys([*keep, *named, *structs])).mapInArrow(encode_batches, schema)
+    return typed.selectExpr(*keep, *(quoted(layout.name) for layout in used)).mapInArrow(encode_batches, schema)
 
 
 def write_logs(
@@ -72,111 +57,41 @@ def write_logs(
 
     Returns each log's `file_name`, `bytes` and `md5`.
     """
-    pieces = encoded.groupBy(*log_keys, *sections, F.shiftright(position, PIECE_BITS).alias("piece")).agg(
-        F.expr(f"listagg(content) WITHIN GROUP (ORDER BY {position})").alias("content")
+    pieces = encoded.groupBy(*log_keys, *sections, F.expr(f"{position} >> {PIECE_BITS} AS piece")).agg(
+        F.expr(f"listagg(content) WITHIN GROUP (ORDER BY {position}) AS content")
     )
     return write_files(pieces.withColumn("file_name", log_name(*log_keys)), folder, [*sections, "piece"])
 
 
 def log_name(*columns: str) -> Column:
     """A readable file name. Its digest tells apart keys that differ only in case or special characters."""
-    readable = safe_name(F.concat_ws("_", F.lit("log"), *(F.col(name).cast("string") for name in columns)))
-    return F.format_string("%s_%s.stdf", readable, F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 24))
-
-
-def write_typed_logs(typed: DataFrame, folder: str, layouts: Layouts | None = None) -> DataFrame:
-    """Write typed records to one log per `file_id`, and return each log's name, bytes and MD5."""
-    if "FAR" in typed.columns:
-        typed = typed.withColumn("FAR", F.col("FAR").withField("CPU_TYPE", F.lit(LITTLE_ENDIAN_CPU)))
-    return write_logs(encode(typed, ["file_id", "rec_idx"], layouts), folder, ["file_id"])
+    keys = ", ".join(columns)
+    readable = safe_name(F.expr(f"concat_ws('_', 'log', {keys})"))
+    return F.format_string("%s_%s.stdf", readable, F.expr(f"left(sha2(to_json(struct({keys})), 256), 24)"))
 
 
-def rewrite_little_endian(files: DataFrame, folder: str, layouts: Layouts | None = None) -> DataFrame:
-    """Decode and re-encode every readable log. Records of unknown types cannot be converted and are dropped."""
-    written = write_typed_logs(decode_records(scan_records(files, layouts), layouts=layouts), folder, layouts)
-    sources = audit_logs(files, layouts).select(
-        "file_id",
-        log_name("file_id").alias("file_name"),
-        F.col("big_endian").alias("was_big_endian"),
-        (F.col("records") - F.col("unknown_records")).alias("records"),
-        F.col("unknown_records").alias("dropped"),
-    )
-    return sources.join(written, "file_name")
-
+def write_typed_logs(tables: Mapping[str, DataFrame], folder: str, layouts: Layouts | None = None) -> DataFrame:
+    """Write typed record tables, by name, to one log per `file_id`, and return each log's name, bytes and MD5."""
 
-def exportable_dies(dies: DataFrame) -> DataFrame:
-    """The dies whose keys, bins and position are known and fit their STDF fields."""
-    fitting = [F.col(name).between(*bounds) for name, bounds in _FIELD_RANGES.items()]
-    fitting += [F.col(name).rlike(_SHORT_LATIN1_TEXT) for name in ("lot", "insertion")]
-    return on_known_wafers(dies).where(reduce(and_, fitting))
+    def encoded(name: str, table: DataFrame) -> DataFrame:
+        if name == "FAR":
+            table = table.withColumn("CPU_TYPE", F.expr(f"nvl2(CPU_TYPE, {LITTLE_ENDIAN_CPU}, NULL)"))
+        records = table.selectExpr("file_id", "rec_idx", f"struct(* EXCEPT (file_id)) AS {quoted(name)}")
+        return encode(records, ["file_id", "rec_idx"], layouts)
 
+    return write_logs(reduce(DataFrame.union, map(encoded, tables, tables.values())), folder, ["file_id"])
 
-def _record(name: str, **fields: Column | int | str) -> Column:
-    return F.struct(*(F.lit(value).alias(field) for field, value in fields.items())).alias(name)
-
-
-def _log_time(time: str) -> Column:
-    """Seconds since 1970, or 0 if the time is unknown or cannot be logged."""
-    seconds = F.expr(seconds_from_time_sql(time))
-    return F.when(seconds.between(0, (1 << 32) - 1), seconds).otherwise(0)
 
+def rewrite_little_endian(files: DataFrame, folder: str, layouts: Layouts | None = None) -> DataFrame:
+    """Decode and re-encode every readable log. Records of unknown types cannot be converted and are dropped."""
+    spark, layouts = files.sparkSession, layouts or standard_layouts()
 
-def export_dies(dies: DataFrame, folder: str) -> DataFrame:
-    """Write one log per lot and insertion, wafers ascending and dies by `record_id`, and return a listing."""
-    log_keys = ["lot", "insertion"]
-    dies = exportable_dies(dies)
-    wafers = materialize(
-        dies.groupBy(*log_keys, "wafer")
-        .agg(F.count("*").alias("dies"), F.min("begintimestamp").alias("begin"), F.max("endtimestamp").alias("end"))
-        .select(*log_keys, "wafer", "dies", _log_time("begin").alias("start"), _log_time("end").alias("finish"))
-    )
-    logs = wafers.groupBy(*log_keys).agg(
-        F.sum("dies").alias("dies"), F.count("*").alias("wafers"), F.max("finish").alias("finish")
-    )
+    def rewrite() -> DataFrame:
+        known = {name: table for name, table in record_tables(files, layouts).items() if name in layouts}
+        return write_typed_logs(known, folder, layouts) if known else literal_rows(spark, [], LISTING)
 
-    def part(rows: DataFrame, section: int, step: int, *records: Column) -> DataFrame:
-        order = {"section": F.lit(section), "step": F.lit(step)}
-        order |= {name: F.lit(0).cast("bigint") for name in ("wafer", "record_id") if name not in rows.columns}
-        return rows.withColumns(order).select(*log_keys, "section", "wafer", "step", "record_id", *records)
-
-    unused_texts = ["PART_TYP", "NODE_NAM", "TSTR_TYP", "JOB_NAM", "JOB_REV", "SBLOT_ID", "OPER_NAM", "EXEC_TYP", "EXEC_VER"]
-    far = _record("FAR", CPU_TYPE=LITTLE_ENDIAN_CPU, STDF_VER=STDF_VERSION)
-    mir = _record(
-        "MIR",
-        SETUP_T=0,
-        START_T=0,
-        STAT_NUM=1,
-        BURN_TIM=NO_BURN_IN,
-        LOT_ID=F.col("lot"),
-        TEST_COD=F.col("insertion"),
-        **dict.fromkeys(["MODE_COD", "RTST_COD", "PROT_COD", "CMOD_COD"], " "),
-        **dict.fromkeys(unused_texts, ""),
-    )
-    on_wafer = {"HEAD_NUM": HEAD, "SITE_GRP": NO_SITE_GROUP}
-    wir = _record("WIR", **on_wafer, START_T=F.col("start"), WAFER_ID=F.col("wafer").cast("string"))
-    wrr = _record("WRR", **on_wafer, FINISH_T=F.col("finish"), PART_CNT=F.col("dies"))
-    at_site = {"HEAD_NUM": HEAD, "SITE_NUM": F.col("site_no")}
-    prr = _record(
-        "PRR",
-        **at_site,
-        PART_FLG=F.when(F.expr(IS_FAILED), FAILED_PART).otherwise(0),
-        NUM_TEST=0,
-        HARD_BIN=F.col("hbin"),
-        SOFT_BIN=F.col("sbin"),
-        X_COORD=F.col("x"),
-        Y_COORD=F.col("y"),
-    )
-    framing = [
-        part(logs, 0, 0, far, mir),
-        part(wafers, 1, 0, wir),
-        part(wafers, 1, 2, wrr),
-        part(logs, 2, 0, _record("MRR", FINISH_T=F.col("finish"))),
-    ]
-    order = ["section", "wafer", "step"]
-    kept = [*log_keys, *order, "record_id"]
-    encoded = encode(reduce(lambda left, right: left.unionByName(right, True), framing), kept).unionByName(
-        encode(part(dies, 1, 1, _record("PIR", **at_site), prr), kept)
+    sources = audit_logs(files, layouts).selectExpr(
+        "file_id", "big_endian AS was_big_endian", "records - unknown_records AS records", "unknown_records AS dropped"
     )
-    written = write_logs(encoded, folder, log_keys, order, "record_id")
-    records = 2 * F.col("dies") + 2 * F.col("wafers") + 3
-    return logs.select(*log_keys, log_name(*log_keys).alias("file_name"), "dies", records.alias("records")).join(written, "file_name")
+    sources, written = concurrently(spark, [partial(materialize, sources), rewrite])
+    return sources.withColumn("file_name", log_name("file_id")).join(written, "file_name")

@@ -6,14 +6,13 @@ A delivery is a numbered subfolder of the landing folder, which the sender moves
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotlens.plans.disposition import Disposition
-from lotlens.session import scratch_path
+from lotlens.session import materialize
 from lotlens.sources.files import stream_files
 from lotlens.streaming.runner import run_stream
 
-_DELIVERY_NUMBER = r"/(-?\d+)/[^/]+$"
+_DELIVERY_NUMBER = r"coalesce(try_cast(regexp_extract(file_id, r'/(-?\d+)/[^/]+$') AS bigint), 0)"
 
 
 def delivery_number(name: str) -> int:
@@ -27,15 +26,12 @@ def watch_exports(job: Disposition, landing: str, interval: str | None = None) -
     Files that are added to a delivery after it was processed form a task of their own. Files outside a numbered
     folder count as delivery 0.
     """
-    spark = job.store.spark
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        number = F.coalesce(F.regexp_extract("file_id", _DELIVERY_NUMBER, 1).try_cast("bigint"), F.lit(0))
         # A micro-batch cannot be read in part, so it is split by delivery once rather than rescanned for each.
-        numbered, path = batch.withColumn("delivery", number), scratch_path(spark, "deliveries")
-        numbered.write.partitionBy("delivery").parquet(path)
-        files = spark.read.schema(numbered.schema).parquet(path)
-        for (delivery,) in sorted(files.select("delivery").distinct().collect()):
-            job.process_exports(files.where(F.col("delivery") == delivery).drop("delivery"), f"{delivery}@{batch_id}")
+        files = materialize(batch, "delivery")
+        numbers = sorted(row.delivery for row in files.select("delivery").distinct().collect())
+        job.process_exports({f"{number}@{batch_id}": files.where(f"delivery = {number:d}") for number in numbers})
 
-    run_stream(stream_files(spark, landing, text=True), f"{job.store.path}/checkpoint", process, interval=interval)
+    arrivals = stream_files(job.store.spark, landing).selectExpr("* EXCEPT (digest)", f"{_DELIVERY_NUMBER} AS delivery")
+    run_stream(arrivals, f"{job.store.path}/checkpoint", process, interval=interval)

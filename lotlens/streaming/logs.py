@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.session import concurrently, materialize
-from lotlens.sources.files import content_digest, quarantine, stream_files
+from lotlens.sources.files import quarantine, stream_files
 from lotlens.sources.store import StoredTable
-from lotlens.stdf.records import is_readable
+from lotlens.stdf.audit import UNREADABLE, audit_logs
 from lotlens.stdf.results import die_table
 from lotlens.streaming.runner import run_stream
 
@@ -33,8 +31,9 @@ class LogStore:
         """Decode the files whose content has not been seen before, under any name."""
         if self.loaded_files.has(batch_id=batch_id):
             return
+        files = materialize(files)
         unseen = materialize(
-            files.groupBy(content_digest().alias("digest"))
+            files.groupBy("digest")
             .agg(F.min("file_id").alias("file_id"))
             .join(self.loaded_files.read_or_empty(_LOADED_FILES), "digest", "left_anti")
         )
@@ -45,8 +44,11 @@ class LogStore:
             counts = self.dies.read(batch_id=batch_id).groupBy(*_BIN_KEYS, "file_id", "wafer_id").count()
             self.wafer_counts.append(counts.withColumnRenamed("count", "dies"), batch_id=batch_id)
 
-        unreadable = fresh.where(~is_readable()).withColumn("status", F.lit("unreadable"))
-        concurrently(self.spark, [load_dies, partial(quarantine, self.quarantine, unreadable, batch_id=batch_id)])
+        def set_aside() -> None:
+            unreadable = materialize(audit_logs(fresh).where(f"status = '{UNREADABLE}'"))
+            quarantine(self.quarantine, files.join(unreadable, "file_id"), batch_id=batch_id)
+
+        concurrently(self.spark, [load_dies, set_aside])
         self.loaded_files.append(unseen, batch_id=batch_id)
 
     def bin_counts(self) -> DataFrame:
