@@ -51,7 +51,7 @@ def _score(model: ProbabilisticClassificationModel, rows: DataFrame, output: str
 class Forest:
     """A random forest, grown as several independent groves side by side.
 
-    MLlib shuffles one histogram per tree node and task, and waits for the driver after each level. Groves that
+    MLlib shuffles one histogram per tree node and task, and ends a job after each level. Groves that
     each read all rows in fewer tasks shrink that shuffle, and keep the cores busy while another grove waits.
     """
 

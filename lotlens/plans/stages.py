@@ -11,7 +11,7 @@ it again: finished stages are skipped, and an unfinished one replaces whatever i
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import batched
 
@@ -24,8 +24,8 @@ from lotlens.operators.readings import drop_empty_columns
 from lotlens.operators.yields import bin_yields
 from lotlens.plans.report_models import ReportModels
 from lotlens.schemas import LOT_ANALYSIS, LOT_DATA, LOT_INFO, LOT_STATS, RUNS, column_names
-from lotlens.session import concurrently, for_each, materialize
-from lotlens.sources import exports
+from lotlens.session import concurrently, for_each, literal_rows, materialize
+from lotlens.sources import exports, filesystem
 from lotlens.sources.csv_files import write_csv
 from lotlens.sources.files import quarantine
 from lotlens.sources.store import StoredTable
@@ -50,6 +50,10 @@ class YieldStore:
         self.lot_analysis = StoredTable(spark, f"{path}/lot_analysis")
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
+    def stage_tables(self) -> dict[str, StoredTable]:
+        """The tables that the four stages end with, by name."""
+        return {name: getattr(self, name) for name in ("lot_info", "lot_data", "lot_stats", "lot_analysis")}
+
     def new_dies(self, task_id: int) -> StoredTable:
         """A task's dies. Each task has its own table, because the parameters change between deliveries."""
         return StoredTable(self.spark, f"{self.path}/new_dies/task-{task_id}")
@@ -79,6 +83,11 @@ class YieldStore:
         """The delivery behind each task that this store has loaded, oldest first."""
         return {tags["task_id"]: tags["delivery"] for tags in self.lot_info.tags() if tags}
 
+    def with_batch_numbers(self, rows: DataFrame, number: Callable[[Delivery], int] = int) -> DataFrame:
+        """The rows of the store's own tasks, with the `batch_no` of each task's delivery after `task_id`."""
+        tasks = [(task_id, number(delivery)) for task_id, delivery in self.tasks().items()]
+        return literal_rows(self.spark, tasks, "task_id bigint, batch_no int").join(rows, "task_id")
+
     def unloaded(self, deliveries: Mapping[Delivery, DataFrame]) -> dict[Delivery, DataFrame]:
         loaded = set(self.tasks().values())
         return {name: rows for name, rows in deliveries.items() if name not in loaded}
@@ -137,9 +146,13 @@ def load_exports(store: YieldStore, deliveries: Mapping[Delivery, DataFrame]) ->
     load_lot_info(store, for_each(store.spark, waiting, unpack))
 
 
-def write_handoff(store: YieldStore, task_id: int, folder: str) -> None:
-    """Write a task's new dies as CSV for other tools, without the columns that are empty throughout."""
-    write_csv(drop_empty_columns(store.new_dies(task_id).read(), keep=exports.DIE_COLUMNS), folder)
+def write_handoffs(store: YieldStore, folder: str) -> None:
+    """Write the new dies of each task that `folder` still lacks as CSV, without the columns that are always empty."""
+    written = filesystem.child_names(store.spark, folder)
+    for task_id in store.tasks():
+        if f"task-{task_id}" not in written:
+            with filesystem.new_folder(store.spark, f"{folder}/task-{task_id}") as draft:
+                write_csv(drop_empty_columns(store.new_dies(task_id).read(), keep=exports.DIE_COLUMNS), draft)
 
 
 def store_yields(store: YieldStore, task_id: int, dies: DataFrame) -> None:

@@ -4,3 +4,24 @@ They only wire tables to the operators and jobs of the other packages. Those tha
 in the session's checkpoint directory. Where SQL can state a query's result, the module `<topic>_sql` beside it
 does so in DuckDB's dialect, independently of the Spark code, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = "disposition excursions exports limits maps registry scoring stdf streams tables training yields".split()
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import product_of
+from lotlens.queries.inputs import landed_exports
 from lotlens.session import materialize, scratch_path
 from lotlens.sources import exports
-from lotlens.sources.archive import archived_files, restore_deliveries, with_archive_ids
-from lotlens.sources.files import quarantine, read_files
+from lotlens.sources.archive import archived_files, with_archive_ids
+from lotlens.sources.files import quarantine
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
 
 
-def landed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived exports, replayed into a landing folder and read from there."""
-    return read_files(spark, restore_deliveries(read_table(spark, data_dir, "export_files")))
-
-
 def export_die_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed die rows from a folder of exports whose headers differ."""
     return with_archive_ids(exports.read_dies(landed_exports(spark, data_dir))).selectExpr(

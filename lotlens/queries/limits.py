@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.operators.limits import LimitPolicy, apply_edits, limits_from_dies, merge_limits
-from lotlens.plans.stages import YieldStore, revise_limits
+from lotlens.plans.stages import revise_limits
+from lotlens.queries.inputs import seeded_store
 from lotlens.schemas import LIMIT_KEYS
-from lotlens.session import scratch_path
 from lotlens.sources.tables import read_table
 
 STRICT_POLICY = LimitPolicy(sigma=3, site_sigma=3, strict=True)
 
 
-def _store_with_limits(spark: SparkSession, data_dir: str) -> YieldStore:
-    return YieldStore(spark, scratch_path(spark, "store")).seed(limits=read_table(spark, data_dir, "stored_limits"))
-
-
 def control_limits_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-sigma limits from a baseline that also leaves out heavy fail bins."""
     limits = limits_from_dies(read_table(spark, data_dir, "die_results"), STRICT_POLICY)
@@ -26,14 +22,15 @@ def control_limits_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_limits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh limits merged into the stored ones, sparing custom bounds and the limits of absent products."""
-    store, fresh = _store_with_limits(spark, data_dir), limits_from_dies(read_table(spark, data_dir, "die_results"))
+    store = seeded_store(spark, data_dir, ledger=False)
+    fresh = limits_from_dies(read_table(spark, data_dir, "die_results"))
     merged = revise_limits(store, merge_limits(store.limits(), fresh))
     return merged.select(*LIMIT_KEYS, "mean", "std", "min_ub", "custom_ub", "previous_min_ub", "action")
 
 
 def limit_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored limits after the engineers' latest edits of their custom bounds."""
-    store = _store_with_limits(spark, data_dir)
+    store = seeded_store(spark, data_dir, ledger=False)
     merged = revise_limits(store, apply_edits(store.limits(), read_table(spark, data_dir, "limit_edits")))
     bound = F.coalesce("custom_ub", "min_ub").alias("bound")
     return merged.select(*LIMIT_KEYS, "min_ub", "custom_ub", bound, "edit_id", "action")

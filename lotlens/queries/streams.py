@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotlens.operators.excursions import REPORT_COLUMNS
 from lotlens.plans import training
 from lotlens.plans.disposition import Disposition
-from lotlens.queries.disposition import seeded_store, with_batch_numbers
+from lotlens.queries.inputs import seeded_store
 from lotlens.session import concurrently, scratch_path
 from lotlens.sources.archive import restore_deliveries
 from lotlens.sources.tables import read_table, stream_table
@@ -34,7 +34,7 @@ def stream_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "export_files")
     store, landing = concurrently(spark, [partial(seeded_store, spark, data_dir), partial(restore_deliveries, archive)])
     watch_exports(Disposition(store), landing)
-    reports = with_batch_numbers(store.report(), store, delivery_number)
+    reports = store.with_batch_numbers(store.report(), delivery_number)
     return reports.select("task_id", "batch_no", *REPORT_COLUMNS)
 
 

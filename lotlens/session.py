@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, each Python task waits about 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
     # A file stream would otherwise start one task per file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }

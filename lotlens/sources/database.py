@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from lotlens.functions.keys import quoted
 from lotlens.session import materialize
 
 SETTING_PREFIX = "spark.lotlens.jdbc."
+URL_SETTING = f"{SETTING_PREFIX}url"
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?")
 
@@ -42,7 +44,7 @@ class Database:
         url = setting("url")
         if not url:
             if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-                raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
+                raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
             url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
         properties = {name: value for name in ("user", "password", "driver") if (value := setting(name))}
         return cls(url, properties, int(setting("chunkRows", "1000")), int(setting("connections", "8")))
@@ -83,33 +85,36 @@ def text_widths(rows: DataFrame) -> dict[str, int]:
     return dict(zip(names, rows.agg(*widths).first())) if names else {}
 
 
-def publish(rows: DataFrame, database: Database, table: str, replace: bool = False) -> None:
-    """Append `rows` to `table`, or `replace` its rows. A new table's text columns fit their longest value.
+def publish(
+    rows: DataFrame, database: Database, table: str, if_exists: Literal["append", "replace", "fail"] = "append"
+) -> None:
+    """Put `rows` into `table`. A new table's text columns fit their longest value.
 
     The executors fill a staging table in chunks, and one transaction then moves its rows over. Readers thus
     never see half a load, and a task that was retried after it had committed cannot add its rows twice.
     """
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"Not a table name: {table!r}")
+    creation = {"append": "ignore", "replace": "ignore", "fail": "errorifexists"}[if_exists]
     spark = rows.sparkSession
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     widths = text_widths(numbered)
 
-    def write(frame: DataFrame, name: str, column_widths: dict[str, int]) -> None:
+    def write(frame: DataFrame, name: str, mode: str) -> None:
         writer = frame.write.format("jdbc").options(
             **database.options(), dbtable=name, batchsize=database.chunk_rows, numPartitions=database.connections
         )
-        if column_widths:
-            declared = (f"{quoted(column)} VARCHAR({width})" for column, width in column_widths.items())
+        if widths:
+            declared = (f"{quoted(column)} VARCHAR({width})" for column, width in widths.items())
             writer = writer.option("createTableColumnTypes", ", ".join(declared))
-        writer.save(mode="append")
+        writer.save(mode=mode)
 
     # Spark binds a null text as a CLOB, which some databases refuse for a VARCHAR. It is staged as a flag.
     flags = {name: f"_null_{at}" for at, name in enumerate(widths)}
     staged = numbered.withColumns({flag: F.col(quoted(name)).isNull().cast("int") for name, flag in flags.items()})
     staging = f"{table}_{uuid.uuid4().hex[:8]}"
-    write(numbered.drop("_row").limit(0), table, widths)
-    write(staged.withColumns({name: F.coalesce(quoted(name), F.lit("")) for name in widths}), staging, widths)
+    write(numbered.drop("_row").limit(0), table, creation)
+    write(staged.withColumns({name: F.coalesce(quoted(name), F.lit("")) for name in widths}), staging, "errorifexists")
 
     identifier = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier
     values = [
@@ -121,7 +126,7 @@ def publish(rows: DataFrame, database: Database, table: str, replace: bool = Fal
         f"SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) staged"
     )
     try:
-        execute(spark, database, [f"DELETE FROM {table}", move] if replace else [move])
+        execute(spark, database, [f"DELETE FROM {table}", move] if if_exists == "replace" else [move])
     finally:
         execute(spark, database, [f"DROP TABLE {staging}"])
 

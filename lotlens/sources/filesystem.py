@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which takes the name `path` once the block has finished."""
+    filesystem, location = _locate(spark, path)
+    draft = f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft"
+    yield draft
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; empty if there is no such folder."""
     filesystem, location = _locate(spark, folder)

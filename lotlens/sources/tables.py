@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The known tables that the folder holds, by name."""
+    names = (name for name in INPUT_TABLES if filesystem.exists(spark, table_path(data_dir, name)))
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream of the files that are added to it."""
     # A file stream wants a folder or a glob; the glob also matches a table that is a single file.
