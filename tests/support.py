@@ -5,24 +5,64 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.schemas import INPUT_TABLES, column_names
+from lotlens.schemas import DIES, INPUT_TABLES, LOT_STATS, RUNS, column_names
 from lotlens.session import literal_rows
 
 Rows = DataFrame | pa.Table | Iterable[Mapping]
 
+# Limits are rounded to five places, and the order of a sum decides which way an exact tie goes.
+ROUNDING_TIE = 1.0001e-5
+
+PRODUCT = "PRODUCT000A"
+DEFAULT_DIE = {
+    "batch_no": 1,
+    "lot": "L1",
+    "wafer": 1,
+    "x": 0,
+    "y": 0,
+    "site_no": 1,
+    "sbin": 0,
+    "hbin": 1,
+    "producttype": f"{PRODUCT}-X1",
+    "measstep": "S1",
+    "submeasstep": "1",
+    "meascategory": "PRODUCTIVE",
+    "testprgname": "PRG",
+    "testprgrev": "R2.0",
+    "begintimestamp": datetime(2024, 3, 10, 10),
+    "endtimestamp": datetime(2024, 3, 10, 11),
+}
+DEFAULT_RUN = {
+    "task_id": 1,
+    "product_type": PRODUCT,
+    "lot": "L1",
+    "package": "wafer",
+    "test_mode": "S11P",
+    "test_program": "PRG",
+    "begin_timestamp": DEFAULT_DIE["begintimestamp"],
+    "end_timestamp": DEFAULT_DIE["endtimestamp"],
+}
+DEFAULT_LIMIT = {"family": "FAM1", "product_type": PRODUCT, "scope": "wafer", "insertion": "S1"}
+
 
 def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 @cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -33,21 +73,58 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[dict]:
+    return duckdb_over(data_dir).sql(statement).to_arrow_table().to_pylist()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows given as dictionaries; columns that a row leaves out are null."""
     return literal_rows(spark, [[row.get(name) for name in column_names(schema)] for row in rows], schema)
 
 
+def make_dies(spark: SparkSession, *groups: Mapping) -> DataFrame:
+    """Dies that differ from `DEFAULT_DIE` as given, `n` of each, with ascending record ids."""
+    rows = (DEFAULT_DIE | dict(group) for group in groups for _ in range(group.get("n", 1)))
+    return frame(spark, DIES, ({"record_id": number} | row for number, row in enumerate(rows)))
+
+
+def export_text(*groups: Mapping) -> str:
+    """A made-up raw export of the dies that `make_dies` would give; further keys become further columns."""
+    rows = [DEFAULT_DIE | dict(group) for group in groups for _ in range(group.get("n", 1))]
+    names = [name for name in (rows[0] if rows else DEFAULT_DIE) if name != "n"]
+    lines = [",".join(names).upper(), *(",".join(str(row[name]) for name in names) for row in rows)]
+    return "\n".join(lines) + "\n"
+
+
+def make_ledger(spark: SparkSession, *runs: Mapping) -> DataFrame:
+    return frame(spark, RUNS, (DEFAULT_RUN | dict(run) for run in runs))
+
+
+def make_limits(spark: SparkSession, *limits: Mapping) -> DataFrame:
+    return frame(spark, LOT_STATS, (DEFAULT_LIMIT | dict(limit) for limit in limits))
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return table.to_pylist() if isinstance(table, pa.Table) else [dict(row) for row in table]
 
 
+def values(rows: Rows, *columns: str) -> list:
+    """The sorted values of one column, or sorted tuples of several; nulls sort first."""
+    tuples = [tuple(row[name] for name in columns) for row in as_dicts(rows)]
+    tuples.sort(key=lambda entry: [(value is not None, value) for value in entry])
+    return tuples if len(columns) > 1 else [value for (value,) in tuples]
+
+
 def _sort_key(row: dict) -> tuple:
     """Exact values first, so that a last-digit difference between floats cannot pair up the wrong rows."""
-    values = [(isinstance(value, float), name, value) for name, value in row.items()]
-    exact = [(name, str(int(value)) if isinstance(value, Decimal) else str(value)) for is_float, name, value in values if not is_float]
-    return sorted(entry for entry in exact if entry[1] != "None"), [(n, f"{v:.6f}") for is_float, n, v in sorted(values) if is_float]
+    exact, floats = [], []
+    for name, value in sorted(row.items()):
+        if isinstance(value, float):
+            floats.append((name, f"{value:.6f}"))
+        elif value is not None:
+            exact.append((name, str(int(value) if isinstance(value, Decimal) else value)))
+    return exact, floats
 
 
 def _agree(left: object, right: object, tolerance: float) -> bool:
