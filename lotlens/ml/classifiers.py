@@ -81,7 +81,7 @@ class FittedForest:
         votes = [f"_grove_{number}" for number in range(len(self.groves))]
         for grove, vote in zip(self.groves, votes, strict=True):
             rows = _score(grove, rows, vote)
-        mean = mean_probabilities(votes, [grove.getNumTrees for grove in self.groves])
+        mean = mean_probabilities(votes, self.groves[0].numClasses, [grove.getNumTrees for grove in self.groves])
         return rows.withColumn(output, mean).drop(*votes)
 
     def save(self, spark: SparkSession, path: str) -> None:

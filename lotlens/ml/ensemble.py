@@ -91,7 +91,7 @@ class EnsembleModel:
         for name, member in self.members.items():
             output = f"{name}_probs"
             scored = member.score(scored, output) if member else scored.withColumn(output, F.lit([1.0]))
-        mean = mean_probabilities([f"{name}_probs" for name in self.members], self.weights)
+        mean = mean_probabilities([f"{name}_probs" for name in self.members], len(self.labels), self.weights)
         return (
             scored.drop("features")
             .withColumn("probabilities", mean)

@@ -20,10 +20,10 @@ class Scaler:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Scaler:
-        moments = sorted(column_moments(examples, "features", sample=False).collect())
+        moments = column_moments(examples, "features", sample=False).collect()
         if not moments:
             raise ValueError("There are no training rows")
-        return cls([row.mean for row in moments], [row.std or 1.0 for row in moments])
+        return cls(moments[0].mean, [std or 1.0 for std in moments[0].std])
 
     def scaled(self, features: str = "features") -> Column:
         mean, scale = (", ".join(f"{value!r}D" for value in values) for values in (self.mean, self.scale))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.patterns import pattern_name
+from lotlens.functions.patterns import PATTERNS, pattern_name
 
 PATTERN_MEMBERS = {"gb": "gb_probs", "mlp": "mlp_probs"}
 RETEST_MEMBERS = {"knn": "knn_pass", "rf": "rf_pass", "mlp": "mlp_pass"}
@@ -28,10 +28,10 @@ def mean_probability(members: Sequence[str], weights: Sequence[float] | None = N
     return F.expr(_weighted_mean_sql(members, weights))
 
 
-def mean_probabilities(members: Sequence[str], weights: Sequence[float] | None = None) -> Column:
+def mean_probabilities(members: Sequence[str], n_classes: int, weights: Sequence[float] | None = None) -> Column:
     """`mean_probability` class by class, for members that each give an array."""
-    mean = _weighted_mean_sql([f"get({member}, i)" for member in members], weights)
-    return F.expr(f"transform(coalesce({', '.join(members)}), (_, i) -> {mean})")
+    means = (_weighted_mean_sql([f"get({member}, {at})" for member in members], weights) for at in range(n_classes))
+    return F.expr(f"array({', '.join(means)})")
 
 
 def top_class(probabilities: Column | str) -> Column:
@@ -57,7 +57,7 @@ def logged_votes(log: DataFrame) -> DataFrame:
     """
     voted = log.withColumns(
         {
-            "probabilities": mean_probabilities(list(PATTERN_MEMBERS.values())),
+            "probabilities": mean_probabilities(list(PATTERN_MEMBERS.values()), len(PATTERNS)),
             "pass_probability": mean_probability(list(RETEST_MEMBERS.values())),
         }
     ).withColumn("pattern_code", top_class("probabilities"))
@@ -84,7 +84,10 @@ def voter_answers(log: DataFrame) -> DataFrame:
     """Per logged score and each of `VOTERS`: the `task`, the `voter`, the true `label` and what it `predicted`."""
     pattern_members, retest_members = list(PATTERN_MEMBERS.values()), list(RETEST_MEMBERS.values())
     votes = log.withColumns(
-        {"equal": mean_probabilities(pattern_members), "weighted": mean_probabilities(pattern_members, PATTERN_WEIGHTS)}
+        {
+            "equal": mean_probabilities(pattern_members, len(PATTERNS)),
+            "weighted": mean_probabilities(pattern_members, len(PATTERNS), PATTERN_WEIGHTS),
+        }
     )
     patterns = [pattern_name(top_class(name), F.col("codebook")) for name in (*pattern_members, "equal", "weighted")]
     retests = [passes(chance).cast("string") for chance in (*retest_members, mean_probability(retest_members))]

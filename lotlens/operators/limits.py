@@ -32,8 +32,8 @@ class LimitPolicy:
     """
 
     family: str = "FAM1"
-    sigma: float = 6
-    site_sigma: float = 7
+    sigma: float = 6.0
+    site_sigma: float = 7.0
     margin: float = 0.01
     floor: float = 0.01
     site_floor: float = 0.15

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lotlens.functions.keys import IS_FAILED, TP_VERSION, product_of, quoted
+from lotlens.functions.keys import IS_FAILED, TP_VERSION, product_of, quoted, text_array
 from lotlens.functions.parsing import number_sql
 from lotlens.operators.joins import join_null_safe
+from lotlens.operators.quantiles import describe_counts
 from lotlens.schemas import PROGRAM_KEYS, READINGS
 from lotlens.session import materialize, spread
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-QUANTILE_ACCURACY = 2000
 
 
 def numeric_array(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -45,15 +47,19 @@ def failed_dies(dies: DataFrame) -> DataFrame:
 
 
 def column_moments(rows: DataFrame, array: str, groups: Sequence[str] = (), sample: bool = True) -> DataFrame:
-    """Per group and array position: `mean` and `std`. The std of a constant column is exactly 0."""
-    deviation = F.stddev_samp("value") if sample else F.stddev_pop("value")
-    varies = F.min("value") < F.max("value")
+    """Per group, the arrays `mean` and `std` of the entries of `array`. The std of a constant entry is exactly 0."""
+    statistics = ("mean", "variance", "min", "max")
+    summary = Summarizer.metrics("count", *statistics).summary(array_to_vector(array))
+    variance = "variance[i]" if sample else "variance[i] * (count - 1) / count"
     return (
-        rows.select(*groups, F.posexplode(array).alias("position", "value"))
-        .groupBy(*groups, "position")
-        .agg(
-            F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("mean"),
-            F.when(varies, deviation).otherwise(0.0).alias("std"),
+        # A constant key gives no row for an empty input, which the summarizer would refuse.
+        rows.groupBy(*groups or [F.lit(True)])
+        .agg(summary.alias("summary"))
+        .select(*groups, "summary.count", *(vector_to_array(f"summary.{name}").alias(name) for name in statistics))
+        .selectExpr(
+            *groups,
+            "transform(min, (low, i) -> if(low < max[i], mean[i], low)) AS mean",
+            f"transform(min, (low, i) -> if(low < max[i], nanvl(sqrt({variance}), 0D), 0D)) AS std",
         )
     )
 
@@ -61,44 +67,31 @@ def column_moments(rows: DataFrame, array: str, groups: Sequence[str] = (), samp
 def with_batch_zscores(rows: DataFrame, array: str = "values", groups: Sequence[str] = PROGRAM_KEYS) -> DataFrame:
     """Add `zscores`: each entry of `array` against the mean and sample std of its group; 0 if it never varies.
 
-    The statistics are aggregated and joined back, so one product may hold any share of the rows.
+    The statistics are aggregated and joined back, so one product may hold any share of the rows. Both passes read
+    a stored copy of `rows`, which spares scanning and parsing the dies behind them twice.
     """
-    moments = (
-        column_moments(rows, array, groups)
-        .groupBy(*groups)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "mean", "std"))).alias("_moments"))
-    )
-    zscores = F.zip_with(array, "_moments", lambda value, at: F.when(at.std > 0, (value - at.mean) / at.std).otherwise(0.0))
-    return join_null_safe(rows, materialize(moments), groups).withColumn("zscores", zscores).drop("_moments")
+    stored = materialize(rows)
+    moments = materialize(column_moments(stored, array, groups).withColumnsRenamed({"mean": "_mean", "std": "_std"}))
+    zscores = f"transform({array}, (value, i) -> if(_std[i] > 0, (value - _mean[i]) / _std[i], 0D))"
+    return join_null_safe(stored, moments, groups).selectExpr("* EXCEPT (_mean, _std)", f"{zscores} AS zscores")
 
 
 def parameter_spread(dies: DataFrame, parameters: Sequence[str] = READINGS) -> DataFrame:
-    """Per product and parameter: exact counts and extremes, and approximate quantiles of the readings.
+    """Per product and parameter: exact counts and extremes, and the `QUANTILES` of the readings.
 
-    Each quantile is a reading that occurs, at most 1 / `QUANTILE_ACCURACY` of the readings away from its rank.
+    Instruments measure in steps, so most readings repeat. They are counted first and each is parsed only once.
     """
-    parsed = spread(dies.selectExpr("producttype", *map(quoted, parameters))).select(
-        F.expr(product_of()).alias("product_type"),
-        *(F.expr(f"{number_sql(quoted(name))} AS value_{at}") for at, name in enumerate(parameters)),
-        *(F.expr(f"{quoted(name)} IS NOT NULL AS filled_{at}") for at, name in enumerate(parameters)),
-    )
-    levels = ", ".join(map(str, QUANTILES.values()))
-    profiles = [
-        F.expr(
-            f"struct(count(value_{at}) AS n_values, count_if(filled_{at}) - count(value_{at}) AS n_junk, "
-            f"min(value_{at}) AS min_value, max(value_{at}) AS max_value, "
-            f"percentile_approx(value_{at}, array({levels}), {QUANTILE_ACCURACY}) AS quantiles)"
-        )
-        for at in range(len(parameters))
-    ]
-    return (
-        parsed.groupBy("product_type")
-        .agg(F.map_from_arrays(F.lit(list(parameters)), F.array(*profiles)).alias("profiles"))
-        .select("product_type", F.explode("profiles").alias("parameter", "profile"))
-        .select("product_type", "parameter", "profile.*", *array_columns("profile.quantiles", list(QUANTILES)))
-        .where(F.col("n_values") > 0)
-        .drop("quantiles")
+    readings = f"posexplode(array({', '.join(map(quoted, parameters))})) AS (position, text)"
+    counts = (
+        dies.selectExpr(f"{product_of()} AS product_type", *map(quoted, parameters))
+        .transform(spread)
+        .selectExpr("product_type", readings)
+        .where("text IS NOT NULL")
+        .groupBy("product_type", "position", "text")
+        .count()
+        .selectExpr("*", f"{text_array(parameters)}[position] AS parameter", f"{number_sql('text')} AS value")
     )
+    return describe_counts(counts, ["product_type", "parameter"], QUANTILES).withColumnRenamed("n_nulls", "n_junk")
 
 
 def drop_empty_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -137,11 +137,10 @@ def load_exports(store: YieldStore, deliveries: Mapping[Delivery, DataFrame]) ->
     """Stage 1 for deliveries of raw export files. Unusable files are copied to the quarantine with the reason."""
     waiting = store.unloaded(deliveries)
 
-    def set_aside(name: Delivery) -> None:
-        quarantine(store.quarantine, exports.unusable_files(waiting[name]), delivery=name)
-
     def unpack(name: Delivery) -> DataFrame:
-        return concurrently(store.spark, [partial(exports.read_wide_dies, waiting[name]), partial(set_aside, name)])[0]
+        headers = exports.check_headers(waiting[name])
+        set_aside = partial(quarantine, store.quarantine, headers.where("status IS NOT NULL"), delivery=name)
+        return concurrently(store.spark, [partial(exports.read_wide_dies, waiting[name], headers), set_aside])[0]
 
     load_lot_info(store, for_each(store.spark, waiting, unpack))
 

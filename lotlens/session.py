@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -28,8 +29,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Over TCP, each Python task waits about 40 ms for a delayed acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
-    # A file stream would otherwise start one task per file just to look up its size.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -39,6 +38,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting_unless_given(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Apply a SQL setting for the length of a block, unless the session has its own value for it."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder, which every executor can reach and which outlives each of them.
 

@@ -29,6 +29,7 @@ LISTING = "file_name string, bytes bigint, md5 string"
 PIECE_SETTING = "spark.lotlens.pieceBytes"
 DEFAULT_PIECE_BYTES = 1 << 25
 
+_MOST_TASK_FILES = 1000
 _NAME_LENGTH = 80
 _READ_BYTES = 1 << 22
 
@@ -57,8 +58,10 @@ def _as_files(listing: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder`."""
-    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+    """Every file under `folder`. Small files share a task until they add up to a piece."""
+    n_files, n_bytes = filesystem.folder_size(spark, folder)
+    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // piece_bytes(spark), n_files // _MOST_TASK_FILES)
+    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)).coalesce(tasks)
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lotlens.session import setting_unless_given
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def run_stream(
     stream: DataFrame,
@@ -17,4 +21,6 @@ def run_stream(
     """Handle everything that has arrived and return; with an `interval` such as "5 minutes", run until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(handle_batch).trigger(**trigger).start().awaitTermination()
+    # A file stream would otherwise start one task per new file just to look up its size.
+    with setting_unless_given(stream.sparkSession, _LISTING_TASKS, stream.sparkSession.sparkContext.defaultParallelism):
+        writer.foreachBatch(handle_batch).trigger(**trigger).start().awaitTermination()
