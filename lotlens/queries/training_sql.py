@@ -2,7 +2,8 @@
 
 from lotlens.schemas import READINGS
 
-_CLEAN = ", ".join(f"CASE WHEN {name} IS NULL OR isnan({name}) THEN 0 ELSE {name} END AS {name}" for name in READINGS)
+# NaN is found by its text, because DuckDB 2.0 can miss it with `isnan` on a Parquet column.
+_CLEAN = ", ".join(f"if({name}::TEXT NOT LIKE '%nan', {name}, 0) AS {name}" for name in READINGS)
 
 
 def _scaled(name: str) -> str:

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One delivery needs several hundred generated classes, which the next one can use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Over TCP, each Python task waits about 40 ms for a delayed acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
 }
