@@ -79,15 +79,15 @@ def baseline_rows(yields: DataFrame, runs: DataFrame, policy: LimitPolicy = DEFA
     )
 
 
+def unit_yields(baseline: DataFrame) -> DataFrame:
+    """Per limit key and unit: the number of its baseline `rows` and their average `unit_yield`."""
+    return baseline.groupBy(*LIMIT_KEYS, "unit").agg(F.expr("count(*) AS rows"), F.expr("avg(yield) AS unit_yield"))
+
+
 def baseline_statistics(baseline: DataFrame) -> DataFrame:
     """Per limit key: the number of units, and the mean and sample std of the units' average yields."""
     statistics = ("count(*) AS units", "avg(unit_yield) AS mean", "coalesce(stddev_samp(unit_yield), 0D) AS std")
-    return (
-        baseline.groupBy(*LIMIT_KEYS, "unit")
-        .agg(F.expr("avg(yield) AS unit_yield"))
-        .groupBy(*LIMIT_KEYS)
-        .agg(*map(F.expr, statistics))
-    )
+    return unit_yields(baseline).groupBy(*LIMIT_KEYS).agg(*map(F.expr, statistics))
 
 
 def control_limits(yields: DataFrame, runs: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:

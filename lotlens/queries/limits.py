@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.operators.limits import LimitPolicy, apply_edits, limits_from_dies, merge_limits
+from lotlens.operators.limits import (
+    LimitPolicy,
+    apply_edits,
+    baseline_rows,
+    limits_from_dies,
+    merge_limits,
+    unit_yields,
+)
+from lotlens.operators.runs import summarize_runs
+from lotlens.operators.yields import bin_yields
 from lotlens.plans.stages import revise_limits
 from lotlens.queries.inputs import seeded_store
 from lotlens.schemas import LIMIT_KEYS
@@ -14,6 +23,12 @@ from lotlens.sources.tables import read_table
 STRICT_POLICY = LimitPolicy(sigma=3, site_sigma=3, strict=True)
 
 
+def baseline_unit_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average yield of every lot, wafer number and site behind each limit, which shows who widens it."""
+    dies = read_table(spark, data_dir, "die_results")
+    return unit_yields(baseline_rows(bin_yields(dies), summarize_runs(dies)))
+
+
 def control_limits_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-sigma limits from a baseline that also leaves out heavy fail bins."""
     limits = limits_from_dies(read_table(spark, data_dir, "die_results"), STRICT_POLICY)

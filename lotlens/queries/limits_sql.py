@@ -1,6 +1,8 @@
 """What the queries of `limits` return, in DuckDB SQL."""
 
-from lotlens.queries.shared_sql import floor, limits
+from lotlens.queries.shared_sql import floor, limits, unit_yields
+
+BASELINE_UNIT_YIELDS = unit_yields("die_results")
 
 _KEY = "product_type, scope, insertion, sbin"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.keys import TP_VERSION, product_of
-from lotlens.ml import retest_bins
+from lotlens.functions.keys import GOOD_BIN, TP_VERSION, product_of
+from lotlens.ml import metrics, retest_bins
 from lotlens.operators import registry
 from lotlens.schemas import PROGRAM_KEYS
 from lotlens.session import concurrently, materialize, scratch_path
@@ -62,3 +62,11 @@ def predict_retest_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return retest_bins.RetestModels.load(spark, path).score(labelled).select(
         F.col("id").alias("record_id"), "sbin_run1", "model_typ", "label", "split", "predicted_sbin_run2"
     )
+
+
+def retest_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each retest model is right about passing, on its training and its held-out dies."""
+    outcomes = predict_retest_bin(spark, data_dir).selectExpr(
+        "model_typ", "split", f"label = {GOOD_BIN} AS label", f"predicted_sbin_run2 = {GOOD_BIN} AS predicted"
+    )
+    return metrics.accuracy(outcomes, ["model_typ", "split"])

@@ -55,26 +55,29 @@ def yields(dies: str) -> str:
         FROM (SELECT *, count(*) AS qty FROM ({counts}) GROUP BY ALL)"""
 
 
-def limits(dies: str, sigma: str = "CASE scope WHEN 'site' THEN 7 ELSE 6 END", keep: str | None = None) -> str:
+def unit_yields(dies: str, keep: str | None = None) -> str:
     keep = keep or "NOT (sbin = 0 AND yield > 0.2e0 AND yield < 0.6e0)"
-    bound = "mean + (mean * 0.01e0 + std * sigma)"
     return f"""
-        SELECT 'FAM1' AS family, product_type, scope, insertion, sbin, {rounded("mean")} AS mean, {rounded("std")} AS std,
-               'mean + (mean * 0.01 + std * ' || sigma || ')' AS default_ub_formula, {rounded("ub")} AS default_ub,
-               {rounded(f"greatest(ub, {floor('scope')})")} AS min_ub, NULL::DOUBLE AS custom_ub, units
-        FROM (SELECT *, {bound} AS ub FROM (
+        SELECT p.product_type, scope, insertion, sbin, count(*) AS "rows", avg(yield) AS unit_yield,
+               CASE scope WHEN 'lot' THEN lot WHEN 'wafer' THEN wafer::TEXT ELSE site::TEXT END AS unit
+        FROM ({yields(dies)}) y
+        JOIN (SELECT DISTINCT lot, left({TEST_MODE}, 2) AS insertion, {PRODUCT} AS product_type
+              FROM {dies} WHERE producttype IS NOT NULL) p USING (lot, insertion)
+        WHERE sbin IS NOT NULL AND (scope = 'lot' OR wafer IS NOT NULL)
+          AND (scope <> 'site' OR site IS NOT NULL) AND ({keep})
+        GROUP BY ALL"""
+
+
+def limits(dies: str, sigma: str = "CASE scope WHEN 'site' THEN 7 ELSE 6 END", keep: str | None = None) -> str:
+    return f"""
+        SELECT 'FAM1' AS family, product_type, scope, insertion, sbin, units, NULL::DOUBLE AS custom_ub,
+               {rounded("mean")} AS mean, {rounded("std")} AS std, {rounded("ub")} AS default_ub,
+               'mean + (mean * 0.01 + std * ' || sigma || ')' AS default_ub_formula,
+               {rounded(f"greatest(ub, {floor('scope')})")} AS min_ub
+        FROM (SELECT *, mean + (mean * 0.01e0 + std * sigma) AS ub FROM (
             SELECT product_type, scope, insertion, sbin, {sigma} AS sigma, count(*) AS units,
                    avg(unit_yield) AS mean, coalesce(stddev_samp(unit_yield), 0) AS std
-            FROM (
-                SELECT p.product_type, scope, insertion, sbin, avg(yield) AS unit_yield
-                FROM ({yields(dies)}) y
-                JOIN (SELECT DISTINCT lot, left({TEST_MODE}, 2) AS insertion, {PRODUCT} AS product_type
-                      FROM {dies} WHERE producttype IS NOT NULL) p USING (lot, insertion)
-                WHERE sbin IS NOT NULL AND (scope = 'lot' OR wafer IS NOT NULL)
-                  AND (scope <> 'site' OR site IS NOT NULL) AND ({keep})
-                GROUP BY p.product_type, scope, insertion, sbin,
-                         CASE scope WHEN 'lot' THEN lot WHEN 'wafer' THEN wafer::TEXT ELSE site::TEXT END)
-            GROUP BY product_type, scope, insertion, sbin))"""
+            FROM ({unit_yields(dies, keep)}) GROUP BY product_type, scope, insertion, sbin))"""
 
 
 def floor(scope: str) -> str:

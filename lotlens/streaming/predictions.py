@@ -28,26 +28,28 @@ def score_arriving_maps(maps: DataFrame, model_path: str, folder: str, interval:
     return table.read_or_empty(PREDICTIONS)
 
 
-def daily_pattern_summary(log: DataFrame) -> DataFrame:
-    """Per day and voted pattern: wafers, how many were reviewed, and how many of those were right."""
-    return (
-        logged_votes(log)
-        .where(F.col("pattern_code").isNotNull())
-        .groupBy(F.col("scored_at").cast("date").alias("day"), "pattern")
-        .agg(
-            F.count("*").alias("wafers"),
-            F.count("reviewed_label").alias("reviewed"),
-            F.count_if(F.col("reviewed_label") == F.col("pattern")).alias("correct"),
-        )
-        .withColumn("accuracy", F.try_divide("correct", "reviewed"))
-    )
+def daily_pattern_summary(votes: DataFrame) -> DataFrame:
+    """Per `day` and voted `pattern`: wafers, how many were reviewed, and how many of those were right."""
+    counts = ("count(*) AS wafers", "count(reviewed_label) AS reviewed", "count_if(reviewed_label = pattern) AS correct")
+    summary = votes.groupBy("day", "pattern").agg(*map(F.expr, counts))
+    return summary.selectExpr("*", "try_divide(correct, reviewed) AS accuracy")
 
 
 def track_pattern_summary(log: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep `<folder>/daily_summary` current from a stream of logged scores, and return it.
 
-    A repeat may come at any time, so the state holds every score id; use Spark's RocksDB state store for long logs.
+    A repeat may come at any time, so a state store could never forget a score. The votes go to a table instead,
+    and each batch counts the days that it touched afresh.
     """
-    table = KeyedTable(log.sparkSession, f"{folder}/daily_summary", ("day", "pattern"), DAILY_SUMMARY)
-    run_stream(daily_pattern_summary(log), f"{folder}/checkpoint", lambda days, _: table.upsert(days), "update", interval)
-    return table.read()
+    votes = StoredTable(log.sparkSession, f"{folder}/votes")
+    summary = KeyedTable(log.sparkSession, f"{folder}/daily_summary", ("day", "pattern"), DAILY_SUMMARY)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        arrived = logged_votes(batch).where("pattern_code IS NOT NULL")
+        dated = arrived.selectExpr("score_id", "date(scored_at) AS day", "pattern", "reviewed_label")
+        votes.append(dated.sortWithinPartitions("day"), batch_id=batch_id)
+        days = [row.day for row in votes.read(batch_id=batch_id).select("day").distinct().collect()]
+        summary.upsert(daily_pattern_summary(votes.read().where(F.col("day").isin(days)).distinct()))
+
+    run_stream(log, f"{folder}/checkpoint", revise, interval=interval)
+    return summary.read()

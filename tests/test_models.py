@@ -103,6 +103,10 @@ def test_retest_bins_are_predicted_for_dies_that_were_held_out(spark, medium_dir
     assert 0.15 <= len(held_out) / sum(row["label"] is not None for row in rows) <= 0.25
     assert fmean((row["label"] == 0) == (row["predicted_sbin_run2"] == 0) for row in held_out) >= 0.75
 
+    right = Counter(row["model_typ"] for row in held_out if (row["label"] == 0) == (row["predicted_sbin_run2"] == 0))
+    by_model = registry.retest_model_accuracy(spark, medium_dir).where("split = 'test'")
+    assert Counter(dict(values(by_model, "model_typ", "correct"))) == right
+
 
 def test_sparse_bin_maps_show_no_pattern_and_dense_ones_do(spark, medium_dir):
     named = [row for row in as_dicts(scoring.predict_wafer_pattern(spark, medium_dir)) if row["wafer_signature"]]

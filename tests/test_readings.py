@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 
 from lotlens.operators import readings
+from lotlens.operators.quantiles import describe_counts
 from lotlens.queries.yields import parameter_quantiles
 from lotlens.schemas import READINGS
 from lotlens.session import literal_rows
@@ -22,6 +23,21 @@ def test_empty_columns_are_dropped_unless_kept(spark):
     assert readings.drop_empty_columns(rows, keep=["b"]).columns == ["b", "vdd.min"]
 
 
+def test_thinning_keeps_counts_and_extremes_exact_and_ranks_close(spark):
+    draw = np.random.default_rng(6)
+    numbers, counts = draw.normal(size=5000).round(3), draw.integers(1, 30, 5000)
+    counts[0] = counts.sum() // 2
+    rows = [("a", *entry) for entry in zip(numbers.tolist(), counts.tolist())] + [("a", None, 4), ("b", None, 1)]
+    counted = literal_rows(spark, rows, "key string, value double, count bigint")
+    levels = {f"p{percent}": percent / 100 for percent in range(0, 101, 5)}
+    [found] = as_dicts(describe_counts(counted, ["key"], levels, accuracy=50, shards=4))
+    seen = np.repeat(numbers, counts)
+    assert (found["n_values"], found["n_nulls"]) == (len(seen), 4)
+    assert (found["min_value"], found["max_value"]) == (seen.min(), seen.max())
+    for name, level in levels.items():
+        assert (seen < found[name]).mean() - 1 / 50 <= level <= (seen <= found[name]).mean()
+
+
 def test_quantiles_lie_within_their_rank_error(spark, small_dir):
     numbers, junk = defaultdict(list), defaultdict(int)
     for die in table_rows(small_dir, "die_results"):
