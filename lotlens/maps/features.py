@@ -128,8 +128,8 @@ def defect_clusters(dies: DataFrame) -> DataFrame:
         .groupBy(*WAFER_BIN_KEYS)
         .agg(F.sort_array(F.collect_set(F.struct("y", "x"))).alias("marked"))
     )
-    ranked = F.sort_array(F.transform(find_clusters("marked"), lambda found: F.struct(-found.area, found.alias("found"))))
-    return maps.select(*WAFER_BIN_KEYS, F.posexplode(ranked.found).alias("rank", "cluster")).select(
+    by_size = F.transform(find_clusters("marked"), lambda found: F.struct(-found.area, found.alias("found")))
+    return maps.select(*WAFER_BIN_KEYS, F.posexplode(F.sort_array(by_size).found).alias("rank", "cluster")).select(
         *WAFER_BIN_KEYS,
         F.col("cluster.row").cast("int").alias("first_y"),
         F.col("cluster.col").cast("int").alias("first_x"),

@@ -54,8 +54,8 @@ def _project(cells: Cells, side: int, centre: float, degrees: np.ndarray, clip:
     row, col = (index - centre for index in np.divmod(distinct, side))
     around = np.arange(-1, 2)
     padding = side // 2 + 3
-    for angle in degrees:
-        cos, sin = (0.0 if abs(value) < 1e-12 else value for value in (np.cos(np.radians(angle)), np.sin(np.radians(angle))))
+    for angle in np.radians(degrees):
+        cos, sin = (0.0 if abs(value) < 1e-12 else value for value in (np.cos(angle), np.sin(angle)))
         sample_row = np.rint(row * cos - col * sin + centre) + around[:, None, None]
         sample_col = np.rint(row * sin + col * cos + centre) + around[:, None]
         source_row = (sample_row - centre) * cos + (sample_col - centre) * sin

@@ -81,8 +81,8 @@ def list_clusters(cells: Cells) -> pa.ListArray:
     np.minimum.at(left, cluster, cells.col)
     np.maximum.at(right, cluster, cells.col)
     np.maximum.at(bottom, cluster, cells.row)
-    top = cells.row[firsts]
-    columns = {"row": top, "col": cells.col[firsts], "area": area, "width": right - left + 1, "height": bottom - top + 1}
+    top, start = cells.row[firsts], cells.col[firsts]
+    columns = {"row": top, "col": start, "area": area, "width": right - left + 1, "height": bottom - top + 1}
     offsets = np.searchsorted(cells.owner[firsts], np.arange(cells.n_maps + 1))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 

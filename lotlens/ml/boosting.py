@@ -210,7 +210,8 @@ class BoostedTrees:
 
     def save(self, spark: SparkSession, path: str) -> None:
         arrays = {"edges": self.edges, "prior": self.prior, "gains": self.gains, **vars(self.trees)}
-        filesystem.write_json(spark, f"{path}/trees.json", {name: a.tolist() for name, a in arrays.items()}, indent=None)
+        document = {name: array.tolist() for name, array in arrays.items()}
+        filesystem.write_json(spark, f"{path}/trees.json", document, indent=None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:

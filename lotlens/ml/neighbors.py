@@ -63,8 +63,9 @@ class Neighbors:
             sampled = training.rows.orderBy(F.xxhash64("id")).select("features").take(n_cells)
             pivots = np.unique([row.features for row in sampled], axis=0)
         # Of equal rows only the k smallest ids can ever be neighbours, however many copies there are.
+        copy = "row_number() OVER (PARTITION BY hash(features), features ORDER BY id)"
         rows = materialize(
-            training.rows.selectExpr("*", "row_number() OVER (PARTITION BY hash(features), features ORDER BY id) AS copy")
+            training.rows.selectExpr("*", f"{copy} AS copy")
             .where(f"copy <= {self.k:d}")
             .select("id", "target", "features", cells_by_distance(pivots, 1)[0].alias("cell"))
         )

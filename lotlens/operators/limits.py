@@ -66,7 +66,8 @@ def baseline_rows(yields: DataFrame, runs: DataFrame, policy: LimitPolicy = DEFA
 
     `unit` is the lot, or the wafer or site number alone: equal numbers are pooled across lots.
     """
-    unit = "CASE WHEN scope = 'lot' THEN lot WHEN scope = 'wafer' THEN string(wafer) WHEN wafer IS NOT NULL THEN string(site) END"
+    unit = """CASE WHEN scope = 'lot' THEN lot WHEN scope = 'wafer' THEN string(wafer)
+                   WHEN wafer IS NOT NULL THEN string(site) END"""
     products = (
         runs.where(all_present("lot", "product_type"))
         .selectExpr("lot", f"{insertion_of(length=policy.insertion_length)} AS insertion", "product_type")

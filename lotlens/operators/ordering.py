@@ -32,4 +32,4 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -
 def restart_numbers(numbered: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
     """Number the rows of each group from 1, given a `position` in which every group is contiguous."""
     firsts = numbered.groupBy(*group).agg(F.min(position).alias("_first"))
-    return join_null_safe(numbered, firsts, group).withColumn(name, F.col(position) - F.col("_first") + 1).drop("_first")
+    return join_null_safe(numbered, firsts, group).withColumn(name, F.expr(f"{position} - _first + 1")).drop("_first")

@@ -45,8 +45,10 @@ def _with_ranks(rows: DataFrame, weight: str, in_order: str) -> DataFrame:
 
 def _thinned(counts: DataFrame, keys: Sequence[str], accuracy: int, shards: int) -> DataFrame:
     """Each shard's first value and those that end a step of its ranks, with the counts of the values left out."""
-    dealt = counts.selectExpr(*keys, "value", "count", f"pmod(hash(*), {shards:d}) AS shard", "value IS NULL AS is_null")
-    in_order = f"PARTITION BY shard, is_null, {', '.join(keys)} ORDER BY value"
+    # Nulls get shards of their own, so that their counts never mix with those of values.
+    shard = f"pmod(hash(*), {shards:d}) + nvl2(value, 0, {shards:d})"
+    dealt = counts.selectExpr(*keys, "value", "count", f"{shard} AS shard")
+    in_order = f"PARTITION BY shard, {', '.join(keys)} ORDER BY value"
     return (
         _with_ranks(dealt, "count", in_order)
         .where(f"upto = count OR upto * {accuracy:d} DIV total > (upto - count) * {accuracy:d} DIV total")

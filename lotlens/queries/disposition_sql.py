@@ -26,11 +26,12 @@ def task_chain(dies: str) -> str:
     """For each delivery n: its `fresh_n` dies, the `added_n` ledger rows, and the `limits_n` in force after it."""
     steps = ["ledger_0 AS (SELECT * FROM loaded_runs)", "limits_0 AS (SELECT * FROM stored_limits)"]
     for n in range(1, DELIVERIES + 1):
+        delivered, ledger = f"(SELECT * FROM {dies} WHERE batch_no = {n})", f"ledger_{n - 1}"
         steps += [
-            f"fresh_{n} AS MATERIALIZED ({new_dies(f'(SELECT * FROM {dies} WHERE batch_no = {n})', f'ledger_{n - 1}')})",
-            f"task_{n} AS MATERIALIZED (SELECT coalesce(max(task_id), 0) + 1 AS task_id, {n} AS batch_no FROM ledger_{n - 1})",
+            f"fresh_{n} AS MATERIALIZED ({new_dies(delivered, ledger)})",
+            f"task_{n} AS MATERIALIZED (SELECT coalesce(max(task_id), 0) + 1 task_id, {n} batch_no FROM {ledger})",
             f"added_{n} AS MATERIALIZED (SELECT * FROM task_{n}, ({runs(f'fresh_{n}')}))",
-            f"ledger_{n} AS MATERIALIZED (SELECT * FROM ledger_{n - 1} UNION ALL BY NAME SELECT * FROM added_{n})",
+            f"ledger_{n} AS MATERIALIZED (SELECT * FROM {ledger} UNION ALL BY NAME SELECT * FROM added_{n})",
             f"""limits_{n} AS MATERIALIZED (({limits(f"fresh_{n}")}) UNION ALL BY NAME
                     SELECT * FROM limits_{n - 1} WHERE NOT EXISTS (SELECT 1 FROM fresh_{n}))""",
         ]
@@ -38,7 +39,8 @@ def task_chain(dies: str) -> str:
 
 
 TASK_REPORTS = " UNION ALL ".join(
-    f"SELECT * FROM task_{n}, ({report(f'fresh_{n}', f'limits_{n - 1}', f'limits_{n}')})" for n in range(1, DELIVERIES + 1)
+    f"SELECT * FROM task_{n}, ({report(f'fresh_{n}', f'limits_{n - 1}', f'limits_{n}')})"
+    for n in range(1, DELIVERIES + 1)
 )
 
 INCREMENTAL_RUN_LEDGER = f"""

@@ -53,7 +53,8 @@ def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retest_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wafer and fail bin, the dies that passed on a second run."""
-    return recovery.recovery_by_bin(read_table(spark, data_dir, "die_results"), read_table(spark, data_dir, "retest_results"))
+    dies, results = read_table(spark, data_dir, "die_results"), read_table(spark, data_dir, "retest_results")
+    return recovery.recovery_by_bin(dies, results)
 
 
 def projected_good_dies(spark: SparkSession, data_dir: str) -> DataFrame:

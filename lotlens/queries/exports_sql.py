@@ -2,7 +2,8 @@
 
 from lotlens.queries.shared_sql import number
 
-_CORE = """['begintimestamp', 'endtimestamp', 'hbin', 'lot', 'meascategory', 'measstep', 'producttype', 'sbin', 'site_no',
+_CORE = """['begintimestamp', 'endtimestamp', 'hbin', 'lot', 'meascategory', 'measstep', 'producttype', 'sbin',
+    'site_no',
             'submeasstep', 'testprgname', 'wafer']"""
 
 
@@ -28,7 +29,8 @@ def _text(name: str) -> str:
 
 
 def _typed(name: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({_text(name)}, '{pattern}') THEN try_cast({_text(name)} AS {data_type}) END AS {name}"
+    text = _text(name)
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END AS {name}"
 
 
 _INTEGERS = [_typed(name, "[+-]?[0-9]+", "INT") for name in ("wafer", "site_no", "x", "y", "sbin", "hbin")]
@@ -43,7 +45,8 @@ _TEXTS = [
 
 EXPORT_DIES = f"""{PARSED_FILES},
     export_dies AS MATERIALIZED (
-        SELECT file_id, batch_no, line_no, {", ".join(_INTEGERS + _TIMES + _TEXTS)} FROM usable JOIN lines USING (file_id))"""
+        SELECT file_id, batch_no, line_no, {", ".join(_INTEGERS + _TIMES + _TEXTS)} FROM usable
+        JOIN lines USING (file_id))"""
 
 EXPORT_DIE_SCAN = f"""
     WITH {EXPORT_DIES}
@@ -60,13 +63,15 @@ EXPORT_COLUMN_CATALOG = f"""
     SELECT *, count(*) OVER (PARTITION BY file_id, clean_name) > 1 AS collides,
            CASE WHEN filled > 0 THEN row_number() OVER (
                PARTITION BY file_id, filled > 0
-               ORDER BY list_position(['lbin_p', 'lbin_p_name', 'hbin', 'sbin', 'site_no'], clean_name) NULLS FIRST, position
+               ORDER BY list_position(['lbin_p', 'lbin_p_name', 'hbin', 'sbin', 'site_no'], clean_name) NULLS FIRST,
+               position
            ) END AS new_position
     FROM counted"""
 
 EXPORT_PARAMETER_TABLE = f"""
     WITH {PARSED_FILES}
-    SELECT file_id, line_no, clean_name AS parameter, fields[position] AS raw_value, {number("fields[position]")} AS value
+    SELECT file_id, line_no, clean_name AS parameter, fields[position] AS raw_value,
+           {number("fields[position]")} AS value
     FROM {_COLUMNS.format("usable")} JOIN lines USING (file_id)
     WHERE raw_name LIKE '%;%' AND clean_name NOT IN ('begintimestamp', 'endtimestamp') AND fields[position] <> ''"""
 
@@ -74,11 +79,13 @@ EXPORT_FILE_AUDIT = f"""
     WITH {PARSED_FILES},
     measured AS (
         SELECT file_id, len(names) AS n_columns, len(body) AS n_lines, list_unique(names) < len(names) AS collides,
-               (SELECT count(*) FROM lines WHERE lines.file_id = files.file_id AND len(fields) < len(names)) AS short_lines,
+               (SELECT count(*) FROM lines WHERE lines.file_id = files.file_id AND len(fields) < len(names))
+                       AS short_lines,
                array_to_string(list_filter({_CORE}, lambda name: NOT list_contains(names, name)), ',') AS missing,
                min(file_id) OVER (PARTITION BY content) AS first_file_id
         FROM files)
     SELECT * EXCLUDE (collides),
-           CASE WHEN collides THEN 'name_collision' WHEN missing <> '' THEN 'missing_column' WHEN n_lines = 0 THEN 'no_dies'
+           CASE WHEN collides THEN 'name_collision' WHEN missing <> '' THEN 'missing_column'
+                WHEN n_lines = 0 THEN 'no_dies'
                 WHEN first_file_id <> file_id THEN 'resent' ELSE 'ok' END AS status
     FROM measured"""

@@ -11,14 +11,16 @@ CONTROL_LIMITS_STRICT = f"""
     FROM ({limits("die_results", "3", "CASE WHEN sbin = 0 THEN yield >= 0.6e0 ELSE yield <= 0.2e0 END")})"""
 
 CONTROL_LIMITS_UPSERT = f"""
-    SELECT {_KEY}, coalesce(f.mean, s.mean) AS mean, coalesce(f.std, s.std) AS std, coalesce(f.min_ub, s.min_ub) AS min_ub,
+    SELECT {_KEY}, coalesce(f.mean, s.mean) AS mean, coalesce(f.std, s.std) AS std,
+           coalesce(f.min_ub, s.min_ub) AS min_ub,
            s.custom_ub, s.min_ub AS previous_min_ub,
            CASE WHEN s.family IS NULL THEN 'inserted' WHEN f.family IS NULL THEN 'kept' ELSE 'updated' END AS action
     FROM stored_limits s FULL JOIN ({limits("die_results")}) f USING ({_KEY})"""
 
 LIMIT_EDITS_MERGE = f"""
     WITH winners AS (
-        SELECT * FROM limit_edits QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY edited_at DESC, edit_id DESC) = 1)
+        SELECT * FROM limit_edits
+        QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY edited_at DESC, edit_id DESC) = 1)
     SELECT *, coalesce(custom_ub, min_ub) AS bound FROM (
         SELECT {_KEY}, s.min_ub, CASE WHEN edit_id IS NULL THEN s.custom_ub ELSE w.custom_ub END AS custom_ub, edit_id,
                CASE WHEN edit_id IS NULL THEN 'kept' WHEN w.custom_ub IS NULL THEN 'cleared' ELSE 'set' END AS action

@@ -7,7 +7,8 @@ _WAFER = "lot, wafer, insertion"
 _POSITIONS = f"""
     placed AS (SELECT DISTINCT lot, wafer, measstep AS insertion, sbin, x, y FROM die_results
                WHERE {ON_KNOWN_WAFER} AND x IS NOT NULL AND y IS NOT NULL),
-    boxes AS (SELECT {_WAFER}, min(x) AS min_x, min(y) AS min_y, max(y) - min(y) + 1 AS n_rows, max(x) - min(x) + 1 AS n_cols
+    boxes AS (SELECT {_WAFER}, min(x) AS min_x, min(y) AS min_y, max(y) - min(y) + 1 AS n_rows,
+                     max(x) - min(x) + 1 AS n_cols
               FROM placed GROUP BY ALL),
     cells AS (
         SELECT m.*, i // n_cols AS r, i % n_cols AS c, p.x IS NOT NULL AS is_marked
@@ -22,6 +23,11 @@ WAFER_MAP = f"""
            string_agg(CASE WHEN NOT is_marked THEN '0' WHEN sbin = 0 THEN '1' ELSE '2' END, '' ORDER BY i) AS cells
     FROM cells GROUP BY ALL"""
 
+
+def _densities(measure: str, regions: list[str]) -> str:
+    return ", ".join(f"{measure.format(region)} AS density_{number}" for number, region in enumerate(regions))
+
+
 _GRID_REGIONS = [
     "band_r = 0",
     "band_c = 4",
@@ -33,21 +39,23 @@ _GRID_REGIONS = [
 GRID_DENSITY = f"""
     WITH {_POSITIONS}
     SELECT {_WAFER}, sbin,
-           {", ".join(f"100 * avg(is_marked::INT) FILTER (is_large AND {r}) AS density_{n}" for n, r in enumerate(_GRID_REGIONS))}
+           {_densities("100 * avg(is_marked::INT) FILTER (is_large AND {})", _GRID_REGIONS)}
     FROM (SELECT *, least(n_rows, n_cols) >= 5 AS is_large, least(r // greatest(n_rows // 5, 1), 4) AS band_r,
                  least(c // greatest(n_cols // 5, 1), 4) AS band_c FROM cells WHERE sbin <> 0)
     GROUP BY ALL"""
 
 STACKED_LOT_MAP = f"""
     WITH {_POSITIONS}
-    SELECT lot, insertion, x, y, count(DISTINCT wafer) AS wafers, count(DISTINCT wafer) FILTER (sbin <> 0) AS failed_wafers,
+    SELECT lot, insertion, x, y, count(DISTINCT wafer) AS wafers,
+           count(DISTINCT wafer) FILTER (sbin <> 0) AS failed_wafers,
            failed_wafers / wafers AS fail_rate, first(sbin ORDER BY seen DESC, sbin) FILTER (sbin <> 0) AS top_sbin
     FROM (SELECT *, count(*) OVER (PARTITION BY lot, insertion, x, y, sbin) AS seen FROM placed WHERE sbin IS NOT NULL)
     GROUP BY lot, insertion, x, y"""
 
 DEFECT_CLUSTERS = f"""
     WITH RECURSIVE {_POSITIONS},
-    failed AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY {_WAFER}, sbin, y, x) AS cell FROM placed WHERE sbin <> 0),
+    failed AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY {_WAFER}, sbin, y, x) AS cell FROM placed
+    WHERE sbin <> 0),
     links AS MATERIALIZED (
         SELECT a.cell AS here, b.cell AS there FROM failed a JOIN failed b USING ({_WAFER}, sbin)
         WHERE abs(a.x - b.x) + abs(a.y - b.y) = 1),
@@ -63,11 +71,13 @@ DEFECT_CLUSTERS = f"""
 _SQUARE_CELLS = """(
     SELECT *, dx * dx + dy * dy AS squared, squared <= (side / 2 - 1) ** 2 AS on_wafer
     FROM (SELECT *, i % side - side / 2 AS dx, i // side - side / 2 AS dy
-          FROM (SELECT map_id, label, side, unnest(cells) AS cell, generate_subscripts(cells, 1) - 1 AS i FROM wafer_maps)))"""
+          FROM (SELECT map_id, label, side, unnest(cells) AS cell, generate_subscripts(cells, 1) - 1 AS i
+                FROM wafer_maps)))"""
 
 DISC_DEFECT_RATE = f"""
     SELECT map_id, label, count(*) FILTER (on_wafer) AS disc_cells, count(*) FILTER (on_wafer AND cell = 1) AS defects,
-           count(*) FILTER (NOT on_wafer AND cell = 1) AS outside_defects, coalesce(defects / nullif(disc_cells, 0), 0) AS defect_rate
+           count(*) FILTER (NOT on_wafer AND cell = 1) AS outside_defects,
+           coalesce(defects / nullif(disc_cells, 0), 0) AS defect_rate
     FROM {_SQUARE_CELLS} GROUP BY map_id, label"""
 
 _POLAR_REGIONS = [
@@ -77,5 +87,5 @@ _POLAR_REGIONS = [
 
 POLAR_DENSITY = f"""
     SELECT map_id,
-           {", ".join(f"coalesce(avg(cell) FILTER (on_wafer AND {r}), 0) AS density_{n}" for n, r in enumerate(_POLAR_REGIONS))}
+           {_densities("coalesce(avg(cell) FILTER (on_wafer AND {}), 0)", _POLAR_REGIONS)}
     FROM {_SQUARE_CELLS} GROUP BY map_id"""

@@ -10,7 +10,8 @@ _LATIN1_TEXT = """array_to_string(list_transform(range(octet_length(payload)),
 FEATURE_MANIFEST_SCAN = f"""
     SELECT entry_id, position, typ, nullif(fields[list_position(header, 'column')], '') AS feature,
            nullif(fields[list_position(header, 'unit')], '') AS unit
-    FROM (SELECT entry_id, typ, header, generate_subscripts(body, 1) - 1 AS position, string_split(unnest(body), ';') AS fields
+    FROM (SELECT entry_id, typ, header, generate_subscripts(body, 1) - 1 AS position,
+                 string_split(unnest(body), ';') AS fields
           FROM (SELECT entry_id, typ, regexp_split_to_array({_LATIN1_TEXT}, '\\r?\\n') AS text,
                        string_split(text[1], ';') AS header, list_filter(text[2:], lambda line: line <> '') AS body
                 FROM model_registry WHERE ends_with(typ, '_training_header.csv')))"""
@@ -18,7 +19,8 @@ FEATURE_MANIFEST_SCAN = f"""
 LATEST_MODEL_VERSION = """
     SELECT typ, entry_id, trained_at, accuracy, count(*) OVER (PARTITION BY typ) AS uploads,
            string_split(typ, '_')[1] AS product_type, string_split(typ, '_')[2] AS tp_version,
-           CASE WHEN len(string_split(typ, '_')) > 2 THEN array_to_string(string_split(typ, '_')[3:], '_') END AS file_name
+           CASE WHEN len(string_split(typ, '_')) > 2 THEN array_to_string(string_split(typ, '_')[3:], '_') END
+           AS file_name
     FROM model_registry WHERE kind = 'retest'
     QUALIFY row_number() OVER (PARTITION BY typ ORDER BY trained_at DESC, entry_id DESC) = 1"""
 
@@ -34,8 +36,10 @@ RESOLVE_MODEL = f"""
         JOIN newest h ON ends_with(m.typ, '_VC_model.sav') AND h.typ = m.typ[:-14] || '_training_header.csv'),
     wanted AS (
         SELECT *, (SELECT typ FROM usable WHERE typ = product_type || '_' || tp_version || '_VC_model.sav') AS own
-        FROM (SELECT {PRODUCT} AS product_type, {VERSION} AS tp_version, count(*) AS dies FROM die_results GROUP BY ALL))
-    SELECT product_type, tp_version, dies, own IS NULL AS is_fallback, typ AS model_typ, model_entry_id, manifest_entry_id
+        FROM (SELECT {PRODUCT} AS product_type, {VERSION} AS tp_version, count(*) AS dies FROM die_results
+              GROUP BY ALL))
+    SELECT product_type, tp_version, dies, own IS NULL AS is_fallback, typ AS model_typ, model_entry_id,
+           manifest_entry_id
     FROM (SELECT *, coalesce(own, (SELECT typ FROM usable ORDER BY trained_at DESC, typ LIMIT 1)) AS chosen FROM wanted)
     LEFT JOIN usable ON typ = chosen"""
 

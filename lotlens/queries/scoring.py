@@ -54,7 +54,7 @@ def _pattern_outcomes(votes: DataFrame) -> DataFrame:
 
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pattern and one retest answer per logged wafer, from the mean of the members' probabilities."""
-    return _votes(spark, data_dir).select("score_id", "pattern_code", "pattern", "confidence", "pass_probability", "retest_pass")
+    return _votes(spark, data_dir).drop("scored_at", "reviewed_label", "retest_passed")
 
 
 def ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     retests = votes.select(
         F.get(names, F.col("retest_passed")).alias("label"), F.get(names, F.col("retest_pass")).alias("predicted")
     )
-    patterns = metrics.confusion_matrix(_pattern_outcomes(votes), PATTERNS).select(F.lit("pattern").alias("task"), "*")
-    return patterns.unionByName(metrics.confusion_matrix(retests, RETEST_CLASSES).select(F.lit("retest").alias("task"), "*"))
+    patterns = metrics.confusion_matrix(_pattern_outcomes(votes), PATTERNS).selectExpr("'pattern' AS task", "*")
+    return patterns.unionByName(metrics.confusion_matrix(retests, RETEST_CLASSES).selectExpr("'retest' AS task", "*"))
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ def _blend(expression: str) -> str:
 
 
 VOTES = f"""(
-    SELECT *, {_named("mean")} AS pattern, list_position(mean, list_max(mean)) - 1 AS pattern_code, list_max(mean) AS confidence,
+    SELECT *, {_named("mean")} AS pattern, list_position(mean, list_max(mean)) - 1 AS pattern_code,
+           list_max(mean) AS confidence,
            (pass_probability > 0.5)::INT AS retest_pass
-    FROM (SELECT DISTINCT *, {_blend("(p + mlp_probs[i]) / 2")} AS mean, {_blend("3 * p + 2 * mlp_probs[i]")} AS weighted,
+    FROM (SELECT DISTINCT *, {_blend("(p + mlp_probs[i]) / 2")} AS mean,
+                 {_blend("3 * p + 2 * mlp_probs[i]")} AS weighted,
                  list_avg([knn_pass, rf_pass, mlp_pass]) AS pass_probability
           FROM scoring_log))"""
 
@@ -47,7 +49,8 @@ ENSEMBLE_ACCURACY = " UNION ALL ".join(
     for voter, answer in voters.items()
 )
 
-_REVIEWED = f"(SELECT reviewed_label AS truth, pattern AS vote FROM {VOTES} WHERE truth IS NOT NULL AND vote IS NOT NULL)"
+_REVIEWED = f"""
+    (SELECT reviewed_label AS truth, pattern AS vote FROM {VOTES} WHERE truth IS NOT NULL AND vote IS NOT NULL)"""
 
 PER_CLASS_ACCURACY = f"""
     SELECT truth AS label, count(*) AS n, count(*) FILTER (truth = vote) AS correct, correct / n AS accuracy
@@ -56,26 +59,32 @@ PER_CLASS_ACCURACY = f"""
 CLASSIFICATION_REPORT = f"""
     WITH scores AS {_REVIEWED},
     classes AS (
-        SELECT label, coalesce(hits / nullif(votes, 0), 0) AS precision, coalesce(hits / nullif(support, 0), 0) AS recall,
+        SELECT label, coalesce(hits / nullif(votes, 0), 0) AS precision,
+               coalesce(hits / nullif(support, 0), 0) AS recall,
                coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support
-        FROM (SELECT label, count(*) FILTER (truth = label AND vote = label) AS hits, count(*) FILTER (vote = label) AS votes,
+        FROM (SELECT label, count(*) FILTER (truth = label AND vote = label) AS hits,
+                     count(*) FILTER (vote = label) AS votes,
                      count(*) FILTER (truth = label) AS support
-              FROM (SELECT truth AS label FROM scores UNION SELECT vote FROM scores) JOIN scores ON label IN (truth, vote)
+              FROM (SELECT truth AS label FROM scores UNION SELECT vote FROM scores)
+                    JOIN scores ON label IN (truth, vote)
               GROUP BY label))
     SELECT * FROM classes
     UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
-    UNION ALL SELECT 'weighted avg', weighted_avg(precision, support), weighted_avg(recall, support), weighted_avg(f1, support),
+    UNION ALL SELECT 'weighted avg', weighted_avg(precision, support), weighted_avg(recall, support),
+                     weighted_avg(f1, support),
                      sum(support)::BIGINT FROM classes"""
 
 CONFUSION_MATRIX = f"""
-    WITH classes AS (SELECT 'pattern' AS task, unnest({_NONE_FIRST}) AS name UNION ALL SELECT 'retest', unnest(['Fail', 'Pass'])),
+    WITH classes AS (SELECT 'pattern' AS task, unnest({_NONE_FIRST}) AS name UNION ALL SELECT 'retest',
+                            unnest(['Fail', 'Pass'])),
     scores AS (
         SELECT 'pattern' AS task, reviewed_label AS truth, pattern AS vote FROM {VOTES}
         UNION ALL SELECT 'retest', CASE retest_passed WHEN 1 THEN 'Pass' WHEN 0 THEN 'Fail' END,
                          CASE retest_pass WHEN 1 THEN 'Pass' WHEN 0 THEN 'Fail' END FROM {VOTES})
     SELECT *, coalesce(n / nullif(sum(n) OVER (PARTITION BY task, actual), 0), 0) AS row_share
     FROM (SELECT a.task, a.name AS actual, p.name AS predicted, count(truth) AS n
-          FROM classes a JOIN classes p USING (task) LEFT JOIN scores s ON s.task = a.task AND truth = a.name AND vote = p.name
+          FROM classes a JOIN classes p USING (task)
+          LEFT JOIN scores s ON s.task = a.task AND truth = a.name AND vote = p.name
           GROUP BY ALL)"""
 
 PREDICTION_SUMMARY = f"""

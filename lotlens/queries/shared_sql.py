@@ -90,7 +90,8 @@ def offsets(rows: str, stored: str) -> str:
         SELECT y.* EXCLUDE (yield), {rounded("y.yield")} AS yield,
                {rounded(f"coalesce(b.custom_ub, b.min_ub, {floor('y.scope')}) - y.yield")} AS "offset"
         FROM {rows} y LEFT JOIN (
-            SELECT * FROM {stored} QUALIFY row_number() OVER (PARTITION BY scope, insertion, sbin ORDER BY product_type) = 1
+            SELECT * FROM {stored}
+            QUALIFY row_number() OVER (PARTITION BY scope, insertion, sbin ORDER BY product_type) = 1
         ) b ON b.scope = y.scope AND b.insertion = y.insertion AND b.sbin = y.sbin"""
 
 
@@ -111,11 +112,14 @@ def report(dies: str, stored: str, known: str | None = None) -> str:
         SELECT lot, wafer, insertion, sbin, qty, yield, "offset", {VERDICT} AS pf,
                CASE WHEN "offset" >= 0 THEN 'NA'
                     WHEN NOT EXISTS (SELECT 1 FROM {known or stored} k
-                                     WHERE k.scope = 'site' AND k.insertion = w.insertion AND k.sbin = w.sbin) THEN 'new'
+                                     WHERE k.scope = 'site' AND k.insertion = w.insertion AND k.sbin = w.sbin)
+                                     THEN 'new'
                     ELSE coalesce(sites, 'unknown') END AS root_cause
         FROM ({offsets(soft_bin_yields(dies, "wafer"), stored)}) w
         LEFT JOIN (
-            SELECT lot, wafer, insertion, sbin, string_agg('site' || site_no || ' ' || qty || 'qty', ', ' ORDER BY site_no) AS sites
-            FROM ({offsets(soft_bin_yields(dies, "site"), stored)}) WHERE site_no IS NOT NULL AND "offset" < 0 GROUP BY ALL
+            SELECT lot, wafer, insertion, sbin,
+                   string_agg('site' || site_no || ' ' || qty || 'qty', ', ' ORDER BY site_no) AS sites
+            FROM ({offsets(soft_bin_yields(dies, "site"), stored)}) WHERE site_no IS NOT NULL AND "offset" < 0
+            GROUP BY ALL
         ) USING (lot, wafer, insertion, sbin)
         WHERE sbin IS NOT NULL AND (sbin = 0 OR "offset" < 0)"""

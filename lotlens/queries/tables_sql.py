@@ -22,9 +22,11 @@ TABLE_WRITE_MODES = " UNION ALL ".join(
 DATABASE_PUBLISH = "SELECT *, count(*) AS copies FROM loaded_runs GROUP BY ALL"
 
 PARAMETERIZED_SQL = """
-    SELECT lot, measstep AS insertion, count(*) AS dies, count(*) FILTER (sbin = 0) AS good_dies, max(endtimestamp) AS last_end
+    SELECT lot, measstep AS insertion, count(*) AS dies, count(*) FILTER (sbin = 0) AS good_dies,
+           max(endtimestamp) AS last_end
     FROM die_results
-    WHERE left(producttype, 11) = 'DOGW440C004' AND begintimestamp >= TIMESTAMP '2024-04-01' AND lot <> 'x'' OR ''1''=''1'
+    WHERE left(producttype, 11) = 'DOGW440C004' AND begintimestamp >= TIMESTAMP '2024-04-01'
+    AND lot <> 'x'' OR ''1''=''1'
     GROUP BY ALL"""
 
 TABLE_PROFILE = """

@@ -14,20 +14,25 @@ def _scaled(name: str) -> str:
     return f"({name} - {over_training('avg')}) / {spread} AS z{name[1:]}"
 
 
-_SCALED = f"SELECT sample_id, passed, {', '.join(map(_scaled, READINGS))} FROM (SELECT sample_id, passed, {_CLEAN} FROM retest_samples)"
+_SCALED = f"""
+    SELECT sample_id, passed, {", ".join(map(_scaled, READINGS))}
+    FROM (SELECT sample_id, passed, {_CLEAN} FROM retest_samples)"""
 
 STANDARD_SCALE = f"SELECT * EXCLUDE (passed), passed IS NOT NULL AS is_training FROM ({_SCALED})"
 
 # Brute force: every unlabelled sample against every labelled one.
 NEAREST_NEIGHBORS = f"""
-    WITH points AS MATERIALIZED (SELECT sample_id, passed, [{", ".join(f"z{name[1:]}" for name in READINGS)}] AS z FROM ({_SCALED}))
+    WITH points AS MATERIALIZED (SELECT sample_id, passed, [{", ".join(f"z{name[1:]}" for name in READINGS)}] AS z
+    FROM ({_SCALED}))
     SELECT q.sample_id, t.sample_id AS neighbor_id, t.passed, list_distance(q.z, t.z) AS distance,
            row_number() OVER (PARTITION BY q.sample_id ORDER BY distance, neighbor_id) AS rank
     FROM points q, points t WHERE q.passed IS NULL AND t.passed IS NOT NULL QUALIFY rank <= 5"""
 
 KNN_CLASSIFY = f"""
-    SELECT sample_id, sum(weight * passed) / sum(weight) AS pass_probability, (pass_probability > 0.5)::INT AS predicted,
+    SELECT sample_id, sum(weight * passed) / sum(weight) AS pass_probability,
+           (pass_probability > 0.5)::INT AS predicted,
            arg_min(neighbor_id, rank) AS nearest_id, min(distance) AS nearest_distance
-    FROM (SELECT *, CASE WHEN min(distance) OVER (PARTITION BY sample_id) = 0 THEN (distance = 0)::INT ELSE 1 / distance END AS weight
+    FROM (SELECT *, CASE WHEN min(distance) OVER (PARTITION BY sample_id) = 0
+                 THEN (distance = 0)::INT ELSE 1 / distance END AS weight
           FROM ({NEAREST_NEIGHBORS}))
     GROUP BY sample_id"""

@@ -17,14 +17,16 @@ YIELD_ROLLUP = f"SELECT *, concat_ws('_', lot, wafer, site) AS scope_key FROM ({
 
 YIELD_OFFSET_BY_PRODUCT = f"""
     SELECT *, {VERDICT} AS pf FROM (
-        SELECT y.* EXCLUDE (yield), {rounded("y.yield")} AS yield, coalesce(custom_ub, min_ub, {floor("scope")}) AS bound,
+        SELECT y.* EXCLUDE (yield), {rounded("y.yield")} AS yield,
+               coalesce(custom_ub, min_ub, {floor("scope")}) AS bound,
                CASE WHEN custom_ub IS NOT NULL THEN 'custom' WHEN min_ub IS NOT NULL THEN 'computed' ELSE 'default' END
                    AS bound_source,
                {rounded("bound - y.yield")} AS "offset"
         FROM ({yields("die_results")}) y LEFT JOIN stored_limits USING (product_type, scope, insertion, sbin))"""
 
 FAIL_BIN_PARETO = """
-    WITH dies AS (SELECT lot, measstep AS insertion, sbin FROM die_results WHERE lot IS NOT NULL AND measstep IS NOT NULL),
+    WITH dies AS (SELECT lot, measstep AS insertion, sbin FROM die_results
+                  WHERE lot IS NOT NULL AND measstep IS NOT NULL),
     ranked AS (
         SELECT lot, insertion, sbin, count(*) AS qty,
                row_number() OVER (PARTITION BY lot, insertion ORDER BY count(*) DESC, sbin) AS place
@@ -41,7 +43,8 @@ def zscore(value: str, window: str) -> str:
 
 
 BATCH_ZSCORE = f"""
-    SELECT record_id, product_type, tp_version, {", ".join(f"{zscore(name, 'batch')} AS z{name[1:]}" for name in READINGS)}
+    SELECT record_id, product_type, tp_version,
+           {", ".join(f"{zscore(name, 'batch')} AS z{name[1:]}" for name in READINGS)}
     FROM (SELECT record_id, {PRODUCT} AS product_type, {VERSION} AS tp_version,
                  {", ".join(f"coalesce({number(name)}, 0) AS {name}" for name in READINGS)}
           FROM die_results WHERE sbin <> 0)

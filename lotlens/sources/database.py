@@ -138,6 +138,7 @@ def read_published(spark: SparkSession, database: Database, table: str, split_on
         return spark.read.format("jdbc").options(**database.options(), fetchsize=database.chunk_rows)
 
     column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(split_on)
-    low, high = reader().option("query", f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").load().first()
+    bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
+    low, high = reader().option("query", bounds).load().first()
     ranges = {"partitionColumn": split_on, "lowerBound": low or 0, "upperBound": (high or 0) + 1}
     return reader().options(dbtable=table, numPartitions=database.connections, **ranges).load()

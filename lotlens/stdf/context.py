@@ -58,7 +58,8 @@ def _carried(records: DataFrame, alias: str, relation: Related) -> DataFrame:
     """For each piece and key, a row without `rec_idx` that holds the choice among the pieces walked before it."""
     direction, keep = relation.which
     group = ["file_id", *relation.keys]
-    before = f"PARTITION BY {', '.join(group)} ORDER BY piece {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY piece {direction}"
+    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         records.groupBy(*group, "piece")
         .agg(F.expr(f"{keep}({alias}) AS {alias}"))

@@ -37,7 +37,20 @@ LENGTH_PREFIXES = {"Cn": "U1", "Sn": "U2", "Bn": "U1", "Dn": "U2"}
 TEXT_TYPES = ("C1", "Cn", "Sn")
 
 # The type codes of the values in a Vn field. Code 0 is padding and has no value.
-VALUE_CODES = {1: "U1", 2: "U2", 3: "U4", 4: "I1", 5: "I2", 6: "I4", 7: "R4", 8: "R8", 10: "Cn", 11: "Bn", 12: "Dn", 13: "N1"}
+VALUE_CODES = {
+    1: "U1",
+    2: "U2",
+    3: "U4",
+    4: "I1",
+    5: "I2",
+    6: "I4",
+    7: "R4",
+    8: "R8",
+    10: "Cn",
+    11: "Bn",
+    12: "Dn",
+    13: "N1",
+}
 
 SPARK_TYPES = {
     **{kind: spark_type for kind, (_, spark_type) in NUMBER_TYPES.items()},

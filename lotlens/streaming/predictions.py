@@ -30,7 +30,11 @@ def score_arriving_maps(maps: DataFrame, model_path: str, folder: str, interval:
 
 def daily_pattern_summary(votes: DataFrame) -> DataFrame:
     """Per `day` and voted `pattern`: wafers, how many were reviewed, and how many of those were right."""
-    counts = ("count(*) AS wafers", "count(reviewed_label) AS reviewed", "count_if(reviewed_label = pattern) AS correct")
+    counts = (
+        "count(*) AS wafers",
+        "count(reviewed_label) AS reviewed",
+        "count_if(reviewed_label = pattern) AS correct",
+    )
     summary = votes.groupBy("day", "pattern").agg(*map(F.expr, counts))
     return summary.selectExpr("*", "try_divide(correct, reviewed) AS accuracy")
 

@@ -29,8 +29,8 @@ def bilinear(grid: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray
     margin = len(grid) + 2
     padded, top, left = np.pad(grid, margin), np.floor(rows).astype(int), np.floor(cols).astype(int)
     return sum(
-        padded[top + down + margin, left + right + margin] * (1 - abs(rows - top - down)) * (1 - abs(cols - left - right))
-        for down, right in product((0, 1), repeat=2)
+        padded[row + margin, col + margin] * (1 - abs(rows - row)) * (1 - abs(cols - col))
+        for row, col in product((top, top + 1), (left, left + 1))
     )
 
 

@@ -97,7 +97,8 @@ def test_foreign_payloads_are_never_loaded(spark, small_dir, tmp_path):
 
 def test_retest_bins_are_predicted_for_dies_that_were_held_out(spark, medium_dir):
     rows = as_dicts(registry.predict_retest_bin(spark, medium_dir))
-    assert values(rows, "record_id") == sorted(d["record_id"] for d in table_rows(medium_dir, "die_results") if d["sbin"])
+    failed = [die for die in table_rows(medium_dir, "die_results") if die["sbin"]]
+    assert values(rows, "record_id") == values(failed, "record_id")
     assert all(row["predicted_sbin_run2"] in (0, row["sbin_run1"]) for row in rows)
     held_out = [row for row in rows if row["split"] == "test"]
     assert 0.15 <= len(held_out) / sum(row["label"] is not None for row in rows) <= 0.25
@@ -141,7 +142,8 @@ def test_cross_validation_tests_every_sample_once(spark, medium_dir):
 def test_full_retest_models_beat_the_commonest_label(spark, medium_dir, name):
     rows = as_dicts(getattr(training, name)(spark, medium_dir))
     assert values(rows, "sample_id") == values(table_rows(medium_dir, "retest_samples"), "sample_id")
-    assert all(0 <= row["pass_probability"] <= 1 and row["predicted"] == (row["pass_probability"] > 0.5) for row in rows)
+    assert all(0 <= row["pass_probability"] <= 1 for row in rows)
+    assert all(row["predicted"] == (row["pass_probability"] > 0.5) for row in rows)
     accuracy, majority = holdout_accuracy(rows, "passed")
     assert accuracy >= majority + 0.05
 

@@ -14,7 +14,8 @@ from tests.support import as_dicts, make_dies, table_rows, values
 def test_junk_counts_as_zero_and_constant_columns_score_zero(spark):
     group = [{"sbin": 5, "t01": text, "t02": "0.1"} for text in ("1", "junk", "2")]
     failed = readings.failed_dies(make_dies(spark, *group, {"sbin": 5, "t01": "9", "testprgrev": None}, {"t01": "7"}))
-    scored = readings.with_batch_zscores(failed.withColumn("values", readings.numeric_array(failed, ["t01", "t02", "gone"])))
+    numbers = readings.numeric_array(failed, ["t01", "t02", "gone"])
+    scored = readings.with_batch_zscores(failed.withColumn("values", numbers))
     assert values(scored, "record_id", "zscores") == [(0, [0, 0, 0]), (1, [-1, 0, 0]), (2, [1, 0, 0]), (3, [0, 0, 0])]
 
 

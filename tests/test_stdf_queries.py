@@ -92,10 +92,10 @@ def audits_of(contents, logs):
 
 
 def test_record_scan(spark, medium_dir, logs):
-    expected = [
-        (file_id, record.index, record.name, *record.code, len(record.body), record.big_endian, record.body.hex().upper())
-        for file_id, record in records_named(logs, "UNK", *standard_layouts())
-    ]
+    expected = []
+    for file_id, record in records_named(logs, "UNK", *standard_layouts()):
+        header = (record.name, *record.code, len(record.body), record.big_endian)
+        expected.append((file_id, record.index, *header, record.body.hex().upper()))
     assert_rows(queries.stdf_record_scan(spark, medium_dir), expected)
 
 

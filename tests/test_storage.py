@@ -18,8 +18,9 @@ from tests.support import assert_same_rows, make_dies, make_ledger, values
 
 def test_a_failed_write_leaves_the_old_rows_readable(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).create(spark.range(3))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        StoredTable(spark, str(tmp_path)).replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
+        StoredTable(spark, str(tmp_path)).replace(failing)
     assert values(StoredTable(spark, str(tmp_path)).read(), "id") == [0, 1, 2]
 
 
@@ -78,7 +79,8 @@ def test_database_tables_are_appended_to_protected_replaced_and_emptied(spark):
 
 def test_parameters_are_values_and_never_sql(spark):
     lot = "x' OR '1'='1"
-    found = run_sql(spark, "SELECT lot FROM dies WHERE lot = :lot", {"dies": make_dies(spark, {}, {"lot": lot})}, {"lot": lot})
+    tables = {"dies": make_dies(spark, {}, {"lot": lot})}
+    found = run_sql(spark, "SELECT lot FROM dies WHERE lot = :lot", tables, {"lot": lot})
     assert values(found, "lot") == [lot]
 
 
