@@ -69,10 +69,10 @@ CLASSIFICATION_REPORT = f"""
                     JOIN scores ON label IN (truth, vote)
               GROUP BY label))
     SELECT * FROM classes
-    UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
-    UNION ALL SELECT 'weighted avg', weighted_avg(precision, support), weighted_avg(recall, support),
-                     weighted_avg(f1, support),
-                     sum(support)::BIGINT FROM classes"""
+    UNION ALL SELECT 'macro avg', coalesce(avg(COLUMNS('precision|recall|f1')), 0),
+                     coalesce(sum(support), 0)::BIGINT FROM classes
+    UNION ALL SELECT 'weighted avg', coalesce(weighted_avg(COLUMNS('precision|recall|f1'), support), 0),
+                     coalesce(sum(support), 0)::BIGINT FROM classes"""
 
 CONFUSION_MATRIX = f"""
     WITH classes AS (SELECT 'pattern' AS task, unnest({_NONE_FIRST}) AS name UNION ALL SELECT 'retest',

@@ -29,14 +29,16 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One delivery needs several hundred generated classes, which the next one can use again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Over TCP, each Python task waits about 40 ms for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
+# Starts Python tasks sooner than TCP does. A cluster's container paths may be too long for socket names.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("lotlens").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("lotlens").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

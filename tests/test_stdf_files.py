@@ -12,7 +12,8 @@ from lotlens.stdf import audit, records, results
 from lotlens.stdf.encoding import encode_records
 from lotlens.stdf.export import export_dies
 from lotlens.stdf.layouts import load_layouts, parse_layouts, standard_layouts
-from lotlens.stdf.writing import rewrite_little_endian
+from lotlens.stdf.tables import write_record_tables
+from lotlens.stdf.writing import rewrite_little_endian, write_typed_logs
 from tests.stdf_by_hand import pack_record, pack_text
 from tests.support import as_dicts, make_dies, values
 
@@ -66,6 +67,12 @@ def test_rewriting_gives_the_little_endian_log_without_unknown_records(spark, tm
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [log_with_rare_types("<")] * 2
 
 
+def test_stored_record_tables_can_be_written_as_a_log_again(spark, tmp_path):
+    tables = write_record_tables(files_of(spark, log_with_rare_types(">")), f"{tmp_path}/tables")
+    write_typed_logs(tables, f"{tmp_path}/logs")
+    assert [path.read_bytes() for path in (tmp_path / "logs").iterdir()] == [log_with_rare_types("<")]
+
+
 def test_exported_logs_read_back_to_the_same_dies(spark, tmp_path):
     lots = [{"lot": lot, "sbin": 7, "x": -4} for lot in ("L1", "l1", "L1 ", "../µ")]
     dies = make_dies(spark, *lots, {"site_no": 256}, {"lot": "日本"}, {"y": None})
