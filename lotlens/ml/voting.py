@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.numbers import double
 from lotlens.functions.patterns import PATTERNS, pattern_name
 
 PATTERN_MEMBERS = {"gb": "gb_probs", "mlp": "mlp_probs"}
@@ -16,21 +17,26 @@ RETEST_MEMBERS = {"knn": "knn_pass", "rf": "rf_pass", "mlp": "mlp_pass"}
 PATTERN_WEIGHTS = (3, 2)
 
 
-def _weighted_mean_sql(values: Sequence[str], weights: Sequence[float] | None) -> str:
-    weights = weights or [1] * len(values)
-    total = " + ".join(f"coalesce({value} * {weight}D, 0D)" for value, weight in zip(values, weights, strict=True))
-    present = " + ".join(f"nvl2({value}, {weight}D, 0D)" for value, weight in zip(values, weights, strict=True))
-    return f"try_divide({total}, {present})"
+def _weighted_sum_sql(template: str, members: Sequence[str], weights: Sequence[float] | None) -> str:
+    terms = [template.format(member) for member in members]
+    if weights:
+        terms = [f"{term} * {double(weight)}" for term, weight in zip(terms, weights, strict=True)]
+    return f"({' + '.join(terms)})"
+
+
+def _weighted_mean_sql(value: str, members: Sequence[str], weights: Sequence[float] | None) -> str:
+    total = _weighted_sum_sql(f"coalesce({value}, 0D)", members, weights)
+    return f"try_divide({total}, {_weighted_sum_sql('nvl2({}, 1D, 0D)', members, weights)})"
 
 
 def mean_probability(members: Sequence[str], weights: Sequence[float] | None = None) -> Column:
     """The mean of the members' probabilities, leaving out null ones; null if all are."""
-    return F.expr(_weighted_mean_sql(members, weights))
+    return F.expr(_weighted_mean_sql("{}", members, weights))
 
 
 def mean_probabilities(members: Sequence[str], n_classes: int, weights: Sequence[float] | None = None) -> Column:
     """`mean_probability` class by class, for members that each give an array."""
-    means = (_weighted_mean_sql([f"get({member}, {at})" for member in members], weights) for at in range(n_classes))
+    means = (_weighted_mean_sql(f"get({{}}, {at})", members, weights) for at in range(n_classes))
     return F.expr(f"array({', '.join(means)})")
 
 

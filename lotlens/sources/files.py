@@ -29,7 +29,9 @@ LISTING = "file_name string, bytes bigint, md5 string"
 PIECE_SETTING = "spark.lotlens.pieceBytes"
 DEFAULT_PIECE_BYTES = 1 << 25
 
-_MOST_TASK_FILES = 1000
+# About four of Spark's own splits. It sorts files by size, so merging more would heap the largest on one task.
+_MOST_TASK_FILES = 128
+
 _NAME_LENGTH = 80
 _READ_BYTES = 1 << 22
 
@@ -58,7 +60,7 @@ def _as_files(listing: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder`. Small files share a task until they add up to a piece."""
+    """Every file under `folder`. Small files are read in fewer tasks than Spark would start for them."""
     n_files, n_bytes = filesystem.folder_size(spark, folder)
     tasks = max(spark.sparkContext.defaultParallelism, n_bytes // piece_bytes(spark), n_files // _MOST_TASK_FILES)
     return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)).coalesce(tasks)

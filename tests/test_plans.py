@@ -1,10 +1,15 @@
 """What the physical plans must look like for the queries to hold up on large data."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens import queries
+from lotlens.ml.splits import holdout_split
+from lotlens.operators.runs import check_spans
+from tests.support import make_dies, make_ledger, values
 
 # The most shuffles that the rows of each query may pass through, all of them inside the JVM.
 SHUFFLES = {
@@ -41,5 +46,16 @@ def test_root_causes_read_only_their_columns_and_push_their_filters(spark, small
     assert not re.search(r"ReadSchema: .*(t01|remark|record_id)", plan)
 
 
+def test_one_huge_lot_or_label_is_shared_among_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hourly = make_dies(session, {}).selectExpr("*", "explode(sequence(1, 8000)) AS hours")
+    probed_all_year = hourly.withColumn("begintimestamp", F.expr("begintimestamp + INTERVAL 1 HOUR * hours"))
+    one_label = session.range(8000).selectExpr("id", "'none' AS label")
+    for rows in (check_spans(probed_all_year, make_ledger(session, {})), holdout_split(one_label)):
+        tasks = Counter(values(rows.withColumn("task", F.spark_partition_id()), "task"))
+        assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_all_features_of_a_map_come_from_one_pass(spark, small_dir, capsys):
     assert plan_of(queries.catalog()["grid_feature_vector"](spark, small_dir), capsys).count("ArrowEvalPython") == 1
