@@ -47,7 +47,7 @@ def _count_defects(maps: DataFrame, keep: Sequence[str], regions: Sequence[Colum
         .groupBy("side")
         .agg(F.array(*map(F.count_if, regions)).alias("areas"))
     )
-    return defects.join(areas, "side")
+    return defects.join(areas, "side", "left")
 
 
 def disc_defect_rates(maps: DataFrame, keep: Sequence[str] = ("map_id", "label")) -> DataFrame:

@@ -55,7 +55,9 @@ def holdout_split(rows: DataFrame, test_share: float = TEST_SHARE, folds: int =
     dealt = _dealt(rows, _RANK_BUCKETS, seed)
     in_bucket = f"row_number() OVER (PARTITION BY label, _bucket ORDER BY {_draw(seed)}, id) - 1 AS _in_bucket"
     rank = "(_before + _in_bucket)"
-    return join_null_safe(dealt.selectExpr("*", in_bucket), _bucket_offsets(dealt), ["label", "_bucket"]).selectExpr(
+    # An inner join would let Spark send the rows to the offsets, which lie in one task per label.
+    ranked = join_null_safe(dealt.selectExpr("*", in_bucket), _bucket_offsets(dealt), ["label", "_bucket"], "left")
+    return ranked.selectExpr(
         *rows.columns,
         "label_count",
         f"floor(label_count * {double(test_share)} + 0.5D) AS test_count",
