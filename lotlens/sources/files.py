@@ -129,7 +129,7 @@ def _stored_digest(location: str, algorithm: str) -> str:
     return digest.hexdigest()
 
 
-def _write_file(location: str, pieces: Iterable[pa.Buffer]) -> tuple[int, str]:
+def write_file(location: str, pieces: Iterable[pa.Buffer | bytes]) -> tuple[int, str]:
     """Write under a hidden name, then rename. A retried task finds its own earlier result and accepts it."""
     storage, path = _storage_of(location)
     folder = path.rpartition("/")[0]
@@ -163,7 +163,7 @@ def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> Da
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((name.as_py(), content.as_buffer()) for batch in batches for name, content in zip(*batch.columns))
         written = [
-            (name, *_write_file(f"{location}/{name}", map(itemgetter(1), parts)))
+            (name, *write_file(f"{location}/{name}", map(itemgetter(1), parts)))
             for name, parts in groupby(rows, itemgetter(0))
         ]
         if written:
