@@ -1,15 +1,14 @@
 """Multiclass gradient-boosted trees from histograms that Spark sums over partitions of the training rows.
 
 MLlib boosts two classes only and scans the data once per tree level, which for nine classes and 150 rounds of
-depth 5 comes to 6,750 scans. Here one scan serves all classes and five consecutive rounds, each on a different
-level, so the same model size takes 154. A round's last split and its leaf values always see the exact gradients
-of the rounds before it; only its upper splits are chosen a few rounds early.
+depth 5 comes to 6,750 scans. Here one scan serves a level of all classes, so the same model takes 750. Every split
+is chosen among all features, from the gradients that the rounds before it left. Of two siblings only the smaller is
+counted, and the other is what remains of their parent.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import ClassVar
@@ -26,8 +25,10 @@ from lotlens.vectors import to_matrix, to_vectors
 
 BINS = 32
 
-_NO_SPLIT = BINS
-_ROUNDS_PER_CHECKPOINT = 15
+_NO_SPLIT = BINS - 1
+_LEAST_GAIN = 1e-9
+_GRID = 2.0**-24
+_ROUNDS_PER_CHECKPOINT = 8
 _FLAT_REDUCE_TASKS = 32
 _FEWEST_TASK_VALUES = 120_000
 
@@ -78,34 +79,39 @@ def _softmax(margins: np.ndarray) -> np.ndarray:
     return odds / reduce(np.add, odds)
 
 
-def _histograms(finished: Trees, growing: Trees, levels: range, chosen: np.ndarray, blocks: Iterator[Block]):
-    """Gradient and Hessian sums by feature, class, node and bin. Each growing round fills the nodes of its level."""
-    n_classes, n_nodes = growing.feature.shape[1:]
-    sums = np.zeros((2, len(chosen), n_classes * n_nodes * BINS), np.float32)
-    classes = np.arange(n_classes)[:, None]
+def derivatives(margins: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The loss's gradients and Hessians by class and row, on a grid that makes their sums exact in any order."""
+    chance = _softmax(margins)
+    exact = np.array([chance - (np.arange(len(chance))[:, None] == target), chance * (1 - chance)])
+    return np.round(exact / _GRID) * _GRID
+
+
+def _histograms(trees: Trees, level: int, nodes: np.ndarray, blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+    """Sums of gradients, Hessians and rows by feature, bin and node, for `nodes` (class, node) of the last round."""
+    slot_of = np.full((trees.feature.shape[1], 2 ** (level + 1)), -1)
+    slot_of[tuple(nodes)] = np.arange(n_nodes := nodes.shape[1])
+    sums = 0
     for bins, target, margins in blocks:
-        chance = _softmax(finished.add_to(margins, bins))
-        derivatives = (chance - (classes == target), chance * (1 - chance))
-        weights = [np.tile(values.ravel(), len(levels)) for values in derivatives]
-        nodes = np.array([growing.descend(number, bins, level) for number, level in enumerate(levels)])
-        slots = (classes * n_nodes + nodes) * BINS
-        for at, feature in enumerate(chosen):
-            index = (slots + bins[feature]).ravel()
-            for total, values in zip(sums, weights):
-                total[at] += np.bincount(index, values, total.shape[1])
-    yield sums.reshape(2, len(chosen), n_classes, n_nodes, BINS)
+        slots = np.take_along_axis(slot_of, trees.descend(-1, bins, level), 1)
+        counted = np.nonzero(slots >= 0)
+        weights = (*derivatives(trees[:-1].add_to(margins, bins), target)[:, *counted], None)
+        slots, found = slots[counted], np.empty((len(weights), len(bins), BINS * n_nodes))
+        for feature, column in enumerate(bins):
+            index = column.take(counted[1]).astype(np.intp) * n_nodes + slots
+            for totals, values in zip(found, weights):
+                totals[feature] = np.bincount(index, values, BINS * n_nodes)
+        sums = sums + found.reshape(len(weights), len(bins), BINS, n_nodes)
+    yield sums
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Softmax boosting with one tree per class and round. Each scan considers `feature_share` of the features."""
+    """Softmax boosting with one tree per class and round."""
 
     rounds: int = 150
     depth: int = 5
     rate: float = 0.1
-    feature_share: float = 1 / 3
     l2: float = 1.0
-    seed: int = 42
     name: ClassVar[str] = "gb"
 
     def fit(self, training: TrainingSet) -> BoostedTrees:
@@ -113,48 +119,64 @@ class Boosting:
         blocks = _training_blocks(training.in_tasks_of(_FEWEST_TASK_VALUES), edges, prior)
         reduce_depth = 1 if blocks.getNumPartitions() <= _FLAT_REDUCE_TASKS else 3
 
+        def scan(recent: Trees, level: int, nodes: np.ndarray) -> np.ndarray:
+            return blocks.mapPartitions(partial(_histograms, recent, level, nodes)).treeReduce(np.add, reduce_depth)
+
         shape = (self.rounds, len(prior), 2**self.depth - 1)
-        trees = Trees(np.zeros(shape, np.intp), np.full(shape, _NO_SPLIT), np.zeros((*shape[:2], 2**self.depth)))
-        gains, random, applied = np.zeros(len(edges)), np.random.default_rng(self.seed), 0
-        for scan in range(self.rounds + self.depth - 1):
-            oldest, newest = max(scan - self.depth + 1, 0), min(scan, self.rounds - 1)
-            previous = None
-            if oldest - applied == _ROUNDS_PER_CHECKPOINT:
-                previous, blocks = blocks, _keep(blocks.map(partial(_advance, trees[applied:oldest])))
-                applied = oldest
-            levels = range(scan - oldest, scan - newest - 1, -1)
-            chosen = np.sort(random.choice(len(edges), math.ceil(self.feature_share * len(edges)), replace=False))
-            task = partial(_histograms, trees[applied:oldest], trees[oldest : newest + 1], levels, chosen)
-            sums = blocks.mapPartitions(task).treeReduce(np.add, reduce_depth)
-            for number, level in enumerate(levels, oldest):
-                gains += self._split_level(trees, number, level, sums, chosen, len(edges))
-            if previous:
+        leaves = np.zeros((*shape[:2], 2**self.depth))
+        trees = Trees(np.zeros(shape, np.intp), np.full(shape, _NO_SPLIT, np.uint8), leaves)
+        gains = np.zeros(len(edges))
+        for first in range(0, self.rounds, _ROUNDS_PER_CHECKPOINT):
+            previous = blocks
+            if first:
+                blocks = _keep(blocks.map(partial(_advance, trees[first - _ROUNDS_PER_CHECKPOINT : first])))
+            for number in range(first, min(first + _ROUNDS_PER_CHECKPOINT, self.rounds)):
+                self._grow(trees[first : number + 1], scan, gains)
+            if first:
                 previous.unpersist()
         blocks.unpersist()
         return BoostedTrees(edges, prior, trees, gains)
 
-    def _split_level(
-        self, trees: Trees, number: int, level: int, sums: np.ndarray, chosen: np.ndarray, n_features: int
-    ) -> np.ndarray:
-        """Give each node on one level of one round its best split, and return the gain per feature."""
-        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-        left = np.cumsum(sums[:, :, :, nodes].transpose(0, 2, 3, 1, 4), axis=-1, dtype=float)
-        right = left[..., -1:] - left
-        left, right = (side.reshape(*side.shape[:3], -1) for side in (left, right))
+    def _grow(self, trees: Trees, scan: Callable[[Trees, int, np.ndarray], np.ndarray], gains: np.ndarray) -> None:
+        """Fill in the last round of `trees` level by level, and add its splits to the `gains` of their features."""
+        classes = np.arange(trees.feature.shape[1])
+        nodes = np.zeros_like(classes)
+        sums = scan(trees, 0, np.array([classes, nodes]))
+        for level in range(self.depth):
+            feature, threshold, gain, sides = self._best_splits(sums)
+            trees.feature[-1, classes, nodes], trees.threshold[-1, classes, nodes] = feature, threshold
+            gains += np.bincount(feature, gain, len(gains))
+
+            # Rows go left until a further split turns them, so a child's value belongs in its leftmost leaf.
+            children = 2 * nodes + np.array([[1], [2]])
+            leftmost = ((children + 1) << (self.depth - level - 1)) - 2**self.depth
+            trees.leaf[-1, classes, leftmost] = -self.rate * sides[0] / (sides[1] + self.l2)
+
+            split = np.flatnonzero(gain)
+            if level + 1 == self.depth or not len(split):
+                return
+            smaller = sides[2][:, split].argmin(axis=0)
+            counted = scan(trees, level + 1, np.array([classes[split], children[smaller, split]]))
+            sums = np.concatenate([counted, sums[..., split] - counted], axis=-1)
+            classes = np.tile(classes[split], 2)
+            nodes = np.append(children[smaller, split], children[1 - smaller, split])
+
+    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node: the feature, threshold and gain of the first best split, and the sums of both its sides."""
 
         def merit(side: np.ndarray) -> np.ndarray:
-            return side[0] ** 2 / (side[1] + self.l2)
+            return side[0] * side[0] / (side[1] + self.l2)
 
-        gain = np.where(np.minimum(left[1], right[1]) > 0, merit(left) + merit(right) - merit(left + right), 0)
-        splits = gain.max(axis=-1) > 1e-9
-        best = np.where(splits, gain.argmax(axis=-1), BINS - 1)
-        trees.feature[number, :, nodes] = chosen[best // BINS]
-        trees.threshold[number, :, nodes] = np.where(splits, best % BINS, _NO_SPLIT)
-        if level == self.depth - 1:
-            sides = [np.take_along_axis(side, best[None, ..., None], -1) for side in (left, right)]
-            children = np.concatenate(sides, -1)
-            trees.leaf[number] = (-self.rate * children[0] / (children[1] + self.l2)).reshape(len(best), -1)
-        return np.bincount(chosen[best // BINS][splits], gain.max(axis=-1)[splits], n_features)
+        nodes = np.arange(sums.shape[-1])
+        left = np.cumsum(sums, axis=2).reshape(len(sums), -1, len(nodes))
+        whole = left[:, -1:]
+        merits = merit(left) + merit(whole[:2] - left[:2])
+        best = merits.argmax(axis=0)
+        gain = merits[best, nodes] - merit(whole)[0]
+        splits = gain > _LEAST_GAIN
+        best = np.where(splits, best, _NO_SPLIT)
+        chosen = left[:, best, nodes]
+        return best // BINS, best % BINS, gain * splits, np.stack([chosen, whole[:, 0] - chosen], axis=1)
 
 
 def _bin_edges(examples: DataFrame) -> np.ndarray:
@@ -216,5 +238,5 @@ class BoostedTrees:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         arrays = {name: np.array(values) for name, values in filesystem.read_json(spark, f"{path}/trees.json").items()}
-        trees = Trees(arrays["feature"], arrays["threshold"], arrays["leaf"])
+        trees = Trees(arrays["feature"], arrays["threshold"].astype(np.uint8), arrays["leaf"])
         return cls(arrays["edges"], arrays["prior"], trees, arrays["gains"])

@@ -101,7 +101,8 @@ class Network:
     """A multilayer perceptron that stops early.
 
     MLlib's network has no regularisation and overfits long before `max_iterations`. It is therefore trained
-    `stage` iterations at a time, for as long as its loss on a `validation_share` of the rows keeps falling.
+    `stage` iterations at a time, for as long as its loss on a `validation_share` of the rows keeps falling. If
+    that share draws no row, or all of them, nothing can stop it before `max_iterations`.
     """
 
     hidden: tuple[int, ...]
@@ -116,19 +117,18 @@ class Network:
         rows = training.in_tasks_of(_FEWEST_NETWORK_TASK_VALUES)
         layers = [training.n_features, *self.hidden, len(training.labels)]
 
-        def train(examples: DataFrame, weights: DenseVector, done: int = 0) -> FittedNetwork:
-            steps = min(self.stage, self.max_iterations - done)
+        def train(examples: DataFrame, weights: DenseVector, steps: int) -> FittedNetwork:
             network = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, initialWeights=weights, **_COLUMNS)
             return FittedNetwork(network.fit(_with_vector(examples)))
 
         weights, is_checked = self._initial_weights(layers), is_drawn(self.validation_share, self.seed + 1)
         learned, checked = rows.where(f"NOT ({is_checked})"), rows.where(is_checked)
         if self.max_iterations <= self.stage or checked.isEmpty() or learned.isEmpty():
-            return train(rows, weights)
+            return train(rows, weights, self.max_iterations)
 
         best, best_loss = None, math.inf
         for done in range(0, self.max_iterations, self.stage):
-            network = train(learned, weights, done)
+            network = train(learned, weights, min(self.stage, self.max_iterations - done))
             loss = network.log_loss(checked)
             has_stalled = loss > best_loss * (1 - self.min_improvement) - 1e-4
             if loss < best_loss:
