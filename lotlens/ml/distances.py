@@ -5,6 +5,8 @@ Matrix products only shortlist. A relative slack covers their rounding, and exac
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,6 +16,7 @@ from lotlens.vectors import to_matrix, to_vectors
 
 _SLACK = 1e-10
 _QUERIES_AT_ONCE = 128
+_DISTANCES_AT_ONCE = 1 << 21
 _STRETCHES_PER_NEIGHBOR = 8
 
 
@@ -47,30 +50,56 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarr
     return squared, _SLACK * (1 + own + theirs.max())
 
 
+def _row_slices(n_rows: int, n_cells: int) -> Iterator[slice]:
+    """Runs of rows whose distances to all pivots fit in memory, however many cells there are."""
+    step = max(1, _DISTANCES_AT_ONCE // n_cells)
+    return (slice(start, start + step) for start in range(0, max(n_rows, 1), step))
+
+
 def cells_by_distance(pivots: np.ndarray, count: int) -> Column:
     """The `count` cells whose pivots are nearest to a row's `features`, nearest first."""
 
+    def nearest(points: np.ndarray) -> np.ndarray:
+        squared, _ = _squared_distances(points, pivots)
+        cells = squared.argmin(axis=1)[:, None] if count == 1 else np.argsort(squared, axis=1)[:, :count]
+        return cells.astype(np.int32)
+
     @F.arrow_udf("array<int>")
     def nearest_cells(features: pa.Array) -> pa.Array:
-        squared, _ = _squared_distances(to_matrix(features, pivots.shape[1]), pivots)
-        cells = squared.argmin(axis=1)[:, None] if count == 1 else np.argsort(squared, axis=1)[:, :count]
-        return to_vectors(cells.astype(np.int32))
+        points = to_matrix(features, pivots.shape[1])
+        return to_vectors(np.vstack([nearest(points[rows]) for rows in _row_slices(len(points), len(pivots))]))
 
     return nearest_cells("features") if len(pivots) > 1 else F.expr("array(0)")
 
 
-def cells_within_reach(pivots: np.ndarray) -> Column:
-    """The other cells whose border with a row's `home` cell is no farther away than its `reach`."""
+def distance_to_pivot(pivots: np.ndarray) -> Column:
+    """How far a row's `features` are from the pivot of its `cell`. A single cell is never ruled out and needs none."""
 
-    @F.arrow_udf("array<int>")
-    def reachable_cells(features: pa.Array, home: pa.Array, reach: pa.Array) -> pa.Array:
-        squared, slack = _squared_distances(to_matrix(features, pivots.shape[1]), pivots)
-        between, between_slack = _squared_distances(pivots, pivots)
-        own = (np.arange(len(squared)), home.to_numpy())
-        border = (squared - squared[own][:, None] - 4 * slack) / (2 * np.sqrt(between + between_slack))[own[1]]
-        visit = border <= reach.to_numpy()[:, None]
+    @F.arrow_udf("double")
+    def distances(features: pa.Array, cell: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(to_matrix(features, pivots.shape[1]) - pivots[cell.to_numpy()], axis=1))
+
+    return distances("features", "cell") if len(pivots) > 1 else F.lit(0.0)
+
+
+def cells_within_reach(pivots: np.ndarray, radii: np.ndarray) -> Column:
+    """The other cells whose border with a row's `home` cell, and whose outermost shell, lie within its `reach`."""
+
+    def reachable(points: np.ndarray, home: np.ndarray, reach: np.ndarray) -> pa.Array:
+        squared, slack = _squared_distances(points, pivots)
+        between, between_slack = _squared_distances(pivots[home], pivots)
+        own = (np.arange(len(points)), home)
+        border = (squared - squared[own][:, None] - 4 * slack) / (2 * np.sqrt(between + between_slack))
+        shell = np.sqrt(np.maximum(squared - 2 * slack, 0)) - radii
+        visit = np.maximum(border, shell) <= reach[:, None]
         visit[own] = False
         offsets = np.concatenate([[0], np.cumsum(visit.sum(axis=1))])
         return pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1].astype(np.int32))
 
+    @F.arrow_udf("array<int>")
+    def reachable_cells(features: pa.Array, home: pa.Array, reach: pa.Array) -> pa.Array:
+        columns = (to_matrix(features, pivots.shape[1]), home.to_numpy(), reach.to_numpy())
+        runs = _row_slices(len(features), len(pivots))
+        return pa.concat_arrays([reachable(*(column[rows] for column in columns)) for rows in runs])
+
     return reachable_cells("features", "home", "reach")

@@ -1,6 +1,6 @@
 """Nearest neighbours for training sets of any size, without broadcasting them or emitting pairs of rows.
 
-The training rows are grouped into cells around sampled pivots. A query first searches its own cell, which
+The training rows are grouped into cells around k-means pivots. A query first searches its own cell, which
 bounds the distance to its k-th neighbour, and then only the cells that the triangle inequality cannot rule out
 (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", VLDB 2012). Crowded cells are cut
 into blocks and their queries into lanes, so that each task compares one bounded block with one bounded lane.
@@ -15,21 +15,23 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.ml.distances import cells_by_distance, cells_within_reach, closest_rows
+from lotlens.ml.distances import cells_by_distance, cells_within_reach, closest_rows, distance_to_pivot
+from lotlens.ml.splits import SEED
 from lotlens.ml.training_set import TrainingSet
 from lotlens.session import materialize
 from lotlens.sources import filesystem
 from lotlens.vectors import to_matrix
 
-MAX_CELLS = 1024
-CALIBRATION_QUERIES = 200
-
 _INDEXED_ROWS = "id bigint, target int, features array<double>, cell int"
 _CANDIDATES = "id bigint, neighbor_id bigint, target int, distance double, cell int"
 
+_SAMPLE_ROWS_PER_CELL = 256
+_PIVOT_ITERATIONS = 6
 _FEWEST_BLOCK_ROWS = 2048
 _MOST_TASKS_PER_CORE = 8
 
@@ -43,25 +45,32 @@ def _cell_sizes(rows: DataFrame, n_cells: int) -> list[int]:
     return [sizes.get(cell, 0) for cell in range(n_cells)]
 
 
+def _pivots(training: TrainingSet, n_cells: int) -> np.ndarray:
+    """K-means centres of a sample of the distinct rows. The single centre of standardised rows is the origin."""
+    if n_cells == 1:
+        return np.zeros((1, training.n_features))
+    is_drawn = f"pmod(xxhash64(id), {training.n_rows}) < {n_cells * _SAMPLE_ROWS_PER_CELL}"
+    sample = training.rows.where(is_drawn).select("features").distinct().sortWithinPartitions("features")
+    means = KMeans(k=n_cells, maxIter=_PIVOT_ITERATIONS, initMode="random", seed=SEED)
+    return np.unique(means.fit(sample.select(array_to_vector("features").alias("features"))).clusterCenters(), axis=0)
+
+
 @dataclass(frozen=True)
 class Neighbors:
     """Votes by the `k` nearest training rows, weighted by inverse distance.
 
-    The sizes only shape the work: a task holds at most about `block_rows` training rows and as many queries, and
-    a set that outgrows one block is divided into cells of about `cell_rows`.
+    The sizes only shape the work. A task holds at most about `block_rows` training rows and as many queries. There
+    are as many cells as a cell has rows, which balances choosing cells against searching them, but a cell has at least
+    about `cell_rows`.
     """
 
     k: int = 5
-    cell_rows: int = 16_384
+    cell_rows: int = 32_768
     block_rows: int = 32_768
     name: ClassVar[str] = "knn"
 
     def fit(self, training: TrainingSet) -> NeighborIndex:
-        pivots = np.zeros((1, training.n_features))
-        if training.n_rows > self.block_rows:
-            n_cells = min(math.ceil(training.n_rows / self.cell_rows), MAX_CELLS)
-            sampled = training.rows.orderBy(F.xxhash64("id")).select("features").take(n_cells)
-            pivots = np.unique([row.features for row in sampled], axis=0)
+        pivots = _pivots(training, math.ceil(training.n_rows / max(self.cell_rows, math.sqrt(training.n_rows))))
         # Of equal rows only the k smallest ids can ever be neighbours, however many copies there are.
         copy = "row_number() OVER (PARTITION BY hash(features), features ORDER BY id)"
         rows = materialize(
@@ -69,8 +78,10 @@ class Neighbors:
             .where(f"copy <= {self.k:d}")
             .select("id", "target", "features", cells_by_distance(pivots, 1)[0].alias("cell"))
         )
-        sizes = _cell_sizes(rows, len(pivots))
-        return NeighborIndex(rows, pivots, sizes, len(training.labels), self.k, self.block_rows)
+        sizes, radii = [0] * len(pivots), [0.0] * len(pivots)
+        for cell, size, radius in rows.groupBy("cell").agg(F.count("*"), F.max(distance_to_pivot(pivots))).collect():
+            sizes[cell], radii[cell] = size, radius
+        return NeighborIndex(rows, pivots, sizes, radii, len(training.labels), self.k, self.block_rows)
 
 
 @dataclass(frozen=True)
@@ -78,6 +89,7 @@ class NeighborIndex:
     rows: DataFrame
     pivots: np.ndarray
     cell_sizes: list[int]
+    radii: list[float]
     n_classes: int
     k: int
     block_rows: int
@@ -86,16 +98,14 @@ class NeighborIndex:
         """Each query's exact neighbours: `id`, `rank` from 1, `neighbor_id`, its `target` and `distance`."""
         return self._exact(self._route(queries.select("id", "features"), probes=1))
 
-    def near(self, queries: DataFrame, recall: float = 0.9) -> DataFrame:
+    def near(self, queries: DataFrame, recall: float = 0.9, sample_size: int = 400) -> DataFrame:
         """Like `nearest`, but each query searches only its few closest cells.
 
-        How many is measured: an exact search for a sample of the queries shows how many cells it takes to find
-        `recall` of the true neighbours.
+        How many is measured: an exact search for at most `sample_size` of the queries shows how many cells it takes to
+        find `recall` of the true neighbours. The default measures that share to within about two points.
         """
-        if len(self.pivots) == 1:
-            return self.nearest(queries)
         queries = queries.select("id", "features")
-        sample = self._route(queries.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES), len(self.pivots))
+        sample = self._route(queries.orderBy(F.xxhash64("id")).limit(sample_size), len(self.pivots))
         found = self._best(self._search(sample)).join(sample, "id")
         needed = found.agg(F.percentile(F.expr("array_position(_cells, cell)"), recall)).first()[0]
         enough_rows = int(np.searchsorted(np.cumsum(sorted(self.cell_sizes)), self.k)) + 1
@@ -121,7 +131,7 @@ class NeighborIndex:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.rows.write.parquet(f"{path}/rows")
-        settings = {name: getattr(self, name) for name in ("cell_sizes", "n_classes", "k", "block_rows")}
+        settings = {name: getattr(self, name) for name in ("cell_sizes", "radii", "n_classes", "k", "block_rows")}
         filesystem.write_json(spark, f"{path}/index.json", {"pivots": self.pivots.tolist(), **settings})
 
     @classmethod
@@ -141,7 +151,7 @@ class NeighborIndex:
         onward = (
             routed.join(at_home.groupBy("id").agg(reach), "id", "left")
             .selectExpr("id", "features", "_cells[0] AS home", "coalesce(reach, double('inf')) AS reach")
-            .select("id", "features", cells_within_reach(self.pivots).alias("_cells"))
+            .select("id", "features", cells_within_reach(self.pivots, np.array(self.radii)).alias("_cells"))
         )
         return self._best(self._search(materialize(onward)).unionByName(at_home))
 

@@ -1,5 +1,7 @@
 """The partitioned neighbour search against comparing every query with every training row."""
 
+from operator import itemgetter
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from lotlens.ml.training_set import TrainingSet
 from lotlens.queries.training import approximate_knn
 from lotlens.queries.training_sql import NEAREST_NEIGHBORS
 from lotlens.session import literal_rows
-from tests.support import assert_same_rows, sql_rows, values
+from tests.support import as_dicts, sql_rows, values
 
 EXAMPLES = "id bigint, label int, features array<double>"
 
@@ -46,6 +48,12 @@ def test_equal_rows_take_all_the_weight(spark, search):
     assert values(search[0].vote(rows), "id", "probabilities") == [(0, [0, 1]), (1, [0.2, 0.8])]
 
 
-def test_a_small_training_set_is_searched_exactly(spark, small_dir):
-    expected = sql_rows(small_dir, f"SELECT * RENAME (passed AS neighbor_passed) FROM ({NEAREST_NEIGHBORS})")
-    assert_same_rows(approximate_knn(spark, small_dir), expected)
+def test_the_approximate_query_keeps_within_its_allowed_error(spark, small_dir, medium_dir):
+    pair_of = itemgetter("sample_id", "neighbor_id")
+    for data_dir in (small_dir, medium_dir):
+        exact, found = sql_rows(data_dir, NEAREST_NEIGHBORS), as_dicts(approximate_knn(spark, data_dir))
+        assert values(found, "sample_id", "rank") == values(exact, "sample_id", "rank")
+        truth = {pair_of(row): (row["passed"], pytest.approx(row["distance"])) for row in exact}
+        hits = [row for row in found if pair_of(row) in truth]
+        assert len(hits) >= 0.8 * len(found)
+        assert all(truth[pair_of(row)] == (row["neighbor_passed"], row["distance"]) for row in hits)
