@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotlens.sources import filesystem
+
 K = TypeVar("K")
 T = TypeVar("T")
 
@@ -34,6 +37,8 @@ SESSION_DEFAULTS = {
 # Starts Python tasks sooner than TCP does. A cluster's container paths may be too long for socket names.
 LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -73,7 +78,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's scratch paths in a new folder, and remove that folder when the block ends.
+
+    This is for steps that commit their results elsewhere. No DataFrame that is built inside may be used afterwards.
+    """
+    folder = scratch_path(spark, "step")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        storage, location = filesystem.locate(spark, folder)
+        storage.delete(location, True)
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -100,7 +121,7 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

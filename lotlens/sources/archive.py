@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from lotlens.session import scratch_path, spread
 from lotlens.sources import filesystem
-from lotlens.sources.files import safe_name, whole_files, write_files
+from lotlens.sources.files import oversized_files, piece_bytes, safe_name, whole_files, write_files
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
-    """An archive as a frame of files, read in place."""
-    return whole_files(spread(archive.select("file_id", "content")))
+    """An archive as a frame of files. Oversized ones are unpacked, so that many tasks can share each of them."""
+    spark, rows = archive.sparkSession, archive.select("file_id", "content")
+    is_oversized = F.octet_length("content") > piece_bytes(spark)
+    if rows.where(is_oversized).isEmpty():
+        return whole_files(spread(rows))
+    folder = filesystem.qualified(spark, scratch_path(spark, "oversized"))
+    unpacked = write_files(rows.where(is_oversized).selectExpr("string(file_id) AS file_name", "content"), folder)
+    places = unpacked.selectExpr("bigint(file_name) AS file_id", "bytes AS length", "file_name")
+    oversized = oversized_files(places.withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name")))
+    return whole_files(spread(rows.where(~is_oversized))).unionByName(oversized)
 
 
 def restore_deliveries(archive: DataFrame, folder: str | None = None) -> str:

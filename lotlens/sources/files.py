@@ -1,20 +1,23 @@
 """Delivered files: reading a folder of them, writing them from the executors, and setting bad ones aside.
 
-A *frame of files* has the columns `file_id`, `is_oversized`, `length`, `digest` and `content`. Read from a
-folder, `file_id` is the file's path. An oversized file is never held in memory: its `content` is null, and the
-readers of its format cut it into pieces that are parsed all over the cluster.
+A *frame of files* has the columns `file_id`, `is_oversized`, `length`, `digest`, `content` and `path`. Read from a
+folder, `file_id` is the file's path. An oversized file is never held in memory: it has a `path` in place of its
+`content`, and the readers of its format cut it into pieces that are parsed all over the cluster.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import accumulate, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from lotlens.session import literal_rows, materialize
 from lotlens.sources import filesystem
 from lotlens.sources.store import StoredTable
+from lotlens.sources.tables import file_stream
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING = "file_name string, bytes bigint, md5 string"
@@ -31,6 +35,13 @@ DEFAULT_PIECE_BYTES = 1 << 25
 
 # About four of Spark's own splits. It sorts files by size, so merging more would heap the largest on one task.
 _MOST_TASK_FILES = 128
+_FEWEST_TASK_BYTES = 1 << 19
+
+HIDDEN_NAME = "hidden_name"
+
+# What Spark, Hadoop and this library put beside their files: success flags, checksums and unfinished writes.
+_MARKER = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.(crc|draft))(/|$)")
+_HIDDEN = re.compile("/[._]")
 
 _NAME_LENGTH = 80
 _READ_BYTES = 1 << 22
@@ -44,42 +55,88 @@ def piece_bytes(spark: SparkSession) -> int:
 def whole_files(rows: DataFrame) -> DataFrame:
     """A frame of files from rows that hold a `file_id` and the file's text or binary `content`."""
     described = ("false AS is_oversized", "bigint(octet_length(content)) AS length", "sha2(content, 256) AS digest")
-    return rows.selectExpr("file_id", *described, "content")
+    return rows.selectExpr("file_id", *described, "content", "string(NULL) AS path")
+
 
+def oversized_files(rows: DataFrame) -> DataFrame:
+    """A frame of files from rows that hold a `file_id`, its `length` and the `path` at which tasks can read it."""
 
-def _as_files(listing: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def stored_digests(paths: pa.Array) -> pa.Array:
         return pa.array([_stored_digest(path, "sha256") for path in paths.to_pylist()], pa.string())
 
-    # Spark applies a filter on `_metadata` to its listing, so each file is opened by one of the two scans only.
-    is_oversized = F.col("_metadata.file_size") > piece_bytes(listing.sparkSession)
-    whole = whole_files(listing.where(~is_oversized).selectExpr("path AS file_id", "content"))
-    oversized = listing.where(is_oversized).selectExpr("path AS file_id", "true AS is_oversized", "length")
-    return whole.unionByName(oversized.withColumn("digest", stored_digests("file_id")), allowMissingColumns=True)
+    described = rows.select("file_id", F.lit(True).alias("is_oversized"), "length", "path")
+    return described.withColumns({"digest": stored_digests("path"), "content": F.lit(None)})
+
+
+def _tasks_for(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, n_bytes // piece_bytes(spark), n_files // _MOST_TASK_FILES)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder`. Small files are read in fewer tasks than Spark would start for them."""
-    n_files, n_bytes = filesystem.folder_size(spark, folder)
-    tasks = max(spark.sparkContext.defaultParallelism, n_bytes // piece_bytes(spark), n_files // _MOST_TASK_FILES)
-    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)).coalesce(tasks)
+    """Every file under `folder` but the `skipped_files`. Small ones are read in fewer tasks than Spark would start."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    # Spark applies a filter on `_metadata` to its listing, so each file is opened by one of the two scans only.
+    is_oversized = F.col("_metadata.file_size") > piece_bytes(spark)
+    whole, oversized = (scan.where(side).selectExpr("path AS file_id", "*") for side in (~is_oversized, is_oversized))
+    files = whole_files(whole).unionByName(oversized_files(oversized))
+    return files.coalesce(_tasks_for(spark, *filesystem.folder_size(spark, folder)))
+
+
+def stream_arrivals(spark: SparkSession, folder: str, paced: bool = True) -> DataFrame:
+    """The `file_id` and `length` of files as they arrive, unread. Senders must move finished files into the folder."""
+    reader = file_stream(spark, paced).format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    return reader.option("recursiveFileLookup", True).load(folder).selectExpr("path AS file_id", "length")
+
 
+def read_listed(listing: DataFrame) -> DataFrame:
+    """A frame of just those files that a stored `listing` names by `file_id` and `length`."""
+    spark, size = listing.sparkSession, piece_bytes(listing.sparkSession)
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_files`, for files as they arrive. Senders must move finished files into the folder."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_files(reader.load(folder))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = (total // size for total in accumulate(batch["length"].to_pylist()))
+            for _, group in groupby(zip(filled, batch["file_id"].to_pylist()), itemgetter(0)):
+                paths = [path for _, path in group]
+                yield pa.record_batch({"file_id": paths, "content": [_read_whole(path) for path in paths]})
+
+    n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    tasks = min(_tasks_for(spark, n_files, n_bytes), 1 + n_bytes // _FEWEST_TASK_BYTES + n_files // _MOST_TASK_FILES)
+    small = listing.where(F.col("length") <= size).select("file_id", "length").repartition(tasks, "file_id")
+    whole = whole_files(small.mapInArrow(read, "file_id string, content binary"))
+    large = listing.where(F.col("length") > size).withColumn("path", F.col("file_id"))
+    return whole.unionByName(oversized_files(large))
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_id` of each file under `folder` that Spark's readers pass over, and whether it `is_hidden`.
+
+    These are the files of zero bytes and those with a name, or in a subfolder, that starts with `_` or `.`. The markers
+    of Spark's own writes are left out. Executors do the listing, one subfolder at a time.
+    """
+    location, entries = filesystem.qualified(spark, folder), "name string, is_folder boolean, is_hidden boolean"
+
+    def look_inside(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _storage_of(location)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for subfolder in batch["name"].filter(batch["is_folder"]).to_pylist():
+                found = []
+                for entry in storage.get_file_info(arrow_fs.FileSelector(root + subfolder, recursive=recursive)):
+                    name = entry.path[len(root) :]
+                    is_hidden = bool(_HIDDEN.search(name))
+                    if (is_hidden or not entry.size if entry.is_file else not recursive) and not _MARKER.search(name):
+                        found.append({"name": name, "is_folder": not entry.is_file, "is_hidden": is_hidden})
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    top = literal_rows(spark, [("", True, False)], entries).mapInArrow(partial(look_inside, False), entries)
+    found = top.repartition(spark.sparkContext.defaultParallelism).mapInArrow(partial(look_inside, True), entries)
+    return found.select(F.concat(F.lit(location), "name").alias("file_id"), "is_hidden")
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes under `folder`. Spark's file sources skip them, but an audit must name them."""
-    location = filesystem.qualified(spark, folder)
-    storage, root = _storage_of(location)
-    entries = storage.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-    below = (entry.path[len(root) :] for entry in entries if entry.is_file and entry.size == 0)
-    rows = [(location + name, b"") for name in below if "/." not in name and "/_" not in name]
-    return whole_files(literal_rows(spark, rows, "file_id string, content binary").coalesce(1))
+    """The visible files of zero bytes under `folder`, as a frame of files."""
+    return whole_files(skipped_files(spark, folder).where("NOT is_hidden").withColumn("content", F.lit(b"")))
 
 
 def split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -94,12 +151,22 @@ def without_copies(files: DataFrame) -> DataFrame:
     return files.join(materialize(firsts), "file_id", "left_semi")
 
 
-def quarantine(table: StoredTable, rejected: DataFrame, **tags: object) -> None:
-    """Keep a copy of each rejected file with its `status`; an oversized one is only named.
+def quarantine(table: StoredTable, rejected: DataFrame) -> None:
+    """Keep one copy of each rejected file with its `status`, however often it is seen; an oversized one is only named.
 
     The delivered file itself is not touched.
     """
-    table.append(rejected.select("file_id", "status", "content"), **tags)
+    rows, is_first = rejected.select("file_id", "status", "content"), not table.exists()
+    part = table.stage(rows if is_first else rows.join(table.read(), ["file_id", "status"], "left_anti"))
+    if is_first or not part.rows.isEmpty():
+        table.commit(part)
+
+
+def quarantine_skipped(table: StoredTable, folder: str, status_if_empty: str) -> None:
+    """Name a folder's `skipped_files` in the quarantine. A hidden one may be an unfinished upload and is not read."""
+    status = F.when(F.col("is_hidden"), HIDDEN_NAME).otherwise(status_if_empty)
+    content = F.when(~F.col("is_hidden"), F.lit(b""))
+    quarantine(table, skipped_files(table.spark, folder).withColumns({"status": status, "content": content}))
 
 
 def safe_name(text: Column) -> Column:
@@ -121,6 +188,11 @@ def open_file(location: str) -> pa.NativeFile:
     return storage.open_input_file(path)
 
 
+def _read_whole(location: str) -> bytes:
+    with open_file(location) as stream:
+        return stream.read()
+
+
 def _stored_digest(location: str, algorithm: str) -> str:
     digest = hashlib.new(algorithm, usedforsecurity=False)
     with open_file(location) as stream:

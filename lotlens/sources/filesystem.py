@@ -11,40 +11,40 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, so that it means the same on every machine."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
 
 
 @contextmanager
 def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """A hidden path to write to, which takes the name `path` once the block has finished."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     draft = f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft"
     yield draft
-    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
+    if filesystem.exists(location) or not filesystem.rename(locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; empty if there is no such folder."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
@@ -53,13 +53,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of files under a folder, and their bytes."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     summary = filesystem.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -73,8 +73,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
-    filesystem, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft")
+    filesystem, location = locate(spark, path)
+    _, draft = locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(document, indent=indent), "utf-8"))

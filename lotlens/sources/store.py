@@ -8,16 +8,19 @@ through one `StoredTable` at a time, which threads may share.
 
 from __future__ import annotations
 
+import posixpath
 import threading
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotlens.session import literal_rows, write_parquet
+from lotlens.session import literal_rows
 from lotlens.sources import filesystem
 
 
@@ -29,12 +32,18 @@ class TableExistsError(Exception):
 class StagedPart:
     """Rows that are written and can be read, but belong to their table only once they are committed."""
 
+    table: StoredTable
     folder: str
     tags: dict[str, Any]
-    rows: DataFrame
+    schema: StructType
 
-    def entry(self) -> dict[str, Any]:
-        return {"folder": self.folder, "tags": self.tags}
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.table.spark.read.schema(self.schema).parquet(f"{self.table.path}/{self.folder}")
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
 
 
 class StoredTable:
@@ -62,11 +71,15 @@ class StoredTable:
 
     def read(self, **tags: Any) -> DataFrame:
         """The rows of all parts, or of those that carry `tags`."""
+        return self.read_parts(lambda found: tags.items() <= found.items())
+
+    def read_parts(self, is_wanted: Callable[[dict[str, Any]], bool]) -> DataFrame:
+        """The rows of the parts whose tags are wanted. The other parts are not even listed."""
         state = self._state()
         if not state["version"]:
             raise FileNotFoundError(f"No table at {self.path}")
         schema = StructType.fromJson(state["schema"])
-        folders = [f"{self.path}/{part['folder']}" for part in state["parts"] if tags.items() <= part["tags"].items()]
+        folders = [f"{self.path}/{part['folder']}" for part in state["parts"] if is_wanted(part["tags"])]
         return self.spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self.spark, [], schema)
 
     def read_or_empty(self, schema: str, **tags: Any) -> DataFrame:
@@ -84,21 +97,38 @@ class StoredTable:
     def stage(self, rows: DataFrame, **tags: Any) -> StagedPart:
         """The first half of `append`, for a job that must finish other writes before the rows may count."""
         folder = f"parts/{uuid.uuid4().hex}"
-        return StagedPart(folder, tags, write_parquet(rows, f"{self.path}/{folder}"))
+        rows.write.parquet(f"{self.path}/{folder}")
+        return StagedPart(self, folder, tags, rows.schema)
 
-    def commit(self, part: StagedPart) -> None:
-        """The second half of `append`."""
+    def stage_split(self, rows: DataFrame, by: str, tag: str, **tags: Any) -> list[StagedPart]:
+        """`stage` in a single write one part for each value of the integer SQL `by`, which becomes its `tag`."""
+        folder = f"parts/{uuid.uuid4().hex}"
+        rows.selectExpr("*", f"{by} AS _part").write.parquet(f"{self.path}/{folder}", partitionBy="_part")
+        storage, location = filesystem.locate(self.spark, f"{self.path}/{folder}")
+        names = sorted(status.getPath().getName() for status in storage.listStatus(location) if status.isDirectory())
+        own_tags = {name: {**tags, tag: int(name.removeprefix("_part="))} for name in names}
+        return [StagedPart(self, f"{folder}/{name}", own, rows.schema) for name, own in own_tags.items()]
+
+    def commit(self, *parts: StagedPart, replacing: Callable[[dict[str, Any]], bool] = lambda tags: False) -> None:
+        """The second half of `append`, for any number of parts at once and perhaps `replacing` further ones."""
+        if not parts:
+            return
         with self._lock:
             state = self._state()
-            schema = StructType.fromJson(state["schema"]) if state["version"] else part.rows.schema
-            if dict(part.rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-                raise ValueError(f"Cannot append {part.rows.schema.simpleString()} to {schema.simpleString()}")
-            kept = [entry for entry in state["parts"] if not part.tags or entry["tags"] != part.tags]
-            self._record(schema, [*kept, part.entry()])
+            schema = StructType.fromJson(state["schema"]) if state["version"] else parts[0].schema
+            if misfit := next((part for part in parts if _types(part.schema) != _types(schema)), None):
+                raise ValueError(f"Cannot append {misfit.schema.simpleString()} to {schema.simpleString()}")
+            repeated = [part.tags for part in parts if part.tags]
+            kept = [entry for entry in state["parts"] if entry["tags"] not in repeated and not replacing(entry["tags"])]
+            self._record(schema, [*kept, *map(self._entry, parts)])
 
     def replace(self, rows: DataFrame, **tags: Any) -> None:
         """Swap the whole content. `rows` may be computed from the table itself."""
-        self._record(rows.schema, [self.stage(rows, **tags).entry()])
+        self.replace_with(self.stage(rows, **tags))
+
+    def replace_with(self, part: StagedPart) -> None:
+        """Swap the whole content for a part, which a table beside this one may have staged."""
+        self._record(part.schema, [self._entry(part)])
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns."""
@@ -106,10 +136,13 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or unfinished writes, for housekeeping to clear when no job is running."""
-        used = {part["folder"] for part in self._state()["parts"]}
+        used = {part["folder"].partition("/_part=")[0] for part in self._state()["parts"]}
         found = (f"parts/{name}" for name in filesystem.child_names(self.spark, f"{self.path}/parts"))
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
+    def _entry(self, part: StagedPart) -> dict[str, Any]:
+        return {"folder": posixpath.relpath(f"{part.table.path}/{part.folder}", self.path), "tags": part.tags}
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}.json"
 
@@ -131,31 +164,54 @@ class StoredTable:
 class KeyedTable:
     """A stored table with one current row per key, for streams that keep revising their results.
 
-    An upsert writes only the changed rows and readers take each key's latest revision. Once `max_parts`
-    revisions have piled up they are folded into one.
+    An upsert writes only the changed rows, filed under the integer `bucket`, which is SQL over the keys. Readers take
+    each key's latest revision, and open only the buckets that they ask for. Once over `max_parts` revisions of a bucket
+    have piled up, they are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_parts: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, bucket: str = "0", max_parts: int = 16
+    ):
         self.table = StoredTable(spark, path)
         self.keys = list(keys)
         self.schema = schema
+        self.bucket = bucket
         self.max_parts = max_parts
 
     def exists(self) -> bool:
         return self.table.exists()
 
-    def read(self) -> DataFrame:
-        rows = self.table.read_or_empty(self.schema)
-        if len(self.table.tags()) > 1:
+    def read(self, buckets: Collection[int] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, perhaps only of some `buckets` and of keys that match a row of `among` in its columns."""
+
+        def is_wanted(tags: dict[str, Any]) -> bool:
+            return buckets is None or tags["bucket"] in buckets
+
+        if not self.exists():
+            return literal_rows(self.table.spark, [], self.schema)
+        rows = self.table.read_parts(is_wanted)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if len({tags["revision"] for tags in self.table.tags() if is_wanted(tags)}) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _revision DESC)"
             rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return rows.drop("_revision", "_age")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update `rows`, which hold each key once."""
-        parts = self.table.tags()
-        revision = parts[-1]["revision"] + 1 if parts else 1
-        stamp = f"{revision}L AS _revision"
-        self.table.append(rows.selectExpr("*", stamp), revision=revision)
-        if len(parts) >= self.max_parts:
-            self.table.replace(self.read().selectExpr("*", stamp), revision=revision)
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted`, whose columns are the keys that decide the bucket."""
+        return self.read({bucket for (bucket,) in wanted.selectExpr(self.bucket).distinct().collect()}, wanted)
+
+    def upsert(self, rows: DataFrame) -> set[int]:
+        """Insert or update `rows`, which hold each key once, and return the buckets that they fell into."""
+        revision = 1 + max((tags["revision"] for tags in self.table.tags()), default=0)
+
+        def staged(changed: DataFrame) -> list[StagedPart]:
+            stamped = changed.selectExpr("*", f"{revision}L AS _revision", f"{self.bucket} AS _bucket")
+            gathered = stamped.hint("rebalance", "_bucket").drop("_bucket")
+            return self.table.stage_split(gathered, self.bucket, "bucket", revision=revision)
+
+        self.table.commit(*(parts := staged(rows)))
+        piles = Counter(tags["bucket"] for tags in self.table.tags())
+        if crowded := {bucket for bucket, height in piles.items() if height > self.max_parts}:
+            self.table.commit(*staged(self.read(crowded)), replacing=lambda tags: tags["bucket"] in crowded)
+        return {part.tags["bucket"] for part in parts}

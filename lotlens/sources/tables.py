@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotlens.functions.keys import quoted
 from lotlens.schemas import INPUT_TABLES
@@ -17,6 +18,11 @@ from lotlens.sources import filesystem
 
 PROFILE_SCHEMA = "table_name string, column_name string, present boolean, row_count bigint, max_value bigint"
 
+BATCH_SETTING = "spark.lotlens.microBatchBytes"
+DEFAULT_BATCH_BYTES = str(1 << 38)
+
+_ANY_AGE = "365000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -34,10 +40,19 @@ def present_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def file_stream(spark: SparkSession, paced: bool = True) -> DataStreamReader:
+    """A reader that takes in every new file, however old. If `paced`, a backlog comes in several micro-batches.
+
+    A file that is moved into a folder keeps its time, and by default Spark would ignore it if that is a week back.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_SETTING, DEFAULT_BATCH_BYTES)) if paced else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream of the files that are added to it."""
     # A file stream wants a folder or a glob; the glob also matches a table that is a single file.
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def run_sql(

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lotlens.stdf.framing import log_pieces, pieces_in, record_runs, type_codes
+from lotlens.stdf.framing import TRUNCATED, UNREADABLE, keyed_by_file, log_pieces, pieces_in, record_runs, type_codes
 from lotlens.stdf.layouts import UNKNOWN_RECORD, Layouts, name_table, standard_layouts
-from lotlens.stdf.records import keyed_by_file
 
-UNREADABLE, TRUNCATED, UNFINISHED, OK = "unreadable", "truncated", "unfinished", "ok"
+UNFINISHED, OK = "unfinished", "ok"
 
 _COUNTED_RECORDS = {"unknown_records": UNKNOWN_RECORD, "wafers": "WIR", "dies": "PRR"}
 _COUNTS = ("bytes", "records", *_COUNTED_RECORDS, "unread_bytes")
@@ -55,9 +54,3 @@ def audit_logs(files: DataFrame, layouts: Layouts | None = None) -> DataFrame:
         .agg(F.expr(last), *(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
         .selectExpr("file_id", f"{status} AS status", "big_endian", *_COUNTS)
     )
-
-
-def damaged_logs(files: DataFrame) -> DataFrame:
-    """The files of which `scan_records` leaves bytes unread or reads nothing, with the reason as `status`."""
-    damaged = audit_logs(files).where(f"status IN ('{UNREADABLE}', '{TRUNCATED}')")
-    return damaged.selectExpr("file_id", "status", "unread_bytes")

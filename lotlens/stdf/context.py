@@ -1,67 +1,141 @@
 """Relating the records of a log by their order: a die to the wafer before it, a test to the die after it.
 
-Windows run over one piece of a log at a time. What a piece needs from the others is worked out on one summary
-row per piece and carried in as an extra row, so an oversized log is never sorted by a single task.
+The task that decodes a piece of a log has its records in order, and relates them on the spot, so no record of an
+ordinary log is shuffled. What the pieces of an oversized log need from one another is worked out on one summary row
+per piece and key, and joined in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from lotlens.session import materialize
 from lotlens.sources.files import split_by_size
-from lotlens.stdf.records import read_typed
+from lotlens.stdf.framing import cut_logs, keyed_by_file, whole_logs
+from lotlens.stdf.layouts import standard_layouts
+from lotlens.stdf.records import declared, typed_batches
 
-# The direction in which records are walked, and which of the candidates met so far is kept.
-LATEST, FIRST, NEXT = ("ASC", "max"), ("ASC", "min"), ("DESC", "min")
+LATEST, FIRST, NEXT = "latest", "first", "next"
+
+_NO_KEY = -1
+_ROWS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Related:
-    """`which` record of the type `name` is meant, among those of a log that agree in the SQL values `keys`."""
+    """The `fields` of `which` record of the type `name`, among those of a log whose unsigned fields `same` agree."""
 
-    which: tuple[str, str]
+    which: str
     name: str
-    keys: Mapping[str, str] = field(default_factory=dict)
+    fields: Sequence[str]
+    same: Sequence[str] = ()
+
 
+def read_related(files: DataFrame, subject: str, fields: Sequence[str], **relations: Related) -> DataFrame:
+    """One row per record of the type `subject`: `file_id`, `rec_idx` and a struct of its `fields` under that name.
 
-def read_related(files: DataFrame, fields: Mapping[str, Sequence[str]], **relations: Related) -> DataFrame:
-    """`read_typed` with each relation's keys, and a struct of its record's `rec_idx` and fields under its name."""
-    records = _with_candidates(read_typed(files, fields), relations)
-    _, oversized = split_by_size(files)
+    Each relation adds a struct of the related record's `rec_idx` and fields, which is null if there is no such record.
+    """
+    whole, oversized = split_by_size(files)
+    records = _relate_pieces(whole_logs(whole), subject, fields, relations, all_rows=False)
     if oversized is not None:
-        in_pieces = _with_candidates(read_typed(oversized, fields), relations)
+        stored = joined = materialize(_relate_pieces(cut_logs(oversized), subject, fields, relations, all_rows=True))
         for alias, relation in relations.items():
-            records = records.unionByName(_carried(in_pieces, alias, relation), allowMissingColumns=True)
-
-    records = records.repartition("file_id", "piece")
-    for alias, relation in relations.items():
-        direction, keep = relation.which
-        group = ", ".join(["file_id", "piece", *relation.keys])
-        so_far = f"PARTITION BY {group} ORDER BY rec_idx {direction} NULLS FIRST ROWS UNBOUNDED PRECEDING"
-        records = records.withColumn(alias, F.expr(f"{keep}({alias}) OVER ({so_far})"))
-    return records
-
-
-def _with_candidates(records: DataFrame, relations: Mapping[str, Related]) -> DataFrame:
-    columns = {}
-    for alias, relation in relations.items():
-        is_candidate = " AND ".join(f"{value} IS NOT NULL" for value in (relation.name, *relation.keys.values()))
-        columns |= {**relation.keys, alias: f"if({is_candidate}, struct(rec_idx, {relation.name}.*), NULL)"}
-    return records.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+            choices = ["_carried", alias] if relation.which == FIRST else [alias, "_carried"]
+            carried = materialize(_carried(stored, alias, relation))
+            joined = joined.join(carried, ["file_id", "piece", *relation.same], "left")
+            joined = joined.withColumn(alias, F.coalesce(*choices)).drop("_carried")
+        records = records.unionByName(joined.where(F.col(subject).isNotNull()))
+    return records.select("file_id", "rec_idx", subject, *relations)
 
 
 def _carried(records: DataFrame, alias: str, relation: Related) -> DataFrame:
-    """For each piece and key, a row without `rec_idx` that holds the choice among the pieces walked before it."""
-    direction, keep = relation.which
-    group = ["file_id", *relation.keys]
-    in_order = f"PARTITION BY {', '.join(group)} ORDER BY piece {direction}"
+    """For each piece and key, the choice among the pieces before it, or after it for `NEXT`."""
+    keep, group = "max" if relation.which == LATEST else "min", ["file_id", *relation.same]
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY piece {'DESC' if relation.which == NEXT else 'ASC'}"
     before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        records.groupBy(*group, "piece")
-        .agg(F.expr(f"{keep}({alias}) AS {alias}"))
-        .selectExpr(*group, "piece", f"{keep}({alias}) OVER ({before}) AS {alias}")
-    )
+    choices = records.groupBy(*group, "piece").agg(F.expr(f"{keep}({alias}) AS choice"))
+    return choices.selectExpr(*group, "piece", f"{keep}(choice) OVER ({before}) AS _carried")
+
+
+def _relate_pieces(
+    pieces: DataFrame, subject: str, fields: Sequence[str], relations: Mapping[str, Related], all_rows: bool
+) -> DataFrame:
+    """The subjects, or `all_rows` of the types involved, with their keys and their relations within their own piece."""
+    layouts = standard_layouts()
+    keys = list(dict.fromkeys(key for relation in relations.values() for key in relation.same))
+    needed = {subject: [*fields, *keys]}
+    for relation in relations.values():
+        needed[relation.name] = [*needed.get(relation.name, ()), *relation.fields, *relation.same]
+    chosen = {name: layouts[name].select(list(dict.fromkeys(names))) for name, names in needed.items()}
+    structs = {subject: declared(layouts[subject].select(fields))}
+    for alias, relation in relations.items():
+        structs[alias] = ["rec_idx bigint", *declared(layouts[relation.name].select(relation.fields))]
+    numbers = (f"{name} bigint" for name in ("piece", "rec_idx", *keys))
+    schema = keyed_by_file(pieces, *numbers, *(f"{name} struct<{', '.join(parts)}>" for name, parts in structs.items()))
+    arrow_schema = to_arrow_schema(schema)
+
+    def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _whole_pieces(typed_batches(batches, layouts, chosen)):
+            columns = {name: records[name] for name in ("file_id", "piece", "rec_idx")}
+            for key in keys:
+                holders = [records[name] for name in needed if key in needed[name]]
+                columns[key] = pc.coalesce(*(pc.struct_field(holder, key) for holder in holders))
+            columns[subject], pieces_so_far = _struct(records, subject, fields), np.cumsum(_piece_starts(records))
+            for alias, relation in relations.items():
+                same = (columns[key].cast(pa.int64()).fill_null(_NO_KEY).to_numpy() for key in relation.same)
+                candidates = _struct(records, relation.name, ["rec_idx", *relation.fields])
+                found = _choose(relation.which, np.array([pieces_so_far, *same]), np.asarray(candidates.is_valid()))
+                columns[alias] = candidates.take(pa.array(found, mask=found < 0))
+            related = pa.table(columns) if all_rows else pa.table(columns).filter(records[subject].is_valid())
+            yield from related.cast(arrow_schema).to_batches(_ROWS_AT_ONCE)
+
+    return pieces.mapInArrow(relate, schema)
+
+
+def _struct(records: pa.RecordBatch, name: str, fields: Sequence[str]) -> pa.StructArray:
+    columns = [records[field] if field == "rec_idx" else pc.struct_field(records[name], field) for field in fields]
+    return pa.StructArray.from_arrays(columns, list(fields), mask=records[name].is_null())
+
+
+def _piece_starts(records: pa.RecordBatch) -> np.ndarray:
+    """Whether each row is the first of its piece."""
+    changes = (np.asarray(pc.not_equal(records[name][1:], records[name][:-1])) for name in ("file_id", "piece"))
+    return np.concatenate([[True], np.logical_or(*changes)])
+
+
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that never end inside a piece."""
+    held = []
+    for batch in filter(len, batches):
+        last_start = np.flatnonzero(_piece_starts(batch))[-1]
+        goes_on = held and all(held[-1][name][-1] == batch[name][0] for name in ("file_id", "piece"))
+        if last_start or (held and not goes_on):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _choose(which: str, keys: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
+    """For each row, the position of `which` candidate among the rows with equal `keys` (keys x rows), or -1."""
+    order = np.lexsort(keys)[:: -1 if which == NEXT else 1]
+    keys, steps = keys[:, order], np.arange(len(order))
+    group_start = np.maximum.accumulate(steps * np.diff(keys, prepend=0).any(axis=0))
+    counts = is_candidate[order] & (keys != _NO_KEY).all(axis=0)
+    if which == FIRST:
+        before = np.cumsum(counts) - counts
+        counts &= before == before[group_start]
+    met = np.maximum.accumulate(np.where(counts, steps, -1))
+    found = np.empty_like(order)
+    found[order] = np.where(met >= group_start, order[met], -1)
+    return found

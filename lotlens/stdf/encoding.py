@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lotlens.stdf.decoding import binary_array, binary_parts, offsets_of, scatter
-from lotlens.stdf.layouts import LENGTH_PREFIXES, NUMBER_TYPES, TEXT_TYPES, VALUE_CODES, Field, Layout
+from lotlens.stdf.layouts import LENGTH_PREFIXES, NUMBER_TYPES, TEXT_TYPES, UNREAD_TAIL, VALUE_CODES, Field, Layout
 
 
 def concatenate(*pieces: pa.Array | pa.Scalar) -> pa.Array:
@@ -58,7 +58,8 @@ def _tagged(entries: pa.Array) -> pa.Array:
         kind, rows = VALUE_CODES[code], np.flatnonzero(codes.to_numpy() == code)
         chosen = entries.take(rows)
         values = chosen if kind == "Dn" else pc.struct_field(chosen, {"Cn": "text", "Bn": "data"}.get(kind, "number"))
-        pieces.append(scatter(_values(kind, values), rows, len(entries)))
+        encoded = _values(kind, values)
+        pieces.append(scatter(_with_spare(encoded, chosen, "bits") if kind == "N1" else encoded, rows, len(entries)))
     return concatenate(*pieces)
 
 
@@ -77,17 +78,31 @@ def _nibble_arrays(lists: pa.Array) -> pa.Array:
     return binary_array(halves[0::2] | (halves[1::2] << 4), offsets)
 
 
+def _with_spare(nibbles: pa.Array, records: pa.StructArray, name: str, counts: np.ndarray | int = 1) -> pa.Array:
+    """Fill the half byte that an odd number of nibbles leaves from the column `name`, if there is one."""
+    if name not in records.type.names:
+        return nibbles
+    spare = _numbers("N1", pc.struct_field(records, name).fill_null(0))
+    data, offsets = binary_parts(nibbles)
+    data, rows = data.copy(), np.flatnonzero(spare * (counts % 2))
+    data[offsets[rows + 1] - 1] |= spare[rows] << 4
+    return binary_array(data, offsets)
+
+
 def _field(field: Field, records: pa.StructArray) -> pa.Array:
     values = pc.struct_field(records, field.name)
     if not field.count:
-        return _values(field.kind, values)
-    if (pc.list_value_length(values).to_numpy() != pc.struct_field(records, field.count).to_numpy()).any():
+        return _with_spare(_values(field.kind, values), records, field.spare_name)
+    counts = pc.list_value_length(values).to_numpy()
+    if (counts != pc.struct_field(records, field.count).to_numpy()).any():
         raise ValueError(f"{field.name} must have {field.count} entries")
-    return _nibble_arrays(values) if field.kind == "N1" else _regroup(_values(field.kind, values.flatten()), values)
+    if field.kind == "N1":
+        return _with_spare(_nibble_arrays(values), records, field.spare_name, counts)
+    return _regroup(_values(field.kind, values.flatten()), values)
 
 
 def encode_records(layout: Layout, records: pa.StructArray) -> pa.Array:
-    """Header and body of each record. A body ends at its first null or absent field."""
+    """Header and body of each record. A body ends at its first null or absent field, or with its unread tail."""
     count, given = len(records), set(records.type.names)
     pieces = [binary_array(b"", np.zeros(count + 1))]
     going = np.ones(count, bool)
@@ -101,6 +116,8 @@ def encode_records(layout: Layout, records: pa.StructArray) -> pa.Array:
             pieces.append(_field(field, records))
         elif going.any():
             pieces.append(scatter(_field(field, records.filter(going)), np.flatnonzero(going), count))
+    if UNREAD_TAIL in given:
+        pieces.append(_raw(pc.struct_field(records, UNREAD_TAIL)))
     bodies = concatenate(*pieces)
     code = pa.scalar(bytes([layout.rec_typ, layout.rec_sub]), pa.large_binary())
     return concatenate(_values("U2", pc.binary_length(bodies)), code, bodies)

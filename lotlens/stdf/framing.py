@@ -12,11 +12,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lotlens.sources.files import open_file, piece_bytes, split_by_size
 
 HEADER_BYTES = 4
 
+# Why a file gives no records, or not all that it began.
+UNREADABLE, TRUNCATED = "unreadable", "truncated"
+
 # A log opens with a FAR record, whose first body byte is 1 in a big-endian log and 2 in a little-endian one.
 BIG_ENDIAN_CPU, LITTLE_ENDIAN_CPU = 1, 2
 _OPENINGS = {bytes([0, 10, BIG_ENDIAN_CPU]): True, bytes([0, 10, LITTLE_ENDIAN_CPU]): False}
@@ -25,7 +29,7 @@ _SHORTEST_LOG = 6
 # Records are handed on once this many bytes of log have been walked.
 RUN_BYTES = 1 << 21
 
-_PIECE = "file_id string, piece bigint, first_idx bigint, opening binary, content binary"
+_PIECE = "piece bigint, first_idx bigint, opening binary, content binary"
 
 
 def is_big_endian(opening: bytes) -> bool | None:
@@ -49,25 +53,38 @@ def record_runs(log: bytes | memoryview, big_endian: bool | None) -> Iterator[np
         yield np.array(offsets)
 
 
+def keyed_by_file(rows: DataFrame, *columns: str) -> StructType:
+    """A schema of the `file_id` of `rows`, which is a path or a number, and further columns."""
+    return StructType([rows.schema["file_id"], *StructType.fromDDL(", ".join(columns))])
+
+
 def log_pieces(files: DataFrame) -> DataFrame:
     """`file_id`, the `piece` number, the index of its first record, the file's `opening` bytes and the `content`.
 
     A log of ordinary size is one piece. Bytes after the last complete record stay in the last piece.
     """
     whole, oversized = split_by_size(files)
+    return whole_logs(whole) if oversized is None else whole_logs(whole).unionByName(cut_logs(oversized))
+
+
+def whole_logs(files: DataFrame) -> DataFrame:
+    """`log_pieces` of files that are not oversized."""
     opening = f"substring(content, 1, {_SHORTEST_LOG}) AS opening"
-    pieces = whole.selectExpr("file_id", "0L AS piece", "0L AS first_idx", opening, "content")
-    if oversized is None:
-        return pieces
-    size = piece_bytes(files.sparkSession)
+    return files.selectExpr("file_id", "0L AS piece", "0L AS first_idx", opening, "content")
+
+
+def cut_logs(oversized: DataFrame) -> DataFrame:
+    """`log_pieces` of oversized files."""
+    spark = oversized.sparkSession
+    size = piece_bytes(spark)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["file_id"].to_pylist()):
-            for number, piece in enumerate(_cut_log(path, size)):
-                yield pa.RecordBatch.from_pylist([{"file_id": path, "piece": number, **piece}])
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for number, piece in enumerate(_cut_log(file["path"], size)):
+                yield pa.RecordBatch.from_pylist([{"file_id": file["file_id"], "piece": number, **piece}])
 
-    paths = oversized.select("file_id").repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return pieces.unionByName(paths.mapInArrow(cut, _PIECE).repartition("file_id", "piece"))
+    paths = oversized.select("file_id", "path").repartition(spark.sparkContext.defaultParallelism)
+    return paths.mapInArrow(cut, keyed_by_file(oversized, _PIECE)).repartition("file_id", "piece")
 
 
 def _cut_log(path: str, size: int) -> Iterator[dict]:

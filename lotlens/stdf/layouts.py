@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from lotlens.sources import filesystem
 
 UNKNOWN_RECORD = "UNK"
+UNREAD_TAIL = "unread_tail"
 
 # Fixed-width numbers: their NumPy type in a little-endian log, and a Spark type that holds every value.
 NUMBER_TYPES = {
@@ -73,6 +74,11 @@ class Field:
     def spark_type(self) -> str:
         return f"array<{SPARK_TYPES[self.kind]}>" if self.count else SPARK_TYPES[self.kind]
 
+    @property
+    def spare_name(self) -> str:
+        """The column for the unused upper half of a nibble field's last byte."""
+        return f"{self.name}_spare"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -86,6 +92,11 @@ class Layout:
         by_name = {field.name: field for field in self.fields}
         return self.fields if names is None else tuple(by_name[name] for name in names)
 
+    def leftovers(self) -> tuple[Field, ...]:
+        """Columns for the bits that belong to no field: spare nibbles, and whatever follows the last whole field."""
+        spares = (Field(field.spare_name, "N1") for field in self.fields if field.kind == "N1")
+        return (*spares, Field(UNREAD_TAIL, "Bn"))
+
 
 Layouts = dict[str, Layout]
 

@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lotlens.functions.keys import quoted
+from lotlens.session import materialize
 from lotlens.stdf.decoding import binary_array, decode_bodies, gather, offsets_of, scatter
-from lotlens.stdf.framing import HEADER_BYTES, RUN_BYTES, log_pieces, pieces_in, record_runs, type_codes
+from lotlens.stdf.framing import (
+    HEADER_BYTES,
+    RUN_BYTES,
+    TRUNCATED,
+    UNREADABLE,
+    keyed_by_file,
+    log_pieces,
+    pieces_in,
+    record_runs,
+    type_codes,
+)
 from lotlens.stdf.layouts import Field, Layout, Layouts, name_table, standard_layouts
 
 RAW_RECORD = "rec_idx bigint, rec_name string, rec_typ int, rec_sub int, rec_len int, big_endian boolean, body binary"
 
 
 def _raw_batches(
-    batches: Iterator[pa.RecordBatch], layouts: Layouts, only: Collection[str] | None = None, strict: bool = False
+    batches: Iterator[pa.RecordBatch],
+    layouts: Layouts,
+    only: Collection[str] | None = None,
+    on_damage: Callable[[object, str, int], None] | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """The raw records, with their `piece`, of batches of `log_pieces`. Small logs share a batch."""
+    """The raw records, with their `piece`, of batches of `log_pieces`. Small logs share a batch.
+
+    `on_damage` learns the id, the reason and the unread bytes of each piece that is not read to its end.
+    """
     names, name_of = name_table(layouts)
     wanted = np.array([only is None or name in only for name in names])[name_of]
 
@@ -58,19 +74,14 @@ def _raw_batches(
                 if walked >= RUN_BYTES:
                     yield assemble(batch, runs)
                     runs, walked = [], 0
-            if strict and (big_endian is None or end < len(log)):
-                problem = "unreadable" if big_endian is None else "truncated"
-                raise ValueError(f"STDF file {batch['file_id'][row]} is {problem}")
+            if on_damage and (big_endian is None or end < len(log)):
+                problem = UNREADABLE if big_endian is None else TRUNCATED
+                on_damage(batch["file_id"][row].as_py(), problem, len(log) - end)
         if runs:
             yield assemble(batch, runs)
 
 
-def keyed_by_file(rows: DataFrame, *columns: str) -> StructType:
-    """A schema of the `file_id` of `rows`, which is a path or a number, and further columns."""
-    return StructType([rows.schema["file_id"], *StructType.fromDDL(", ".join(columns))])
-
-
-def _declared(fields: Sequence[Field]) -> list[str]:
+def declared(fields: Sequence[Field]) -> list[str]:
     return [f"{quoted(field.name)} {field.spark_type}" for field in fields]
 
 
@@ -80,16 +91,52 @@ def scan_records(files: DataFrame, layouts: Layouts | None = None, strict: bool
     An unreadable file gives no rows and a cut-off one gives the records before the cut; with `strict`, either
     fails the job.
     """
-    scan = partial(_raw_batches, layouts=layouts or standard_layouts(), strict=strict)
+    return _scan(files, layouts or standard_layouts(), strict).where("rec_idx IS NOT NULL")
+
+
+def scan_with_damage(files: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """`scan_records` and, from the same walk, the `status` and `unread_bytes` of unreadable and cut-off files."""
+    rows = materialize(_scan(files, standard_layouts(), strict))
+    damage = rows.where("rec_idx IS NULL").groupBy("file_id", F.expr("rec_name AS status"))
+    return rows.where("rec_idx IS NOT NULL"), damage.agg(F.expr("sum(rec_len) AS unread_bytes"))
+
+
+def _scan(files: DataFrame, layouts: Layouts, strict: bool) -> DataFrame:
+    """The records, and for each stretch of unread bytes a row without `rec_idx` that is named after the reason."""
     schema = keyed_by_file(files, RAW_RECORD)
     arrow_schema = to_arrow_schema(schema)
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (records.select(arrow_schema.names).cast(arrow_schema) for records in scan(batches))
+        damage = []
+
+        def note(file_id: object, problem: str, unread_bytes: int) -> None:
+            if strict:
+                raise ValueError(f"STDF file {file_id} is {problem}")
+            damage.append({"file_id": file_id, "rec_name": problem, "rec_len": unread_bytes})
+
+        for records in _raw_batches(batches, layouts, on_damage=note):
+            yield records.select(arrow_schema.names).cast(arrow_schema)
+        yield pa.RecordBatch.from_pylist(damage, arrow_schema)
 
     return log_pieces(files).mapInArrow(scan_batches, schema)
 
 
+def typed_batches(
+    batches: Iterator[pa.RecordBatch], layouts: Layouts, chosen: Mapping[str, Sequence[Field]]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of `read_typed` for batches of `log_pieces`, in their order."""
+
+    def decode(records: pa.RecordBatch, name: str) -> pa.Array:
+        rows = np.flatnonzero(pc.equal(records["rec_name"], name))
+        big_endian = np.asarray(records["big_endian"])[rows]
+        columns = decode_bodies(layouts[name], chosen[name], records["body"].take(rows), big_endian)
+        return scatter(pa.StructArray.from_arrays(list(columns.values()), list(columns)), rows, len(records))
+
+    for records in _raw_batches(batches, layouts, only=chosen):
+        keys = {name: records[name] for name in ("file_id", "piece", "rec_idx", "rec_name")}
+        yield pa.record_batch(keys | {name: decode(records, name) for name in chosen})
+
+
 def read_typed(
     files: DataFrame, fields: Mapping[str, Sequence[str] | None], layouts: Layouts | None = None
 ) -> DataFrame:
@@ -100,33 +147,29 @@ def read_typed(
     """
     layouts = layouts or standard_layouts()
     chosen = {name: layouts[name].select(names) for name, names in fields.items()}
-    structs = (f"{quoted(name)} struct<{', '.join(_declared(wanted))}>" for name, wanted in chosen.items())
+    structs = (f"{quoted(name)} struct<{', '.join(declared(wanted))}>" for name, wanted in chosen.items())
     schema = keyed_by_file(files, "piece bigint, rec_idx bigint, rec_name string", *structs)
     arrow_schema = to_arrow_schema(schema)
 
-    def decode(records: pa.RecordBatch, name: str) -> pa.Array:
-        rows = np.flatnonzero(pc.equal(records["rec_name"], name))
-        big_endian = np.asarray(records["big_endian"])[rows]
-        columns = decode_bodies(layouts[name], chosen[name], records["body"].take(rows), big_endian)
-        return scatter(pa.StructArray.from_arrays(list(columns.values()), list(columns)), rows, len(records))
-
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _raw_batches(batches, layouts, only=chosen):
-            columns = [decode(records, name) if name in chosen else records[name] for name in arrow_schema.names]
-            yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
+        return (records.cast(arrow_schema) for records in typed_batches(batches, layouts, chosen))
 
     return log_pieces(files).mapInArrow(read_batches, schema)
 
 
 def decode_table(records: DataFrame, layout: Layout) -> DataFrame:
-    """The rows of `scan_records` that have one layout as a flat table, keyed by file and record index."""
-    schema = keyed_by_file(records, "rec_idx bigint", *_declared(layout.fields))
+    """The rows of `scan_records` that have one layout as a flat table, keyed by file and record index.
+
+    The layout's `leftovers` follow its fields, so the table holds every byte of the records.
+    """
+    fields = (*layout.fields, *layout.leftovers())
+    schema = keyed_by_file(records, "rec_idx bigint", *declared(fields))
     arrow_schema = to_arrow_schema(schema)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fields = decode_bodies(layout, layout.fields, batch["body"], np.asarray(batch["big_endian"]))
-            columns = [batch["file_id"], batch["rec_idx"], *fields.values()]
+            decoded = decode_bodies(layout, fields, batch["body"], np.asarray(batch["big_endian"]))
+            columns = [batch["file_id"], batch["rec_idx"], *decoded.values()]
             yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
 
     return records.selectExpr("file_id", "rec_idx", "big_endian", "body").mapInArrow(decode_batches, schema)

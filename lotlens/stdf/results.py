@@ -15,19 +15,22 @@ INVALID_RESULT_FLAG = 2
 ALL_SITES = 255
 
 
-def die_table(files: DataFrame) -> DataFrame:
-    """One row per tested die (PRR), with the lot of the latest MIR and the wafer of its head's latest WIR."""
-    records = read_related(
-        files,
-        {
-            "MIR": ["LOT_ID", "PART_TYP", "JOB_NAM", "TEST_COD"],
-            "WIR": ["HEAD_NUM", "START_T", "WAFER_ID"],
-            "PRR": ["HEAD_NUM", "SITE_NUM", "HARD_BIN", "SOFT_BIN", "X_COORD", "Y_COORD", "PART_ID"],
-        },
-        run=Related(LATEST, "MIR"),
-        wafer=Related(LATEST, "WIR", {"head": "coalesce(PRR.HEAD_NUM, WIR.HEAD_NUM)"}),
-    )
-    return records.where("rec_name = 'PRR'").selectExpr(
+def die_table(files: DataFrame, with_ends: bool = False) -> DataFrame:
+    """One row per tested die (PRR), with the lot of the latest MIR and the wafer of its head's latest WIR.
+
+    `with_ends` adds that MIR's `revision` and `mode`, and the `wafer_end` of the head's next WRR.
+    """
+    relations = {
+        "run": Related(LATEST, "MIR", ["LOT_ID", "PART_TYP", "JOB_NAM", "TEST_COD", "JOB_REV", "MODE_COD"]),
+        "wafer": Related(LATEST, "WIR", ["START_T", "WAFER_ID"], same=["HEAD_NUM"]),
+    }
+    ends = []
+    if with_ends:
+        relations["closing"] = Related(NEXT, "WRR", ["FINISH_T"], same=["HEAD_NUM"])
+        wafer_end = time_from_seconds_sql("closing.FINISH_T")
+        ends = ["run.JOB_REV AS revision", "run.MODE_COD AS mode", f"{wafer_end} AS wafer_end"]
+    fields = ["HEAD_NUM", "SITE_NUM", "HARD_BIN", "SOFT_BIN", "X_COORD", "Y_COORD", "PART_ID"]
+    return read_related(files, "PRR", fields, **relations).selectExpr(
         "file_id",
         "rec_idx",
         "run.LOT_ID AS lot",
@@ -36,13 +39,14 @@ def die_table(files: DataFrame) -> DataFrame:
         "run.TEST_COD AS insertion",
         "wafer.WAFER_ID AS wafer_id",
         f"{time_from_seconds_sql('wafer.START_T')} AS wafer_start",
-        "head",
+        "PRR.HEAD_NUM AS head",
         "PRR.SITE_NUM AS site_no",
         "PRR.X_COORD AS x",
         "PRR.Y_COORD AS y",
         "PRR.HARD_BIN AS hbin",
         "PRR.SOFT_BIN AS sbin",
         "PRR.PART_ID AS part_id",
+        *ends,
     )
 
 
@@ -52,39 +56,34 @@ def parametric_results(files: DataFrame) -> DataFrame:
     Testers write a test's name, unit and limits once, so a record inherits what it omits from the file's first
     record of that test.
     """
-    same_site = {"head": "coalesce(PTR.HEAD_NUM, PRR.HEAD_NUM)", "site_no": "coalesce(PTR.SITE_NUM, PRR.SITE_NUM)"}
     described = ["TEST_TXT", "UNITS", "LO_LIMIT", "HI_LIMIT"]
     records = read_related(
         files,
-        {
-            "PTR": ["TEST_NUM", "HEAD_NUM", "SITE_NUM", "TEST_FLG", "RESULT", *described],
-            "PRR": ["HEAD_NUM", "SITE_NUM", "SOFT_BIN", "X_COORD", "Y_COORD"],
-        },
-        die=Related(NEXT, "PRR", same_site),
-        defaults=Related(FIRST, "PTR", {"test_num": "PTR.TEST_NUM"}),
+        "PTR",
+        ["TEST_NUM", "HEAD_NUM", "SITE_NUM", "TEST_FLG", "RESULT", *described],
+        die=Related(NEXT, "PRR", ["SOFT_BIN", "X_COORD", "Y_COORD"], same=["HEAD_NUM", "SITE_NUM"]),
+        defaults=Related(FIRST, "PTR", described, same=["TEST_NUM"]),
     )
     name, units, low, high = (f"coalesce(PTR.{field}, defaults.{field})" for field in described)
     # Spark orders NaN above every number; here NaN lies within no limits and bounds nothing.
     is_within = "result BETWEEN lo_limit AND hi_limit AND NOT isnan(hi_limit)"
-    return (
-        records.where("rec_name = 'PTR'")
-        .selectExpr(
-            "file_id",
-            "rec_idx",
-            "test_num",
-            "site_no",
-            "die.rec_idx AS die_rec_idx",
-            "die.X_COORD AS x",
-            "die.Y_COORD AS y",
-            "die.SOFT_BIN AS sbin",
-            f"if(PTR.TEST_FLG & {INVALID_RESULT_FLAG} = 0, double(PTR.RESULT), NULL) AS result",
-            f"{name} AS test_name",
-            f"{units} AS units",
-            f"double({low}) AS lo_limit",
-            f"double({high}) AS hi_limit",
-        )
-        .selectExpr("*", f"if({all_present('result', 'lo_limit', 'hi_limit')}, {is_within}, NULL) AS in_limits")
+    measured = records.selectExpr(
+        "file_id",
+        "rec_idx",
+        "PTR.TEST_NUM AS test_num",
+        "PTR.SITE_NUM AS site_no",
+        "die.rec_idx AS die_rec_idx",
+        "die.X_COORD AS x",
+        "die.Y_COORD AS y",
+        "die.SOFT_BIN AS sbin",
+        f"if(PTR.TEST_FLG & {INVALID_RESULT_FLAG} = 0, double(PTR.RESULT), NULL) AS result",
+        f"{name} AS test_name",
+        f"{units} AS units",
+        f"double({low}) AS lo_limit",
+        f"double({high}) AS hi_limit",
     )
+    is_known = all_present("result", "lo_limit", "hi_limit")
+    return measured.selectExpr("*", f"if({is_known}, {is_within}, NULL) AS in_limits")
 
 
 def pin_results(files: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from lotlens import queries
 from lotlens.ml.splits import holdout_split
 from lotlens.operators.runs import check_spans
+from lotlens.session import literal_rows
+from lotlens.sources.files import whole_files
+from lotlens.stdf import results
 from tests.support import make_dies, make_ledger, values
 
 # The most shuffles that the rows of each query may pass through, all of them inside the JVM.
@@ -59,3 +62,9 @@ def test_one_huge_lot_or_label_is_shared_among_the_tasks(spark):
 
 def test_all_features_of_a_map_come_from_one_pass(spark, small_dir, capsys):
     assert plan_of(queries.catalog()["grid_feature_vector"](spark, small_dir), capsys).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("relate", [results.die_table, results.parametric_results])
+def test_the_records_of_ordinary_logs_are_related_without_a_shuffle(spark, capsys, relate):
+    plan = plan_of(relate(whole_files(literal_rows(spark, [(1, b"")], "file_id bigint, content binary"))), capsys)
+    assert plan.count("MapInArrow") == 1 and not re.search("Exchange|Sort|Window", plan)

@@ -67,6 +67,28 @@ def test_rewriting_gives_the_little_endian_log_without_unknown_records(spark, tm
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [log_with_rare_types("<")] * 2
 
 
+def test_rewriting_keeps_spare_nibbles_and_bytes_that_belong_to_no_field(spark, tmp_path):
+    def log(order):
+        odd_states = struct.pack(f"{order}IBBBBHH", 9, 1, 1, 0, 0, 3, 1) + b"\x21\xf3" + struct.pack(f"{order}f", 0.5)
+        generic_nibble = struct.pack(f"{order}HBB", 1, 13, 0xA5)
+        surplus, cut_in_a_field = b"\x01\x02\xaa\xbb", b"\x01\xff\x07\x08"
+        bodies = [(15, 15, odd_states), (50, 10, generic_nibble), (5, 10, surplus), (2, 10, cut_in_a_field)]
+        return FAR[order] + b"".join(pack_record(*record, order) for record in bodies)
+
+    rewrite_little_endian(files_of(spark, log("<"), log(">")), str(tmp_path))
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [log("<")] * 2
+
+
+def test_a_result_finds_its_die_across_the_batches_of_a_long_log(spark):
+    def log(tests):
+        filler = pack_record(201, 7, bytes(60_000))
+        measured = b"".join(pack_record(15, 10, struct.pack("<IBB", number, 1, 1)) + filler for number in range(tests))
+        return FAR["<"] + measured + pack_record(5, 20, struct.pack("<BBBHHH", 1, 1, 0, 0, 1, tests))
+
+    found = results.parametric_results(files_of(spark, log(3), log(90), log(2)).coalesce(1))
+    assert values(found, "file_id", "sbin") == [(0, 3)] * 3 + [(1, 90)] * 90 + [(2, 2)] * 2
+
+
 def test_stored_record_tables_can_be_written_as_a_log_again(spark, tmp_path):
     tables = write_record_tables(files_of(spark, log_with_rare_types(">")), f"{tmp_path}/tables")
     write_typed_logs(tables, f"{tmp_path}/logs")
