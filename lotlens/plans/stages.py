@@ -11,11 +11,12 @@ it again: finished stages are skipped, and an unfinished one replaces whatever i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
-from itertools import batched
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial, reduce
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotlens.operators import runs
 from lotlens.operators.excursions import excursion_report
@@ -24,11 +25,11 @@ from lotlens.operators.readings import drop_empty_columns
 from lotlens.operators.yields import bin_yields
 from lotlens.plans.report_models import ReportModels
 from lotlens.schemas import LOT_ANALYSIS, LOT_DATA, LOT_INFO, LOT_STATS, RUNS, column_names
-from lotlens.session import concurrently, for_each, literal_rows, materialize
+from lotlens.session import concurrently, for_each, literal_rows, materialize, scratch_scope
 from lotlens.sources import exports, filesystem
 from lotlens.sources.csv_files import write_csv
-from lotlens.sources.files import quarantine
-from lotlens.sources.store import StoredTable
+from lotlens.sources.files import quarantine, quarantine_skipped, read_files, read_listed
+from lotlens.sources.store import StagedPart, StoredTable
 
 # The name of a delivery. One that was loaded before adds nothing, even if its dies have no times.
 Delivery = int | str
@@ -49,6 +50,7 @@ class YieldStore:
         self.limit_history = StoredTable(spark, f"{path}/limit_history")
         self.lot_analysis = StoredTable(spark, f"{path}/lot_analysis")
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
+        self.delivered_files = StoredTable(spark, f"{path}/delivered_files")
 
     def stage_tables(self) -> dict[str, StoredTable]:
         """The tables that the four stages end with, by name."""
@@ -103,34 +105,59 @@ def _with_task_id(rows: DataFrame, task_id: int, schema: str) -> DataFrame:
 
 
 def load_lot_info(store: YieldStore, deliveries: Mapping[Delivery, DataFrame]) -> None:
-    """Stage 1 for deliveries of dies, in the given order. One without new dies takes no task id."""
+    """Stage 1 for separate deliveries of dies, in the given order. One without new dies takes no task id."""
     for group in batched(store.unloaded(deliveries).items(), DELIVERIES_AT_ONCE):
-        _load_in_order(store, dict(group))
+        with scratch_scope(store.spark):
+            _load_in_order(store, dict(group))
 
 
 def _load_in_order(store: YieldStore, deliveries: Mapping[Delivery, DataFrame]) -> None:
-    """Only the small ledger entries depend on one another. They are committed last, once their dies are stored."""
     ledger = store.ledger()
 
-    def check(dies: DataFrame) -> DataFrame:
-        return materialize(runs.check_spans(dies, ledger))
-
-    def store_dies(task_id: int, dies: DataFrame, spans: DataFrame, recent: DataFrame | None) -> None:
-        store.new_dies(task_id).replace(runs.new_dies(dies, spans, recent))
-
-    checks = [partial(check, dies) for dies in deliveries.values()]
-    first_id, *checked = concurrently(store.spark, [partial(runs.next_task_id, ledger), *checks])
-    staged, writes, recent = [], [], None
-    for (name, dies), spans in zip(deliveries.items(), checked, strict=True):
-        task_id = first_id + len(staged)
-        entries = store.lot_info.stage(runs.ledger_entries(spans, task_id, recent), task_id=task_id, delivery=name)
+    def store_dies(entries: StagedPart, loaded: DataFrame) -> None:
+        store.new_dies(entries.tags["task_id"]).replace(runs.new_dies(deliveries[entries.tags["delivery"]], loaded))
+
+    spans = for_each(store.spark, deliveries, lambda name: materialize(runs.check_spans(deliveries[name], ledger)))
+    tasks = list(_stage_tasks(store, spans))
+    concurrently(store.spark, [partial(store_dies, *task) for task in tasks])
+    store.lot_info.commit(*(entries for entries, _ in tasks))
+
+
+def load_die_table(store: YieldStore, dies: DataFrame, most_tasks: int | None = None) -> None:
+    """Stage 1 for the deliveries of one table of dies, by ascending `batch_no`, until `most_tasks` have new dies.
+
+    However many deliveries there are, one scan finds their spans and a second one stores their new dies.
+    """
+    known = [name for name in store.tasks().values() if isinstance(name, int)]
+    with scratch_scope(store.spark):
+        waiting = dies.where(~F.col("batch_no").isin(known))
+        spans = materialize(runs.check_spans(waiting, store.ledger(), by=["batch_no"]), "batch_no")
+        numbers = sorted(row.batch_no for row in spans.select("batch_no").distinct().collect())
+        by_delivery = {number: spans.where(f"batch_no = {number:d}") for number in numbers}
+        if not (tasks := list(islice(_stage_tasks(store, by_delivery), most_tasks))):
+            return
+        task_of = {entries.tags["delivery"]: entries.tags["task_id"] for entries, _ in tasks}
+        loaded = reduce(DataFrame.union, (loaded for _, loaded in tasks))
+        fresh = runs.new_dies(dies.where(F.col("batch_no").isin(*task_of)), loaded, by=["batch_no"])
+        shared = StoredTable(store.spark, f"{store.path}/new_dies/shared")
+        for part in shared.stage_split(fresh, "batch_no", "delivery"):
+            store.new_dies(task_of[part.tags["delivery"]]).replace_with(part)
+        store.lot_info.commit(*(entries for entries, _ in tasks))
+
+
+def _stage_tasks(store: YieldStore, spans: Mapping[Delivery, DataFrame]) -> Iterator[tuple[StagedPart, DataFrame]]:
+    """For each delivery that has new dies: its ledger entries, and its spans that were loaded before it.
+
+    Only these small tables depend on one another. The entries are to be committed last, once the dies are stored.
+    """
+    task_id, recent = runs.next_task_id(store.ledger()), None
+    for name, own in spans.items():
+        entries = store.lot_info.stage(runs.ledger_entries(own, task_id, recent), task_id=task_id, delivery=name)
         if not entries.rows.isEmpty():
-            staged.append(entries)
-            writes.append(partial(store_dies, task_id, dies, spans, recent))
-            recent = entries.rows if recent is None else recent.union(entries.rows)
-    concurrently(store.spark, writes)
-    for entries in staged:
-        store.lot_info.commit(entries)
+            yield entries, runs.loaded_spans(own, recent)
+            task_id, recent = task_id + 1, entries.rows if recent is None else recent.union(entries.rows)
+            if task_id % DELIVERIES_AT_ONCE == 0:
+                recent = materialize(recent)
 
 
 def load_exports(store: YieldStore, deliveries: Mapping[Delivery, DataFrame]) -> None:
@@ -139,19 +166,44 @@ def load_exports(store: YieldStore, deliveries: Mapping[Delivery, DataFrame]) ->
 
     def unpack(name: Delivery) -> DataFrame:
         headers = exports.check_headers(waiting[name])
-        set_aside = partial(quarantine, store.quarantine, headers.where("status IS NOT NULL"), delivery=name)
+        set_aside = partial(quarantine, store.quarantine, headers.where("status IS NOT NULL"))
         return concurrently(store.spark, [partial(exports.read_wide_dies, waiting[name], headers), set_aside])[0]
 
-    load_lot_info(store, for_each(store.spark, waiting, unpack))
+    with scratch_scope(store.spark):
+        load_lot_info(store, for_each(store.spark, waiting, unpack))
+
+
+def load_export_folder(store: YieldStore, folder: str, label: str | None = None) -> None:
+    """Stage 1 for the files of a folder that no task has loaded yet, as one delivery.
+
+    A file is known by its path and its content, so files that are added or changed later are loaded by the next run.
+    The delivery is named after the folder, or `label`, and the digests. Empty and hidden files are set aside.
+    """
+    spark, loaded = store.spark, set(store.tasks().values())
+
+    def load() -> None:
+        files = read_files(spark, folder)
+        listing = files.select("file_id", "length", "digest")
+        if has_history := store.delivered_files.exists():
+            seen = store.delivered_files.read_parts(lambda tags: tags["delivery"] in loaded)
+            listing = listing.join(seen, ["file_id", "digest"], "left_anti")
+        listing = materialize(listing)
+        if signature := listing.selectExpr("hex(bit_xor(xxhash64(file_id, digest)))").first()[0]:
+            name = f"{label or filesystem.qualified(spark, folder)}@{signature}"
+            store.delivered_files.append(listing, delivery=name)
+            load_exports(store, {name: read_listed(listing) if has_history else files})
+
+    with scratch_scope(spark):
+        concurrently(spark, [load, partial(quarantine_skipped, store.quarantine, folder, exports.MISSING_COLUMN)])
 
 
 def write_handoffs(store: YieldStore, folder: str) -> None:
-    """Write the new dies of each task that `folder` still lacks as CSV, without the columns that are always empty."""
+    """Write the new dies of each task that `folder` still lacks as CSV, without optional columns that are all empty."""
     written = filesystem.child_names(store.spark, folder)
     for task_id in store.tasks():
         if f"task-{task_id}" not in written:
             with filesystem.new_folder(store.spark, f"{folder}/task-{task_id}") as draft:
-                write_csv(drop_empty_columns(store.new_dies(task_id).read(), keep=exports.DIE_COLUMNS), draft)
+                write_csv(drop_empty_columns(store.new_dies(task_id).read(), keep=exports.REQUIRED_COLUMNS), draft)
 
 
 def store_yields(store: YieldStore, task_id: int, dies: DataFrame) -> None:
@@ -186,8 +238,9 @@ def analyse_lots(
     if not store.lot_data.has(task_id=task_id):
         return
     report = excursion_report(store.lot_data.read(task_id=task_id), limits)
-    if models:
-        report = models.annotate(report, dies)
-    else:
-        report = report.selectExpr("*", "bigint(NULL) AS retest", "string(NULL) AS wafer_signature")
-    store.lot_analysis.append(_with_task_id(report, task_id, LOT_ANALYSIS), task_id=task_id)
+    with scratch_scope(store.spark):
+        if models:
+            report = models.annotate(report, dies)
+        else:
+            report = report.selectExpr("*", "bigint(NULL) AS retest", "string(NULL) AS wafer_signature")
+        store.lot_analysis.append(_with_task_id(report, task_id, LOT_ANALYSIS), task_id=task_id)

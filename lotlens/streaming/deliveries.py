@@ -1,18 +1,23 @@
 """Extending the disposition report as deliveries of raw exports arrive.
 
-A delivery is a numbered subfolder of the landing folder, which the sender moves into place when it is complete.
+A delivery is a numbered subfolder of the landing folder, which the sender moves into place when it is complete. It may
+have subfolders of its own.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from lotlens.plans.disposition import Disposition
-from lotlens.session import materialize
-from lotlens.sources.files import stream_files
-from lotlens.streaming.runner import run_stream
-
-_DELIVERY_NUMBER = r"coalesce(try_cast(regexp_extract(file_id, r'/(-?\d+)/[^/]+$') AS bigint), 0)"
+from lotlens.plans.stages import DELIVERIES_AT_ONCE
+from lotlens.session import for_each, materialize
+from lotlens.sources import filesystem
+from lotlens.sources.exports import MISSING_COLUMN
+from lotlens.sources.files import quarantine_skipped, read_listed, stream_arrivals
+from lotlens.streaming.runner import watch_folder
 
 
 def delivery_number(name: str) -> int:
@@ -24,14 +29,23 @@ def watch_exports(job: Disposition, landing: str, interval: str | None = None) -
     """Take each delivery that has arrived since the last run through all four stages, lowest number first.
 
     Files that are added to a delivery after it was processed form a task of their own. Files outside a numbered
-    folder count as delivery 0.
+    folder count as delivery 0. Empty and hidden files are set aside.
     """
+    spark = job.store.spark
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch cannot be read in part, so it is split by delivery once rather than rescanned for each.
-        files = materialize(batch, "delivery")
-        numbers = sorted(row.delivery for row in files.select("delivery").distinct().collect())
-        job.process_exports({f"{number}@{batch_id}": files.where(f"delivery = {number:d}") for number in numbers})
+        listing = materialize(batch)
+
+        def files_of(name: str) -> DataFrame:
+            return read_listed(listing.where(f"delivery = {delivery_number(name)}"))
+
+        numbers = sorted(row.delivery for row in listing.select("delivery").distinct().collect())
+        for group in batched(numbers, DELIVERIES_AT_ONCE):
+            job.process_exports(for_each(spark, (f"{number}@{batch_id}" for number in group), files_of))
 
-    arrivals = stream_files(job.store.spark, landing).selectExpr("* EXCEPT (digest)", f"{_DELIVERY_NUMBER} AS delivery")
-    run_stream(arrivals, f"{job.store.path}/checkpoint", process, interval=interval)
+    # A micro-batch only lists files. Spark's own pacing could split a delivery, so a backlog is paced above.
+    below = f"substring(file_id, {len(filesystem.qualified(spark, landing)) + 2})"
+    number = rf"coalesce(try_cast(regexp_extract({below}, r'^(-?\d+)/') AS bigint), 0) AS delivery"
+    arrivals = stream_arrivals(spark, landing, paced=False).selectExpr("*", number)
+    sweep = partial(quarantine_skipped, job.store.quarantine, landing, MISSING_COLUMN)
+    watch_folder(arrivals, f"{job.store.path}/checkpoint", process, sweep, interval)

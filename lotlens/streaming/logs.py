@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.session import concurrently, materialize
-from lotlens.sources.files import quarantine, stream_files
+from lotlens.sources.files import quarantine, quarantine_skipped, read_listed, stream_arrivals
 from lotlens.sources.store import StoredTable
-from lotlens.stdf.audit import UNREADABLE, audit_logs
+from lotlens.stdf.audit import audit_logs
+from lotlens.stdf.framing import UNREADABLE
 from lotlens.stdf.results import die_table
-from lotlens.streaming.runner import run_stream
+from lotlens.streaming.runner import watch_folder
 
 _BIN_KEYS = ("lot", "insertion", "sbin")
 _LOADED_FILES = "digest string, file_id string"
@@ -27,17 +30,17 @@ class LogStore:
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
         self.loaded_files = StoredTable(spark, f"{path}/loaded_files")
 
-    def load(self, files: DataFrame, batch_id: int) -> None:
-        """Decode the files whose content has not been seen before, under any name."""
+    def load(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Decode the listed files whose content has not been seen before, under any name. No log is copied."""
         if self.loaded_files.has(batch_id=batch_id):
             return
-        files = materialize(files)
+        digests = materialize(read_listed(materialize(arrivals)).select("file_id", "length", "digest"))
         unseen = materialize(
-            files.groupBy("digest")
+            digests.groupBy("digest", "length")
             .agg(F.min("file_id").alias("file_id"))
             .join(self.loaded_files.read_or_empty(_LOADED_FILES), "digest", "left_anti")
         )
-        fresh = files.join(unseen, "file_id", "left_semi")
+        fresh = read_listed(unseen)
 
         def load_dies() -> None:
             self.dies.append(die_table(fresh), batch_id=batch_id)
@@ -45,11 +48,12 @@ class LogStore:
             self.wafer_counts.append(counts.withColumnRenamed("count", "dies"), batch_id=batch_id)
 
         def set_aside() -> None:
-            unreadable = materialize(audit_logs(fresh).where(f"status = '{UNREADABLE}'"))
-            quarantine(self.quarantine, files.join(unreadable, "file_id"), batch_id=batch_id)
+            unreadable = unseen.join(audit_logs(fresh).where(f"status = '{UNREADABLE}'"), "file_id", "left_semi")
+            with_copies = materialize(digests.join(unreadable, "digest", "left_semi"))
+            quarantine(self.quarantine, read_listed(with_copies).withColumn("status", F.lit(UNREADABLE)))
 
         concurrently(self.spark, [load_dies, set_aside])
-        self.loaded_files.append(unseen, batch_id=batch_id)
+        self.loaded_files.append(unseen.drop("length"), batch_id=batch_id)
 
     def bin_counts(self) -> DataFrame:
         """Per lot, insertion and soft bin: its dies, and the distinct files and wafers they came from."""
@@ -65,5 +69,6 @@ class LogStore:
 
 
 def watch_logs(store: LogStore, landing: str, interval: str | None = None) -> None:
-    """Load the logs that have arrived under `landing` since the last run."""
-    run_stream(stream_files(store.spark, landing), f"{store.path}/checkpoint", store.load, interval=interval)
+    """Load the logs that have arrived under `landing` since the last run. Empty and hidden files are set aside."""
+    sweep = partial(quarantine_skipped, store.quarantine, landing, UNREADABLE)
+    watch_folder(stream_arrivals(store.spark, landing), f"{store.path}/checkpoint", store.load, sweep, interval)

@@ -12,6 +12,7 @@ from lotlens.sources.store import KeyedTable, StoredTable
 from lotlens.streaming.runner import run_stream
 
 PREDICTIONS = "map_id bigint, label string, predicted string, confidence double"
+VOTES = "day date, score_id bigint, pattern string, reviewed_label string"
 DAILY_SUMMARY = "day date, pattern string, wafers bigint, reviewed bigint, correct bigint, accuracy double"
 
 
@@ -42,18 +43,17 @@ def daily_pattern_summary(votes: DataFrame) -> DataFrame:
 def track_pattern_summary(log: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep `<folder>/daily_summary` current from a stream of logged scores, and return it.
 
-    A repeat may come at any time, so a state store could never forget a score. The votes go to a table instead,
-    and each batch counts the days that it touched afresh.
+    A repeat may come at any time, so a state store could never forget a score. The votes go to a table that is filed
+    by day instead, and each batch counts the days that it touched afresh without opening any other.
     """
-    votes = StoredTable(log.sparkSession, f"{folder}/votes")
-    summary = KeyedTable(log.sparkSession, f"{folder}/daily_summary", ("day", "pattern"), DAILY_SUMMARY)
+    spark, by_day = log.sparkSession, "unix_date(day)"
+    votes = KeyedTable(spark, f"{folder}/votes", ("day", "score_id"), VOTES, by_day)
+    summary = KeyedTable(spark, f"{folder}/daily_summary", ("day", "pattern"), DAILY_SUMMARY, "year(day)")
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, _: int) -> None:
         arrived = logged_votes(batch).where("pattern_code IS NOT NULL")
-        dated = arrived.selectExpr("score_id", "date(scored_at) AS day", "pattern", "reviewed_label")
-        votes.append(dated.sortWithinPartitions("day"), batch_id=batch_id)
-        days = [row.day for row in votes.read(batch_id=batch_id).select("day").distinct().collect()]
-        summary.upsert(daily_pattern_summary(votes.read().where(F.col("day").isin(days)).distinct()))
+        days = votes.upsert(arrived.selectExpr("date(scored_at) AS day", "score_id", "pattern", "reviewed_label"))
+        summary.upsert(daily_pattern_summary(votes.read(days)))
 
     run_stream(log, f"{folder}/checkpoint", revise, interval=interval)
     return summary.read()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lotlens.session import setting_unless_given
+from lotlens.session import scratch_scope, setting_unless_given
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -18,9 +18,37 @@ def run_stream(
     output_mode: str = "append",
     interval: str | None = None,
 ) -> None:
-    """Handle everything that has arrived and return; with an `interval` such as "5 minutes", run until stopped."""
+    """Handle everything that has arrived and return; with an `interval` such as "5 minutes", run until stopped.
+
+    Whatever intermediate tables a micro-batch needs are removed when it ends.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     # A file stream would otherwise start one task per new file just to look up its size.
     with setting_unless_given(stream.sparkSession, _LISTING_TASKS, stream.sparkSession.sparkContext.defaultParallelism):
-        writer.foreachBatch(handle_batch).trigger(**trigger).start().awaitTermination()
+        writer.foreachBatch(handle_and_tidy).trigger(**trigger).start().awaitTermination()
+
+
+def watch_folder(
+    arrivals: DataFrame,
+    checkpoint: str,
+    handle_batch: Callable[[DataFrame, int], None],
+    sweep: Callable[[], None],
+    interval: str | None = None,
+) -> None:
+    """`run_stream` for a folder of files, with a `sweep` for those that a stream never shows.
+
+    A job that keeps running sweeps after every micro-batch, and any other once at its end.
+    """
+
+    def handle_and_sweep(batch: DataFrame, batch_id: int) -> None:
+        handle_batch(batch, batch_id)
+        sweep()
+
+    run_stream(arrivals, checkpoint, handle_and_sweep if interval else handle_batch, interval=interval)
+    sweep()

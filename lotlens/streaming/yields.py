@@ -10,6 +10,7 @@ from lotlens.operators.limits import DEFAULT_POLICY, LimitPolicy
 from lotlens.operators.yields import on_known_wafers
 from lotlens.schemas import WAFER_BIN_KEYS, WAFER_KEYS
 from lotlens.session import materialize
+from lotlens.sources import filesystem
 from lotlens.sources.store import KeyedTable
 from lotlens.streaming.runner import run_stream
 
@@ -19,19 +20,29 @@ WAFER_YIELDS = (
 
 
 def track_wafer_yields(
-    dies: DataFrame, limits: DataFrame, folder: str, policy: LimitPolicy = DEFAULT_POLICY, interval: str | None = None
+    dies: DataFrame,
+    limits: DataFrame,
+    folder: str,
+    policy: LimitPolicy = DEFAULT_POLICY,
+    interval: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep `<folder>/wafer_yields` current from a stream of dies, and return it.
 
     The stream's state is one counter per wafer and bin. It has no watermark, because a die counts however late
     it comes. One new die shifts all yields of its wafer, so each batch rewrites the wafers it touched, and no others.
+    It reads only their `buckets`, whose number the first run fixes; the default is one for each core.
     """
-    table = KeyedTable(dies.sparkSession, f"{folder}/wafer_yields", WAFER_BIN_KEYS, WAFER_YIELDS)
+    spark, layout = dies.sparkSession, f"{folder}/layout.json"
+    if not filesystem.exists(spark, layout):
+        filesystem.write_json(spark, layout, {"buckets": buckets or spark.sparkContext.defaultParallelism})
+    bucket = f"pmod(xxhash64({', '.join(WAFER_KEYS)}), {filesystem.read_json(spark, layout)['buckets']:d})"
+    table = KeyedTable(spark, f"{folder}/wafer_yields", WAFER_BIN_KEYS, WAFER_YIELDS, bucket)
 
     def revise(totals: DataFrame, _: int) -> None:
         counts = materialize(totals)
         if table.exists():
-            earlier = table.read().join(counts, list(WAFER_KEYS), "left_semi").select(*counts.columns)
+            earlier = table.matching(counts.select(*WAFER_KEYS)).select(*counts.columns)
             # Totals only grow, so the larger of the stored and the streamed count is the current one.
             counts = counts.unionByName(earlier).groupBy(*WAFER_BIN_KEYS).agg(F.max("qty").alias("qty"))
         table.upsert(screen_wafers(counts, WAFER_KEYS, limits, policy))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.schemas import DIES, INPUT_TABLES, LOT_STATS, RUNS, column_names
+from lotlens.schemas import DIES, LOT_STATS, RUNS, column_names
 from lotlens.session import literal_rows
 
 Rows = DataFrame | pa.Table | Iterable[Mapping]
@@ -66,10 +67,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 @cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -96,6 +95,13 @@ def export_text(*groups: Mapping) -> str:
     return "\n".join(lines) + "\n"
 
 
+def backdate(path: Path, days: int = 30) -> None:
+    """Give a file, or all in a folder, the time of one that was finished long before it was moved into place."""
+    then = time.time() - days * 86_400
+    for entry in (path, *path.rglob("*")):
+        os.utime(entry, (then, then))
+
+
 def make_ledger(spark: SparkSession, *runs: Mapping) -> DataFrame:
     return frame(spark, RUNS, (DEFAULT_RUN | dict(run) for run in runs))
 
