@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import quoted
-from lotlens.session import materialize
+from lotlens.session import for_each, materialize, scratch_scope
 
 SETTING_PREFIX = "spark.lotlens.jdbc."
 URL_SETTING = f"{SETTING_PREFIX}url"
 
+IfExists = Literal["append", "refill", "replace", "fail"]
+
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?")
 
 
@@ -85,50 +87,118 @@ def text_widths(rows: DataFrame) -> dict[str, int]:
     return dict(zip(names, rows.agg(*widths).first())) if names else {}
 
 
-def publish(
-    rows: DataFrame, database: Database, table: str, if_exists: Literal["append", "replace", "fail"] = "append"
-) -> None:
+def stored_columns(spark: SparkSession, database: Database, table: str) -> dict[str, int] | None:
+    """The declared width of each column of a table; None if there is no such table."""
+    schema, _, name = _checked(table).rpartition(".")
+    with _connection(spark, database) as connection:
+        catalog = connection.getMetaData()
+        spellings = {(schema, name), (schema.upper(), name.upper()), (schema.lower(), name.lower())}
+        found = (catalog.getTables(None, owner or connection.getSchema(), own, None) for owner, own in spellings)
+        if not any(tables.next() for tables in found):
+            return None
+        columns = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        return {columns.getColumnName(at): columns.getPrecision(at) for at in range(1, columns.getColumnCount() + 1)}
+
+
+def publish(rows: DataFrame, database: Database, table: str, if_exists: IfExists = "append") -> None:
     """Put `rows` into `table`. A new table's text columns fit their longest value.
 
-    The executors fill a staging table in chunks, and one transaction then moves its rows over. Readers thus
-    never see half a load, and a task that was retried after it had committed cannot add its rows twice.
+    If the table exists, `append` adds to it and `refill` swaps its rows; both widen text columns that are too narrow.
+    `replace` creates it anew with the columns of `rows`, and `fail` refuses.
     """
+    publish_together(database, {table: (rows, if_exists)})
+
+
+def publish_together(database: Database, loads: Mapping[str, tuple[DataFrame, IfExists]]) -> None:
+    """`publish` to several tables, by name, all or none.
+
+    The executors fill staging tables in chunks, and one transaction then moves their rows over. Readers thus never
+    see half a load, and a task that was retried after it had committed cannot add its rows twice. Some databases
+    commit a changed definition at once, so those changes come before any row is moved.
+    """
+    spark = next(iter(loads.values()))[0].sparkSession
+    staged = {table: f"{_checked(table)}_{uuid.uuid4().hex[:8]}" for table in loads}
+
+    def measure(table: str) -> tuple[DataFrame, dict[str, int]]:
+        numbered = materialize(loads[table][0].withColumn("_row", F.monotonically_increasing_id()))
+        return numbered, text_widths(numbered)
+
+    definitions, moves = [], []
+    try:
+        with scratch_scope(spark):
+            for table, (numbered, widths) in for_each(spark, loads, measure).items():
+                rows, if_exists = loads[table]
+                definitions += _define(rows, widths, database, table, if_exists)
+                moves += [f"DELETE FROM {table}"] * (if_exists == "refill")
+                moves.append(_stage(numbered, widths, database, staged[table], table))
+        execute(spark, database, definitions + moves)
+    finally:
+        created = [name for name in staged.values() if stored_columns(spark, database, name)]
+        execute(spark, database, [f"DROP TABLE {name}" for name in created])
+
+
+def _checked(table: str) -> str:
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"Not a table name: {table!r}")
-    creation = {"append": "ignore", "replace": "ignore", "fail": "errorifexists"}[if_exists]
-    spark = rows.sparkSession
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    widths = text_widths(numbered)
-
-    def write(frame: DataFrame, name: str, mode: str) -> None:
-        writer = frame.write.format("jdbc").options(
-            **database.options(), dbtable=name, batchsize=database.chunk_rows, numPartitions=database.connections
-        )
-        if widths:
-            declared = (f"{quoted(column)} VARCHAR({width})" for column, width in widths.items())
-            writer = writer.option("createTableColumnTypes", ", ".join(declared))
-        writer.save(mode=mode)
+    return table
+
+
+def _dialect(spark: SparkSession, database: Database):
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
 
+
+def _write(rows: DataFrame, widths: Mapping[str, int], database: Database, table: str) -> None:
+    """Create a table and fill it."""
+    writer = rows.write.format("jdbc").options(
+        **database.options(), dbtable=table, batchsize=database.chunk_rows, numPartitions=database.connections
+    )
+    if widths:
+        declared = (f"{quoted(column)} VARCHAR({width})" for column, width in widths.items())
+        writer = writer.option("createTableColumnTypes", ", ".join(declared))
+    writer.save(mode="errorifexists")
+
+
+def _define(
+    rows: DataFrame, widths: Mapping[str, int], database: Database, table: str, if_exists: IfExists
+) -> list[str]:
+    """Create a table that is missing; for an existing one, return the statements that make `rows` fit."""
+    if if_exists not in get_args(IfExists):
+        raise ValueError(f"if_exists must be one of {get_args(IfExists)}")
+    spark = rows.sparkSession
+    dialect, stored = _dialect(spark, database), stored_columns(spark, database, table)
+    if stored is None or if_exists == "fail":
+        _write(rows.limit(0), widths, database, table)
+        return []
+    if if_exists == "replace":
+        type_of = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.getJdbcType
+        fields = rows._jdf.schema().fields()
+        types = {column.name(): type_of(column.dataType(), dialect).databaseTypeDefinition() for column in fields}
+        types |= {name: f"VARCHAR({width})" for name, width in widths.items()}
+        columns = ", ".join(f"{dialect.quoteIdentifier(name)} {data_type}" for name, data_type in types.items())
+        return [f"DROP TABLE {table}", f"CREATE TABLE {table} ({columns})"]
+    # Spark's dialect for Derby leaves out the keywords that Derby needs.
+    keywords = "SET DATA TYPE " if database.url.startswith("jdbc:derby") else ""
+    narrow = {name: width for name, width in widths.items() if 0 < stored.get(name, 0) < width}
+    return [dialect.getUpdateColumnTypeQuery(table, name, f"{keywords}VARCHAR({narrow[name]})") for name in narrow]
+
+
+def _stage(numbered: DataFrame, widths: Mapping[str, int], database: Database, staging: str, table: str) -> str:
+    """Fill the table `staging`, and return the statement that copies its rows to `table`."""
     # Spark binds a null text as a CLOB, which some databases refuse for a VARCHAR. It is staged as a flag.
     flags = {name: f"_null_{at}" for at, name in enumerate(widths)}
     staged = numbered.withColumns({flag: F.col(quoted(name)).isNull().cast("int") for name, flag in flags.items()})
-    staging = f"{table}_{uuid.uuid4().hex[:8]}"
-    write(numbered.drop("_row").limit(0), table, creation)
-    write(staged.withColumns({name: F.coalesce(quoted(name), F.lit("")) for name in widths}), staging, "errorifexists")
+    filled = staged.withColumns({name: F.coalesce(quoted(name), F.lit("")) for name in widths})
+    _write(filled, widths, database, staging)
 
-    identifier = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier
+    identifier, columns = _dialect(numbered.sparkSession, database).quoteIdentifier, numbered.drop("_row").columns
     values = [
         f"CASE WHEN {identifier(flags[name])} = 0 THEN {identifier(name)} END" if name in flags else identifier(name)
-        for name in rows.columns
+        for name in columns
     ]
-    move = (
-        f"INSERT INTO {table} ({', '.join(map(identifier, rows.columns))}) "
+    return (
+        f"INSERT INTO {table} ({', '.join(map(identifier, columns))}) "
         f"SELECT {', '.join(values)} FROM (SELECT DISTINCT * FROM {staging}) staged"
     )
-    try:
-        execute(spark, database, [f"DELETE FROM {table}", move] if if_exists == "replace" else [move])
-    finally:
-        execute(spark, database, [f"DROP TABLE {staging}"])
 
 
 def read_published(spark: SparkSession, database: Database, table: str, split_on: str = "task_id") -> DataFrame:
@@ -137,8 +207,8 @@ def read_published(spark: SparkSession, database: Database, table: str, split_on
     def reader():
         return spark.read.format("jdbc").options(**database.options(), fetchsize=database.chunk_rows)
 
-    column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(split_on)
-    bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
+    column = _dialect(spark, database).quoteIdentifier(split_on)
+    bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {_checked(table)}"
     low, high = reader().option("query", bounds).load().first()
     ranges = {"partitionColumn": split_on, "lowerBound": low or 0, "upperBound": (high or 0) + 1}
     return reader().options(dbtable=table, numPartitions=database.connections, **ranges).load()

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from lotlens.schemas import DIES
-from lotlens.session import literal_rows, shared_folder
+from lotlens.session import concurrently, literal_rows, materialize, scratch_scope, shared_folder
+from lotlens.sources import filesystem
 from lotlens.sources.csv_files import read_csv, write_csv
-from lotlens.sources.database import Database, publish, read_published, text_widths
+from lotlens.sources.database import Database, publish, read_published, stored_columns, text_widths
 from lotlens.sources.files import write_files
 from lotlens.sources.store import KeyedTable, StoredTable
 from lotlens.sources.tables import run_sql
@@ -77,6 +78,28 @@ def test_database_tables_are_appended_to_protected_replaced_and_emptied(spark):
         assert_same_rows(read_published(spark, database, "runs"), rows)
 
 
+def test_longer_text_fits_a_database_table_later(spark):
+    database, short = Database.from_settings(spark), make_ledger(spark, {})
+    longer, longest = (make_ledger(spark, {"lot": "L" * length}) for length in (30, 60))
+    publish(short, database, "runs")
+    for rows, mode, expected in (
+        (longer, "append", short.union(longer)),
+        (longest, "refill", longest),
+        (longer.drop("package"), "replace", longer.drop("package")),
+    ):
+        publish(rows, database, "runs", mode)
+        assert_same_rows(read_published(spark, database, "runs"), expected)
+        assert stored_columns(spark, database, "runs")["lot"] == text_widths(expected)["lot"]
+
+
+def test_a_scratch_scope_removes_what_its_threads_stored_and_nothing_else(spark):
+    before = materialize(spark.range(2))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+        assert inside.count() == 3
+    assert before.count() == 2 and not any(filesystem.exists(spark, file) for file in inside.inputFiles())
+
+
 def test_parameters_are_values_and_never_sql(spark):
     lot = "x' OR '1'='1"
     tables = {"dies": make_dies(spark, {}, {"lot": lot})}
