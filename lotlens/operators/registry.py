@@ -15,7 +15,10 @@ from lotlens.schemas import PROGRAM_KEYS
 MODEL_SUFFIX = "_VC_model.sav"
 MANIFEST_SUFFIX = "_training_header.csv"
 
-RETEST_KIND = "retest"
+RETEST_KIND, PATTERN_KIND = "retest", "pattern"
+
+# The name under which the pattern model is registered.
+PATTERN_MODEL = "PR_VE_model_9cat.sav"
 
 # `<product>_<version>`; null if either is unknown.
 MODEL_PREFIX = "concat(product_type, '_', tp_version)"
@@ -66,7 +69,7 @@ def _with_listed_features(entries: DataFrame) -> DataFrame:
 def manifest_features(registry: DataFrame) -> DataFrame:
     """One row per manifest and feature, with its `position`."""
     return (
-        _with_listed_features(registry.where(_IS_MANIFEST))
+        _with_listed_features(manifests_of(registry))
         .selectExpr("entry_id", "typ", "posexplode(listed) AS (position, entry)")
         .selectExpr("entry_id", "position", "typ", "entry.*")
     )
@@ -95,6 +98,16 @@ def usable_models(registry: DataFrame) -> DataFrame:
     )
 
 
+def manifests_of(registry: DataFrame) -> DataFrame:
+    return registry.where(_IS_MANIFEST)
+
+
+def with_planned_models(registry: DataFrame) -> DataFrame:
+    """The manifests, and for each a stand-in entry for the model that is yet to be trained on its features."""
+    model_typ = F.expr(f"concat(left(typ, length(typ) - {len(MANIFEST_SUFFIX)}), '{MODEL_SUFFIX}')")
+    return manifests_of(registry).union(manifests_of(registry).withColumn("typ", model_typ))
+
+
 def assign_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Join each row with the model of its product and version, or else with the most recently trained one.
 
