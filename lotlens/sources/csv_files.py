@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from lotlens.functions.keys import quoted
 from lotlens.functions.parsing import fields_sql
+from lotlens.operators.ordering import number_rows
+from lotlens.session import materialize
+from lotlens.sources.files import read_files
+from lotlens.sources.text import text_pieces
 
 _DIALECT = {
     "header": "true",
@@ -47,3 +51,22 @@ def read_numeric_csv(spark: SparkSession, path: str, key: str, columns: Sequence
     schema = ", ".join(f"{quoted(name or f'_{at}')} {types.get(name, 'string')}" for at, name in enumerate(header))
     reader = spark.read.schema(schema).options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     return reader.csv(path).select(*map(quoted, types))
+
+
+def read_bare_numbers(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """`line_no` and the `values` of CSV files that hold a header and `width` numbers, which count by position.
+
+    Data lines are numbered from 1 through all files in the order of their names. Empty fields and NaN count as 0.
+    Raises `ValueError` for a file whose header or any line has another width, or that holds something but numbers.
+    """
+    numbers = f"transform({fields_sql('line')}, field -> nanvl(try_cast(if(field = '', '0', field) AS double), 0D))"
+    lines = materialize(
+        text_pieces(read_files(spark, path))
+        .selectExpr("file_id", "piece", f"size({fields_sql('header')}) AS named", "lines")
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (at, line)")
+        .selectExpr("file_id", "piece", "at", "named", f"{numbers} AS values")
+    )
+    is_misfit = f"named != {width:d} OR array_size(values) != {width:d} OR exists(values, value -> value IS NULL)"
+    if misfit := lines.where(is_misfit).select("file_id").first():
+        raise ValueError(f"{misfit.file_id} does not have {width} columns of numbers")
+    return number_rows(lines.where("at IS NOT NULL"), ["file_id", "piece", "at"], "line_no").select("line_no", "values")
