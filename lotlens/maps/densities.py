@@ -47,7 +47,10 @@ def _count_defects(maps: DataFrame, keep: Sequence[str], regions: Sequence[Colum
         .groupBy("side")
         .agg(F.array(*map(F.count_if, regions)).alias("areas"))
     )
-    return defects.join(areas, "side", "left")
+    # Nearly all maps have the same side, so each side's areas are copied to every salt that a map may draw.
+    salts = int(maps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = defects.withColumn("salt", F.pmod(F.hash(*keep), F.lit(salts)))
+    return salted.join(areas.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt"), ["side", "salt"], "left")
 
 
 def disc_defect_rates(maps: DataFrame, keep: Sequence[str] = ("map_id", "label")) -> DataFrame:

@@ -11,11 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.functions.keys import INSERTION_LENGTH, IS_FAILED, IS_GOOD, all_present, insertion_of
+from lotlens.functions.keys import (
+    INSERTION_LENGTH,
+    IS_FAILED,
+    IS_GOOD,
+    TEST_MODE,
+    all_present,
+    insertion_of,
+    product_of,
+)
 from lotlens.functions.numbers import double, rounded
-from lotlens.operators.runs import summarize_runs
 from lotlens.operators.yields import bin_yields
 from lotlens.schemas import LIMIT_KEYS, LOT_STATS, column_names
+from lotlens.session import materialize
 
 LIMIT_COLUMNS = column_names(LOT_STATS)
 
@@ -111,7 +119,11 @@ def control_limits(yields: DataFrame, runs: DataFrame, policy: LimitPolicy = DEF
 
 
 def limits_from_dies(dies: DataFrame, policy: LimitPolicy = DEFAULT_POLICY) -> DataFrame:
-    return control_limits(bin_yields(dies), summarize_runs(dies), policy)
+    """`control_limits` straight from dies, which one scan counts for both their yields and their runs."""
+    run = ("lot", "producttype", "measstep", "submeasstep", "meascategory")
+    counts = materialize(dies.groupBy(*run, "wafer", "site_no", "sbin", "hbin").agg(F.expr("count(*) AS dies")))
+    runs = counts.selectExpr("lot", f"{product_of()} AS product_type", f"{TEST_MODE} AS test_mode")
+    return control_limits(bin_yields(counts, count="sum(dies)"), runs, policy)
 
 
 def apply_limits(

@@ -22,17 +22,17 @@ def on_known_wafers(dies: DataFrame) -> DataFrame:
     return dies.where(all_present("lot", "wafer", "measstep")).withColumn("insertion", F.expr("measstep"))
 
 
-def bin_yields(dies: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:
+def bin_yields(dies: DataFrame, scopes: Sequence[str] = SCOPES, count: str = "count(*)") -> DataFrame:
     """`qty` and unrounded `yield` per scope, group, soft bin, hard bin and product.
 
     Keys that a scope does not use are null. `yield` ignores hard bin and product, so a soft bin that is split
     over two hard bins shows its full yield on both rows. The dies are scanned once and counted before the
-    first shuffle; every later step sees only counts.
+    first shuffle; every later step sees only counts. For rows that stand for several dies, `count` adds those up.
     """
     if not set(scopes) <= set(SCOPES):
         raise ValueError(f"Scopes must be among {SCOPES}")
     renamed = ("site_no AS site", "measstep AS insertion", f"{product_of()} AS product_type")
-    counts = dies.selectExpr("lot", "wafer", "sbin", "hbin", *renamed).groupBy(*YIELD_KEYS[1:]).count()
+    counts = dies.groupBy("lot", "wafer", "sbin", "hbin", *map(F.expr, renamed)).agg(F.expr(f"{count} AS count"))
     unused_keys = {"site": F.expr("if(scope = 'site', site, NULL)")}
     if "lot" in scopes:
         unused_keys["wafer"] = F.expr("if(scope = 'lot', NULL, wafer)")
