@@ -11,14 +11,19 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens import queries
+from lotlens.ml.retest_bins import DEFAULT_INPUTS, manifest_inputs
 from lotlens.operators.limits import DEFAULT_POLICY, LimitPolicy, apply_edits
-from lotlens.plans import report_models, scoring, stages, training
-from lotlens.plans.disposition import Disposition, deliveries_of
+from lotlens.operators.registry import manifests_of
+from lotlens.plans import database_state, report_models, scoring, stages, training
+from lotlens.plans.disposition import Disposition
+from lotlens.plans.report_models import ReportModels
 from lotlens.plans.stages import YieldStore
 from lotlens.session import build_session
-from lotlens.sources import database, filesystem
+from lotlens.sources.database import URL_SETTING, Database
 from lotlens.sources.files import read_files
-from lotlens.sources.tables import present_tables, read_table, run_sql
+from lotlens.sources.store import StoredTable
+from lotlens.sources.tables import present_tables, read_table, run_sql, table_path
+from lotlens.stdf.conversion import write_exports
 from lotlens.stdf.export import export_dies
 from lotlens.stdf.layouts import load_layouts, standard_layouts
 from lotlens.stdf.tables import write_record_tables
@@ -26,9 +31,10 @@ from lotlens.streaming import deliveries
 from lotlens.streaming import logs as log_streams
 
 OPTION_HELP = {
-    "csv": "CSV file or folder with map_id and the pattern model's features",
+    "any_features": "let a manifest name any column of the dies, such as vdd.min, and not only t01 to t28 and the keys",
+    "csv": "CSV file or folder with the pattern model's features",
     "data": "folder of input tables, each named <table>.parquet",
-    "delivery": "name under which the delivery is recorded; its folder by default",
+    "delivery": "label under which the delivery is recorded; its folder by default",
     "dies": "Parquet table of dies",
     "edits": "Parquet table of limit edits",
     "exports": "folder of raw export files",
@@ -44,10 +50,14 @@ OPTION_HELP = {
     "name": "name of a function in lotlens.queries",
     "out": "new folder for the results",
     "parameters": "JSON object with the value of each :name marker",
+    "registry": "folder of a stored model registry",
     "statement": "SQL over the input tables",
     "store": "folder of the job's stored tables",
 }
 
+# The two options behind a parameter `saved_models`.
+MODEL_SOURCES = ("models", "registry")
+
 JOBS: dict[str, Callable[..., None]] = {}
 
 
@@ -56,9 +66,28 @@ def job(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
-def _stages(spark: SparkSession, store: str, policy: LimitPolicy, models: str | None = None) -> Disposition:
-    loaded = report_models.ReportModels.load(spark, models) if models else None
-    return Disposition(YieldStore(spark, store), policy, loaded)
+def _models(spark: SparkSession, models: str | None, registry: str | None) -> ReportModels | None:
+    if models and registry:
+        raise SystemExit("Give either --models or --registry.")
+    if registry:
+        return ReportModels.fetch(StoredTable(spark, registry))
+    return ReportModels.load(spark, models) if models else None
+
+
+def _stages(spark: SparkSession, store: str, policy: LimitPolicy, models: ReportModels | None = None) -> Disposition:
+    return Disposition(YieldStore(spark, store), policy, models)
+
+
+def _database(spark: SparkSession) -> Database:
+    if not spark.conf.get(URL_SETTING, None):
+        raise SystemExit(f"Name the database with --conf {URL_SETTING}=...")
+    return Database.from_settings(spark)
+
+
+def _training_tables(spark: SparkSession, data: str) -> list[DataFrame]:
+    """The report models' tables; the dies with every column that they have."""
+    dies, *others = report_models.TRAINING_TABLES
+    return [spark.read.parquet(table_path(data, dies)), *(read_table(spark, data, name) for name in others)]
 
 
 def _deliver(rows: DataFrame, out: str | None) -> None:
@@ -79,8 +108,8 @@ def lot_info(
     spark: SparkSession, exports: str, store: str, delivery: str | None = None, handoff: str | None = None
 ) -> None:
     """Stage 1: load the new dies of a folder of raw exports under the next task id."""
-    tables, name = YieldStore(spark, store), delivery or filesystem.qualified(spark, exports)
-    stages.load_exports(tables, {name: read_files(spark, exports)})
+    tables = YieldStore(spark, store)
+    stages.load_export_folder(tables, exports, delivery)
     if handoff:
         stages.write_handoffs(tables, handoff)
 
@@ -98,9 +127,9 @@ def lot_stats(spark: SparkSession, store: str, policy: LimitPolicy) -> None:
 
 
 @job
-def lot_analysis(spark: SparkSession, store: str, policy: LimitPolicy, models: str | None = None) -> None:
+def lot_analysis(spark: SparkSession, store: str, policy: LimitPolicy, saved_models: ReportModels | None) -> None:
     """Stage 4: report the excursions of the tasks that have none yet."""
-    _stages(spark, store, policy, models).run_lot_analysis()
+    _stages(spark, store, policy, saved_models).run_lot_analysis()
 
 
 @job
@@ -109,18 +138,25 @@ def disposition(
     exports: str,
     store: str,
     policy: LimitPolicy,
-    models: str | None = None,
+    saved_models: ReportModels | None,
     delivery: str | None = None,
 ) -> None:
     """All four stages, from a folder of raw exports to the stored report."""
-    name = delivery or filesystem.qualified(spark, exports)
-    _stages(spark, store, policy, models).process_exports({name: read_files(spark, exports)})
+    _stages(spark, store, policy, saved_models).process_folder(exports, delivery)
 
 
 @job
-def next_delivery(spark: SparkSession, dies: str, store: str, policy: LimitPolicy, models: str | None = None) -> None:
+def next_delivery(
+    spark: SparkSession, dies: str, store: str, policy: LimitPolicy, saved_models: ReportModels | None
+) -> None:
     """All four stages for the earliest batch_no of a die table that still has new dies."""
-    _stages(spark, store, policy, models).process_next(deliveries_of(spark.read.parquet(dies)))
+    _stages(spark, store, policy, saved_models).process_next(spark.read.parquet(dies))
+
+
+@job
+def database_delivery(spark: SparkSession, dies: str, policy: LimitPolicy, saved_models: ReportModels | None) -> None:
+    """Like next-delivery, with the stage tables in the SQL database that spark.lotlens.jdbc.url names."""
+    database_state.process_next_delivery(_database(spark), spark.read.parquet(dies), policy, saved_models)
 
 
 @job
@@ -129,11 +165,11 @@ def watch_exports(
     landing: str,
     store: str,
     policy: LimitPolicy,
-    models: str | None = None,
+    saved_models: ReportModels | None,
     interval: str | None = None,
 ) -> None:
     """All four stages for every numbered delivery folder that has arrived since the last run."""
-    deliveries.watch_exports(_stages(spark, store, policy, models), landing, interval)
+    deliveries.watch_exports(_stages(spark, store, policy, saved_models), landing, interval)
 
 
 @job
@@ -145,12 +181,8 @@ def edit_limits(spark: SparkSession, edits: str, store: str, policy: LimitPolicy
 
 @job
 def publish(spark: SparkSession, store: str) -> None:
-    """Mirror the four stage tables in the SQL database that spark.lotlens.jdbc.url names."""
-    if not spark.conf.get(database.URL_SETTING, None):
-        raise SystemExit(f"Name the database with --conf {database.URL_SETTING}=...")
-    for name, table in YieldStore(spark, store).stage_tables().items():
-        if table.exists():
-            database.publish(table.read(), database.Database.from_settings(spark), name, "replace")
+    """Append the store's new tasks, and send its limits, to the SQL database that spark.lotlens.jdbc.url names."""
+    database_state.publish_new_tasks(YieldStore(spark, store), _database(spark))
 
 
 @job
@@ -161,9 +193,22 @@ def train(spark: SparkSession, data: str, out: str) -> None:
 
 
 @job
-def train_report_models(spark: SparkSession, data: str, out: str) -> None:
+def train_report_models(spark: SparkSession, data: str, out: str, any_features: bool = False) -> None:
     """Fit and save the models that fill the report's retest and wafer_signature columns."""
-    report_models.train_report_models(*(read_table(spark, data, name) for name in report_models.TRAINING_TABLES), out)
+    dies, results, entries, maps = _training_tables(spark, data)
+    inputs = manifest_inputs(entries, dies) if any_features else DEFAULT_INPUTS
+    report_models.train_report_models(dies, results, entries, maps, out, inputs)
+
+
+@job
+def publish_report_models(spark: SparkSession, data: str, registry: str, any_features: bool = False) -> None:
+    """Fit the report's models and add them to a registry. A new registry starts with the data's manifests."""
+    dies, results, entries, maps = _training_tables(spark, data)
+    stored = StoredTable(spark, registry)
+    if not stored.exists():
+        stored.create(manifests_of(entries))
+    inputs = manifest_inputs(stored.read(), dies) if any_features else DEFAULT_INPUTS
+    report_models.publish_report_models(dies, results, maps, stored, inputs)
 
 
 @job
@@ -174,10 +219,16 @@ def score_maps(spark: SparkSession, maps: str, models: str, out: str) -> None:
 
 @job
 def score_csv(spark: SparkSession, csv: str, models: str, out: str) -> None:
-    """Score ready-made features with the models that `train` saved."""
+    """Score ready-made features, named in a header beside map_id, with the models that `train` saved."""
     scoring.score_feature_csv(spark, csv, models, out)
 
 
+@job
+def score_bare_csv(spark: SparkSession, csv: str, models: str, out: str) -> None:
+    """Score files that hold only the features, in order, and number the answers by line."""
+    scoring.score_bare_csv(spark, csv, models, out)
+
+
 @job
 def stdf_tables(spark: SparkSession, logs: str, out: str, layouts: str | None = None) -> None:
     """Decode a folder of STDF logs into one Parquet table per record type."""
@@ -191,6 +242,12 @@ def stdf_export(spark: SparkSession, dies: str, out: str) -> None:
     export_dies(spark.read.parquet(dies), out)
 
 
+@job
+def stdf_to_exports(spark: SparkSession, logs: str, out: str) -> None:
+    """Convert a folder of STDF logs into the raw exports that lot-info and disposition load."""
+    write_exports(read_files(spark, logs), out)
+
+
 @job
 def watch_logs(spark: SparkSession, landing: str, store: str, interval: str | None = None) -> None:
     """Load the dies of the STDF logs that have arrived since the last run."""
@@ -229,6 +286,11 @@ def build_parser() -> argparse.ArgumentParser:
         for option, parameter in list(inspect.signature(function).parameters.items())[1:]:
             if option == "policy":
                 _add_policy_options(subcommand)
+            elif option == "saved_models":
+                for source in MODEL_SOURCES:
+                    subcommand.add_argument(f"--{source}", help=OPTION_HELP[source])
+            elif parameter.default is False:
+                subcommand.add_argument(f"--{option.replace('_', '-')}", action="store_true", help=OPTION_HELP[option])
             elif parameter.default is parameter.empty:
                 subcommand.add_argument(f"--{option}", required=True, help=OPTION_HELP[option])
             else:
@@ -242,4 +304,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.pop("master"), dict(setting.split("=", 1) for setting in options.pop("conf")))
     if "policy" in inspect.signature(function).parameters:
         options["policy"] = LimitPolicy(**{field.name: options.pop(field.name) for field in fields(LimitPolicy)})
+    if "saved_models" in inspect.signature(function).parameters:
+        options["saved_models"] = _models(spark, *map(options.pop, MODEL_SOURCES))
     function(spark, **options)

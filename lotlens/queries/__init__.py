@@ -1,8 +1,9 @@
 """Ready-made queries. Each is a function of a Spark session and the folder that holds the input tables.
 
 They only wire tables to the operators and jobs of the other packages. Those that write do so under a new folder
-in the session's checkpoint directory. Where SQL can state a query's result, the module `<topic>_sql` beside it
-does so in DuckDB's dialect, independently of the Spark code, and the tests compare the two.
+in the session's checkpoint directory, unless the caller names one as `out`. Where SQL can state a query's result, the
+module `<topic>_sql` beside it does so in DuckDB's dialect, independently of the Spark code, and the tests compare the
+two.
 """
 
 from __future__ import annotations

@@ -48,3 +48,18 @@ INCREMENTAL_RUN_LEDGER = f"""
     {" UNION ALL ".join(f"SELECT * FROM added_{n}" for n in range(1, DELIVERIES + 1))}"""
 
 INCREMENTAL_DISPOSITION = f"WITH {task_chain('die_results')} {TASK_REPORTS}"
+
+_STORED_ROWS = " UNION ALL BY NAME ".join(
+    f"""SELECT task_id, lot, true AS is_run FROM added_{n} UNION ALL BY NAME
+        SELECT task_id, lot, scope, qty FROM task_{n}, ({yields(f"fresh_{n}")})"""
+    for n in range(1, DELIVERIES + 1)
+)
+
+DATABASE_DISPOSITION = f"""
+    WITH {task_chain("die_results")}
+    SELECT task_id, lot, count(is_run) AS runs, (sum(qty) FILTER (scope = 'lot'))::BIGINT AS dies,
+           count(scope) AS yield_rows, count(pf) AS report_rows, count(*) FILTER (pf = 'fail') AS failing_rows,
+           min("offset") AS worst_offset, max(length(root_cause)) AS longest_cause,
+           (SELECT count(*) FROM limits_{DELIVERIES}) AS limit_rows
+    FROM ({_STORED_ROWS} UNION ALL BY NAME SELECT task_id, lot, pf, "offset", root_cause FROM ({TASK_REPORTS}))
+    GROUP BY task_id, lot"""

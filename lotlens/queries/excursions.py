@@ -42,12 +42,12 @@ def lot_excursion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return excursions.lot_summary(excursions.wafer_bins(*_offsets_and_limits(spark, data_dir)))
 
 
-def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The excursion report numbered in reading order, and exported as CSV in that order."""
+def ordered_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The excursion report numbered in reading order, and exported to `out` as CSV in that order."""
     numbered = number_rows(wafer_root_cause(spark, data_dir), excursions.READING_ORDER)
     report = restart_numbers(numbered, ["lot"], "position", "lot_position")
     report = report.select("position", "lot_position", *excursions.REPORT_COLUMNS).orderBy("position")
-    write_csv(report, scratch_path(spark, "report"))
+    write_csv(report, out or scratch_path(spark, "report"))
     return report
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import product_of
+from lotlens.ml import retest_bins
 from lotlens.queries.inputs import landed_exports
+from lotlens.schemas import READINGS
 from lotlens.session import materialize, scratch_path
 from lotlens.sources import exports
 from lotlens.sources.archive import archived_files, with_archive_ids
@@ -14,22 +18,32 @@ from lotlens.sources.files import quarantine
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
 
+DIE_LINE = (
+    "file_id",
+    "line_no",
+    "lot",
+    *exports.INTEGER_COLUMNS,
+    f"{product_of()} AS product_type",
+    "measstep",
+    "submeasstep",
+    "meascategory",
+    "testprgname",
+    "testprgrev",
+    *exports.TIME_COLUMNS,
+)
+
+# A manifest that names parameters, metadata, and columns that no export has under that spelling.
+MANIFEST = ("vdd.min", "temperature", "sbin_run1", "site_no", *READINGS[:14], "tester", "Vdd.Min", "iddq_µa")
+
 
 def export_die_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed die rows from a folder of exports whose headers differ."""
-    return with_archive_ids(exports.read_dies(landed_exports(spark, data_dir))).selectExpr(
-        "file_id",
-        "line_no",
-        "lot",
-        *exports.INTEGER_COLUMNS,
-        f"{product_of()} AS product_type",
-        "measstep",
-        "submeasstep",
-        "meascategory",
-        "testprgname",
-        "testprgrev",
-        *exports.TIME_COLUMNS,
-    )
+    return with_archive_ids(exports.read_dies(landed_exports(spark, data_dir))).selectExpr(*DIE_LINE)
+
+
+def export_feature_matrix(spark: SparkSession, data_dir: str, manifest: Sequence[str] = MANIFEST) -> DataFrame:
+    """The failed dies of the exports lined up with a manifest of any clean column names, as numbers and z-scores."""
+    return retest_bins.export_feature_matrix(archived_files(read_table(spark, data_dir, "export_files")), manifest)
 
 
 def export_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +56,10 @@ def export_parameter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_parameters(archived_files(read_table(spark, data_dir, "export_files")))
 
 
-def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each export can be loaded, and why not. Those that cannot are quarantined."""
+def export_file_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Whether each export can be loaded, and why not. Those that cannot are quarantined in `out`."""
     archive = read_table(spark, data_dir, "export_files")
     audit = materialize(exports.audit_files(archived_files(archive)))
     unusable = audit.where(F.col("status").isin(exports.NAME_COLLISION, exports.MISSING_COLUMN))
-    quarantine(StoredTable(spark, scratch_path(spark, "quarantine")), archive.join(unusable, "file_id"))
+    quarantine(StoredTable(spark, out or scratch_path(spark, "quarantine")), archive.join(unusable, "file_id"))
     return audit

@@ -1,10 +1,10 @@
 """What the queries of `exports` return, in DuckDB SQL."""
 
-from lotlens.queries.shared_sql import number
+from lotlens.queries.exports import MANIFEST
+from lotlens.queries.shared_sql import PRODUCT, VERSION, number
 
 _CORE = """['begintimestamp', 'endtimestamp', 'hbin', 'lot', 'meascategory', 'measstep', 'producttype', 'sbin',
-    'site_no',
-            'submeasstep', 'testprgname', 'wafer']"""
+            'site_no', 'submeasstep', 'testprgname', 'wafer']"""
 
 
 def _fields(line: str) -> str:
@@ -89,3 +89,17 @@ EXPORT_FILE_AUDIT = f"""
                 WHEN n_lines = 0 THEN 'no_dies'
                 WHEN first_file_id <> file_id THEN 'resent' ELSE 'ok' END AS status
     FROM measured"""
+
+_FEATURE_FIELD = "fields[list_position(names, if(feature = 'sbin_run1', 'sbin', feature))]"
+
+EXPORT_FEATURE_MATRIX = f"""
+    WITH {EXPORT_DIES},
+    manifest AS (SELECT unnest({list(MANIFEST)}) AS feature, unnest(range({len(MANIFEST)})) AS position),
+    cells AS (
+        SELECT file_id, line_no, position, feature, {PRODUCT} AS product, {VERSION} AS version,
+               coalesce({number(_FEATURE_FIELD)}, 0) AS value
+        FROM export_dies JOIN usable USING (file_id) JOIN lines USING (file_id, line_no), manifest WHERE sbin <> 0)
+    SELECT file_id, line_no, position, feature, value,
+           if(min(value) OVER same < max(value) OVER same,
+              (value - avg(value) OVER same) / stddev_samp(value) OVER same, 0) AS zscore
+    FROM cells WINDOW same AS (PARTITION BY product, version, position)"""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions.keys import IS_FAILED
 from lotlens.maps import densities, features, grids
 from lotlens.maps.shapes import SHAPE_NAMES
 from lotlens.operators.readings import array_columns
@@ -34,6 +35,13 @@ def wafer_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.select(*WAFER_BIN_KEYS, *grids.BOX_COLUMNS, F.size("marked").alias("marked"), "cells")
 
 
+def defect_only_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`wafer_map` with its good cells cleared, so that only defects remain; the box stays as it is."""
+    maps = grids.bin_maps(read_table(spark, data_dir, "die_results"), failed_only=False)
+    counts = (f"if({IS_FAILED}, size(marked), 0) AS defects", f"if({IS_FAILED}, 0, size(marked)) AS cleared")
+    return grids.draw_maps(maps, defects_only=True).selectExpr(*WAFER_BIN_KEYS, *grids.BOX_COLUMNS, *counts, "cells")
+
+
 def stacked_lot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lot's wafers laid over one another, which shows positions that fail on wafer after wafer."""
     return grids.stack_wafers(read_table(spark, data_dir, "die_results"))

@@ -23,6 +23,11 @@ WAFER_MAP = f"""
            string_agg(CASE WHEN NOT is_marked THEN '0' WHEN sbin = 0 THEN '1' ELSE '2' END, '' ORDER BY i) AS cells
     FROM cells GROUP BY ALL"""
 
+DEFECT_ONLY_MAP = f"""
+    SELECT * EXCLUDE (marked, cells), length(cells) - length(replace(cells, '2', '')) AS defects,
+           length(cells) - length(replace(cells, '1', '')) AS cleared, replace(cells, '1', '0') AS cells
+    FROM ({WAFER_MAP})"""
+
 
 def _densities(measure: str, regions: list[str]) -> str:
     return ", ".join(f"{measure.format(region)} AS density_{number}" for number, region in enumerate(regions))

@@ -53,7 +53,7 @@ def predict_retest_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled, catalog = concurrently(
         spark,
         [
-            lambda: materialize(retest_bins.labelled_zscores(dies, results)),
+            lambda: retest_bins.labelled_zscores(dies, results),
             lambda: retest_bins.model_catalog(read_table(spark, data_dir, "model_registry")),
         ],
     )

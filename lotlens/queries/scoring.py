@@ -14,7 +14,7 @@ from lotlens.ml.voting import VOTERS, logged_votes, voter_answers
 from lotlens.plans import scoring, training
 from lotlens.plans.report_models import train_signature_model
 from lotlens.schemas import WAFER_BIN_KEYS
-from lotlens.session import literal_rows, scratch_path
+from lotlens.session import literal_rows, materialize, scratch_path
 from lotlens.sources import filesystem
 from lotlens.sources.tables import read_table
 
@@ -57,15 +57,15 @@ def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return _votes(spark, data_dir).drop("scored_at", "reviewed_label", "retest_passed")
 
 
-def ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of each ensemble and each member against reviewed outcomes; also written as JSON by task."""
+def ensemble_accuracy(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The accuracy of each ensemble and member against reviewed outcomes; also written to `<out>/accuracy.json`."""
     measured = metrics.accuracy(voter_answers(read_table(spark, data_dir, "scoring_log")), ["task", "voter"])
     found = {(row.task, row.voter): row[2:] for row in measured.collect()}
     rows = [(*voter, *found.get(voter, (0, 0, None, None))) for voter in VOTERS]
     by_task: dict[str, dict] = {}
     for task, voter, *values in rows:
         by_task.setdefault(task, {})[voter] = dict(zip(measured.columns[2:], values, strict=True))
-    filesystem.write_json(spark, f"{scratch_path(spark, 'metrics')}/accuracy.json", by_task)
+    filesystem.write_json(spark, f"{out or scratch_path(spark, 'metrics')}/accuracy.json", by_task)
     return literal_rows(spark, rows, measured.schema.toNullable())
 
 
@@ -81,7 +81,8 @@ def per_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted counts of the logged pattern and retest votes."""
-    votes, names = _votes(spark, data_dir), F.lit(list(RETEST_CLASSES))
+    votes = materialize(_votes(spark, data_dir).select("reviewed_label", "pattern", "retest_passed", "retest_pass"))
+    names = F.lit(list(RETEST_CLASSES))
     retests = votes.select(
         F.get(names, F.col("retest_passed")).alias("label"), F.get(names, F.col("retest_pass")).alias("predicted")
     )
@@ -89,10 +90,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.unionByName(metrics.confusion_matrix(retests, RETEST_CLASSES).selectExpr("'retest' AS task", "*"))
 
 
-def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wafers per predicted pattern, all wafers and the predicted retest pass rate; also written as JSON."""
+def prediction_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Wafers per predicted pattern, all wafers and the retest pass rate; also written to `<out>/summary.json`."""
     summary = scoring.summarize_scores(_votes(spark, data_dir))
-    filesystem.write_json(spark, f"{scratch_path(spark, 'scoring')}/summary.json", summary)
+    filesystem.write_json(spark, f"{out or scratch_path(spark, 'scoring')}/summary.json", summary)
     totals = (summary["n_wafers"], summary["retest_pass_rate"])
     rows = [(pattern, wafers, *totals) for pattern, wafers in summary["pattern_distribution"].items()]
     return literal_rows(spark, rows, "pattern string, wafers bigint, n_wafers bigint, retest_pass_rate double")

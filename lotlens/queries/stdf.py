@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from lotlens.functions.keys import all_present
 from lotlens.functions.parsing import time_from_seconds_sql
 from lotlens.operators.excursions import IS_REPORTED, screen_wafers
+from lotlens.queries.exports import DIE_LINE
 from lotlens.session import materialize, scratch_path
 from lotlens.sources.archive import archived_files, restore_deliveries, with_archive_ids
+from lotlens.sources.exports import read_long_dies
 from lotlens.sources.files import empty_files, quarantine, read_files, without_copies
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
-from lotlens.stdf import audit, export, records, results, tables, writing
+from lotlens.stdf import audit, conversion, export, records, results, tables, writing
 from lotlens.stdf.layouts import load_layouts, packaged_layouts
 
 
@@ -21,12 +23,13 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_files(read_table(spark, data_dir, "stdf_files"))
 
 
-def stdf_record_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """One row per record of a folder of logs. Unreadable and cut-off files are listed, or fail a `strict` scan."""
+def stdf_record_scan(spark: SparkSession, data_dir: str, strict: bool = False, out: str | None = None) -> DataFrame:
+    """One row per record of a folder of logs. Unreadable and cut-off files are listed in `out`, or fail if `strict`."""
     landing = restore_deliveries(read_table(spark, data_dir, "stdf_files"))
     files = with_archive_ids(read_files(spark, landing).unionByName(empty_files(spark, landing)))
-    StoredTable(spark, scratch_path(spark, "damaged")).create(audit.damaged_logs(files))
-    return records.scan_records(files, strict=strict).selectExpr("* EXCEPT (body)", "hex(body) AS body_hex")
+    scanned, damaged = records.scan_with_damage(files, strict)
+    StoredTable(spark, out or scratch_path(spark, "damaged")).create(damaged)
+    return scanned.selectExpr("* EXCEPT (body)", "hex(body) AS body_hex")
 
 
 def stdf_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +38,12 @@ def stdf_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.profile_fields(spark, tables.write_record_tables(files, scratch_path(spark, "tables")))
 
 
-def stdf_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which logs are unreadable, cut off or unfinished. Those are also quarantined."""
+def stdf_file_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Which logs are unreadable, cut off or unfinished. Those are also quarantined in `out`."""
     archive = read_table(spark, data_dir, "stdf_files")
     findings = materialize(audit.audit_logs(archived_files(archive)))
     rejected = archive.join(findings.where(f"status != '{audit.OK}'"), "file_id")
-    quarantine(StoredTable(spark, scratch_path(spark, "quarantine")), rejected)
+    quarantine(StoredTable(spark, out or scratch_path(spark, "quarantine")), rejected)
     return findings
 
 
@@ -97,3 +100,10 @@ def stdf_rewrite_little_endian(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable log decoded and written again in little-endian order; one row for each file."""
     listing = writing.rewrite_little_endian(_logs(spark, data_dir), scratch_path(spark, "logs"))
     return listing.select("file_id", "was_big_endian", "records", "dropped", "bytes", "md5")
+
+
+def stdf_to_exports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The logs converted to text exports in `out` and read back as stage 1 would: one row per die and parameter."""
+    folder = out or scratch_path(spark, "exports")
+    conversion.write_exports(_logs(spark, data_dir), folder)
+    return with_archive_ids(read_long_dies(read_files(spark, folder))).selectExpr(*DIE_LINE, "parameter", "value")

@@ -8,7 +8,7 @@ from lotlens.cli import JOBS, main
 from lotlens.plans.stages import YieldStore
 from lotlens.queries.yields_sql import FAIL_BIN_PARETO
 from lotlens.schemas import INPUT_TABLES
-from lotlens.sources.database import URL_SETTING, Database, read_published
+from lotlens.sources.database import URL_SETTING, Database, execute, read_published
 from tests.support import DEFAULT_LIMIT, assert_same_rows, export_text, frame, make_dies, sql_rows, values
 
 
@@ -50,6 +50,13 @@ def test_a_store_is_loaded_edited_and_published(spark, tmp_path):
     database = Database.from_settings(spark)
     try:
         main(["--conf", f"{URL_SETTING}={database.url}", "publish", *where])
+        assert_same_rows(read_published(spark, database, "lot_analysis"), store.report())
+        execute(spark, database, ["DELETE FROM lot_data"])
+        (tmp_path / "exports/more.txt").write_text(export_text({"lot": "a much longer lot"}))
+        main(["disposition", *where, "--exports", f"{tmp_path}/exports"])
+        main(["publish", *where])
     finally:
         spark.conf.unset(URL_SETTING)
     assert_same_rows(read_published(spark, database, "lot_analysis"), store.report())
+    assert_same_rows(read_published(spark, database, "lot_data"), store.lot_data.read(task_id=2))
+    assert_same_rows(read_published(spark, database, "lot_stats", "sbin"), store.limits())

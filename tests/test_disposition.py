@@ -4,16 +4,20 @@ import csv
 from collections import defaultdict
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from lotlens.cli import main
 from lotlens.functions.patterns import PATTERNS
 from lotlens.plans.disposition import Disposition
-from lotlens.plans.stages import YieldStore
+from lotlens.plans.stages import YieldStore, load_die_table
 from lotlens.queries import disposition, disposition_sql
 from lotlens.queries.maps_sql import WAFER_MAP
 from lotlens.schemas import WAFER_BIN_KEYS
+from lotlens.session import setting_unless_given
 from lotlens.sources import filesystem
-from tests.support import as_dicts, assert_same_rows, export_text, make_dies, make_limits, sql_rows, values
+from lotlens.sources.database import URL_SETTING, Database, execute, read_published
+from lotlens.sources.exports import MAX_COLUMNS
+from tests.support import as_dicts, assert_same_rows, backdate, export_text, make_dies, make_limits, sql_rows, values
 
 FIRST_LOT = ({"lot": "A", "n": 9}, {"lot": "A", "sbin": 5})
 SECOND_LOT = ({"lot": "B", "n": 8}, {"lot": "B", "sbin": 5, "n": 2})
@@ -78,8 +82,8 @@ def test_the_command_line_takes_one_delivery_at_a_time(spark, tmp_path):
 def test_each_stage_runs_alone(spark, tmp_path):
     store, where = YieldStore(spark, f"{tmp_path}/store"), ["--store", f"{tmp_path}/store"]
     make_limits(spark, {"sbin": 0, "min_ub": 0.5, "custom_ub": 1.0}).write.parquet(f"{tmp_path}/limits")
-    measured = export_text(*(die | {"T01;mV": "0.5", "Unused;V": ""} for die in FIRST_LOT))
-    exports = deliver(tmp_path / "exports", good=measured, broken="lot\nA\n")
+    measured = export_text(*(die | {"T01;mV": "0.5", "Unused;V": "", "testprgrev": ""} for die in FIRST_LOT))
+    exports = deliver(tmp_path / "exports", good=measured, broken="lot\nA\n", empty="")
 
     main(["seed", *where, "--limits", f"{tmp_path}/limits"])
     for _ in range(2):
@@ -87,8 +91,9 @@ def test_each_stage_runs_alone(spark, tmp_path):
     parts = (tmp_path / "handoff").glob("task-*/*.csv")
     handed_on = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert [row["t01"] for row in handed_on] == ["0.5"] * 10
-    assert "unused" not in handed_on[0]
-    assert values(store.quarantine.read(), "status", "content") == [("missing_column", b"lot\nA\n")]
+    assert not {"unused", "testprgrev"} & handed_on[0].keys()
+    set_aside = values(store.quarantine.read(), "status", "content")
+    assert set_aside == [("missing_column", b""), ("missing_column", b"lot\nA\n")]
 
     main(["lot-data", *where])
     assert values(store.limits(), "custom_ub") == [1.0]
@@ -102,13 +107,73 @@ def test_a_watched_folder_resumes_where_it_stopped(spark, tmp_path):
     command = ["watch-exports", "--landing", f"{tmp_path}/landing", "--store", f"{tmp_path}/store"]
     deliver(tmp_path / "landing/1", first=export_text(*FIRST_LOT))
     main(command)
-    deliver(tmp_path / "landing/2", broken="lot,LOT\n")
+    deliver(tmp_path / "landing/2", broken="lot,LOT\n", empty="")
     deliver(tmp_path / "landing/10", resent=export_text(*FIRST_LOT), second=export_text(*SECOND_LOT))
+    backdate(tmp_path / "landing/10")
     main(command)
     main(command)
     store = YieldStore(spark, f"{tmp_path}/store")
     assert reported(store) == REPORT_OF_BOTH
-    assert values(store.quarantine.read(), "status") == ["name_collision"]
+    assert values(store.quarantine.read(), "status") == ["missing_column", "name_collision"]
+
+
+def test_deliveries_with_subfolders_stay_separate_tasks(spark, tmp_path):
+    deliver(tmp_path / "7/landing zone/3/tester1", c=export_text(*FIRST_LOT))
+    deliver(tmp_path / "7/landing zone/4/1", c=export_text(*SECOND_LOT))
+    main(["watch-exports", "--landing", f"{tmp_path}/7/landing zone/", "--store", f"{tmp_path}/store"])
+    store = YieldStore(spark, f"{tmp_path}/store")
+    assert (store.tasks(), reported(store)) == ({1: "3@0", 2: "4@0"}, REPORT_OF_BOTH)
+
+
+@pytest.mark.parametrize("job", ["lot-info", "disposition"])
+def test_a_file_added_to_a_known_folder_is_loaded_and_a_replay_adds_nothing(spark, tmp_path, job):
+    # Dies without times match no ledger row, so only knowing their file keeps them from being loaded twice.
+    too_wide = export_text({"lot": "W"} | {f"p{number}": 0 for number in range(MAX_COLUMNS)})
+    exports = deliver(tmp_path / "exports", first=export_text({"lot": "A", "endtimestamp": ""}), wide=too_wide)
+    for added in (None, "B", None):
+        if added:
+            (tmp_path / "exports/second.txt").write_text(export_text({"lot": added}))
+        main([job, "--exports", exports, "--store", f"{tmp_path}/store"])
+    store = YieldStore(spark, f"{tmp_path}/store")
+    assert values(store.ledger(), "task_id", "lot", "new_dies") == [(1, "A", 1), (2, "B", 1)]
+    assert values(store.quarantine.read(), "status") == ["too_many_columns"]
+
+
+@pytest.mark.parametrize("deliveries", [1, 10])
+def test_a_die_table_is_scanned_twice_for_any_number_of_deliveries(spark, tmp_path, deliveries):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lots = ({"batch_no": number, "lot": f"L{lot}"} for number in range(deliveries) for lot in (0, number))
+    dies = make_dies(spark, *lots)
+    store = YieldStore(spark, str(tmp_path))
+    load_die_table(store, dies.mapInArrow(counted, dies.schema))
+    assert rows_read.value == 2 * dies.count()
+    assert values(store.ledger(), "task_id", "lot") == [(number + 1, f"L{number}") for number in range(deliveries)]
+    assert set(values(store.new_dies(deliveries).read(), "lot")) == {f"L{deliveries - 1}"}
+
+
+def test_a_database_takes_each_task_once_whatever_its_texts_and_wherever_the_job_stops(spark, tmp_path, monkeypatch):
+    def stop_before_the_move(session, database, statements):
+        execute(session, database, [*statements, "STOP"] if "INSERT" in "".join(statements) else statements)
+
+    longer = [die | {"batch_no": 2, "lot": "B" * 40, "endtimestamp": None} for die in SECOND_LOT]
+    make_dies(spark, *FIRST_LOT, *longer).write.parquet(f"{tmp_path}/dies")
+    command, database = ["database-delivery", "--dies", f"{tmp_path}/dies"], Database.from_settings(spark)
+    with setting_unless_given(spark, URL_SETTING, database.url):
+        main(command)
+        with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="STOP"):
+            patch.setattr("lotlens.sources.database.execute", stop_before_the_move)
+            main(command)
+        main(command)
+        main(command)
+    found = values(read_published(spark, database, "lot_analysis"), "task_id", "lot", "sbin", "offset")
+    assert found == [(task_id, lot.replace("B", "B" * 40), *rest) for task_id, lot, *rest in REPORT_OF_BOTH]
+    assert values(read_published(spark, database, "lot_info"), "task_id") == [1, 2]
 
 
 def check_model_columns(report):

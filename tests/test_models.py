@@ -7,12 +7,15 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from lotlens.cli import main
 from lotlens.functions.patterns import CODEBOOKS
-from lotlens.ml.boosting import Boosting
+from lotlens.ml.boosting import BINS, Boosting, derivatives
+from lotlens.ml.classifiers import Network
 from lotlens.ml.ensemble import Ensemble, EnsembleModel
 from lotlens.ml.publishing import fetch_model
+from lotlens.ml.training_set import TrainingSet
 from lotlens.plans import training as jobs
 from lotlens.queries import maps, registry, scoring, streams, training
 from lotlens.queries.training_sql import KNN_CLASSIFY
@@ -32,11 +35,17 @@ def holdout_accuracy(rows, label="label"):
     return fmean(row[label] == row["predicted"] for row in held_out), majority
 
 
+def assert_mean_of_members(rows, vote, *members):
+    votes = [[row[member] for member in members] for row in rows]
+    assert all(0 <= min(own) and max(own) <= 1 for own in votes) and any(len(set(own)) == len(members) for own in votes)
+    assert [row[vote] for row in rows] == pytest.approx([fmean(own) for own in votes])
+
+
 def test_boosting_learns_an_interaction_and_ignores_constant_features(spark, tmp_path):
     points = np.random.default_rng(2).normal(size=(1200, 3))
     rows = [(number, int(a > 0) * (1 + int(b > 0)), [a, b, c, 7.0]) for number, (a, b, c) in enumerate(points.tolist())]
     examples = literal_rows(spark, rows, EXAMPLES)
-    learner = Boosting(rounds=20, depth=2, rate=0.3, feature_share=1)
+    learner = Boosting(rounds=20, depth=2, rate=0.3)
     model, unseen = Ensemble((learner,), tuple("abcd")).fit(examples.where("id < 1000")), examples.where("id >= 1000")
     scored = as_dicts(model.transform(unseen))
     assert fmean(row["label"] == row["predicted"] for row in scored) > 0.95
@@ -48,6 +57,49 @@ def test_boosting_learns_an_interaction_and_ignores_constant_features(spark, tmp
     assert_same_rows(EnsembleModel.load(spark, str(tmp_path)).transform(unseen), scored)
 
 
+def grow_by_hand(bins, gradient, hessian, learner, depth):
+    """What one tree adds to each row's margin, from trying every feature and threshold on the rows themselves."""
+
+    def merit(rows):
+        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + learner.l2)
+
+    steps = np.full(len(bins), -learner.rate * gradient.sum() / (hessian.sum() + learner.l2))
+    lefts = [column <= threshold for column in bins.T for threshold in range(BINS)]
+    left = max(lefts, key=lambda rows: merit(rows) + merit(~rows))
+    if depth and merit(left) + merit(~left) - merit(slice(None)) > 1e-9:
+        for rows in (left, ~left):
+            steps[rows] = grow_by_hand(bins[rows], gradient[rows], hessian[rows], learner, depth - 1)
+    return steps
+
+
+def test_boosting_equals_growing_one_tree_after_another(spark):
+    points = np.random.default_rng(3).normal(size=(300, 5))
+    labels = (points[:, 0] * points[:, 1] + points[:, 4] > 0) * (1 + (points[:, 2] > 0))
+    rows = zip(range(len(points)), labels.tolist(), points[:, :4].tolist())
+    examples, learner = TrainingSet.from_examples(literal_rows(spark, rows, EXAMPLES)), Boosting(10, depth=3, rate=0.5)
+    model = learner.fit(examples)
+    scored = values(model.score(examples.rows, "chances"), "id", "features", "target", "chances")
+    _, features, target, chances = map(np.array, zip(*scored))
+    bins = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(model.edges, features.T)])
+    margins = np.log(np.bincount(target))[:, None] + np.zeros(len(target))
+    for _ in range(learner.rounds):
+        margins += [grow_by_hand(bins, *own, learner, learner.depth) for own in zip(*derivatives(margins, target))]
+    assert chances.T == pytest.approx(np.exp(margins) / np.exp(margins).sum(axis=0), abs=1e-9)
+
+
+def test_a_network_without_validation_rows_trains_past_its_first_stage(spark, monkeypatch):
+    asked, fit = [], MultilayerPerceptronClassifier.fit
+
+    def noted_fit(network, rows):
+        asked.append(network.getMaxIter())
+        return fit(network, rows)
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", noted_fit)
+    examples = TrainingSet.from_examples(literal_rows(spark, [(1, 0, [1.0]), (2, 1, [2.0])], EXAMPLES))
+    Network((2,), max_iterations=7, stage=2, validation_share=0).fit(examples)
+    assert asked == [7]
+
+
 def test_one_label_is_always_predicted_and_no_label_is_refused(spark):
     examples = literal_rows(spark, [(1, 0, [1.0]), (2, 0, [2.0]), (3, None, [3.0])], EXAMPLES)
     model = jobs.RETEST_ENSEMBLE.fit(examples)
@@ -79,6 +131,16 @@ def test_the_training_job_saves_what_the_scoring_jobs_need(spark, small_dir, tmp
     with pytest.raises(ValueError, match="lacks the columns solidity"):
         main(["score-csv", *models, "--csv", f"{tmp_path}/lacking", "--out", f"{tmp_path}/refused"])
 
+    write_csv(features.orderBy("map_id").drop("map_id").toDF(*(f"c{at}" for at in range(59))), f"{tmp_path}/bare")
+    main(["score-bare-csv", *models, "--csv", f"{tmp_path}/bare", "--out", f"{tmp_path}/of_bare"])
+    answers = ("pattern", "confidence", "retest_pass")
+    by_line = [(line_no, *row[1:]) for line_no, row in enumerate(values(of_csv, "map_id", *answers), 1)]
+    of_bare = values(spark.read.parquet(f"{tmp_path}/of_bare/predictions"), "line_no", *answers)
+    assert of_bare == [pytest.approx(row) for row in by_line]
+    assert json.loads((tmp_path / "of_bare/summary.json").read_text())["n_wafers"] == len(by_line)
+    with pytest.raises(ValueError, match="does not have 59 columns"):
+        main(["score-bare-csv", *models, "--csv", f"{tmp_path}/complete", "--out", f"{tmp_path}/refused"])
+
 
 def test_a_published_model_scores_as_it_did_when_trained(spark, medium_dir):
     rows = as_dicts(training.model_publish(spark, medium_dir))
@@ -144,6 +206,8 @@ def test_full_retest_models_beat_the_commonest_label(spark, medium_dir, name):
     assert values(rows, "sample_id") == values(table_rows(medium_dir, "retest_samples"), "sample_id")
     assert all(0 <= row["pass_probability"] <= 1 for row in rows)
     assert all(row["predicted"] == (row["pass_probability"] > 0.5) for row in rows)
+    if name == "train_retest_model":
+        assert_mean_of_members(rows, "pass_probability", "knn_pass", "rf_pass", "mlp_pass")
     accuracy, majority = holdout_accuracy(rows, "passed")
     assert accuracy >= majority + 0.05
 
@@ -154,6 +218,8 @@ def test_full_pattern_models_recognise_unseen_maps(spark, medium_dir, name):
     rows = as_dicts(getattr(training, name)(spark, medium_dir))
     assert all(1 / 9 <= row["confidence"] <= 1 for row in rows)
     assert holdout_accuracy(rows)[0] >= 0.8
+    if name == "train_pattern_model":
+        assert_mean_of_members(rows, "confidence", "gb_probability", "mlp_probability")
 
 
 @pytest.mark.slow

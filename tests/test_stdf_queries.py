@@ -9,15 +9,18 @@ from itertools import zip_longest
 
 import pytest
 
+from lotlens.plans.stages import YieldStore, load_export_folder
 from lotlens.queries import stdf as queries
 from lotlens.queries.streams import stream_stdf_ingest
-from lotlens.sources.archive import restore_deliveries, with_archive_ids
+from lotlens.sources.archive import archived_files, restore_deliveries, with_archive_ids
 from lotlens.sources.files import read_files
+from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
 from lotlens.stdf import audit, results
+from lotlens.stdf.framing import log_pieces
 from lotlens.stdf.layouts import packaged_layouts, standard_layouts
 from tests.stdf_by_hand import pack_record, pack_text, read_log
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, table_rows, values
 
 EPOCH = datetime(1970, 1, 1)
 ABSENT = defaultdict(lambda: None)
@@ -91,16 +94,20 @@ def audits_of(contents, logs):
         yield (file_id, *status, size, len(log), names["UNK"], names["WIR"], names["PRR"], unread)
 
 
-def test_record_scan(spark, medium_dir, logs):
+def test_record_scan(spark, medium_dir, contents, logs, tmp_path):
     expected = []
     for file_id, record in records_named(logs, "UNK", *standard_layouts()):
         header = (record.name, *record.code, len(record.body), record.big_endian)
         expected.append((file_id, record.index, *header, record.body.hex().upper()))
-    assert_rows(queries.stdf_record_scan(spark, medium_dir), expected)
+    assert_rows(queries.stdf_record_scan(spark, medium_dir, out=str(tmp_path)), expected)
+    damaged = [(*row[:2], row[-1]) for row in audits_of(contents, logs) if row[1] in ("unreadable", "truncated")]
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), damaged)
 
 
-def test_file_audit(spark, medium_dir, contents, logs):
-    assert_rows(queries.stdf_file_audit(spark, medium_dir), audits_of(contents, logs))
+def test_file_audit(spark, medium_dir, contents, logs, tmp_path):
+    assert_rows(queries.stdf_file_audit(spark, medium_dir, str(tmp_path)), audits_of(contents, logs))
+    rejected = [(*row[:2], contents[row[0]]) for row in audits_of(contents, logs) if row[1] != "ok"]
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), rejected)
 
 
 def test_die_table(spark, medium_dir, logs):
@@ -119,6 +126,39 @@ def test_logs_that_are_read_in_pieces_give_the_same_rows(spark, medium_dir, cont
     assert_rows(with_archive_ids(audit.audit_logs(files)), [row for row in audits_of(contents, logs) if row[3]])
 
 
+def test_large_archived_logs_are_cut_into_pieces(spark, medium_dir, logs, tiny_pieces):
+    pieces = log_pieces(archived_files(read_table(spark, medium_dir, "stdf_files")))
+    assert max(values(pieces.selectExpr("length(content) AS size"), "size")) < 4000
+    assert_rows(queries.stdf_die_table(spark, medium_dir), dies_in(logs))
+
+
+def test_logs_become_exports_that_stage_one_loads(spark, medium_dir, contents, logs, tmp_path):
+    firsts = {content: file_id for file_id, content in sorted(contents.items(), reverse=True)}
+    distinct = {file_id: logs[file_id] for file_id in firsts.values()}
+    tests, readings, lines, expected = defaultdict(set), {}, Counter(), []
+    for file_id, _, test, _, die, _, _, _, result, *_ in results_in(distinct):
+        if die is not None:
+            tests[file_id].add(test)
+            readings[file_id, die, test] = readings.get((file_id, die, test)) if result is None else result
+    for file_id, index, lot, product, program, step, wafer, start, head, site, x, y, hbin, sbin, _ in dies_in(distinct):
+        log = logs[file_id]
+        run = next((record for record in reversed(log[:index]) if record.name == "MIR"), ABSENT)
+        closings = (record for record in log[index:] if record.name == "WRR" and record["HEAD_NUM"] == head is not None)
+        texts = (text or None for text in (product, step, None, run["MODE_COD"], program, run["JOB_REV"]))
+        place = (int(wafer) if wafer and wafer.isdigit() else None, site, x, y, sbin, hbin)
+        lines[file_id] += 1
+        end = time_of(next(closings, ABSENT)["FINISH_T"])
+        line = (file_id, lines[file_id], lot or None, *place, *texts, start, end)
+        for test in tests[file_id] or [None]:
+            value = readings.get((file_id, index, test))
+            expected.append((*line, test and f"t{test}", value if value is not None and math.isfinite(value) else None))
+    assert_rows(queries.stdf_to_exports(spark, medium_dir, f"{tmp_path}/exports"), expected)
+
+    store = YieldStore(spark, f"{tmp_path}/store")
+    load_export_folder(store, f"{tmp_path}/exports")
+    assert sum(values(store.ledger(), "new_dies")) == lines.total() and store.quarantine.read().isEmpty()
+
+
 def test_typed_tables_cover_every_field_of_all_32_types(spark, medium_dir, logs):
     expected = []
     for name, layout in standard_layouts().items():
