@@ -3,7 +3,7 @@
 A text's terms are its words, the shapes of its words (capitals, digits, symbols), how often words and word pairs are
 repeated, and how long its lines are. Latent semantic analysis, a truncated SVD of the labelled texts' weighted terms,
 turns them into short vectors. The labelled vectors are broadcast, every text takes its exact cosine with all of them,
-block by block, and the nearest ones vote with their similarity as weight. No text is shuffled to be scored.
+block by block, and the nearest ones vote, weighted by their similarity. No text is shuffled to be scored.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from lotlens.vectors import to_matrix
 
 THRESHOLD = 0.3
 
-_WORD_TERMS, _SHAPE_TERMS, _SIZE_TERMS = 1024, 512, 32
+_WORD_TERMS, _SHAPE_TERMS, _SIZE_TERMS = 1024, 512, 12
 TERMS = _WORD_TERMS + _SHAPE_TERMS + 3 * _SIZE_TERMS
 
 # A word's shape: `A` for each capital, `0` for each digit, symbols as they are, and nothing for other letters.
@@ -31,6 +31,11 @@ _SHAPELESS = b"abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 
 # Line lengths vary much among good texts, so they count for less than the other kinds of term.
 _LINE_WEIGHT = 0.3
+_MANY_REPEATS, _LONG_LINE = 8, 1024
+
+# Any two texts share many terms, so cosines crowd below 1. This power lets a few close neighbours outvote far ones.
+_SHARPNESS = 16
+
 _TEXTS_AT_ONCE = 128
 _TIE = 1e-9
 
@@ -45,14 +50,15 @@ class NeighborVote:
     neighbors: int
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        terms = np.array([_terms(text) for text in texts])
+        terms = np.array([term_weights(text) for text in texts])
         votes = np.full(len(texts), self.labels.mean() if len(self.labels) else 0.5)
         if voters := min(self.neighbors, len(self.labels)):
             cosines = _unit(terms @ self.projection) @ self.examples.T
             least = np.partition(cosines, -voters, axis=1)[:, [-voters]]
-            weights = cosines * (cosines >= np.maximum(least - _TIE, _TIE))
-            totals = weights.sum(axis=1)
-            np.divide(weights @ self.labels, totals, out=votes, where=totals > 0)
+            text, example = np.nonzero(cosines >= np.maximum(least - _TIE, _TIE))
+            weights = cosines[text, example] ** _SHARPNESS
+            totals, good = (np.bincount(text, part, len(texts)) for part in (weights, weights * self.labels[example]))
+            np.divide(good, totals, out=votes, where=totals > 0)
         return np.round(votes, 9) * terms.any(axis=1)
 
     def score(self, spark: SparkSession) -> Column:
@@ -85,9 +91,10 @@ def fit(
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text"))
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, label, _terms(text)) for doc_id, label, text in rows)
+        return ((doc_id, label, term_weights(text)) for doc_id, label, text in rows)
 
-    described = map_rows(sample, describe, "doc_id bigint, label double, terms array<float>").toArrow().sort_by("doc_id")
+    described = map_rows(sample, describe, "doc_id bigint, label double, terms array<float>").toArrow()
+    described = described.sort_by("doc_id")
     terms = to_matrix(described["terms"], TERMS)
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
     projection = rarity[:, None] * _leading_directions(terms * rarity.astype(np.float32), dimensions)
@@ -110,7 +117,7 @@ def keep_good(docs: DataFrame, model: NeighborVote, threshold: float = THRESHOLD
     return docs.where(model.score(docs.sparkSession) >= threshold)
 
 
-def _terms(text: bytes) -> np.ndarray:
+def term_weights(text: bytes) -> np.ndarray:
     """For each kind of term, the square roots of the terms' shares, so that length alone sets no texts apart."""
     words = _hashes(text.lower().split())
     if not len(words):
@@ -122,9 +129,9 @@ def _terms(text: bytes) -> np.ndarray:
     kinds = (
         np.bincount(words % _WORD_TERMS, minlength=_WORD_TERMS) / len(words),
         np.bincount(shapes % _SHAPE_TERMS, minlength=_SHAPE_TERMS) / len(shapes),
-        _by_magnitude(recurrences),
-        _by_magnitude(stutters),
-        _by_magnitude(lines) * _LINE_WEIGHT**2,
+        _by_magnitude(recurrences, _MANY_REPEATS),
+        _by_magnitude(stutters, _MANY_REPEATS),
+        _by_magnitude(lines, _LONG_LINE) * _LINE_WEIGHT**2,
     )
     return np.sqrt(np.concatenate(kinds, dtype=np.float32))
 
@@ -133,9 +140,9 @@ def _hashes(tokens: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, tokens), np.int64, len(tokens))
 
 
-def _by_magnitude(sizes: np.ndarray) -> np.ndarray:
-    """The share of the total that sizes of 1, of 2 or 3, of 4 to 7 and so on make up."""
-    return np.bincount(np.frexp(sizes)[1], sizes, _SIZE_TERMS) / sizes.sum()
+def _by_magnitude(sizes: np.ndarray, large: int) -> np.ndarray:
+    """The share of the total that sizes of 1, of 2 or 3, of 4 to 7 and so on make up. All from `large` on are alike."""
+    return np.bincount(np.frexp(np.minimum(sizes, large))[1], sizes, _SIZE_TERMS) / sizes.sum()
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
