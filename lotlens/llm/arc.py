@@ -19,10 +19,11 @@ from urllib.parse import quote_from_bytes
 from lotlens.sources.files import open_file
 
 # The header line of each version. Old crawlers left spaces in URLs and content types, so the date is the anchor.
+# Version 2 adds a result code, a checksum, a location, an offset and a file name, none of which WARC needs.
 _COMMON = rb"(?P<url>\S.*?) (?P<address>\S+) (?P<date>\d{8,17}) (?P<content_type>.*?)"
 HEADER_LINES = {
     1: re.compile(_COMMON + rb" (?P<length>\d{1,18})"),
-    2: re.compile(_COMMON + rb" (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) \S+ (?P<length>\d{1,18})"),
+    2: re.compile(_COMMON + rb" \S+ \S+ \S+ (?:\d+|-) \S+ (?P<length>\d{1,18})"),
 }
 FILE_DESCRIPTION = b"filedesc://"
 

@@ -115,7 +115,8 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     ).selectExpr("*", f"turn div {_TURNS_PER_BLOCK} AS block")
     sizes = rows.groupBy("conv_id", "block").agg(F.expr(f"sum(octet_length(text) + {_TURN_OVERHEAD_BYTES}) AS bytes"))
     before = "sum(bytes) OVER (PARTITION BY conv_id ORDER BY block) - bytes"
-    later = materialize(sizes.selectExpr("conv_id", "block", f"({before}) div {part_bytes:d} AS part").where("part > 0"))
+    parts = sizes.selectExpr("conv_id", "block", f"({before}) div {part_bytes:d} AS part")
+    later = materialize(parts.where("part > 0"))
     return join_null_safe(rows, later, ["conv_id", "block"], "left").fillna({"part": 0})
 
 

@@ -46,7 +46,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     prints = materialize(prints.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")))
     groups = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     n_groups, n_documents = groups.selectExpr("count(*)", "coalesce(sum(copies), 0)").first()
-    components = connected_components(_links(groups, n_groups, max_distance))
+    components = connected_components(near_links(groups, n_groups, max_distance))
     labelled = materialize(groups.join(components, "node", "left"))
     members = join_groups(prints, labelled, "fingerprint", "copies", n_documents)
     return members.selectExpr("doc_id", "fingerprint", "coalesce(component, node) AS component_id")
@@ -61,7 +61,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Each row's `doc_id` and its `fingerprint` as a signed integer.
 
-    Words lie between ASCII white space, with A to Z in lower case. A bit is set if it is set in the XXH64 hashes of over
+    Words lie between ASCII white space, with A to Z in lower case. A bit is set if it is in the XXH64 hashes of over
     half of the shingles, repeats included. A text of fewer than `shingle_words` words is a single shingle.
     """
 
@@ -90,7 +90,8 @@ class Ball:
         choices = (chosen for count in range(radius + 1) for chosen in combinations(range(BITS), count))
         flips = np.array([sum(1 << bit for bit in chosen) for chosen in choices], np.uint64)
         self.flips = flips[np.argsort(self.shard_of(flips), kind="stable")]
-        self.steps, self.starts, self.sizes = np.unique(self.shard_of(self.flips), return_index=True, return_counts=True)
+        self.steps, self.sizes = np.unique(self.shard_of(flips), return_counts=True)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def shard_of(self, values: np.ndarray) -> np.ndarray:
         slices = [values >> shift for shift in range(0, BITS, self.shard_bits)]
@@ -112,7 +113,7 @@ class Ball:
         return prints[owner] ^ self.flips[flip], owner
 
 
-def _links(groups: DataFrame, n_groups: int, max_distance: int) -> DataFrame:
+def near_links(groups: DataFrame, n_groups: int, max_distance: int) -> DataFrame:
     """Links from `a` to `b` that connect the same nodes as all pairs within `max_distance` would."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE}; larger balls are too many variants.")

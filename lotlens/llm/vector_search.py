@@ -148,7 +148,8 @@ def _search_windows(points: Points, places: DataFrame, reach: int, k: int) -> Da
             else:
                 members.append(rows)
 
-    return entries.repartition("curve", "block").sortWithinPartitions("curve", "block", "asks").mapInArrow(search, _PAIRS)
+    by_block = entries.repartition("curve", "block").sortWithinPartitions("curve", "block", "asks")
+    return by_block.mapInArrow(search, _PAIRS)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
@@ -188,5 +189,6 @@ class _Block:
             order = np.lexsort((self.ids[found], -cosines[query, found].round(12), query))
             best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
             query, found = query[best], found[best]
-            scores = (asking.vectors[query] * self.vectors[found]).sum(axis=1) / (asking.norms[query] * self.norms[found])
+            products = (asking.vectors[query] * self.vectors[found]).sum(axis=1)
+            scores = products / (asking.norms[query] * self.norms[found])
             yield pa.record_batch([asking.ids[query], self.ids[found], scores], ["query_id", "vec_id", "score"])

@@ -37,6 +37,7 @@ RECORDS = (
     "refers_to string, http_headers string, payload_bytes bigint, payload binary"
 )
 
+_RESPONSES = "digest binary, date string, name string, number bigint, url string, http_headers string"
 _RECORD_FIELDS = ("record-id", "type", "target-uri", "date", "payload-digest", "refers-to")
 _COMPRESSION_LEVEL = 4
 
@@ -69,7 +70,8 @@ def convert_arc_files(
 
     # A row stands for a whole file's work, so Spark must not merge these small partitions.
     tasks = max(1, names.rdd.getNumPartitions())
-    return materialize(map_rows(work.repartition(tasks, "name").sortWithinPartitions("name", "number"), convert, CONVERTED))
+    by_file = work.repartition(tasks, "name").sortWithinPartitions("name", "number")
+    return materialize(map_rows(by_file, convert, CONVERTED))
 
 
 def read_warc_files(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
@@ -100,7 +102,8 @@ def resolve_revisits(records: DataFrame, id_header: str) -> DataFrame:
     """
     named = records.where("record_type IN ('response', 'revisit')").withColumn("capture_id", _integer_header(id_header))
     digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
-    captures = materialize(named.selectExpr("capture_id", "payload_bytes", digest, "record_type", "record_id", "refers_to"))
+    columns = ("capture_id", "payload_bytes", digest, "record_type", "record_id", "refers_to")
+    captures = materialize(named.selectExpr(*columns))
     responses = captures.where("record_type = 'response'")
     revisits = captures.where("record_type = 'revisit'").drop("payload_bytes").fillna({"refers_to": ""})
     originals = responses.selectExpr("record_id AS refers_to", "capture_id AS original_id", "payload_bytes")
@@ -130,7 +133,7 @@ def _responses(names: DataFrame, source: str, min_bytes: int, order_header: str
                     if headers and len(payload) >= min_bytes:
                         yield sha256(payload).digest(), record.date, name, number, record.url, headers.decode("latin-1")
 
-    found = map_rows(names, scan, "digest binary, date string, name string, number long, url string, http_headers string")
+    found = map_rows(names, scan, _RESPONSES)
     order = F.coalesce(_integer_header(order_header), F.lit(2**63 - 1)) if order_header else F.lit(0)
     capture = F.struct("date", order.alias("order"), "name", "number", "url")
     return materialize(found.select("digest", capture.alias("capture")))
