@@ -69,7 +69,8 @@ def oversized_files(rows: DataFrame) -> DataFrame:
     return described.withColumns({"digest": stored_digests("path"), "content": F.lit(None)})
 
 
-def _tasks_for(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+def tasks_for(spark: SparkSession, n_files: int, n_bytes: int) -> int:
+    """How many tasks should share that many files and bytes."""
     return max(spark.sparkContext.defaultParallelism, n_bytes // piece_bytes(spark), n_files // _MOST_TASK_FILES)
 
 
@@ -80,7 +81,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     is_oversized = F.col("_metadata.file_size") > piece_bytes(spark)
     whole, oversized = (scan.where(side).selectExpr("path AS file_id", "*") for side in (~is_oversized, is_oversized))
     files = whole_files(whole).unionByName(oversized_files(oversized))
-    return files.coalesce(_tasks_for(spark, *filesystem.folder_size(spark, folder)))
+    return files.coalesce(tasks_for(spark, *filesystem.folder_size(spark, folder)))
 
 
 def stream_arrivals(spark: SparkSession, folder: str, paced: bool = True) -> DataFrame:
@@ -101,7 +102,7 @@ def read_listed(listing: DataFrame) -> DataFrame:
                 yield pa.record_batch({"file_id": paths, "content": [_read_whole(path) for path in paths]})
 
     n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    tasks = min(_tasks_for(spark, n_files, n_bytes), 1 + n_bytes // _FEWEST_TASK_BYTES + n_files // _MOST_TASK_FILES)
+    tasks = min(tasks_for(spark, n_files, n_bytes), 1 + n_bytes // _FEWEST_TASK_BYTES + n_files // _MOST_TASK_FILES)
     small = listing.where(F.col("length") <= size).select("file_id", "length").repartition(tasks, "file_id")
     whole = whole_files(small.mapInArrow(read, "file_id string, content binary"))
     large = listing.where(F.col("length") > size).withColumn("path", F.col("file_id"))
