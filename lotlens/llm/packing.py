@@ -7,17 +7,28 @@ into windows and records where each document crosses one. No token is shuffled u
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotlens.llm.tasks import Memo, id_and_bytes, map_rows, per_worker, read_vocabulary
+from lotlens.llm.tasks import (
+    Memo,
+    document_groups,
+    id_and_bytes,
+    map_rows,
+    per_worker,
+    read_vocabulary,
+    translate_words,
+)
 from lotlens.session import literal_rows, materialize
 
 SEQUENCES = "sequence_id bigint, input_ids array<int>, n_tokens bigint, doc_ids array<bigint>, offsets array<bigint>"
@@ -26,6 +37,9 @@ _ID_BYTES = 4
 _REMEMBERED_WORDS = 650_000
 _CLOSING_MARKS = b".,;:!?"
 
+# Latin, Greek and Cyrillic letters that are normalised to one letter, whatever letters stand beside them.
+_PLAIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ώЀ-џ]+")
+
 # A tokenizer is only used word by word if that changes nothing in this text.
 _PROBE = " Plain words,  MiXed Case?!\tit's\r\n3.14 (x-y)\x0b\x0cÉté é ΟΔΟΣ 漢字 zqxjkvw... ".encode()
 
@@ -38,7 +52,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, separator_id: int, sequ
     that sequence's `padded_length`. Only the last sequence can be short. It is padded to `sequence_length` unless its
     length is a power of two. Documents follow one another in the order of the input's partitions.
 
-    A null or empty text is the separator alone, and a long one spans as many sequences as it needs. Every row is packed,
+    A null or empty text is the separator alone, and a long one spans as many sequences as it needs. Each row is packed,
     whether it is repeated or has no id. Further columns are ignored.
     """
     spark = docs.sparkSession
@@ -46,25 +60,28 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, separator_id: int, sequ
 
     def tokenize(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder, partition, before = load(), TaskContext.get().partitionId(), 0
-        for doc_id, text in rows:
-            ids = encoder.encode(text) + _packed([separator_id])
-            yield partition, before, doc_id, len(ids) // _ID_BYTES, ids
-            before += len(ids) // _ID_BYTES
+        for doc_ids, texts in document_groups(rows):
+            for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
+                doc_tokens = len(ids) // _ID_BYTES + 1
+                yield partition, before, doc_id, doc_tokens, ids + _packed([separator_id])
+                before += doc_tokens
 
     # Offsets are stored together with their rows, so a task that runs again cannot leave a gap.
     schema = "partition int, before bigint, doc_id bigint, doc_tokens bigint, ids binary"
     tokens = materialize(map_rows(id_and_bytes(docs), tokenize, schema))
     totals = dict(sorted(tokens.groupBy("partition").sum("doc_tokens").collect()))
     *bases, n_tokens = accumulate(totals.values(), initial=0)
-    placed = tokens.join(F.broadcast(literal_rows(spark, zip(totals, bases), "partition int, base bigint")), "partition")
+    starts = literal_rows(spark, zip(totals, bases, strict=True), "partition int, base bigint")
+    placed = tokens.join(F.broadcast(starts), "partition")
     return _cut(placed.withColumn("first", F.expr("base + before")), n_tokens, sequence_length)
 
 
 def _cut(placed: DataFrame, n_tokens: int, size: int) -> DataFrame:
     last_sequence, remainder = divmod(n_tokens, size)
     last_length = remainder if remainder.bit_count() == 1 else size
+    windows = f"sequence(first div {size}, (first + doc_tokens - 1) div {size})"
     return (
-        placed.selectExpr("*", f"explode(sequence(first div {size}, (first + doc_tokens - 1) div {size})) AS sequence_id")
+        placed.selectExpr("*", f"explode({windows}) AS sequence_id")
         .selectExpr("*", f"greatest(sequence_id * {size} - first, 0) AS start")
         .selectExpr("*", f"least((sequence_id + 1) * {size} - first, doc_tokens) - start AS length")
         .selectExpr(
@@ -87,7 +104,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded `input_ids`, `n_tokens` before padding, and its pieces' `doc_ids` and `offsets`."""
+    """Each sequence's padded `input_ids`, its `n_tokens` before padding, and its pieces' `doc_ids` and `offsets`."""
 
     def join_pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
         for sequence_id, padded_length, parts in rows:
@@ -108,25 +125,34 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.words = Memo(self._encode_word, _REMEMBERED_WORDS)
-        self.by_word = self._encode_words(_PROBE) == self._encode_whole(_PROBE)
+        self.letters = Memo(self._spell, _REMEMBERED_WORDS)
+        self.by_word = self._encode_words([_PROBE]) == [self._encode_whole(_PROBE)]
 
-    def encode(self, text: bytes) -> bytes:
-        return self._encode_words(text) if self.by_word else self._encode_whole(text)
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        return self._encode_words(texts) if self.by_word else [self._encode_whole(text) for text in texts]
 
     def _encode_whole(self, text: bytes) -> bytes:
         return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split()))
+    def _encode_words(self, texts: Sequence[bytes]) -> list[bytes]:
+        return translate_words(pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string())), self.words)
 
     def _encode_word(self, word: bytes) -> bytes:
-        """ASCII letters need neither normalising nor splitting, which take most of the tokenizer's time."""
+        """Plain letters go straight to the model, as normalising and splitting take most of the tokenizer's time."""
         stem = word.rstrip(_CLOSING_MARKS)
-        if not stem.isalpha():
+        letters = stem.decode(errors="replace")
+        if not _PLAIN_LETTERS.fullmatch(letters):
             return self._encode_whole(word)
-        if stem != word or not stem.islower():
-            return self.words[stem.lower()] + self.words[word[len(stem) :]]
-        return _packed([token.id for token in self.model.tokenize(word.decode())])
+        if (plain := stem.lower()) != word:
+            return self.words[plain] + self.words[word[len(stem) :]]
+        spelled = letters if letters.isascii() else "".join(map(self.letters.__getitem__, letters))
+        return _packed([token.id for token in self.model.tokenize(spelled)])
+
+    def _spell(self, letter: str) -> str:
+        """A letter as the model sees it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
 
 
 def _packed(ids: Sequence[int]) -> bytes:

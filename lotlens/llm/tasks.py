@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Hashable, Iterable, Iterator
+import sys
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from itertools import batched, pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -22,6 +23,7 @@ T = TypeVar("T")
 TEXT_BYTES = "binary(coalesce(text, ''))"
 
 SLICE_BYTES = 1 << 20
+_WORD_GROUP_BYTES = 1 << 24
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:
@@ -73,6 +75,26 @@ def read_vocabulary(file: str) -> bytes:
     return (Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)).read_bytes()
 
 
+def document_groups(rows: Iterable[tuple[int | None, bytes]]) -> Iterator[tuple[list[int | None], list[bytes]]]:
+    """The ids and texts of `id_and_bytes`, in groups that are large enough for most of their words to repeat."""
+    doc_ids, texts, size = [], [], 0
+    for doc_id, text in rows:
+        doc_ids.append(doc_id)
+        texts.append(text)
+        if (size := size + sys.getsizeof(text)) >= _WORD_GROUP_BYTES:
+            yield doc_ids, texts
+            doc_ids, texts, size = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
+def translate_words(words: pa.ListArray, translations: Mapping[bytes, bytes]) -> list[bytes]:
+    """For each list of words, their translations joined. Python sees each distinct word only once."""
+    coded = pc.dictionary_encode(words.flatten().cast(pa.binary()))
+    known = pa.array([translations[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)], pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, known.take(coded.indices)), b"").to_pylist()
+
+
 class Memo(dict):
     """Remembers `compute(key)` for up to `capacity` short keys, at the speed of a plain dictionary.
 
