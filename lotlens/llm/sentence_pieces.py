@@ -12,24 +12,37 @@ Merwe, "Formalizing BPE Tokenization"). With that test as the step's score, the
 from __future__ import annotations
 
 import math
-import re
+import sys
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from lotlens.llm.tasks import Memo, id_and_bytes, map_rows, per_worker, read_vocabulary
+from lotlens.llm.tasks import (
+    Memo,
+    document_groups,
+    id_and_bytes,
+    map_rows,
+    per_worker,
+    read_vocabulary,
+    translate_words,
+)
 
 SPACE = "▁"
 
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# No UTF-8 text holds this byte, so it can mark where words begin.
+_CUT = b"\xff"
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS, _REMEMBERED_STEPS = 600_000, 150_000
+_REMEMBERED_WORDS, _REMEMBERED_STEPS = 600_000, 500_000
 
 
 def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -43,10 +56,10 @@ def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         model = load()
-        for doc_id, raw in rows:
-            text = raw.decode(errors="replace")
-            ids = model.encode(text)
-            yield (doc_id, ids, model.decode(ids) == text) if verify else (doc_id, ids)
+        for doc_ids, raw in document_groups(rows):
+            texts = [text.decode(errors="replace") for text in raw]
+            for doc_id, text, ids in zip(doc_ids, texts, model.encode(texts), strict=True):
+                yield (doc_id, ids, model.decode(ids) == text) if verify else (doc_id, ids)
 
     return map_rows(id_and_bytes(docs), run, "doc_id bigint, ids array<int>" + ", round_trips boolean" * verify)
 
@@ -96,31 +109,41 @@ class PieceModel:
         # Unless a piece spans two words, all paths meet at the start of each word, and a word's ids can be reused.
         self.splits_at_words = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = Memo(self._packed_ids, _REMEMBERED_WORDS)
+        # They also meet before a closing mark that no piece joins to the letter in front of it.
+        joined = {left + right for piece in self.ids for left, right in pairwise(piece)}
+        endings = {letter + mark for letter in ascii_letters for mark in ".,;:!?" if mark in self.ids}
+        self.closed_endings = {ending.encode() for ending in endings - joined}
 
         texts = {code: piece.replace(SPACE, " ").encode() for piece, code in self.ids.items()}
         self.spaced = {code for code, text in texts.items() if text.startswith(b" ") and description["leading_space"]}
         texts |= {code: bytes([value]) for value, code in self.byte_ids.items()}
         texts[self.unknown_id] = description["unknown_text"].encode()
-        self.texts = np.array([texts.get(code, b"") for code in range(len(pieces))], object)
+        self.silent = {code for code in range(len(pieces)) if not texts.get(code)}
+        self.texts = pa.array([texts.get(code, b"") for code in range(len(pieces))], pa.binary())
 
-    def encode(self, text: str) -> np.ndarray:
-        normalized = self.normalize(text)
-        words = _WORD.findall(normalized) if self.splits_at_words else [normalized]
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        marked, space = (self.normalize(text).encode() for text in texts), SPACE.encode()
+        if self.splits_at_words:
+            marked = (text.replace(space, _CUT + space).replace(space + _CUT, space) for text in marked)
+        words = pc.split_pattern(pa.array(marked, pa.binary()), _CUT)
+        return [np.frombuffer(ids, np.int32) for ids in translate_words(words, self.words)]
 
     def decode(self, ids: Sequence[int]) -> str:
         codes = np.asarray(ids, np.int64)
         codes = np.where((codes >= 0) & (codes < len(self.texts)), codes, self.unknown_id)
-        first = next((code for code in codes if self.texts[code]), None)
-        raw = b"".join(self.texts[codes].tolist())[first in self.spaced :]
+        first = next((code for code in codes if code not in self.silent), None)
+        texts = self.texts.take(codes)
+        raw = bytes(texts.buffers()[2] or b"")[first in self.spaced : texts.total_values_length]
         try:
             return raw.decode()
         except UnicodeDecodeError:
             return raw.decode(errors="surrogateescape").translate(_INVALID_BYTES)
 
-    def _packed_ids(self, text: str) -> bytes:
+    def _packed_ids(self, word: bytes) -> bytes:
+        if word[-2:] in self.closed_endings:
+            return self.words[word[:-1]] + self.words[word[-1:]]
         ids = array("i")
-        for piece in self.lattice.best_path(text):
+        for piece in self.lattice.best_path(word.decode()):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             elif self.byte_ids:
@@ -131,68 +154,83 @@ class PieceModel:
 
 
 class Lattice:
-    """The streaming search over the pieces in `scores`. A character that is no piece stands for itself."""
+    """The streaming search over the pieces in `scores`. A character that is no piece stands for itself.
+
+    Which pieces end at a character, and what a step from one piece to the next gains, is worked out on first use.
+    """
 
     def __init__(self, scores: dict[str, float], method: str):
-        self.scores = scores
+        self.scores, self.merges = scores, method == "BPE"
         self.longest = max(map(len, scores))
         self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self.openings = {piece[:length] for piece in scores for length in range(1, len(piece))}
-        self.endings = Memo(self._endings, _REMEMBERED_STEPS)
-        self.gains = Memo(self._merge_gain if method == "BPE" else self._unigram_gain, _REMEMBERED_STEPS)
+        self.moves, self.gains, self.learned = defaultdict(dict), defaultdict(dict), 0
 
     def best_path(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, each as soon as no later character can change it."""
-        endings, gains = self.endings, self.gains
-        window, unfinished, limit = [(0.0, "")], "", self.longest
+        """The pieces of the best path, each soon after no later character can change it."""
+        if self.learned > _REMEMBERED_STEPS:
+            self.moves, self.gains, self.learned = defaultdict(dict), defaultdict(dict), 0
+        # The window: for each boundary since the last commit, the score and the last piece of the best path to it.
+        totals, lasts = [0.0], [""]
+        unfinished, moves, limit = "", self.moves[""], 2 * self.longest
+        impossible, has_one_path = -math.inf, self.merges
         for character in characters:
-            unfinished, pieces = endings[unfinished + character]
-            best = -math.inf
-            for piece, back in pieces:
-                score, previous = window[back]
-                if score > best and (score := score + gains[previous, piece]) > best:
-                    best, last = score, piece
-            window.append((best, last))
-            if len(window) > limit:
-                meeting = _meeting_point(window, len(unfinished) + 1)
-                yield from _trace(window, meeting)
-                del window[:meeting]
+            unfinished, moves, endings = moves.get(character) or self._learn_move(unfinished, character)
+            best = impossible
+            for piece, back, gains in endings:
+                if (gain := gains.get(lasts[back])) is None:
+                    gain = gains[lasts[back]] = self._learn_gain(lasts[back], piece)
+                if gain > impossible and (total := totals[back] + gain) > best:
+                    best, last = total, piece
+                    if has_one_path:
+                        break
+            totals.append(best)
+            lasts.append(last)
+            if len(lasts) > limit:
+                meeting = _meeting_point(lasts, len(unfinished) + 1)
+                yield from _trace(lasts, meeting)
+                del totals[:meeting], lasts[:meeting]
                 # Paths through a periodic text may stay apart for long. Looking less often keeps that linear.
-                limit = max(self.longest, 2 * len(window))
-        yield from _trace(window, len(window) - 1)
-
-    def _endings(self, tail: str) -> tuple[str, tuple[tuple[str, int], ...]]:
-        """The longest end of `tail` that may grow into a piece, and the pieces that end here, longest first."""
-        ends = [tail[start:] for start in range(len(tail))]
-        pieces = tuple((end, -len(end)) for end in ends if end in self.scores or len(end) == 1)
-        return next((end for end in ends if end in self.openings), ""), pieces
-
-    def _unigram_gain(self, step: tuple[str, str]) -> float:
-        return self.scores.get(step[1], self.unknown_score)
-
-    def _merge_gain(self, step: tuple[str, str]) -> float:
-        """0 if merging the two pieces' characters, best rank first and from the left, gives just these pieces."""
-        symbols = list("".join(step))
+                limit = 2 * max(self.longest, len(lasts))
+        yield from _trace(lasts, len(lasts) - 1)
+
+    def _learn_move(self, unfinished: str, character: str) -> tuple[str, dict, list[tuple[str, int, dict]]]:
+        """The longest end of the text that may grow into a piece, its moves, and the pieces that end here."""
+        ends = [sys.intern(unfinished[start:] + character) for start in range(len(unfinished) + 1)]
+        endings = [(end, -len(end), self.gains[end]) for end in ends if end in self.scores or end == character]
+        growing = next((end for end in ends if end in self.openings), "")
+        self.learned += 1
+        return self.moves[unfinished].setdefault(character, (growing, self.moves[growing], endings))
+
+    def _learn_gain(self, previous: str, piece: str) -> float:
+        self.learned += 1
+        if not self.merges:
+            return self.scores.get(piece, self.unknown_score)
+        return 0.0 if self._merged(previous + piece) == ([previous, piece] if previous else [piece]) else -math.inf
+
+    def _merged(self, text: str) -> list[str]:
+        """What merging neighbours makes of a short text, best rank first and from the left."""
+        symbols = list(text)
         while ranks := [self.scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]:
             if (rank := max(ranks)) == -math.inf:
                 break
             at = ranks.index(rank)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return 0.0 if symbols == [piece for piece in step if piece] else -math.inf
+        return symbols
 
 
-def _meeting_point(window: list[tuple[float, str]], survivors: int) -> int:
+def _meeting_point(lasts: list[str], survivors: int) -> int:
     """The latest boundary that the paths to the last `survivors` boundaries all pass."""
-    paths = set(range(len(window) - survivors, len(window)))
+    paths = set(range(len(lasts) - survivors, len(lasts)))
     while len(paths) > 1:
         paths.remove(latest := max(paths))
-        paths.add(latest - len(window[latest][1]))
+        paths.add(latest - len(lasts[latest]))
     return paths.pop()
 
 
-def _trace(window: list[tuple[float, str]], end: int) -> list[str]:
+def _trace(lasts: list[str], end: int) -> Iterator[str]:
     pieces = []
     while end:
-        pieces.append(window[end][1])
-        end -= len(pieces[-1])
-    return pieces[::-1]
+        pieces.append(piece := lasts[end])
+        end -= len(piece)
+    return reversed(pieces)
