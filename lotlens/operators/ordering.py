@@ -13,6 +13,8 @@ from lotlens.session import materialize
 # `monotonically_increasing_id` keeps the partition above this bit and the row within it below.
 _PARTITION_SHIFT = 33
 
+_STRETCH_ROWS = 1 << 18
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number `rows` from 1 by the `order` columns, which must identify a row.
@@ -30,6 +32,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -
 
 
 def restart_numbers(numbered: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
-    """Number the rows of each group from 1, given a `position` in which every group is contiguous."""
-    firsts = numbered.groupBy(*group).agg(F.min(position).alias("_first"))
-    return join_null_safe(numbered, firsts, group).withColumn(name, F.expr(f"{position} - _first + 1")).drop("_first")
+    """Number the rows of each group from 1, given a `position` in which every group is contiguous.
+
+    Groups are joined in stretches of positions, so one that holds most of the rows is shared among many tasks.
+    """
+    stretches = f"sequence(min({position}) div {_STRETCH_ROWS}, max({position}) div {_STRETCH_ROWS})"
+    firsts = numbered.groupBy(*group).agg(F.min(position).alias("_first"), F.expr(f"explode({stretches}) AS _stretch"))
+    rows = numbered.withColumn("_stretch", F.expr(f"{position} div {_STRETCH_ROWS}"))
+    joined = join_null_safe(rows, firsts, [*group, "_stretch"])
+    return joined.withColumn(name, F.expr(f"{position} - _first + 1")).drop("_first", "_stretch")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotlens.operators import excursions, recovery
 from lotlens.operators.limits import limits_from_dies
 from lotlens.operators.ordering import number_rows, restart_numbers
+from lotlens.schemas import WAFER_BIN_KEYS, WAFER_KEYS
 from lotlens.session import materialize, scratch_path
 from lotlens.sources.csv_files import write_csv
 from lotlens.sources.tables import read_table
@@ -59,6 +60,7 @@ def retest_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def projected_good_dies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failing wafer, its good dies plus those that retesting its failing bins recovers."""
-    dies, limits = read_table(spark, data_dir, "die_results"), read_table(spark, data_dir, "stored_limits")
-    bins = excursions.wafer_bins(excursions.wafer_offsets(dies, limits, scopes=["wafer"]), limits)
-    return recovery.projected_good(bins, retest_recovery(spark, data_dir))
+    dies = recovery.bins_with_failed_ids(read_table(spark, data_dir, "die_results"))
+    counts = dies.groupBy(*WAFER_BIN_KEYS).agg(F.sum("count").alias("qty"))
+    bins = excursions.screen_wafers(counts, WAFER_KEYS, read_table(spark, data_dir, "stored_limits"))
+    return recovery.projected_good(bins, recovery.recovery_by_bin(dies, read_table(spark, data_dir, "retest_results")))
