@@ -12,7 +12,7 @@ from lotlens.functions.keys import quoted
 from lotlens.functions.parsing import fields_sql
 from lotlens.operators.ordering import number_rows
 from lotlens.session import materialize
-from lotlens.sources.files import read_files
+from lotlens.sources.files import empty_files, read_files
 from lotlens.sources.text import text_pieces
 
 _DIALECT = {
@@ -61,7 +61,7 @@ def read_bare_numbers(spark: SparkSession, path: str, width: int) -> DataFrame:
     """
     numbers = f"transform({fields_sql('line')}, field -> nanvl(try_cast(if(field = '', '0', field) AS double), 0D))"
     lines = materialize(
-        text_pieces(read_files(spark, path))
+        text_pieces(read_files(spark, path).unionByName(empty_files(spark, path)))
         .selectExpr("file_id", "piece", f"size({fields_sql('header')}) AS named", "lines")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (at, line)")
         .selectExpr("file_id", "piece", "at", "named", f"{numbers} AS values")

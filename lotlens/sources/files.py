@@ -130,7 +130,8 @@ def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
                         found.append({"name": name, "is_folder": not entry.is_file, "is_hidden": is_hidden})
                 yield pa.RecordBatch.from_pylist(found, batch.schema)
 
-    top = literal_rows(spark, [("", True, False)], entries).mapInArrow(partial(look_inside, False), entries)
+    start = literal_rows(spark, [("", True, False)] if filesystem.is_folder(spark, folder) else [], entries)
+    top = start.mapInArrow(partial(look_inside, False), entries)
     found = top.repartition(spark.sparkContext.defaultParallelism).mapInArrow(partial(look_inside, True), entries)
     return found.select(F.concat(F.lit(location), "name").alias("file_id"), "is_hidden")
 

@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = locate(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, PythonException
 from lotlens.schemas import DIES
 from lotlens.session import concurrently, literal_rows, materialize, scratch_scope, shared_folder
 from lotlens.sources import filesystem
-from lotlens.sources.csv_files import read_csv, write_csv
+from lotlens.sources.csv_files import read_bare_numbers, read_csv, write_csv
 from lotlens.sources.database import Database, publish, read_published, stored_columns, text_widths
 from lotlens.sources.files import write_files
 from lotlens.sources.store import KeyedTable, StoredTable
@@ -53,6 +53,18 @@ def test_csv_keeps_awkward_text_and_microseconds(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/dies", DIES), dies)
 
 
+def test_bare_numbers_are_numbered_through_all_files_and_misfits_refused(spark, tmp_path):
+    for name, text in {"b.csv": "x,y\r\n3,\r\n3,\r\n", "a.csv": 'p,q\n1,"2"\n', "c.csv": "x,y\n"}.items():
+        (tmp_path / name).write_text(text)
+    numbered = [(1, [1, 2]), (2, [3, 0]), (3, [3, 0])]
+    assert values(read_bare_numbers(spark, str(tmp_path), 2), "line_no", "values") == numbered
+    assert values(read_bare_numbers(spark, f"{tmp_path}/a.csv", 2), "line_no", "values") == numbered[:1]
+    for misfit in ("", "x,y\n1\n", "x,y\n1,two\n"):
+        (tmp_path / "d.csv").write_text(misfit)
+        with pytest.raises(ValueError, match="d.csv does not have 2 columns"):
+            read_bare_numbers(spark, str(tmp_path), 2)
+
+
 def test_a_written_file_is_accepted_again_but_never_replaced(spark, tmp_path):
     def write(content):
         return write_files(literal_rows(spark, [("a.txt", content)], "file_name string, content string"), str(tmp_path))
