@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote_from_bytes
 
 from lotlens.sources.files import open_file
 
@@ -31,6 +30,7 @@ STREAM_ERRORS = (EOFError, zlib.error, gzip.BadGzipFile)
 LONGEST_LINE = 1 << 24
 
 _READ_BYTES = 1 << 22
+_UNPRINTABLE = re.compile(rb"[^ -~]")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 
 
@@ -107,4 +107,4 @@ def _timestamp(digits: str) -> str | None:
 
 
 def _printable(field: bytes) -> str:
-    return quote_from_bytes(field, safe=bytes(range(32, 127)))
+    return _UNPRINTABLE.sub(lambda byte: b"%%%02X" % ord(byte[0]), field).decode()

@@ -27,7 +27,7 @@ from lotlens.llm.joins import join_groups
 from lotlens.llm.tasks import map_rows
 from lotlens.session import materialize
 from lotlens.sources import filesystem
-from lotlens.sources.files import write_file
+from lotlens.sources.files import tasks_for, write_file
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -69,7 +69,7 @@ def convert_arc_files(
             yield name, f"{name}.warc.gz", size, counts["records"], counts["revisits"], counts["damaged"]
 
     # A row stands for a whole file's work, so Spark must not merge these small partitions.
-    tasks = max(1, names.rdd.getNumPartitions())
+    tasks = 1 + 2 * names.rdd.getNumPartitions()
     by_file = work.repartition(tasks, "name").sortWithinPartitions("name", "number")
     return materialize(map_rows(by_file, convert, CONVERTED))
 
@@ -115,7 +115,8 @@ def resolve_revisits(records: DataFrame, id_header: str) -> DataFrame:
 def _file_names(spark: SparkSession, folder: str) -> DataFrame:
     """The `name` of each file relative to `folder`, dealt to tasks by size. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.selectExpr(f"substring(path, {len(folder) + 2}) AS name")
+    tasks = tasks_for(spark, *filesystem.folder_size(spark, folder))
+    return listing.selectExpr(f"substring(path, {len(folder) + 2}) AS name").coalesce(tasks)
 
 
 def _integer_header(name: str) -> Column:
@@ -178,14 +179,14 @@ def _describe(record: arc.ArcRecord, original: Mapping | None) -> tuple[dict[str
     fields["Content-Type"] = "application/http; msgtype=response"
     if not original:
         return fields, record.content
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(*itemgetter("name", "number", "url", "date")(original)),
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
     }
-    return fields | reference, headers
+    return fields | revisit, headers
 
 
 def _record_id(name: str, number: int, url: str, date: str) -> str:
