@@ -33,6 +33,7 @@ MAX_DISTANCE = 6
 _SHINGLES_AT_ONCE = 1 << 15
 _VARIANTS_PER_SHARD = 1 << 20
 _LEAST_SHARD_BITS = 10
+_ROWS_PER_TASK = 1 << 24
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -129,7 +130,9 @@ def near_links(groups: DataFrame, n_groups: int, max_distance: int) -> DataFrame
         roots = nodes[local_components(len(nodes), a[is_near], b[is_near])]
         return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
 
-    reached = ball.shards_reached(groups.select("node", "fingerprint"))
+    # The stored fingerprints are few bytes each, so a scan's tasks alone would each have too many rows to emit.
+    tasks = max(groups.sparkSession.sparkContext.defaultParallelism, n_groups * len(ball.steps) // _ROWS_PER_TASK)
+    reached = ball.shards_reached(groups.select("node", "fingerprint").repartition(tasks, "fingerprint"))
     return reached.groupBy("shard").applyInArrow(link_shard, "a bigint, b bigint")
 
 
