@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from lotlens.ml.training_set import TrainingSet
 from lotlens.sources import filesystem
-from lotlens.vectors import to_matrix, to_vectors
+from lotlens.vectors import softmax, to_matrix, to_vectors
 
 BINS = 32
 
@@ -47,21 +48,26 @@ class Trees:
     def __getitem__(self, rounds: slice) -> Trees:
         return Trees(self.feature[rounds], self.threshold[rounds], self.leaf[rounds])
 
-    def descend(self, number: int, bins: np.ndarray, levels: int) -> np.ndarray:
-        """Per class and row, the node reached after `levels` splits of one round. `bins` is features x rows."""
-        n_classes, n_nodes = self.feature.shape[1:]
-        first, rows = np.arange(n_classes)[:, None] * n_nodes, np.arange(bins.shape[1])
-        offset, threshold = self.feature[number].ravel() * len(rows), self.threshold[number].ravel()
-        node = np.zeros((n_classes, len(rows)), np.intp)
-        for _ in range(levels):
-            at = first + node
-            node = 2 * node + 1 + (bins.take(offset[at] + rows) > threshold[at])
-        return node
+    def descend(self, bins: np.ndarray, levels: int) -> np.ndarray:
+        """Per round, class and row: which node of its level, from the left, is reached after `levels` splits.
+
+        `bins` is features x rows. A node's rows are kept as bits, so one operation moves eight of them.
+        """
+        above = np.packbits(bins[:, None] > np.arange(BINS, dtype=np.uint8)[:, None], axis=-1)
+        reached = np.full((*self.feature.shape[:2], 1, above.shape[-1]), 0xFF, np.uint8)
+        place = np.zeros((*self.feature.shape[:2], bins.shape[1]), np.min_scalar_type(2**levels))
+        for level in range(levels):
+            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            right = reached & above[self.feature[..., nodes], self.threshold[..., nodes]]
+            place = 2 * place + np.unpackbits(np.bitwise_or.reduce(right, axis=2), axis=-1, count=bins.shape[1])
+            reached = np.repeat(reached ^ right, 2, axis=2)
+            reached[:, :, 1::2] = right
+        return place
 
     def add_to(self, margins: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        n_nodes = self.feature.shape[2]
-        for number, leaf in enumerate(self.leaf):
-            margins = margins + np.take_along_axis(leaf, self.descend(number, bins, n_nodes.bit_length()) - n_nodes, 1)
+        firsts = np.arange(self.leaf.shape[1])[:, None] * self.leaf.shape[2]
+        for leaf, place in zip(self.leaf, self.descend(bins, self.feature.shape[2].bit_length()), strict=True):
+            margins = margins + leaf.take(firsts + place)
         return margins
 
 
@@ -74,14 +80,9 @@ def _to_bins(features: pa.Array, edges: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, columns)], np.uint8)
 
 
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / reduce(np.add, odds)
-
-
 def derivatives(margins: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The loss's gradients and Hessians by class and row, on a grid that makes their sums exact in any order."""
-    chance = _softmax(margins)
+    chance = softmax(margins)
     exact = np.array([chance - (np.arange(len(chance))[:, None] == target), chance * (1 - chance)])
     return np.round(exact / _GRID) * _GRID
 
@@ -92,7 +93,7 @@ def _histograms(trees: Trees, level: int, nodes: np.ndarray, blocks: Iterator[Bl
     slot_of[tuple(nodes)] = np.arange(n_nodes := nodes.shape[1])
     sums = 0
     for bins, target, margins in blocks:
-        slots = np.take_along_axis(slot_of, trees.descend(-1, bins, level), 1)
+        slots = np.take_along_axis(slot_of[:, 2**level - 1 :], trees[-1:].descend(bins, level)[0], 1)
         counted = np.nonzero(slots >= 0)
         weights = (*derivatives(trees[:-1].add_to(margins, bins), target)[:, *counted], None)
         slots, found = slots[counted], np.empty((len(weights), len(bins), BINS * n_nodes))
@@ -124,7 +125,7 @@ class Boosting:
 
         shape = (self.rounds, len(prior), 2**self.depth - 1)
         leaves = np.zeros((*shape[:2], 2**self.depth))
-        trees = Trees(np.zeros(shape, np.intp), np.full(shape, _NO_SPLIT, np.uint8), leaves)
+        trees = Trees(np.zeros(shape, np.uint16), np.full(shape, _NO_SPLIT, np.uint8), leaves)
         gains = np.zeros(len(edges))
         for first in range(0, self.rounds, _ROUNDS_PER_CHECKPOINT):
             previous = blocks
@@ -224,9 +225,9 @@ class BoostedTrees:
         return (self.gains / (self.gains.sum() or 1)).tolist()
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf(ArrayType(DoubleType()))
         def probabilities(features: pa.Array) -> pa.Array:
-            return to_vectors(_softmax(self.trees.add_to(self.prior, _to_bins(features, self.edges))).T)
+            return to_vectors(softmax(self.trees.add_to(self.prior, _to_bins(features, self.edges))).T)
 
         return rows.withColumn(output, probabilities("features"))
 
@@ -238,5 +239,5 @@ class BoostedTrees:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         arrays = {name: np.array(values) for name, values in filesystem.read_json(spark, f"{path}/trees.json").items()}
-        trees = Trees(arrays["feature"], arrays["threshold"].astype(np.uint8), arrays["leaf"])
+        trees = Trees(arrays["feature"].astype(np.uint16), arrays["threshold"].astype(np.uint8), arrays["leaf"])
         return cls(arrays["edges"], arrays["prior"], trees, arrays["gains"])

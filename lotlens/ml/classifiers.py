@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
@@ -19,12 +21,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from lotlens.ml.splits import SEED, is_drawn
 from lotlens.ml.training_set import TrainingSet
 from lotlens.ml.voting import mean_probabilities
 from lotlens.session import for_each
 from lotlens.sources import filesystem
+from lotlens.vectors import softmax, to_matrix, to_vectors
 
 _COLUMNS = {
     "featuresCol": "_vector",
@@ -155,12 +159,33 @@ class Network:
 class FittedNetwork:
     model: MultilayerPerceptronClassificationModel
 
+    @cached_property
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's weights (inputs x outputs) and biases."""
+        flat, layers = self.model.weights.toArray(), []
+        for inputs, outputs in pairwise(self.model.getLayers()):
+            own, flat = np.split(flat, [(inputs + 1) * outputs])
+            layers.append((own[:-outputs].reshape(inputs, outputs), own[-outputs:]))
+        return layers
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        return _score(self.model, rows, output)
+        """MLlib's probabilities, computed over Arrow batches, which is faster and shares a pass with boosted trees."""
+        layers = self.layers
+
+        @F.arrow_udf(ArrayType(DoubleType()))
+        def probabilities(features: pa.Array) -> pa.Array:
+            # One product per row keeps a row's last digits independent of its place in the batch.
+            signal = to_matrix(features, len(layers[0][0]))[:, None]
+            for weights, bias in layers[:-1]:
+                signal = 0.5 + 0.5 * np.tanh(0.5 * (signal @ weights + bias))
+            weights, bias = layers[-1]
+            return to_vectors(softmax((signal @ weights + bias)[:, 0].T).T)
+
+        return rows.withColumn(output, probabilities("features"))
 
     def log_loss(self, rows: DataFrame) -> float:
         loss = F.expr("avg(-ln(greatest(probabilities[target], 1e-6)))")
-        return self.score(rows, "probabilities").agg(loss).first()[0]
+        return _score(self.model, rows, "probabilities").agg(loss).first()[0]
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.write().session(spark).save(path)

@@ -1,7 +1,9 @@
-"""Conversions between Arrow lists of numbers and NumPy matrices, for code that runs inside tasks."""
+"""Arrow lists of numbers as NumPy matrices and back, for code that runs inside tasks."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,3 +18,9 @@ def to_vectors(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Arra
     """One list per row; null where `missing`."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if missing is None else pa.array(missing))
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Probabilities from margins (classes x rows). Classes are added in order, however many rows there are."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / reduce(np.add, odds)

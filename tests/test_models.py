@@ -8,6 +8,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 
 from lotlens.cli import main
 from lotlens.functions.patterns import CODEBOOKS
@@ -87,6 +88,16 @@ def test_boosting_equals_growing_one_tree_after_another(spark):
     assert chances.T == pytest.approx(np.exp(margins) / np.exp(margins).sum(axis=0), abs=1e-9)
 
 
+def test_a_network_scores_as_mllib_does(spark):
+    points = np.random.default_rng(4).random((40, 4)).tolist()
+    rows = [(number, number % 3, point) for number, point in enumerate(points)]
+    examples = TrainingSet.from_examples(literal_rows(spark, rows, EXAMPLES))
+    network = Network((6, 5), max_iterations=5).fit(examples)
+    scored = network.score(examples.rows, "own")
+    both = network.model.transform(scored.withColumn("_vector", array_to_vector("features")))
+    assert all(row.own == pytest.approx(list(row["_probability"]), abs=1e-12) for row in both.collect())
+
+
 def test_a_network_without_validation_rows_trains_past_its_first_stage(spark, monkeypatch):
     asked, fit = [], MultilayerPerceptronClassifier.fit
 
