@@ -23,7 +23,7 @@ T = TypeVar("T")
 TEXT_BYTES = "binary(coalesce(text, ''))"
 
 SLICE_BYTES = 1 << 20
-_WORD_GROUP_BYTES = 1 << 24
+_WORD_GROUP_BYTES = 1 << 22
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:
