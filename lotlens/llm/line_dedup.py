@@ -22,6 +22,7 @@ from lotlens.session import materialize
 
 BITS_PER_LINE = 12
 MAX_FILTER_BYTES = 1 << 26
+MAX_BROADCAST_KEYS = 300_000
 
 _BITS_PER_KEY = 4
 _SHARD_WORDS = 1 << 12
@@ -34,13 +35,15 @@ def remove_repeated_lines(
     min_documents: int = 3,
     first: Literal["smallest", "largest"] = "largest",
     max_filter_bytes: int = MAX_FILTER_BYTES,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """`doc_id`, the remaining `text`, `n_lines` before and `n_dropped`, for every row of `docs`.
 
     A line's key is the line without ASCII white space at its ends and with A to Z in lower case. A key of at least
     `min_chars` code points that `min_documents` or more documents hold stays only in the one that comes `first` by
     id, however often it occurs there. The filters grow with the corpus up to `max_filter_bytes`, which bounds the
-    broadcast; the default suits 45 million lines, and beyond that a growing share of the digests is shuffled.
+    broadcast; the default suits 45 million lines, and beyond that a growing share of the digests is shuffled. Up to
+    `max_broadcast_keys` repeated keys are sent to the texts; with more, the texts are joined with their losses.
 
     A null or empty text is one empty line. Rows that repeat an id count as one document and are each returned.
     Rows without an id count for nothing and come back unchanged. Further columns are ignored.
@@ -53,19 +56,29 @@ def remove_repeated_lines(
     keeper = {"smallest": F.min, "largest": F.max}[first]("doc_id")
     counted = suspects.groupBy("digest").agg(F.count_distinct("doc_id").alias("documents"), keeper.alias("keeper"))
     repeated = materialize(counted.where(F.col("documents") >= min_documents))
-    losses = join_groups(suspects, repeated, "digest", "documents").where("doc_id != keeper")
-    lost_by_document = losses.groupBy("doc_id").agg(F.collect_set("digest").alias("lost"))
+    if repeated.count() <= max_broadcast_keys:
+        keepers, marked = dict(repeated.select("digest", "keeper").collect()), texts.selectExpr("*", "NULL AS lost")
+    else:
+        losses = join_groups(suspects, repeated, "digest", "documents").where("doc_id != keeper")
+        lost_by_document = losses.groupBy("doc_id").agg(F.collect_set("digest").alias("lost"))
+        # Hashing the narrow side spares the texts a sort.
+        keepers, marked = {}, texts.join(lost_by_document.hint("shuffle_hash"), "doc_id", "left")
+    return _rewrite(marked, keepers, min_chars)
+
+
+def _rewrite(marked: DataFrame, keepers: dict[bytes, int], min_chars: int) -> DataFrame:
+    """Drop each line whose digest is among its row's `lost`, or whose keeper is another document."""
+    shared = marked.sparkSession.sparkContext.broadcast(keepers)
 
     def rewrite(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, digests in rows:
-            n_lines = n_kept = text.count(b"\n") + 1
-            if lost := set(digests or ()):
-                kept = [line for line in text.split(b"\n") if _digest(line, min_chars) not in lost]
-                text, n_kept = b"\n".join(kept), len(kept)
-            yield doc_id, text, n_lines, n_lines - n_kept
-
-    # Hashing the narrow side spares the texts a sort.
-    marked = texts.join(lost_by_document.hint("shuffle_hash"), "doc_id", "left")
+        keeper_of = shared.value.get
+        for doc_id, text, lost in rows:
+            kept = lines = text.split(b"\n")
+            if doc_id is not None:
+                lost, digests = set(lost or ()), (_digest(line, min_chars) for line in lines)
+                kept = list(compress(lines, (key not in lost and keeper_of(key, doc_id) == doc_id for key in digests)))
+            yield doc_id, b"\n".join(kept), len(lines), len(lines) - len(kept)
+
     rewritten = map_rows(marked, rewrite, "doc_id bigint, text binary, n_lines bigint, n_dropped bigint")
     return rewritten.withColumn("text", F.col("text").cast("string"))
 

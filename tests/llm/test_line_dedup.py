@@ -1,6 +1,7 @@
 from lotlens.llm import queries, queries_sql
 from lotlens.llm.line_dedup import remove_repeated_lines, suspected_repeats
 from lotlens.llm.tasks import id_and_bytes
+from lotlens.sources.tables import read_table
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, sql_rows, values
 
@@ -29,6 +30,12 @@ def test_keys_count_code_points_and_fold_only_ascii(spark):
     assert values(cleaned, "doc_id", "text") == list(enumerate([short, short, *texts[2:]]))
 
 
+def test_joining_the_losses_equals_broadcasting_the_keys(spark, small_dir):
+    odd = documents(spark, [(None, NOTICE), (1, None), (1, NOTICE), (1, NOTICE), (2, NOTICE), (3, NOTICE)])
+    docs = read_table(spark, small_dir, "documents").select("doc_id", "text").union(odd.select("doc_id", "text"))
+    assert_same_rows(remove_repeated_lines(docs, max_broadcast_keys=0), remove_repeated_lines(docs))
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {number} of a very long document" for number in range(50_000))
     rows = [(1, None), (2, ""), (3, NOTICE), (3, NOTICE), (4, NOTICE), (None, NOTICE), (5, long)]
