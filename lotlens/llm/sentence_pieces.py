@@ -13,10 +13,9 @@ from __future__ import annotations
 
 import math
 import sys
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from string import ascii_letters
 
 import numpy as np
@@ -42,7 +41,7 @@ SPACE = "▁"
 _CUT = b"\xff"
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS, _REMEMBERED_STEPS = 600_000, 500_000
+_REMEMBERED_WORDS, _REMEMBERED_STEPS = 1_000_000, 500_000
 
 
 def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -105,6 +104,7 @@ class PieceModel:
         self.byte_ids = {int(piece[1:-1], 16): code for code, (piece, _, kind) in enumerate(pieces) if kind == "BYTE"}
         self.unknown_id = [kind for _, _, kind in pieces].index("UNKNOWN")
         self.lattice = Lattice({piece: pieces[code][1] for piece, code in self.ids.items()}, description["method"])
+        self.packed_pieces = Memo(self._pack_piece, 2 * len(pieces))
 
         # Unless a piece spans two words, all paths meet at the start of each word, and a word's ids can be reused.
         self.splits_at_words = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
@@ -142,15 +142,21 @@ class PieceModel:
     def _packed_ids(self, word: bytes) -> bytes:
         if word[-2:] in self.closed_endings:
             return self.words[word[:-1]] + self.words[word[-1:]]
-        ids = array("i")
-        for piece in self.lattice.best_path(word.decode()):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[value] for value in piece.encode())
-            elif not ids or ids[-1] != self.unknown_id:
-                ids.append(self.unknown_id)
-        return ids.tobytes()
+        packed = map(self.packed_pieces.__getitem__, self.lattice.best_path(word.decode()))
+        if not self.byte_ids:
+            unknown = _packed([self.unknown_id])
+            packed = (ids if ids == unknown else b"".join(run) for ids, run in groupby(packed))
+        return b"".join(packed)
+
+    def _pack_piece(self, piece: str) -> bytes:
+        """A character that is no piece is spelled in bytes. Without byte pieces, a run of them is one unknown id."""
+        if piece in self.ids or not self.byte_ids:
+            return _packed([self.ids.get(piece, self.unknown_id)])
+        return _packed([self.byte_ids[value] for value in piece.encode()])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
 
 
 class Lattice:

@@ -89,9 +89,14 @@ def document_groups(rows: Iterable[tuple[int | None, bytes]]) -> Iterator[tuple[
 
 
 def translate_words(words: pa.ListArray, translations: Mapping[bytes, bytes]) -> list[bytes]:
-    """For each list of words, their translations joined. Python sees each distinct word only once."""
+    """For each list of words, their translations joined.
+
+    Python sees each distinct word once, and in sorted order, in which similar words find their tables in the cache.
+    """
     coded = pc.dictionary_encode(words.flatten().cast(pa.binary()))
-    known = pa.array([translations[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)], pa.binary())
+    order = pc.sort_indices(coded.dictionary)
+    distinct = coded.dictionary.take(order).to_numpy(zero_copy_only=False)
+    known = pa.array([translations[word] for word in distinct], pa.binary()).take(pc.sort_indices(order))
     return pc.binary_join(pa.ListArray.from_arrays(words.offsets, known.take(coded.indices)), b"").to_pylist()
 
 
