@@ -20,7 +20,7 @@ from lotlens.ml.training_set import TrainingSet
 from lotlens.plans import training as jobs
 from lotlens.queries import maps, registry, scoring, streams, training
 from lotlens.queries.training_sql import KNN_CLASSIFY
-from lotlens.session import literal_rows
+from lotlens.session import for_each, literal_rows
 from lotlens.sources.csv_files import write_csv
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
@@ -210,6 +210,13 @@ def test_cross_validation_tests_every_sample_once(spark, medium_dir):
     assert max(labels.values()) / labels.total() + 0.05 <= folds[0]["cv_mean"] < 1
 
 
+@pytest.fixture(scope="module")
+def full_size(spark, medium_dir):
+    """The rows of the queries that train full-size pattern models. Most of their time is waiting, so they overlap."""
+    names = "train_and_evaluate train_pattern_model gradient_boost_classify top_feature_importance mlp_pattern_classify"
+    return for_each(spark, names.split(), lambda name: as_dicts(getattr(training, name)(spark, medium_dir)))
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", ["random_forest_classify", "mlp_retest_classify", "train_retest_model"])
 def test_full_retest_models_beat_the_commonest_label(spark, medium_dir, name):
@@ -225,8 +232,8 @@ def test_full_retest_models_beat_the_commonest_label(spark, medium_dir, name):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", ["mlp_pattern_classify", "gradient_boost_classify", "train_pattern_model"])
-def test_full_pattern_models_recognise_unseen_maps(spark, medium_dir, name):
-    rows = as_dicts(getattr(training, name)(spark, medium_dir))
+def test_full_pattern_models_recognise_unseen_maps(full_size, name):
+    rows = full_size[name]
     assert all(1 / 9 <= row["confidence"] <= 1 for row in rows)
     assert holdout_accuracy(rows)[0] >= 0.8
     if name == "train_pattern_model":
@@ -234,16 +241,16 @@ def test_full_pattern_models_recognise_unseen_maps(spark, medium_dir, name):
 
 
 @pytest.mark.slow
-def test_importances_are_ranked_shares(spark, small_dir):
-    ranks, importances = zip(*values(training.top_feature_importance(spark, small_dir), "rank", "importance"))
+def test_importances_are_ranked_shares(full_size):
+    ranks, importances = zip(*values(full_size["top_feature_importance"], "rank", "importance"))
     assert ranks == tuple(range(1, 21))
     assert list(importances) == sorted(importances, reverse=True)
     assert 20 / 59 <= sum(importances) <= 1 + 1e-9
 
 
 @pytest.mark.slow
-def test_the_full_training_job_meets_its_floors(spark, medium_dir):
-    pattern, retest = sorted(as_dicts(training.train_and_evaluate(spark, medium_dir)), key=lambda row: row["task"])
+def test_the_full_training_job_meets_its_floors(full_size):
+    pattern, retest = sorted(full_size["train_and_evaluate"], key=lambda row: row["task"])
     assert [(row["n_features"], row["n_classes"]) for row in (pattern, retest)] == [(59, 9), (28, 2)]
     assert pattern["test_accuracy"] >= 0.8
     assert retest["test_accuracy"] >= retest["majority_rate"] + 0.05
