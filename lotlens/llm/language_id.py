@@ -1,4 +1,4 @@
-"""Naming a text's language by how many of its letter n-grams each language is known to use.
+"""Naming a text's language by how many of its distinct letter n-grams each language is known to use.
 
 Every language has a Bloom filter of its n-grams. The filters are bit-sliced: a slot holds one bit per language, so
 the AND of an n-gram's few slots is the mask of all languages that contain it. A text counts the set bits of each
@@ -40,14 +40,12 @@ class LanguageFilters:
 
     def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text and language, the corrected share of the text's n-grams; and each text's n-gram count."""
-        counts = np.zeros((len(self.masks), len(texts) * 256))
-        for rows, grams in _grams(texts, self.gram_length):
-            slots = _slots(grams, self.masks.shape[1])
-            for count, masks in zip(counts, self.masks, strict=True):
-                count += np.bincount(rows * 256 + np.bitwise_and.reduce(masks.take(slots)), minlength=len(count))
-        by_mask = counts.reshape(len(self.masks), len(texts), 256)
-        n_grams = by_mask[0].sum(axis=1)
-        hits = np.hstack(list(by_mask @ _BITS_OF_BYTE))[:, : len(self.languages)] / np.maximum(n_grams, 1)[:, None]
+        rows, grams = _distinct_grams(texts, self.gram_length)
+        slots, n_grams = _slots(grams, self.masks.shape[1]), np.bincount(rows, minlength=len(texts))
+        found = (rows * 256 + np.bitwise_and.reduce(masks.take(slots)) for masks in self.masks)
+        by_mask = (np.bincount(own, minlength=len(texts) * 256).reshape(-1, 256) for own in found)
+        hits = np.hstack([counts @ _BITS_OF_BYTE for counts in by_mask])[:, : len(self.languages)]
+        hits /= np.maximum(n_grams, 1)[:, None]
         chance = self.false_positive_rates
         return np.clip((hits - chance) / np.maximum(1 - chance, 1e-12), 0, 1), n_grams
 
@@ -87,8 +85,7 @@ def fit(
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_ranges(batch["text"]):
-                found = [np.unique(row << 32 | gram) for row, gram in _grams(batch["text"][rows], gram_length)]
-                row, gram = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
+                row, gram = _distinct_grams(batch["text"][rows], gram_length)
                 code = batch["code"][rows].to_numpy().astype(np.int64)[row]
                 pairs, texts = np.unique(code << 32 | gram, return_counts=True)
                 yield pa.record_batch([*np.divmod(pairs, 1 << 32), texts], ["code", "gram", "texts"])
@@ -133,6 +130,15 @@ def _slots(grams: np.ndarray, n_slots: int) -> np.ndarray:
     return ((grams ^ (grams >> 15)) * _PROBES[:, None]) >> (33 - n_slots.bit_length())
 
 
+def _distinct_grams(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's n-grams once, so that a phrase that is repeated over and over cannot outvote the rest."""
+    keys = np.empty(0, np.int64)
+    for rows, grams in _grams(texts, length):
+        keys = np.sort(np.append(keys, rows << 32 | grams))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+    return keys >> 32, keys.astype(np.uint32)
+
+
 def _grams(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of text positions and n-gram hashes. Case is ignored, and everything but letters separates words.
 

@@ -61,11 +61,11 @@ def test_held_out_answers_do_not_reach_the_models(spark, small_dir, tmp_path):
 
 
 def test_languages_of_odd_rows(spark, filters):
-    late_switch = prose(1, 20_000) + " " + prose(2, 40_000, "cc")
+    late_switch = f"{prose(1, 12)} " * 5000 + prose(2, 200, "cc")
     rows = [(None, prose(77).upper()), (1, None), (2, ""), (3, "12 \0 ?!"), (4, "ξένος"), *[(5, late_switch)] * 2]
     found = values(language_id.predict(documents(spark, rows), filters), "doc_id", "lang_pred", "score")
     assert [row[1] for row in found] == ["aa", "und", "und", "und", "aa", "cc", "cc"]
-    assert found[0][2] > 0.9 and [row[2] for row in found[1:5]] == [0] * 4 and 0.6 < found[5][2] < 0.8
+    assert found[0][2] > 0.9 and [row[2] for row in found[1:5]] == [0] * 4 and 0.6 < found[5][2] < 0.9
     assert values(language_id.keep_identified(documents(spark, rows), filters), "doc_id") == [None, 5, 5]
     assert language_id.predict(documents(spark, []), filters).isEmpty()
 
