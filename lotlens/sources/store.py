@@ -1,9 +1,12 @@
 """Parquet tables that can be appended to and replaced safely on plain file storage.
 
 Spark's own overwrite deletes the old rows before the new ones exist. Here every write goes to a new folder and
-then becomes visible through one small commit file that lists the table's current folders. A job that stops
-half-way therefore leaves the table as it was, and nothing is ever overwritten or deleted. A table is written
-through one `StoredTable` at a time, which threads may share.
+then becomes visible through one small commit file that says which folders count. A job that stops half-way
+therefore leaves the table as it was, and nothing is ever overwritten or deleted. A table is written through one
+`StoredTable` at a time, which threads may share.
+
+A commit holds only what changed since its base, the version whose number lacks its lowest set bit. Reading version n
+thus takes about log2(n) files, and a part is named in about as many, however long a stream keeps appending.
 """
 
 from __future__ import annotations
@@ -148,17 +151,36 @@ class StoredTable:
 
     def _state(self) -> dict[str, Any]:
         with self._lock:
-            version = self._last_seen["version"]
-            if not version or filesystem.exists(self.spark, self._commit_path(version + 1)):
-                if commits := filesystem.child_names(self.spark, f"{self.path}/commits"):
-                    self._last_seen = filesystem.read_json(self.spark, f"{self.path}/commits/{commits[-1]}")
+            # Versions have no gaps, so steps that double and halve find the newest without a listing.
+            version, step = self._last_seen["version"], 1
+            while step:
+                is_there = filesystem.exists(self.spark, self._commit_path(version + step))
+                version, step = (version + step, step * 2) if is_there else (version, step // 2)
+            self._last_seen = self._state_at(version)
+            return self._last_seen
+
+    def _state_at(self, version: int) -> dict[str, Any]:
+        if version == self._last_seen["version"]:
             return self._last_seen
+        state = filesystem.read_json(self.spark, self._commit_path(version))
+        if base := state.get("base"):
+            removed = set(state["removed"])
+            state["parts"][:0] = [part for at, part in enumerate(self._state_at(base)["parts"]) if at not in removed]
+        return state
 
     def _record(self, schema: StructType, parts: list[dict[str, Any]]) -> None:
         with self._lock:
-            state = {"version": self._state()["version"] + 1, "schema": schema.toNullable().jsonValue(), "parts": parts}
-            filesystem.write_json(self.spark, self._commit_path(state["version"]), state)
-            self._last_seen = state
+            version = self._state()["version"] + 1
+            base, kept, removed = version & (version - 1), 0, []
+            for at, part in enumerate(self._state_at(base)["parts"] if base else ()):
+                if kept < len(parts) and parts[kept] == part:
+                    kept += 1
+                else:
+                    removed.append(at)
+            state = {"version": version, "schema": schema.toNullable().jsonValue()}
+            changes = {"base": base, "removed": removed, "parts": parts[kept:]}
+            filesystem.write_json(self.spark, self._commit_path(version), state | changes)
+            self._last_seen = state | {"parts": parts}
 
 
 class KeyedTable:

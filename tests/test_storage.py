@@ -1,5 +1,6 @@
 """Stored tables, CSV hand-offs, delivered files and the SQL database."""
 
+import json
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from lotlens.sources import filesystem
 from lotlens.sources.csv_files import read_bare_numbers, read_csv, write_csv
 from lotlens.sources.database import Database, publish, read_published, stored_columns, text_widths
 from lotlens.sources.files import write_files
-from lotlens.sources.store import KeyedTable, StoredTable
+from lotlens.sources.store import KeyedTable, StagedPart, StoredTable
 from lotlens.sources.tables import run_sql
 from tests.support import assert_same_rows, make_dies, make_ledger, values
 
@@ -36,6 +37,31 @@ def test_a_tagged_append_can_be_repeated_and_read_alone(spark, tmp_path):
         table.append(spark.range(1).toDF("other"))
 
 
+def test_a_long_history_stays_small_and_every_reader_follows_it(spark, tmp_path):
+    writer, follower = (StoredTable(spark, str(tmp_path)) for _ in range(2))
+    schema, expected = spark.range(1).schema, []
+    for number in range(1, 128):
+        tags = {"task_id": number - 7 if number % 10 == 0 else number}
+        writer.commit(StagedPart(writer, f"parts/{number}", tags, schema))
+        expected = [*(earlier for earlier in expected if earlier != tags), tags]
+        if number % 9 == 1:
+            assert follower.tags() == StoredTable(spark, str(tmp_path)).tags() == expected
+    named = sum(len(json.loads(file.read_text())["parts"]) for file in tmp_path.glob("commits/*.json"))
+    assert named < 4 * 127
+
+
+def test_a_commit_without_a_base_lists_the_whole_table(spark, tmp_path):
+    schema = spark.range(1).schema
+    for version in (1, 2, 3):
+        parts = [{"folder": f"parts/{number}", "tags": {"task_id": number}} for number in range(version)]
+        listing = {"version": version, "schema": schema.jsonValue(), "parts": parts}
+        filesystem.write_json(spark, f"{tmp_path}/commits/{version:012d}.json", listing)
+    table = StoredTable(spark, str(tmp_path))
+    for number in (3, 4):
+        table.commit(StagedPart(table, f"parts/{number}", {"task_id": number}, schema))
+    assert StoredTable(spark, str(tmp_path)).tags() == [{"task_id": number} for number in range(5)]
+
+
 def test_upserts_keep_the_latest_row_of_each_key_when_folded(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int", max_parts=2)
     for rows in ([(1, 1), (None, 1)], [(1, 2), (2, 2)], [(None, 3)], [(2, 4)]):
