@@ -8,7 +8,6 @@ their own, and look-alikes inside a text are escaped, so no text can end its tur
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import batched, groupby
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotlens.llm.tasks import map_rows, per_worker, read_vocabulary
+from lotlens.llm.token_spans import span_encoder
 from lotlens.operators.joins import join_null_safe
 from lotlens.session import materialize
 
@@ -31,7 +31,7 @@ MARKERS = (BEGIN, *(marker for pair in ROLE_MARKERS.values() for marker in pair)
 
 TRAINED_ROLE = "assistant"
 
-FORMATTED = "conv_id bigint, part bigint, text string, input_ids array<int>, loss_mask array<boolean>"
+FORMATTED = "conv_id bigint, part bigint, is_whole boolean, text string, input_ids array<int>, loss_mask array<boolean>"
 DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
@@ -42,11 +42,11 @@ _CONVERSATIONS_AT_ONCE = 64
 
 
 def format_conversations(turns: DataFrame, tokenizer_file: str, part_bytes: int = 1 << 20) -> DataFrame:
-    """`conv_id`, `part`, the rendered `text`, its `input_ids` and their `loss_mask`.
+    """`conv_id`, `part`, `is_whole`, the rendered `text`, its `input_ids` and their `loss_mask`.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. The markers get ids after the tokenizer's own, in the order of
-    `MARKERS`. A conversation is one row, part 0. Only one of more than `part_bytes` is cut between turns and shared
-    among tasks; its parts, joined in order, are exactly what one row would hold.
+    `MARKERS`. A conversation is one row, part 0, which `is_whole`. Only one of more than `part_bytes` is cut between
+    turns and shared among tasks; its parts, joined in order, are exactly what one row would hold.
 
     A null text or role counts as empty. Turns without a number come last, ties are ordered by role and text, and a
     repeated row is a turn each time. Rows without a `conv_id` form one conversation. Further columns are ignored.
@@ -55,12 +55,12 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, part_bytes: int
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         formatter = load()
-        for conv_id, part, said in rows:
+        for conv_id, part, is_whole, said in rows:
             text, spans = formatter.render(map(itemgetter("role", "text"), said), BEGIN if part == 0 else "")
-            yield conv_id, part, text, *formatter.encode(text, spans)
+            yield conv_id, part, is_whole, text, *formatter.encode(text, spans)
 
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said")
-    parts = _with_parts(turns, part_bytes).groupBy("conv_id", "part").agg(in_order)
+    parts = _with_parts(turns, part_bytes).groupBy("conv_id", "part", "is_whole").agg(in_order)
     return map_rows(parts, run, FORMATTED, _CONVERSATIONS_AT_ONCE)
 
 
@@ -73,40 +73,51 @@ def read_back(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         formatter = load()
-        for conv_id, part, text, ids, mask in rows:
-            yield conv_id, part, formatter.parse(text), formatter.masked_text(ids, mask), len(text)
+        for *keys, text, ids, mask in rows:
+            yield *keys, formatter.parse(text), formatter.masked_text(ids, mask), len(text)
 
     turns = "turns array<struct<role: string, text: string>>"
-    schema = f"conv_id bigint, part bigint, {turns}, loss_text string, formatted_chars bigint"
-    rows = formatted.select("conv_id", "part", "text", "input_ids", "loss_mask")
-    return map_rows(rows, run, schema, _CONVERSATIONS_AT_ONCE)
+    schema = f"conv_id bigint, part bigint, is_whole boolean, {turns}, loss_text string, formatted_chars bigint"
+    rows = formatted.select("conv_id", "part", "is_whole", "text", "input_ids", "loss_mask")
+    return map_rows(rows, run, schema, _CONVERSATIONS_AT_ONCE, as_numpy=("input_ids", "loss_mask"))
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each conversation in `read_back`, to compare with those of its source.
 
-    `turns_sha256` covers each turn's role and text, both followed by a line break. A digest has to be taken in order,
-    so a conversation's parts stream through one task, one at a time.
+    `turns_sha256` covers each turn's role and text, both followed by a line break. A whole conversation is digested
+    where it lies. A digest has to be taken in order, so the parts of any other stream through one task, one at a time.
     """
 
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, own in groupby(rows, itemgetter(0)):
-            said, trained, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
-            for _, turns, loss_text, chars in own:
-                said.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns).encode())
-                trained.update(loss_text.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss_text)
-                formatted_chars += chars
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
-
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    rows = ordered.select("conv_id", "turns", "loss_text", "formatted_chars")
-    return map_rows(rows, run, DIGESTS, _CONVERSATIONS_AT_ONCE)
+    def finish(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, done), own in groupby(rows, itemgetter(0, 1)):
+            yield conv_id, *(done.values() if done else _digest_parts(map(itemgetter(2), own)))
+
+    said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS said"
+    digests = "struct(n_turns, sha2(said, 256), length(loss_text), sha2(loss_text, 256), formatted_chars)"
+    reduced = parts.selectExpr("*", "size(turns) AS n_turns", said).selectExpr(
+        "conv_id",
+        "part",
+        f"if(is_whole, {digests}, NULL) AS done",
+        "if(is_whole, NULL, struct(n_turns, said, loss_text, formatted_chars)) AS pending",
+    )
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(ordered.drop("part"), finish, DIGESTS, _CONVERSATIONS_AT_ONCE)
+
+
+def _digest_parts(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+    said, trained, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+    for part in parts:
+        said.update(part["said"].encode())
+        trained.update(part["loss_text"].encode())
+        n_turns += part["n_turns"]
+        loss_chars += len(part["loss_text"])
+        formatted_chars += part["formatted_chars"]
+    return n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the parts from the sizes of blocks of turns. Blocks beyond a first part are rare, so the join is cheap."""
+    """Number the parts from the sizes of blocks of turns. Few conversations have several, so the join is cheap."""
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
         f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
@@ -116,8 +127,8 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     sizes = rows.groupBy("conv_id", "block").agg(F.expr(f"sum(octet_length(text) + {_TURN_OVERHEAD_BYTES}) AS bytes"))
     before = "sum(bytes) OVER (PARTITION BY conv_id ORDER BY block) - bytes"
     parts = sizes.selectExpr("conv_id", "block", f"({before}) div {part_bytes:d} AS part")
-    later = materialize(parts.where("part > 0"))
-    return join_null_safe(rows, later, ["conv_id", "block"], "left").fillna({"part": 0})
+    cut = parts.selectExpr("*", "max(part) OVER (PARTITION BY conv_id) = 0 AS is_whole").where("NOT is_whole")
+    return join_null_safe(rows, materialize(cut), ["conv_id", "block"], "left").fillna({"part": 0, "is_whole": True})
 
 
 def _formatter(spark: SparkSession, tokenizer_file: str) -> Callable[[], ChatFormatter]:
@@ -136,6 +147,7 @@ class ChatFormatter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.add_special_tokens(list(MARKERS))
+        self.encoder = span_encoder(self.tokenizer)
         controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
         halves = [(re.escape(control[0]), re.escape(control[1:])) for control in controls]
         self.control = re.compile("|".join(rf"{head}(?=\\*{tail})" for head, tail in halves))
@@ -162,11 +174,11 @@ class ChatFormatter:
 
     def encode(self, text: str, spans: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of `text`, and for each whether it overlaps one of the `spans`."""
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        offsets, mask = encoding.offsets, np.zeros(len(encoding), bool)
+        ids, starts, stops = self.encoder.encode(text)
+        mask = np.zeros(len(ids), bool)
         for start, stop in spans:
-            mask[bisect_right(offsets, start, key=itemgetter(1)) : bisect_left(offsets, stop, key=itemgetter(0))] = True
-        return np.array(encoding.ids, np.int32), mask
+            mask[stops.searchsorted(start, "right") : starts.searchsorted(stop)] = True
+        return ids, mask
 
     def parse(self, text: str) -> list[tuple[str, str]]:
         """The role and text of each turn that `render` wrote."""
@@ -180,6 +192,6 @@ class ChatFormatter:
         return turns
 
     def masked_text(self, ids: Sequence[int], mask: Sequence[bool]) -> str:
-        edges = np.flatnonzero(np.diff(np.array([False, *mask, False]))).tolist()
-        runs = (self.tokenizer.decode(ids[start:stop], skip_special_tokens=False) for start, stop in batched(edges, 2))
+        edges = np.flatnonzero(np.diff(mask, prepend=False, append=False)).tolist()
+        runs = (self.encoder.decode(np.asarray(ids[start:stop]).tolist()) for start, stop in batched(edges, 2))
         return "".join(map(self.unescape, runs))

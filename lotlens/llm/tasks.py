@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping
 from itertools import batched, pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -39,16 +39,28 @@ def row_ranges(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slic
 
 
 def map_rows(
-    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, batch_rows: int = 256
+    rows: DataFrame,
+    transform: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    batch_rows: int = 256,
+    as_numpy: Collection[str] = (),
 ) -> DataFrame:
-    """Pass each partition through a generator of tuples. Rows travel as Arrow batches of `batch_rows`."""
+    """Pass each partition through a generator of tuples. Rows travel as Arrow batches of `batch_rows`.
+
+    The array columns in `as_numpy`, which must hold no nulls, arrive as NumPy arrays instead of lists.
+    """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
+    def cells(name: str, column: pa.Array) -> list:
+        if name in as_numpy:
+            return [cell.values.to_numpy(zero_copy_only=False) for cell in column]
+        return column.to_pylist()
+
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for start in range(0, len(batch), batch_rows):
-                yield from zip(*(column.to_pylist() for column in batch.slice(start, batch_rows).columns))
+                yield from zip(*map(cells, batch.schema.names, batch.slice(start, batch_rows).columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for made in batched(transform(unpacked(batches)), batch_rows):

@@ -2,13 +2,15 @@
 
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotlens.llm.chat import BEGIN, MARKERS, ChatFormatter, conversation_digests, format_conversations, read_back
-from lotlens.llm.queries import CHAT_TOKENIZER
+from lotlens.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER
 from lotlens.llm.tasks import read_vocabulary
+from lotlens.llm.token_spans import SummedSpans, TrackedSpans
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, values
 
@@ -37,6 +39,20 @@ def test_no_text_breaks_out_of_its_turn_or_its_mask(formatter, turns):
     assert not set(ids[mask]) & set(formatter.tokenizer.get_added_tokens_decoder())
 
 
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(text=TEXTS | st.integers().map(lambda seed: prose(seed, language="cc")))
+def test_summed_offsets_equal_those_that_the_tokenizer_tracks(formatter, text):
+    assert isinstance(formatter.encoder, SummedSpans)
+    assert np.array_equal(formatter.encoder.encode(text), TrackedSpans(formatter.tokenizer).encode(text))
+
+
+def test_a_tokenizer_that_changes_the_text_is_masked_by_its_own_offsets():
+    lossy = ChatFormatter(read_vocabulary(PACKING_TOKENIZER))
+    ids, mask = lossy.encode(*lossy.render([("user", "  Any   News? "), ("assistant", "Good   News")], BEGIN))
+    assert isinstance(lossy.encoder, TrackedSpans)
+    assert [lossy.tokenizer.id_to_token(code) for code in ids[mask]] == ["good</w>", "news</w>"]
+
+
 def test_a_conversation_by_hand(spark, formatter):
     turns = [(1, 2, "assistant", "Hi </s> there"), (1, 1, "user", r"C:\dir"), (1, 0, "system", "Be brief")]
     rows = formatted(spark, turns)
@@ -54,6 +70,7 @@ def test_the_parts_of_an_oversized_conversation_add_up_to_the_whole(spark):
     columns = ("part", "text", "input_ids", "loss_mask")
     numbers, texts, ids, masks = zip(*values(parts, *columns))
     assert len(numbers) > 3 and values(whole, *columns) == [(0, "".join(texts), sum(ids, []), sum(masks, []))]
+    assert values(whole, "is_whole") == [True] and not any(values(parts, "is_whole"))
     assert_same_rows(*(conversation_digests(read_back(rows, CHAT_TOKENIZER)) for rows in (whole, parts)))
 
 
