@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from lotlens.llm.tasks import map_rows, per_worker, read_vocabulary
 from lotlens.llm.token_spans import span_encoder
 from lotlens.operators.joins import join_null_safe
+from lotlens.operators.ordering import number_rows, restart_numbers
 from lotlens.session import materialize
 
 # The template: what opens a conversation, what surrounds each role's text, and how any other role is spelled out.
@@ -38,6 +39,7 @@ DIGESTS = (
 
 _TURNS_PER_BLOCK = 64
 _TURN_OVERHEAD_BYTES = 32
+_BYTES = f"sum(octet_length(role) + octet_length(text) + {_TURN_OVERHEAD_BYTES}) AS bytes"
 _CONVERSATIONS_AT_ONCE = 64
 
 
@@ -117,18 +119,35 @@ def _digest_parts(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the parts from the sizes of blocks of turns. Few conversations have several, so the join is cheap."""
+    """The turns with their `part` and `is_whole`. Few conversations are oversized, so telling them apart is cheap."""
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
         f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
         "make_valid_utf8(coalesce(role, '')) AS role",
         "make_valid_utf8(coalesce(text, '')) AS text",
-    ).selectExpr("*", f"turn div {_TURNS_PER_BLOCK} AS block")
-    sizes = rows.groupBy("conv_id", "block").agg(F.expr(f"sum(octet_length(text) + {_TURN_OVERHEAD_BYTES}) AS bytes"))
+    )
+    sizes = rows.groupBy("conv_id").agg(F.expr(_BYTES))
+    oversized = materialize(sizes.where(F.col("bytes") > part_bytes).select("conv_id"))
+    whole = rows.selectExpr("*", "0L AS part", "true AS is_whole")
+    if oversized.isEmpty():
+        return whole
+    cut = _cut_between_turns(join_null_safe(rows, oversized, ["conv_id"], "left_semi"), part_bytes)
+    return join_null_safe(whole, oversized, ["conv_id"], "left_anti").union(cut.select(*whole.columns))
+
+
+def _cut_between_turns(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Number the parts from the sizes of blocks of turns.
+
+    Blocks go by a turn's rank in a distributed sort, so they stay small however many turns share a number or lack one.
+    """
+    unique = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = restart_numbers(number_rows(unique, unique.columns), ["conv_id"], "position", "rank")
+    blocks = ranked.selectExpr("*", f"(rank - 1) div {_TURNS_PER_BLOCK} AS block")
+    sizes = blocks.groupBy("conv_id", "block").agg(F.expr(_BYTES))
     before = "sum(bytes) OVER (PARTITION BY conv_id ORDER BY block) - bytes"
     parts = sizes.selectExpr("conv_id", "block", f"({before}) div {part_bytes:d} AS part")
-    cut = parts.selectExpr("*", "max(part) OVER (PARTITION BY conv_id) = 0 AS is_whole").where("NOT is_whole")
-    return join_null_safe(rows, materialize(cut), ["conv_id", "block"], "left").fillna({"part": 0, "is_whole": True})
+    parts = parts.selectExpr("*", "max(part) OVER (PARTITION BY conv_id) = 0 AS is_whole")
+    return join_null_safe(blocks, materialize(parts), ["conv_id", "block"])
 
 
 def _formatter(spark: SparkSession, tokenizer_file: str) -> Callable[[], ChatFormatter]:

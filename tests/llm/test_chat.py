@@ -74,6 +74,16 @@ def test_the_parts_of_an_oversized_conversation_add_up_to_the_whole(spark):
     assert_same_rows(*(conversation_digests(read_back(rows, CHAT_TOKENIZER)) for rows in (whole, parts)))
 
 
+def test_an_oversized_conversation_is_cut_even_if_its_turn_numbers_tie(spark):
+    said = [("user", "again")] * 300 + sorted(("assistant", prose(seed, 8)) for seed in range(300))
+    rows = [(None, 0 if role == "user" else None, role, text) for role, text in reversed(said)]
+    parts = read_back(formatted(spark, [*rows, (1, 0, "user", "short")], part_bytes=2000), CHAT_TOKENIZER)
+    *cut, short = values(parts, "conv_id", "part", "is_whole", "turns")
+    assert short == (1, 0, True, [{"role": "user", "text": "short"}])
+    assert max(len(turns) for *_, turns in cut) <= 64
+    assert [tuple(turn.values()) for *_, turns in cut for turn in turns] == said
+
+
 def test_odd_rows(spark):
     long = prose(1, 50_000)
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
