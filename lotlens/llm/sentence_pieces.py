@@ -12,10 +12,11 @@ Merwe, "Formalizing BPE Tokenization"). With that test as the step's score, the
 from __future__ import annotations
 
 import math
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from string import ascii_letters
 
 import numpy as np
@@ -41,15 +42,17 @@ SPACE = "▁"
 _CUT = b"\xff"
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _UNKNOWN_PENALTY = 10.0
+# What a unigram model scores a user-defined piece, for each of its bytes after the first.
+_USER_PIECE_BONUS = 0.1
 _REMEMBERED_WORDS, _REMEMBERED_STEPS = 1_000_000, 500_000
 
 
 def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
     """`doc_id` and the `ids` of its whole text, for each row; with `verify` also whether they decode to that text.
 
-    A null or empty text has no ids. Control strings such as `</s>` are ordinary text. `round_trips` is false where the
-    model's normalisation loses something, as with a literal `▁`, which decodes to a space. Null ids and repeated rows
-    pass through, and further columns are ignored.
+    A null or empty text has no ids. Control strings such as `</s>` are ordinary text, while the model's user-defined
+    pieces are recognised. `round_trips` is false where the model's normalisation loses something, as with a literal
+    `▁`, which decodes to a space. Null ids and repeated rows pass through, and further columns are ignored.
     """
     load = per_worker(docs.sparkSession, PieceModel, describe_model(read_vocabulary(model_file)))
 
@@ -83,8 +86,8 @@ def describe_model(serialized: bytes) -> dict:
     proto = ModelProto.FromString(serialized)
     kinds = [proto.SentencePiece.Type.Name(entry.type) for entry in proto.pieces]
     method = proto.trainer_spec.ModelType.Name(proto.trainer_spec.model_type)
-    if method not in ("UNIGRAM", "BPE") or {"USER_DEFINED", "UNUSED"} & set(kinds):
-        raise ValueError("Only unigram and BPE models without user-defined or unused pieces are supported.")
+    if method not in ("UNIGRAM", "BPE") or "UNUSED" in kinds:
+        raise ValueError("Only unigram and BPE models without unused pieces are supported.")
     return {
         "serialized": serialized,
         "method": method,
@@ -100,12 +103,19 @@ class PieceModel:
     def __init__(self, description: dict):
         pieces = description["pieces"]
         self.normalize = SentencePieceProcessor(model_proto=description["serialized"]).normalize
-        self.ids = {piece: code for code, (piece, _, kind) in enumerate(pieces) if kind == "NORMAL"}
+        user_pieces = sorted((piece for piece, _, kind in pieces if kind == "USER_DEFINED"), key=len, reverse=True)
+        scores = {piece: score for piece, score, kind in pieces if kind == "NORMAL"}
+        scores |= {piece: _USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in user_pieces}
+        self.ids = {piece: code for code, (piece, _, kind) in enumerate(pieces) if kind in ("NORMAL", "USER_DEFINED")}
         self.byte_ids = {int(piece[1:-1], 16): code for code, (piece, _, kind) in enumerate(pieces) if kind == "BYTE"}
         self.unknown_id = [kind for _, _, kind in pieces].index("UNKNOWN")
-        self.lattice = Lattice({piece: pieces[code][1] for piece, code in self.ids.items()}, description["method"])
+        self.lattice = Lattice(scores, description["method"])
         self.packed_pieces = Memo(self._pack_piece, 2 * len(pieces))
 
+        # BPE takes user-defined pieces out first, the longest from the left, and merges only what lies between them.
+        is_frozen = user_pieces and self.lattice.merges
+        self.frozen = re.compile(f"({'|'.join(map(re.escape, user_pieces))})") if is_frozen else None
+
         # Unless a piece spans two words, all paths meet at the start of each word, and a word's ids can be reused.
         self.splits_at_words = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = Memo(self._packed_ids, _REMEMBERED_WORDS)
@@ -142,12 +152,18 @@ class PieceModel:
     def _packed_ids(self, word: bytes) -> bytes:
         if word[-2:] in self.closed_endings:
             return self.words[word[:-1]] + self.words[word[-1:]]
-        packed = map(self.packed_pieces.__getitem__, self.lattice.best_path(word.decode()))
+        packed = map(self.packed_pieces.__getitem__, self._pieces(word.decode()))
         if not self.byte_ids:
             unknown = _packed([self.unknown_id])
             packed = (ids if ids == unknown else b"".join(run) for ids, run in groupby(packed))
         return b"".join(packed)
 
+    def _pieces(self, word: str) -> Iterator[str]:
+        if not self.frozen:
+            return self.lattice.best_path(word)
+        parts = enumerate(self.frozen.split(word))
+        return chain.from_iterable([part] if at % 2 else self.lattice.best_path(part) for at, part in parts)
+
     def _pack_piece(self, piece: str) -> bytes:
         """A character that is no piece is spelled in bytes. Without byte pieces, a run of them is one unknown id."""
         if piece in self.ids or not self.byte_ids:

@@ -73,10 +73,25 @@ def test_pieces_are_committed_while_an_endless_word_is_still_being_read(model):
     assert next(read) - len(committed) <= 4 * model.lattice.longest
 
 
-def test_models_with_user_defined_pieces_are_refused():
+@pytest.mark.parametrize("method", ["unigram", "bpe"])
+def test_user_defined_pieces_are_encoded_as_by_the_library(method):
+    trained = ModelProto.FromString(read_vocabulary(PIECE_MODEL))
+    proto = trained if method == "bpe" else unigram_model("▁ a b c ab bc ▁a < > >a".split())
+    # Made-up markers, of which one begins with another and one holds a space.
+    for piece in ("<turn>", "<turn><end>", "<end>", "<a▁b>", "\n\n"):
+        proto.pieces.add(piece=piece, type=proto.SentencePiece.USER_DEFINED)
+    serialized = proto.SerializeToString()
+    ours, theirs = PieceModel(describe_model(serialized)), SentencePieceProcessor(model_proto=serialized)
+    for seed in range(200):
+        text = "".join(random.Random(seed).choices([*"abc <>.\n", "<turn>", "<end>", "<a b>", "<tu"], k=seed))
+        ids = ours.encode([text])[0].tolist()
+        assert ids == theirs.encode(text) and ours.decode(ids) == theirs.decode(ids)
+
+
+def test_models_with_unused_pieces_are_refused():
     proto = unigram_model("abc")
-    proto.pieces[1].type = proto.SentencePiece.USER_DEFINED
-    with pytest.raises(ValueError, match="user-defined"):
+    proto.pieces[1].type = proto.SentencePiece.UNUSED
+    with pytest.raises(ValueError, match="unused"):
         describe_model(proto.SerializeToString())
 
 
