@@ -1,10 +1,12 @@
 """The partitioned neighbour search against comparing every query with every training row."""
 
+import tracemalloc
 from operator import itemgetter
 
 import numpy as np
 import pytest
 
+from lotlens.ml.distances import closest_rows
 from lotlens.ml.neighbors import Neighbors
 from lotlens.ml.training_set import TrainingSet
 from lotlens.queries.training import approximate_knn
@@ -57,3 +59,28 @@ def test_the_approximate_query_keeps_within_its_allowed_error(spark, small_dir,
         hits = [row for row in found if pair_of(row) in truth]
         assert len(hits) >= 0.8 * len(found)
         assert all(truth[pair_of(row)] == (row["neighbor_passed"], row["distance"]) for row in hits)
+
+
+@pytest.mark.parametrize("n_rows", [1, 4, 70, 5000])
+@pytest.mark.parametrize("scale", [1e-25, 1, 1e19, 1e60])
+def test_shortlists_lose_no_neighbour_to_rounding_ties_or_outliers(n_rows, scale):
+    draw = np.random.default_rng(2)
+    block, ids = draw.integers(-3, 4, (n_rows, 6)).astype(float), draw.permutation(n_rows)
+    block[::3] = 1000 + 1e-5 * draw.normal(size=block[::3].shape)
+    block[-1] = 1e30
+    block, asked = scale * block, scale * np.vstack([block[:150] + 1e-6, block[-2:], np.full(6, -1e45)])
+    distances = np.sqrt(np.square(asked[:, None] - block).sum(axis=2))
+    truth = np.array([np.lexsort((ids, own))[:5] for own in distances])
+    _, rows, found = closest_rows(asked, block, ids, 5)
+    assert rows.tolist() == truth.ravel().tolist()
+    assert found.tolist() == np.take_along_axis(distances, truth, 1).ravel().tolist()
+
+
+def test_a_search_never_holds_the_scores_of_a_whole_block():
+    block = np.random.default_rng(3).normal(size=(100_000, 4))
+    tracemalloc.start()
+    try:
+        closest_rows(block[:128], block, np.arange(len(block)), 5)
+        assert tracemalloc.get_traced_memory()[1] < 4 * block.nbytes
+    finally:
+        tracemalloc.stop()
