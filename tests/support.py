@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import time
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
@@ -146,3 +148,19 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
     for left, right in zip(found, wanted, strict=True):
         assert left.keys() == right.keys(), f"columns {sorted(left)} instead of {sorted(right)}"
         assert all(_agree(left[name], right[name], tolerance) for name in left), f"{left} instead of {right}"
+
+
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, Spark's metrics of each stage that ran inside it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    attempts = map(engine.statusStore().lastStageAttempt, sorted({stage for job in jobs for stage in job.stageIds}))
+    stages += [stage for stage in attempts if stage.numCompleteTasks()]

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 
 from lotlens.cli import main
 from lotlens.functions.patterns import CODEBOOKS
+from lotlens.ml import boosting
 from lotlens.ml.boosting import BINS, Boosting, derivatives
 from lotlens.ml.classifiers import Network
 from lotlens.ml.ensemble import Ensemble, EnsembleModel
@@ -24,7 +25,7 @@ from lotlens.session import for_each, literal_rows
 from lotlens.sources.csv_files import write_csv
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
-from tests.support import as_dicts, assert_same_rows, sql_rows, table_rows, values
+from tests.support import as_dicts, assert_same_rows, finished_stages, sql_rows, table_rows, values
 
 EXAMPLES = "id bigint, label int, features array<double>"
 
@@ -254,3 +255,22 @@ def test_the_full_training_job_meets_its_floors(full_size):
     assert [(row["n_features"], row["n_classes"]) for row in (pattern, retest)] == [(59, 9), (28, 2)]
     assert pattern["test_accuracy"] >= 0.8
     assert retest["test_accuracy"] >= retest["majority_rate"] + 0.05
+
+
+def noisy_training_set(spark):
+    points = np.random.default_rng(5).normal(size=(900, 30))
+    points[:, -1] = points[:, 0]
+    labels = (points[:, 0] * points[:, 1] + points[:, 20] > 0) * (1 + (points[:, 2] > 0))
+    rows = zip(range(len(points)), labels.tolist(), points.tolist())
+    return TrainingSet.from_examples(literal_rows(spark, rows, EXAMPLES))
+
+
+def test_boosting_in_many_tasks_gives_the_same_trees_and_returns_no_histograms(spark, monkeypatch):
+    examples, learner = noisy_training_set(spark), Boosting(rounds=2, depth=4)
+    alone = learner.fit(examples)
+    monkeypatch.setattr(boosting, "_MOST_UNSHARED_VALUES", 0, raising=False)
+    monkeypatch.setattr(boosting, "_COUNTING_TASKS_PER_SEARCH", 1, raising=False)
+    with finished_stages(spark) as stages:
+        shared = learner.fit(examples)
+    assert sum(stage.resultSize() for stage in stages) < 300_000
+    np.testing.assert_equal((vars(shared.trees), shared.gains), (vars(alone.trees), alone.gains))
