@@ -274,3 +274,11 @@ def test_boosting_in_many_tasks_gives_the_same_trees_and_returns_no_histograms(s
         shared = learner.fit(examples)
     assert sum(stage.resultSize() for stage in stages) < 300_000
     np.testing.assert_equal((vars(shared.trees), shared.gains), (vars(alone.trees), alone.gains))
+
+
+def test_boosting_does_not_cut_a_modest_training_set_into_tiny_tasks(spark):
+    features = f"array({', '.join(f'rand({seed})' for seed in range(50))}) AS features"
+    examples = TrainingSet.from_examples(spark.range(20_000).selectExpr("id", "int(id % 3) AS label", features))
+    with finished_stages(spark) as stages:
+        Boosting(rounds=2, depth=2).fit(examples)
+    assert max(stage.numTasks() for stage in stages[-2:]) <= 2
