@@ -282,3 +282,10 @@ def test_boosting_does_not_cut_a_modest_training_set_into_tiny_tasks(spark):
     with finished_stages(spark) as stages:
         Boosting(rounds=2, depth=2).fit(examples)
     assert max(stage.numTasks() for stage in stages[-2:]) <= 2
+
+
+def test_the_most_rows_that_are_counted_at_once_keep_exact_sums():
+    n, sums = boosting._ENTRIES_AT_ONCE, np.zeros((3, 1, BINS))
+    weights = np.array([[2**-24 - 1], [0.25 - 2**-24]])
+    boosting._count_into(sums, np.full((1, n), 3, np.uint8), np.arange(n), np.zeros(n, int), weights.repeat(n, axis=1))
+    assert sums[:, 0, 3].tolist() == sums.sum(axis=(1, 2)).tolist() == [*(n * weights[:, 0]), n]
