@@ -84,3 +84,9 @@ def test_a_search_never_holds_the_scores_of_a_whole_block():
         assert tracemalloc.get_traced_memory()[1] < 4 * block.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_every_task_of_a_search_gets_a_block_to_compare(search):
+    index, queries, _ = search
+    candidates = index._search(index._route(queries, len(index.pivots)))
+    assert min(candidates.rdd.glom().map(len).coalesce(2).collect()) > 0
