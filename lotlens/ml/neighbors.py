@@ -153,14 +153,14 @@ class NeighborIndex:
         onward = (
             routed.join(at_home.groupBy("id").agg(reach), "id", "left")
             .selectExpr("id", "features", "_cells[0] AS home", "coalesce(reach, double('inf')) AS reach")
-            .select("id", "features", cells_within_reach(self.pivots, np.array(self.radii)).alias("_cells"))
+            .select("id", "features", "reach", cells_within_reach(self.pivots, np.array(self.radii)).alias("_cells"))
         )
-        return self._best(self._search(materialize(onward)).unionByName(at_home))
+        return self._best(self._search(materialize(onward), "reach").unionByName(at_home))
 
-    def _search(self, routed: DataFrame) -> DataFrame:
-        """The k best candidates from each block of the cells that a query is routed to."""
+    def _search(self, routed: DataFrame, reach: str = "double('inf')") -> DataFrame:
+        """The k best candidates within the SQL `reach` from each block of the cells that a query is routed to."""
         k, width = self.k, self.pivots.shape[1]
-        visits = routed.selectExpr("id", "features", "explode(_cells) AS cell")
+        visits = routed.selectExpr("id", "features", f"{reach} AS reach", "explode(_cells) AS cell")
         visit_counts = _cell_sizes(visits, len(self.pivots))
 
         # Large blocks copy each row less often, as long as there still is a block and a lane for every core.
@@ -184,7 +184,7 @@ class NeighborIndex:
 
         def compare(lane: pa.Table, block: pa.Table) -> pa.Table:
             asked, known = to_matrix(lane["features"], width), to_matrix(block["features"], width)
-            query, row, distance = closest_rows(asked, known, block["id"].to_numpy(), k)
+            query, row, distance = closest_rows(asked, known, block["id"].to_numpy(), k, lane["reach"].to_numpy())
             neighbors = block.select(["id", "target", "cell"]).take(row).rename_columns({"id": "neighbor_id"})
             return neighbors.add_column(0, "id", lane["id"].take(query)).append_column("distance", pa.array(distance))
 

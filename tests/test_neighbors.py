@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lotlens.ml.distances import closest_rows
-from lotlens.ml.neighbors import Neighbors
+from lotlens.ml.neighbors import NeighborIndex, Neighbors
 from lotlens.ml.training_set import TrainingSet
 from lotlens.queries.training import approximate_knn
 from lotlens.queries.training_sql import NEAREST_NEIGHBORS
@@ -90,3 +90,11 @@ def test_every_task_of_a_search_gets_a_block_to_compare(search):
     index, queries, _ = search
     candidates = index._search(index._route(queries, len(index.pivots)))
     assert min(candidates.rdd.glom().map(len).coalesce(2).collect()) > 0
+
+
+def test_other_cells_offer_only_rows_within_the_reach_of_a_query(search, monkeypatch):
+    index, queries, truth = search
+    offered, best = [], NeighborIndex._best
+    monkeypatch.setattr(NeighborIndex, "_best", lambda self, rows: offered.append(rows) or best(self, rows))
+    index.nearest(queries)
+    assert offered[-1].count() < 3 * len(truth)
