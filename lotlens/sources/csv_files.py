@@ -24,10 +24,13 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A file whose fields may hold line breaks cannot be split, so one task reads all of it.
+_MOST_FILE_FIELDS = 4_000_000
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder. Null is a bare empty field and empty text is `""`; sorted rows stay sorted by file name."""
-    rows.write.options(**_DIALECT).csv(folder)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_MOST_FILE_FIELDS // len(rows.columns)).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -149,3 +149,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_one_large_partition_becomes_csv_files_that_many_tasks_can_read(spark, tmp_path):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id", *(f"{at} AS c{at}" for at in range(89)))
+    write_csv(rows, f"{tmp_path}/rows")
+    files = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("rows/*.csv"))]
+    assert max(map(len, files)) < 50_000
+    assert [int(line.partition(",")[0]) for lines in files for line in lines] == list(range(100_000))
+    assert read_csv(spark, f"{tmp_path}/rows", rows.schema).count() == 100_000
