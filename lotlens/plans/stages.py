@@ -25,7 +25,7 @@ from lotlens.operators.readings import drop_empty_columns
 from lotlens.operators.yields import bin_yields
 from lotlens.plans.report_models import ReportModels
 from lotlens.schemas import LOT_ANALYSIS, LOT_DATA, LOT_INFO, LOT_STATS, RUNS, column_names
-from lotlens.session import concurrently, for_each, literal_rows, materialize, scratch_scope
+from lotlens.session import concurrently, for_each, literal_rows, materialize, scratch_scope, with_defaults
 from lotlens.sources import exports, filesystem
 from lotlens.sources.csv_files import write_csv
 from lotlens.sources.files import quarantine, quarantine_skipped, read_files, read_listed
@@ -37,6 +37,9 @@ Delivery = int | str
 # A backlog is loaded in groups of this many deliveries, whose dies are scanned and stored side by side.
 DELIVERIES_AT_ONCE = 8
 
+# With a file open for each delivery, a task need not sort its wide dies by delivery, which spills them to disk.
+_OPEN_DELIVERIES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+
 
 class YieldStore:
     """The folder that holds the stage tables."""
@@ -140,7 +143,7 @@ def load_die_table(store: YieldStore, dies: DataFrame, most_tasks: int | None =
         loaded = reduce(DataFrame.union, (loaded for _, loaded in tasks))
         fresh = runs.new_dies(dies.where(F.col("batch_no").isin(*task_of)), loaded, by=["batch_no"])
         shared = StoredTable(store.spark, f"{store.path}/new_dies/shared")
-        for part in shared.stage_split(fresh, "batch_no", "delivery"):
+        for part in shared.stage_split(with_defaults(fresh, _OPEN_DELIVERIES), "batch_no", "delivery"):
             store.new_dies(task_of[part.tags["delivery"]]).replace_with(part)
         store.lot_info.commit(*(entries for entries, _ in tasks))
 

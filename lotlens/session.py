@@ -60,6 +60,19 @@ def setting_unless_given(spark: SparkSession, name: str, value: object) -> Itera
         spark.conf.unset(name)
 
 
+def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """`rows` in a session of their own, which adds `defaults` to the SQL settings without disturbing other threads."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items() - own.conf.getAll.items():
+        own.conf.set(name, str(value))
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase', 'global_temp')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder, which every executor can reach and which outlives each of them.
 

@@ -17,7 +17,17 @@ from lotlens.session import setting_unless_given
 from lotlens.sources import filesystem
 from lotlens.sources.database import URL_SETTING, Database, execute, read_published
 from lotlens.sources.exports import MAX_COLUMNS
-from tests.support import as_dicts, assert_same_rows, backdate, export_text, make_dies, make_limits, sql_rows, values
+from tests.support import (
+    as_dicts,
+    assert_same_rows,
+    backdate,
+    export_text,
+    finished_stages,
+    make_dies,
+    make_limits,
+    sql_rows,
+    values,
+)
 
 FIRST_LOT = ({"lot": "A", "n": 9}, {"lot": "A", "sbin": 5})
 SECOND_LOT = ({"lot": "B", "n": 8}, {"lot": "B", "sbin": 5, "n": 2})
@@ -205,3 +215,13 @@ def test_report_from_exports(spark, small_dir):
     report = disposition.disposition_from_exports(spark, small_dir)
     assert_same_rows(report.drop("retest", "wafer_signature"), sql_rows(small_dir, disposition_sql.REPORT_OF_EXPORTS))
     check_model_columns(as_dicts(report))
+
+
+def test_wide_dies_are_stored_by_delivery_without_being_sorted(spark, tmp_path):
+    dies = make_dies(spark, *({"batch_no": number % 2, "lot": f"L{number % 2}"} for number in range(100)))
+    store = YieldStore(spark, str(tmp_path))
+    with finished_stages(spark) as stages:
+        load_die_table(store, dies)
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == 100] == [0]
+    assert [values(store.new_dies(task_id).read(), "lot") for task_id in (1, 2)] == [["L0"] * 50, ["L1"] * 50]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
