@@ -225,3 +225,12 @@ def test_wide_dies_are_stored_by_delivery_without_being_sorted(spark, tmp_path):
     assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == 100] == [0]
     assert [values(store.new_dies(task_id).read(), "lot") for task_id in (1, 2)] == [["L0"] * 50, ["L1"] * 50]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_no_stage_of_the_whole_job_sorts_the_dies_that_it_stores(spark, tmp_path):
+    dies = make_dies(spark, *FIRST_LOT, *(die | {"batch_no": 2} for die in SECOND_LOT))
+    store = YieldStore(spark, str(tmp_path))
+    with finished_stages(spark) as stages:
+        Disposition(store).process_table(dies)
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == 20] == [0]
+    assert reported(store) == REPORT_OF_BOTH
