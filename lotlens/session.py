@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
@@ -37,6 +37,8 @@ SESSION_DEFAULTS = {
 # Starts Python tasks sooner than TCP does. A cluster's container paths may be too long for socket names.
 LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
+_SMALL_BATCH_BYTES = 1 << 20
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -60,6 +62,11 @@ def setting_unless_given(spark: SparkSession, name: str, value: object) -> Itera
         spark.conf.unset(name)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, rows reach Python about a MB at a time. Spark would send thousands of whole files at once."""
+    return setting_unless_given(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _SMALL_BATCH_BYTES)
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """`rows` in a session of their own, which adds `defaults` to the SQL settings without disturbing other threads."""
     spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"

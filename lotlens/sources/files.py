@@ -22,7 +22,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.session import literal_rows, materialize
+from lotlens.session import literal_rows, materialize, small_batches
 from lotlens.sources import filesystem
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import file_stream
@@ -244,4 +244,5 @@ def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> Da
             yield pa.record_batch(list(map(list, zip(*written))), names=["file_name", "bytes", "md5"])
 
     contents = pieces.selectExpr("file_name", "binary(content) AS content")
-    return materialize(contents.mapInArrow(write, LISTING))
+    with small_batches(pieces.sparkSession):
+        return materialize(contents.mapInArrow(write, LISTING))

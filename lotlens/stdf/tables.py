@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.keys import quoted
-from lotlens.session import for_each, literal_rows, materialize, write_parquet
+from lotlens.session import for_each, literal_rows, materialize, small_batches, write_parquet
 from lotlens.stdf.layouts import NUMBER_TYPES, UNKNOWN_RECORD, Field, Layouts, standard_layouts
 from lotlens.stdf.records import decode_table, scan_records
 
@@ -28,7 +28,8 @@ def record_tables(files: DataFrame, layouts: Layouts | None = None) -> dict[str,
     The logs are walked once, and their records stored by type.
     """
     layouts = layouts or standard_layouts()
-    stored = materialize(scan_records(files, layouts), "rec_name")
+    with small_batches(files.sparkSession):
+        stored = materialize(scan_records(files, layouts), "rec_name")
     sizes = dict(stored.groupBy("rec_name").count().collect())
 
     def table(name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlens.functions.keys import quoted
-from lotlens.session import concurrently, literal_rows, materialize
+from lotlens.session import concurrently, literal_rows, materialize, small_batches
 from lotlens.sources.files import LISTING, safe_name, write_files
 from lotlens.stdf.audit import audit_logs
 from lotlens.stdf.decoding import scatter
@@ -90,8 +90,8 @@ def rewrite_little_endian(files: DataFrame, folder: str, layouts: Layouts | None
         known = {name: table for name, table in record_tables(files, layouts).items() if name in layouts}
         return write_typed_logs(known, folder, layouts) if known else literal_rows(spark, [], LISTING)
 
-    sources = audit_logs(files, layouts).selectExpr(
-        "file_id", "big_endian AS was_big_endian", "records - unknown_records AS records", "unknown_records AS dropped"
-    )
-    sources, written = concurrently(spark, [partial(materialize, sources), rewrite])
+    counts = ("records - unknown_records AS records", "unknown_records AS dropped")
+    with small_batches(spark):
+        sources = audit_logs(files, layouts).selectExpr("file_id", "big_endian AS was_big_endian", *counts)
+        sources, written = concurrently(spark, [partial(materialize, sources), rewrite])
     return sources.withColumn("file_name", log_name("file_id")).join(written, "file_name")

@@ -121,3 +121,17 @@ def test_layouts_that_cannot_be_decoded_are_refused(fields):
 def test_values_that_do_not_fit_are_never_cut(record):
     with pytest.raises(ValueError):
         encode_records(standard_layouts()["PIR"], pa.array([record]))
+
+
+def test_a_rewrite_hands_python_only_a_few_logs_at_a_time(spark, tmp_path):
+    large_batches = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            large_batches.add(batch.nbytes > 2_000_000)
+            yield batch
+
+    files = files_of(spark, *[FAR["<"] + pack_record(200, 1, bytes(60_000)) + MRR] * 80).coalesce(1)
+    listing = rewrite_little_endian(files.mapInArrow(watched, files.schema), str(tmp_path))
+    assert values(listing, "records", "dropped", "bytes") == [(2, 1, len(FAR["<"] + MRR))] * 80
+    assert large_batches.value == 0
