@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 
 from lotlens.cli import main
 from lotlens.functions.patterns import CODEBOOKS
+from lotlens.maps.grids import bin_maps
 from lotlens.ml import boosting
 from lotlens.ml.boosting import BINS, Boosting, derivatives
 from lotlens.ml.classifiers import Network
@@ -19,13 +20,14 @@ from lotlens.ml.ensemble import Ensemble, EnsembleModel
 from lotlens.ml.publishing import fetch_model
 from lotlens.ml.training_set import TrainingSet
 from lotlens.plans import training as jobs
+from lotlens.plans.scoring import name_patterns
 from lotlens.queries import maps, registry, scoring, streams, training
 from lotlens.queries.training_sql import KNN_CLASSIFY
 from lotlens.session import for_each, literal_rows
 from lotlens.sources.csv_files import write_csv
 from lotlens.sources.store import StoredTable
 from lotlens.sources.tables import read_table
-from tests.support import as_dicts, assert_same_rows, finished_stages, sql_rows, table_rows, values
+from tests.support import as_dicts, assert_same_rows, finished_stages, make_dies, sql_rows, table_rows, values
 
 EXAMPLES = "id bigint, label int, features array<double>"
 
@@ -289,3 +291,12 @@ def test_the_most_rows_that_are_counted_at_once_keep_exact_sums():
     weights = np.array([[2**-24 - 1], [0.25 - 2**-24]])
     boosting._count_into(sums, np.full((1, n), 3, np.uint8), np.arange(n), np.zeros(n, int), weights.repeat(n, axis=1))
     assert sums[:, 0, 3].tolist() == sums.sum(axis=(1, 2)).tolist() == [*(n * weights[:, 0]), n]
+
+
+def test_maps_are_not_measured_and_scored_by_two_python_workers_in_one_task(spark):
+    rows = [(number, number % 2, [float(number % 2)] * 59) for number in range(8)]
+    ensemble = replace(jobs.PATTERN_ENSEMBLE, learners=(Boosting(rounds=1, depth=1),), feature_set="grid")
+    dies = make_dies(spark, {"x": 0, "y": 0, "sbin": 5}, {"x": 9, "y": 9, "sbin": 5})
+    named = name_patterns(bin_maps(dies), ensemble.fit(literal_rows(spark, rows, EXAMPLES)))
+    assert named._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert values(named, "wafer_signature") in ([0], [1])
