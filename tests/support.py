@@ -7,7 +7,7 @@ import os
 import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
@@ -16,6 +16,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.schemas import DIES, LOT_STATS, RUNS, column_names
@@ -162,5 +163,9 @@ def finished_stages(spark: SparkSession) -> Iterator[list]:
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    attempts = map(engine.statusStore().lastStageAttempt, sorted({stage for job in jobs for stage in job.stageIds}))
-    stages += [stage for stage in attempts if stage.numCompleteTasks()]
+    for number in sorted({stage for job in jobs for stage in job.stageIds}):
+        # In a long session Spark forgets skipped stages at once.
+        with suppress(Py4JJavaError):
+            if (stage := engine.statusStore().lastStageAttempt(number)).numCompleteTasks():
+                stages.append(stage)
+    assert stages
