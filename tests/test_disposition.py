@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from lotlens.cli import main
 from lotlens.functions.patterns import PATTERNS
+from lotlens.operators import joins
 from lotlens.plans.disposition import Disposition
 from lotlens.plans.stages import YieldStore, load_die_table
 from lotlens.queries import disposition, disposition_sql
@@ -234,3 +235,16 @@ def test_no_stage_of_the_whole_job_sorts_the_dies_that_it_stores(spark, tmp_path
         Disposition(store).process_table(dies)
     assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == 20] == [0]
     assert reported(store) == REPORT_OF_BOTH
+
+
+@pytest.mark.parametrize("has_many_spans", [False, True])
+def test_new_dies_are_not_shuffled_to_drop_the_resent_ones(spark, tmp_path, monkeypatch, has_many_spans):
+    if has_many_spans:
+        monkeypatch.setattr(joins, "_MOST_BROADCAST_BYTES", 0, raising=False)
+    resent = {"lot": "A", "batch_no": 2, "n": 3}
+    dies = make_dies(spark, {"lot": "A", "n": 300}, resent, {"lot": "B", "batch_no": 2, "n": 200})
+    store = YieldStore(spark, str(tmp_path))
+    with setting_unless_given(spark, "spark.sql.autoBroadcastJoinThreshold", -1), finished_stages(spark) as stages:
+        Disposition(store).process_table(dies)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 50
+    assert values(store.report(), "task_id", "lot", "qty") == [(1, "A", 300), (2, "B", 200)]

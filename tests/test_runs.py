@@ -1,7 +1,10 @@
 import random
 from datetime import datetime, timedelta
 
-from lotlens.operators import runs
+import pytest
+
+from lotlens.operators import joins, runs
+from lotlens.session import literal_rows
 from tests.support import make_dies, make_ledger, values
 
 
@@ -47,3 +50,15 @@ def test_running_maximum_agrees_with_comparing_every_die_to_every_run(spark):
 def test_task_ids_start_at_one(spark):
     assert runs.next_task_id(make_ledger(spark)) == 1
     assert runs.next_task_id(make_ledger(spark, {"task_id": 7}, {"task_id": 3})) == 8
+
+
+@pytest.mark.parametrize("words", [1, 16, 1 << 20])
+def test_a_filter_of_any_size_drops_exactly_the_matching_rows(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    keys = [(lot, wafer) for lot in (None, "", "A", "A ") for wafer in (None, *range(60))]
+    rows = literal_rows(spark, [(*key, 1) for key in keys * 2], "lot string, wafer int, `vdd.min` int")
+    unwanted = literal_rows(spark, keys[::3] * 2, "lot string, wafer bigint")
+    kept = joins.drop_matching(rows, unwanted, ["lot", "wafer"])
+    assert kept.dtypes == rows.dtypes
+    assert values(kept, "lot", "wafer") == [key for key in keys if key not in keys[::3] for _ in range(2)]
