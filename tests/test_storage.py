@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from lotlens.schemas import DIES
-from lotlens.session import concurrently, literal_rows, materialize, scratch_scope, shared_folder
+from lotlens.session import concurrently, literal_rows, materialize, scratch_scope, setting_unless_given, shared_folder
 from lotlens.sources import filesystem
 from lotlens.sources.csv_files import read_bare_numbers, read_csv, write_csv
 from lotlens.sources.database import Database, publish, read_published, stored_columns, text_widths
@@ -130,6 +130,32 @@ def test_longer_text_fits_a_database_table_later(spark):
         assert stored_columns(spark, database, "runs")["lot"] == text_widths(expected)["lot"]
 
 
+@pytest.fixture
+def unknown_jdbc_classes(spark):
+    """Makes Java forget its JDBC classes, so that they are as unknown to it as those that come by `--jars`."""
+    manager = spark._jvm.java.sql.DriverManager
+
+    def forget_all():
+        known = list(spark._jvm.java.util.Collections.list(manager.getDrivers()))
+        for entry in known:
+            manager.deregisterDriver(entry)
+        return known
+
+    before = forget_all()
+    yield
+    forget_all()
+    for entry in before:
+        manager.registerDriver(entry)
+
+
+def test_a_database_is_reached_through_the_jdbc_class_that_the_settings_name(spark, unknown_jdbc_classes):
+    with setting_unless_given(spark, "spark.lotlens.jdbc.driver", "org.apache.derby.jdbc.EmbeddedDriver"):
+        database = Database.from_settings(spark)
+    ledger = make_ledger(spark, {}, {"lot": None})
+    publish(ledger, database, "runs")
+    assert_same_rows(read_published(spark, database, "runs"), ledger)
+
+
 def test_a_scratch_scope_removes_what_its_threads_stored_and_nothing_else(spark):
     before = materialize(spark.range(2))
     with scratch_scope(spark):
