@@ -143,11 +143,11 @@ class PieceModel:
         codes = np.where((codes >= 0) & (codes < len(self.texts)), codes, self.unknown_id)
         first = next((code for code in codes if code not in self.silent), None)
         texts = self.texts.take(codes)
-        raw = bytes(texts.buffers()[2] or b"")[first in self.spaced : texts.total_values_length]
-        try:
-            return raw.decode()
-        except UnicodeDecodeError:
-            return raw.decode(errors="surrogateescape").translate(_INVALID_BYTES)
+        raw, lengths = bytes(texts.buffers()[2] or b""), pc.binary_length(texts).to_numpy()
+        # A control id has no text, but the bytes on its two sides never join into one character.
+        cuts = lengths.cumsum()[lengths == 0]
+        bounds = [first in self.spaced, *cuts[cuts > 0], texts.total_values_length]
+        return "".join(_text(raw[start:end]) for start, end in pairwise(bounds))
 
     def _packed_ids(self, word: bytes) -> bytes:
         if word[-2:] in self.closed_endings:
@@ -175,6 +175,13 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
+def _text(raw: bytes) -> str:
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return raw.decode(errors="surrogateescape").translate(_INVALID_BYTES)
+
+
 class Lattice:
     """The streaming search over the pieces in `scores`. A character that is no piece stands for itself.
 

@@ -56,6 +56,12 @@ def test_any_ids_are_decoded_as_by_the_library(model, library, ids):
     assert model.decode(ids) == library.decode(ids)
 
 
+def test_bytes_do_not_join_across_a_control_id(model, library):
+    # Made-up ids: the two bytes of "é" with a control id between them, and then side by side.
+    ids = library.piece_to_id(["<s>", "▁a", "<0xC3>", "</s>", "<0xA9>", "<0xC3>", "<0xA9>"])
+    assert model.decode(ids) == library.decode(ids) == "a��é"
+
+
 @pytest.mark.parametrize("more", [[], ["a▁b", "c▁"]])
 def test_unigram_models_take_the_likeliest_path(more):
     serialized = unigram_model([*"▁ a b c ab bc ca abc ▁a ▁ab aa aaa bcab".split(), *more]).SerializeToString()
